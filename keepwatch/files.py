@@ -1,5 +1,8 @@
 """Small file operations on any file system that the cluster can read (HDFS, object stores, local disk)."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +41,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON file. None if it is absent, or if its writer was stopped before the end."""
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(read_text(spark, path))
+    except (json.JSONDecodeError, UnicodeDecodeError):
+        return None
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
     file_system, hadoop_path = locate(spark, path)
@@ -48,7 +61,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders under ``parent`` that a Spark write has finished."""
-    file_system, markers = locate(spark, join(parent, "*", "_SUCCESS"))
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to this folder has finished."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if it is absent."""
+    file_system, hadoop_path = locate(spark, folder)
+    children = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return [child.getPath().getName() for child in children]

@@ -1,5 +1,6 @@
-"""Rounding, ratios and the handling of NaN and infinities."""
+"""Exact literals, rounding, and the handling of NaN and infinities."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,6 +18,11 @@ def double_array(values: Iterable[float]) -> Column:
     return F.expr(f"CAST(split('{listed}', ',') AS ARRAY<DOUBLE>)")
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of any text, handed to the JVM in one call."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def finite_sql(name: str) -> str:
     """SQL for the column as a double, with NaN and infinities turned into null."""
     return f"IF(abs(double(`{name}`)) < double('Infinity'), double(`{name}`), NULL)"
@@ -33,11 +39,6 @@ def round_scaled(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """The quotient, or 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def exact_amount(value: Column) -> Column:
     """A fee or a duration as a decimal, so that its sum does not depend on the order of the rows."""
     return value.cast("decimal(24, 18)")

@@ -1,0 +1,161 @@
+"""Finishing subtrees whose rows fit one task, and the random draws that all stages of a forest share.
+
+A row is a list of *codes*: its level in each text column, then its quantile bin in each numeric one.
+A split sends one level, or all bins up to a cut, to the left. The root is node 1 and the children of
+node n are 2n and 2n+1.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate, count
+from typing import NamedTuple
+
+import numpy as np
+
+from keepwatch.ml.search import TreeSetting
+
+KEY_RANGE = 2**31 - 1
+# A row enters a tree's bootstrap sample once for each of these that its draw reaches: a Poisson count of mean 1.
+BOOTSTRAP_STEPS = [int(share * KEY_RANGE) for share in accumulate(math.exp(-1) / math.factorial(k) for k in range(8))]
+
+
+def draw(first, second):
+    """A repeatable random number below ``KEY_RANGE`` for two such numbers, be they arrays or Spark columns.
+
+    Because nothing else is random, a tree comes out the same wherever and however often it is grown.
+    """
+    mixed = (first * 1_103_515_245 + second * 1_664_525 + 1_013_904_223) % KEY_RANGE
+    for part in (second, first, second):
+        mixed = (mixed * mixed + part) % KEY_RANGE
+    return mixed
+
+
+def turn(node_draw, feature_draw):
+    """A feature's place, from 0 to 1, in a node's random order of features."""
+    return node_draw * feature_draw % KEY_RANGE / KEY_RANGE
+
+
+class Family(NamedTuple):
+    """Settings that differ only in where they stop, so that each is a pruning of the same trees.
+
+    The best split is sought among the features whose turn is within ``open_share``. Where none of
+    those can split a node, the next in turn that can is used.
+    """
+
+    settings: dict[int, TreeSetting]
+    min_leaf: int
+    bagged: bool
+    open_share: float
+    text_columns: int
+
+    @property
+    def n_trees(self) -> int:
+        """The trees that the largest of the forests needs."""
+        return max(setting.n_trees for setting in self.settings.values())
+
+
+class Rows(NamedTuple):
+    """The rows of one task. ``codes`` has a line per column."""
+
+    keys: np.ndarray
+    labels: np.ndarray
+    is_test: np.ndarray
+    codes: np.ndarray
+
+
+def votes(rows: Rows, family: Family, trees: Sequence[int], root: int = 1, parent_rows: float = math.inf) -> np.ndarray:
+    """Grow the trees below node ``root``, a level at a time, and sum each test row's leaf means per setting."""
+    n_trees, depths, min_splits = np.array([(s.n_trees, s.depth, s.min_split) for s in family.settings.values()]).T
+    tree, node = np.array(trees), np.full(len(trees), root)
+    in_sample = np.broadcast_to(~rows.is_test, (len(tree), len(rows.keys)))
+    copies = np.searchsorted(BOOTSTRAP_STEPS, draw(rows.keys, tree[:, None]), "right") if family.bagged else 1
+    weights = in_sample * copies
+    at, row = np.nonzero(weights)
+    test_at, test_row = np.nonzero(~in_sample)
+    weight = weights[at, row].astype(float)
+
+    summed = np.zeros((len(rows.keys), len(n_trees)))
+    reached = (tree[:, None] < n_trees) & (root.bit_length() - 1 <= depths) & (parent_rows >= min_splits)
+    outcome = np.zeros(reached.shape)
+    for depth in count(root.bit_length() - 1):
+        label = rows.labels[row]
+        totals = _tally(at, weight, weight * label, len(node))
+        outcome = np.where(reached, (totals[2] / np.maximum(totals[1], 1))[:, None], outcome)
+        goes_on = reached & (depth < depths) & (totals[0][:, None] >= min_splits)
+        any_label = np.zeros(len(node))
+        any_label[at] = label
+        is_mixed = np.bincount(at, label != any_label[at], len(node)) > 0
+        growing = (is_mixed & goes_on.any(axis=1) & (totals[0] >= 2 * family.min_leaf))[at]
+        at, row, weight = at[growing], row[growing], weight[growing]
+
+        column, cut = _best_splits(rows, family, at, row, weight, totals, draw(tree, node))
+        is_split = column >= 0
+        staying, moving = ~is_split[test_at], is_split[at]
+        np.add.at(summed, test_row[staying], outcome[test_at[staying]])
+        if staying.all():
+            return summed[rows.is_test]
+
+        row, weight, test_row = row[moving], weight[moving], test_row[~staying]
+        at = _child(rows, family, at[moving], row, column, cut)
+        test_at = _child(rows, family, test_at[~staying], test_row, column, cut)
+        parent = np.repeat(np.flatnonzero(is_split), 2)
+        tree, reached, outcome = tree[parent], goes_on[parent], outcome[parent]
+        node = 2 * node[parent] + np.arange(len(parent)) % 2
+
+
+def _tally(group: np.ndarray, weight: np.ndarray, amount: np.ndarray, groups: int) -> np.ndarray:
+    """Three lines: each group's rows, their weight and their weighted sum of labels."""
+    return np.array([np.bincount(group, part, groups) for part in (None, weight, amount)], dtype=float)
+
+
+def _child(rows: Rows, family: Family, at: np.ndarray, row: np.ndarray, column: np.ndarray, cut: np.ndarray):
+    """The place, among the next level's nodes, of the child to which each row goes."""
+    code = rows.codes[column[at], row]
+    goes_right = np.where(column[at] < family.text_columns, code != cut[at], code > cut[at])
+    return 2 * (np.cumsum(column >= 0) - 1)[at] + goes_right
+
+
+def _best_splits(
+    rows: Rows, family: Family, at: np.ndarray, row: np.ndarray, weight: np.ndarray, totals: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's column, or -1, and cut. The split leaves the least squared error, which for 0/1 labels is Gini's."""
+    best_merit, best_column, best_cut = np.full(len(draws), -1.0), np.full(len(draws), -1), np.zeros(len(draws), int)
+    amount = weight * rows.labels[row]
+    for column, codes in enumerate(rows.codes):
+        width = int(codes.max()) + 1
+        if column < family.text_columns:
+            owner, cut, left = _cells(at, codes[row], width, weight, amount)
+            place = turn(draws[owner], draw(column, np.arange(width))[cut])
+        else:
+            places = turn(draws, draw(column, 0))
+            asked = np.flatnonzero(((places <= family.open_share) | (-places > best_merit))[at])
+            owner, code, tallies = _cells(at[asked], codes[row[asked]], width, weight[asked], amount[asked])
+            running = np.cumsum(tallies, axis=1)
+            left = running - (running - tallies)[:, np.searchsorted(owner, owner)]
+            cut, place = (code + np.roll(code, -1)) // 2, places[owner]
+
+        fits = (left[0] >= family.min_leaf) & (totals[0][owner] - left[0] >= family.min_leaf)
+        fits = np.flatnonzero(fits & ((place <= family.open_share) | (-place > best_merit[owner])))
+        owner, cut, place, left = owner[fits], cut[fits], place[fits], left[:, fits]
+        right = totals[:, owner] - left
+        gain = left[2] * left[2] / left[1] + right[2] * right[2] / right[1]
+        merit = np.where(place <= family.open_share, gain, -place)
+
+        within_column = merit if column < family.text_columns else gain
+        top = np.full(len(draws), -1.0)
+        np.maximum.at(top, owner, within_column)
+        wins = (within_column == top[owner]) & (merit >= best_merit[owner])
+        best_merit[owner[wins]], best_column[owner[wins]], best_cut[owner[wins]] = merit[wins], column, cut[wins]
+    return best_column, best_cut
+
+
+def _cells(at: np.ndarray, code: np.ndarray, width: int, weight: np.ndarray, amount: np.ndarray) -> tuple:
+    """The pairs of node and code that occur, in ascending order, and the tally of each."""
+    pair = at * width + code
+    occurs = np.zeros(pair.max(initial=0) + 1, bool)
+    occurs[pair] = True
+    pairs = np.flatnonzero(occurs)
+    number = np.empty(len(occurs), np.intp)
+    number[pairs] = np.arange(len(pairs))
+    owner = pairs // width
+    return owner, pairs - owner * width, _tally(number[pair], weight, amount, len(pairs))

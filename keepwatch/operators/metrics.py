@@ -137,6 +137,12 @@ def place_by(*figures: str, tie_break: str) -> Column:
     return F.row_number().over(Window.orderBy(*[F.desc_nulls_last(name) for name in figures], tie_break))
 
 
+def ranked(models: DataFrame, flag: str, *figures: str) -> DataFrame:
+    """List a few models from best to worst, ties going to the first ``modelo``, and mark the winner in ``flag``."""
+    placed = models.withColumn("_place", place_by(*figures, tie_break="modelo"))
+    return placed.withColumn(flag, F.col("_place") == 1).orderBy("_place").drop("_place")
+
+
 def rounded(df: DataFrame, figures: Sequence[str], decimals: int = 4) -> DataFrame:
     """Round figures for publication."""
     return df.withColumns({name: F.bround(name, decimals) for name in figures})

@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 from keepwatch.functions.numbers import exact_amount
 from keepwatch.functions.risk import HIGH_RISK, RiskThresholds, active_fee, has_churned, risk_segment
 from keepwatch.operators.top import top_users
-
-# Each churn table and the column by which it counts users.
-CHURN_TABLES = {
-    "churn_by_activity": "nivel_actividad",
-    "churn_by_country": "country",
-    "churn_by_plan": "subscription_type",
-    "risk_segments": "churn_risk_segment",
-}
-SUMMARY_TABLES = ("summary_metrics", *CHURN_TABLES)
+from keepwatch.outputs import CHURN_TABLES, SUMMARY_METRICS
 
 
 def headline_metrics(users: DataFrame) -> DataFrame:
@@ -42,10 +34,23 @@ def churn_counts(users: DataFrame, column: str) -> DataFrame:
     return users.groupBy(column, "churned").agg(F.count("*").alias("users")).orderBy(column, "churned")
 
 
+def churn_shares(users: DataFrame, column: str, *more: Column) -> DataFrame:
+    """Per value of ``column``: its users, how many and what share of them stayed and left, and ``more`` aggregates."""
+    everyone, churners = F.count("*"), F.count_if(has_churned())
+    return users.groupBy(column).agg(
+        everyone.alias("usuarios"),
+        (everyone - churners).alias("users_no"),
+        churners.alias("users_yes"),
+        ((everyone - churners) / everyone).alias("share_no"),
+        (churners / everyone).alias("share_yes"),
+        *more,
+    )
+
+
 def summary_tables(clean_users: DataFrame) -> dict[str, DataFrame]:
     """The five tables that the load publishes beside the clean users."""
     by_column = {table: churn_counts(clean_users, column) for table, column in CHURN_TABLES.items()}
-    return {"summary_metrics": headline_metrics(clean_users)} | by_column
+    return {SUMMARY_METRICS: headline_metrics(clean_users)} | by_column
 
 
 def retention_targets(users: DataFrame, per_campaign: int) -> DataFrame:

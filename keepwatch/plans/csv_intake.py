@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keepwatch.operators.joins import lookup
-from keepwatch.plans.load import CLEAN_USERS, run_load
+from keepwatch.outputs import CLEAN_USERS
+from keepwatch.plans.load import run_load
 from keepwatch.runtime import concurrently
 from keepwatch.sources import exports
 from keepwatch.sources.inputs import Inputs

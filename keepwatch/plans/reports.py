@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepwatch.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds, activity_level, risk_segment
 from keepwatch.operators import features, summaries, versions
+from keepwatch.outputs import CHURN_TABLES, SUMMARY_METRICS
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.rules import usable_rules
 from keepwatch.sources.store import Store
@@ -14,11 +15,11 @@ _RISK_INPUTS = ("watch_sessions_per_week", "days_since_last_login")
 def summary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the headline figures: users, churn rate, mean watch time and active revenue."""
     figures = summaries.headline_metrics(Inputs(spark, data_dir).valid_subscribers())
-    return Store(spark, output_dir).write_table("summary_metrics", figures)
+    return Store(spark, output_dir).write_table(SUMMARY_METRICS, figures)
 
 
 def _publish_counts(users: DataFrame, table: str, output_dir: str | None) -> DataFrame:
-    column = summaries.CHURN_TABLES[table]
+    column = CHURN_TABLES[table]
     return Store(users.sparkSession, output_dir).write_table(table, summaries.churn_counts(users, column))
 
 

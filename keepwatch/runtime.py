@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,8 +20,10 @@ from keepwatch.errors import ConfigurationError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.keepwatch.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.keepwatch.maxGroupRows"
+MAX_SUBTREE_ROWS = "spark.keepwatch.maxSubtreeRows"
+MAX_LEVELS = "spark.keepwatch.maxLevels"
 
-_PARALLEL_ACTIONS = 8
+_PARALLEL_ACTIONS = 12
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -34,6 +37,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def max_subtree_rows(spark: SparkSession) -> int:
+    """The number of rows above which a node of a deep tree is split by aggregation rather than within a task."""
+    return int(spark.conf.get(MAX_SUBTREE_ROWS, "1000000"))
+
+
+def max_levels(spark: SparkSession) -> int:
+    """The number of distinct text values, over all feature columns, that a model may hold."""
+    return int(spark.conf.get(MAX_LEVELS, "4000"))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size of ``df``, which starts from true file sizes and costs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -112,3 +125,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     if not records:
         return spark.createDataFrame([], struct).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def small_result(df: DataFrame) -> DataFrame:
+    """Compute a table with a fixed handful of rows, such as one per model, and keep it in order for many readers."""
+    return local_frame(df.sparkSession, df.collect(), df.schema).coalesce(1)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)

@@ -79,6 +79,7 @@ INPUT_TYPES = {
         "churn_values": "array<string>",
     },
 }
+REJECTED_UPDATE_TYPES = INPUT_TYPES["subscriber_updates"] | {"reason": "string"}
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -20,17 +20,24 @@ _REQUIRED = f"array({', '.join(repr(name) for name in SUBSCRIBER_COLUMNS)})"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, as export lines with a ``file_path``, of which file_id is a hash.
+    """Read a CSV file, or a folder of them, as export lines with a ``file_path``, of which file_id is a hash."""
+    if not files.exists(spark, path):
+        raise SourceNotFoundError(f"The CSV export was not found at {path}")
+    return numbered_lines(with_file_positions(spark.read.text(str(path))))
+
+
+def with_file_positions(text: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or stream, with the file and the block of it that each was read from."""
+    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS block", "value")
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """Turn lines ``with_file_positions``, still in the order in which they were read, into export lines.
 
     Large files are read in parallel blocks; a line's number is its place in its block plus the lines
     of the file's earlier blocks.
     """
-    if not files.exists(spark, path):
-        raise SourceNotFoundError(f"The CSV export was not found at {path}")
-    read = spark.read.text(str(path)).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS seq", "value"
-    )
-    lines = materialize(read)
+    lines = materialize(text.withColumn("seq", F.monotonically_increasing_id()))
     through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = (
         lines.groupBy("file_path", "block")

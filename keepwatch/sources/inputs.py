@@ -84,3 +84,7 @@ class Inputs:
         """The valid subscribers with their lookups and all derived columns."""
         valid, lookups = concurrently(self.spark, [self.stored_subscribers, lambda: self.lookups])
         return features.clean_users(valid, lookups, self.thresholds)
+
+    def stored_clean_users(self) -> DataFrame:
+        """The clean users, derived once for a job that reads them repeatedly."""
+        return materialize(self.clean_users())

@@ -78,8 +78,7 @@ class Store:
 
     def read_document(self, name: str) -> Any:
         """Read a JSON document, or None if there is none."""
-        path = self.path("documents", f"{name}.json")
-        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+        return files.read_json(self.spark, self.path("documents", f"{name}.json"))
 
     def record_progress(self, inputs: str | None, pending: Iterable[str]) -> None:
         """Note which outputs the load of ``inputs`` has yet to write. Readers do not see those."""
@@ -87,15 +86,11 @@ class Store:
 
     def progress(self) -> tuple[str | None, set[str]]:
         """The inputs and the pending outputs of the latest load."""
-        try:
-            noted = self.read_document(_PROGRESS) or {}
-        except json.JSONDecodeError:
-            # The load was stopped while writing the note. The next one starts from the beginning.
-            noted = {}
+        noted = self.read_document(_PROGRESS) or {}
         return noted.get("inputs"), set(noted.get("pending", ()))
 
     def _is_readable(self, kind: str, name: str) -> bool:
-        return files.exists(self.spark, self.path(kind, name, "_SUCCESS")) and name not in self.progress()[1]
+        return files.is_committed(self.spark, self.path(kind, name)) and name not in self.progress()[1]
 
     def _readable_path(self, kind: str, name: str) -> str:
         if not self.exists():
