@@ -1,11 +1,7 @@
 -- The first rule that a record breaks, or null if it is legal.
 CASE
-    WHEN coalesce(user_id::DOUBLE + age + account_age_months + devices_used + watch_sessions_per_week
-                  + binge_watch_sessions + content_interactions + days_since_last_login IS NULL
-                  OR gender || country || subscription_type || payment_method || primary_device || favorite_genre
-                     || churned IS NULL
-                  OR isnan(monthly_fee) OR isnan(avg_watch_time_minutes) OR isnan(completion_rate)
-                  OR isnan(rating_given) OR isnan(recommendation_click_rate), true) THEN 'null_value'
+    WHEN user_id IS NULL OR churned IS NULL OR list_count({{feature_texts}}) < 6
+         OR len([number FOR number IN {{feature_numbers}} IF NOT isnan(number)]) < 12 THEN 'null_value'
     WHEN churned NOT IN ('Yes', 'No') THEN 'bad_churned'
     WHEN age NOT BETWEEN 13 AND 100 THEN 'range:age'
     WHEN account_age_months NOT BETWEEN 0 AND 240 THEN 'range:account_age_months'

@@ -1,8 +1,8 @@
 -- The raw subscribers, with NaN read as null.
 SELECT * REPLACE (
-    nullif(monthly_fee, 'NaN') AS monthly_fee,
-    nullif(avg_watch_time_minutes, 'NaN') AS avg_watch_time_minutes,
-    nullif(completion_rate, 'NaN') AS completion_rate,
-    nullif(rating_given, 'NaN') AS rating_given,
-    nullif(recommendation_click_rate, 'NaN') AS recommendation_click_rate)
+    if(isnan(monthly_fee), NULL, monthly_fee) AS monthly_fee,
+    if(isnan(avg_watch_time_minutes), NULL, avg_watch_time_minutes) AS avg_watch_time_minutes,
+    if(isnan(completion_rate), NULL, completion_rate) AS completion_rate,
+    if(isnan(rating_given), NULL, rating_given) AS rating_given,
+    if(isnan(recommendation_click_rate), NULL, recommendation_click_rate) AS recommendation_click_rate)
 FROM subscribers

@@ -1,0 +1,92 @@
+import random
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from keepwatch.ml import subtrees
+from keepwatch.ml.deep_forest import held_out_predictions
+from keepwatch.ml.encoding import FeatureSpace
+from keepwatch.ml.search import TreeSetting
+from tests.awkward import behaviour
+from tests.support import frame, rows_of, subscriber
+
+TEXT_COLUMNS = 2
+
+
+def textbook_vote(rows, weights, members, codes, setting, open_share, tree, node=1) -> float:
+    """Follow one test row down one tree, trying every split of every node on the way."""
+    labels = rows.labels[members]
+    mean = float(np.average(labels, weights=weights[members])) if len(members) else 0.0
+    if node.bit_length() > setting.depth or len(members) < setting.min_split or len(set(labels)) < 2:
+        return mean
+    candidates = []
+    for column, values in enumerate(rows.codes[:, members]):
+        present, is_text = sorted(set(values)), column < TEXT_COLUMNS
+        for cut in present if is_text else [(a + b) // 2 for a, b in zip(present, present[1:], strict=False)]:
+            left = values == cut if is_text else values <= cut
+            if min(left.sum(), (~left).sum()) >= setting.min_leaf:
+                sides = [members[left], members[~left]]
+                gain = sum((weights[side] @ rows.labels[side]) ** 2 / weights[side].sum() for side in sides)
+                place = subtrees.turn(subtrees.draw(tree, node), subtrees.draw(column, int(cut) if is_text else 0))
+                own_side = sides[int(codes[column] != cut if is_text else codes[column] > cut)]
+                candidates.append((gain if place <= open_share else -place, column, gain, cut, own_side is sides[1], own_side))
+    if not candidates:
+        return mean
+    *_, goes_right, side = max(candidates, key=lambda candidate: candidate[:4])
+    return textbook_vote(rows, weights, side, codes, setting, open_share, tree, 2 * node + goes_right)
+
+
+@settings(max_examples=40, deadline=None, derandomize=True, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 50), st.integers(1, 3), st.booleans(), st.sampled_from([0.2, 1.0]))
+def test_each_setting_votes_like_a_forest_grown_for_it_alone(seed, size, min_leaf, bagged, open_share):
+    rng = np.random.default_rng(seed)
+    codes = np.array([rng.integers(width, size=size) for width in (4, 1, 9, 2, 30)])
+    rows = subtrees.Rows(rng.integers(10**9, size=size), rng.integers(3, size=size) * 1.0, rng.random(size) < 0.2, codes)
+    grid = [TreeSetting(*shape, min_leaf) for shape in [(3, 0, 2), (2, 2, 2), (3, 0, 7), (1, 4, 5)]]
+    family = subtrees.Family(dict(enumerate(grid)), min_leaf, bagged, open_share, TEXT_COLUMNS)
+
+    def forest_vote(row: int, setting: TreeSetting) -> float:
+        total = 0.0
+        for tree in range(setting.n_trees):
+            copies = np.searchsorted(subtrees.BOOTSTRAP_STEPS, subtrees.draw(rows.keys, tree), "right") if bagged else 1
+            weights = ~rows.is_test * copies
+            total += textbook_vote(rows, weights, np.flatnonzero(weights), codes[:, row], setting, open_share, tree)
+        return total
+
+    wanted = [forest_vote(row, setting) for row in np.flatnonzero(rows.is_test) for setting in grid]
+    assert subtrees.votes(rows, family, range(3)).ravel() == pytest.approx(wanted)
+
+
+def test_bootstrap_samples_and_feature_choices_are_independent_and_even():
+    draws = subtrees.draw(np.arange(50_000), np.arange(4)[:, None])
+    copies = np.searchsorted(subtrees.BOOTSTRAP_STEPS, draws, "right")
+    np.testing.assert_allclose(np.cov(copies), np.eye(4), atol=0.03)
+    np.testing.assert_allclose(copies.mean(axis=1), 1, atol=0.02)
+    is_open = subtrees.turn(draws[0], subtrees.draw(np.arange(6), 0)[:, None]) <= 0.1
+    np.testing.assert_allclose(np.cov(is_open), 0.09 * np.eye(6), atol=0.005)
+
+
+def test_splitting_large_nodes_by_aggregation_grows_the_same_trees(spark, configure):
+    rng = random.Random(3)
+    # A third of the users are alike in every feature, so their node can never be made small.
+    varied = [subscriber(n, **behaviour(rng)) for n in range(200)]
+    alike = [subscriber(n, age=5, country="Same", churned=rng.choice(["Yes", "No"])) for n in range(200, 300)]
+    users, is_test = frame(spark, "subscribers", varied + alike), F.col("user_id") % 4 == 0
+    space = FeatureSpace.learn(users.where(~is_test), ["country", "age", "days_since_last_login"])
+    grid = [
+        TreeSetting(3),
+        TreeSetting(2, max_depth=1),
+        TreeSetting(3, max_depth=4, min_split=60),
+        TreeSetting(min_leaf=3, bagged=False, all_features=True),
+    ]
+
+    def predictions() -> list[tuple]:
+        return rows_of(held_out_predictions(users, space, F.col("churned") == "Yes", is_test, grid))
+
+    within_tasks = predictions()
+    assert len(within_tasks) == 75 * len(grid)
+    configure({"spark.keepwatch.maxSubtreeRows": "60"})
+    assert predictions() == within_tasks
