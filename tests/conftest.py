@@ -75,7 +75,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in earlier.items():
+    for key, value in reversed(earlier.items()):
         if value is None:
             spark.conf.unset(key)
         else:
