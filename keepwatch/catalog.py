@@ -14,7 +14,8 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every public function of a plans module that starts from a session and a folder of input tables."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    names = [found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    modules = map(importlib.import_module, names)
     return {
         name: function
         for module in modules

@@ -30,9 +30,9 @@ def split_fields(line: str) -> Column:
     )
 
 
-def typed_field(name: str, kind: str) -> Column:
-    """The text column ``name`` as a string, int, bigint or double. Null words and unreadable numbers give null."""
+def typed_sql(field: str, kind: str) -> str:
+    """SQL for the text ``field`` as a string, int, bigint or double. Null words and unreadable numbers give null."""
     if kind == "string":
-        return F.expr(f"IF({name} IN ({_NULL_WORD_LIST}), NULL, {name})")
+        return f"IF({field} IN ({_NULL_WORD_LIST}), NULL, {field})"
     pattern = NUMBER_PATTERN if kind == "double" else INTEGER_PATTERN
-    return F.expr(f"IF({name} RLIKE r'{pattern}', try_cast({name} AS {kind}), NULL)")
+    return f"IF({field} RLIKE r'{pattern}', try_cast({field} AS {kind}), NULL)"

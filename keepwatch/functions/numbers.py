@@ -12,15 +12,14 @@ def double_literal(value: float | None) -> str:
     return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of one or more doubles, handed to the JVM in one call rather than one per element."""
-    listed = ",".join(repr(float(value)) for value in values)
-    return F.expr(f"CAST(split('{listed}', ',') AS ARRAY<DOUBLE>)")
+def constant(value: list, kind: str) -> Column:
+    """A constant of an array type, handed to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def text_array(values: Iterable[str]) -> Column:
-    """A constant array of any text, handed to the JVM in one call."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of doubles."""
+    return constant([float(value) for value in values], "array<double>")
 
 
 def finite_sql(name: str) -> str:

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from keepwatch.errors import TrainingDataError
 from keepwatch.ml.encoding import FeatureSpace, feature_columns
 from keepwatch.ml.models import Predictor, encoded_examples, predicted
-from keepwatch.ml.search import SEARCH_FOLDS, Search, TreeSetting, drawn_settings, mean_f1
-from keepwatch.operators import metrics, sampling
+from keepwatch.ml.search import Search, cross_validated_f1, search_folds
+from keepwatch.ml.tree_settings import TreeSetting, drawn_settings
+from keepwatch.operators import metrics
 from keepwatch.operators.sampling import SEED
 from keepwatch.runtime import concurrently, small_result, union_all
 
@@ -55,8 +55,9 @@ def balanced_weight(training: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class ChurnExamples:
-    """Encoded users with a ``label``, a ``weight`` and a ``fold``, which is -1 for those who are held out."""
+    """``users`` with a ``label``, a ``weight`` and a ``fold`` that is -1 if held out, and their encoded ``rows``."""
 
+    users: DataFrame
     space: FeatureSpace
     rows: DataFrame
 
@@ -90,37 +91,39 @@ def churn_examples(
             lambda: balanced_weight(training) if balanced else F.lit(1.0),
         ],
     )
-    with encoded_examples(labelled.withColumn("weight", weight), space, "label", "weight", "fold") as rows:
-        yield ChurnExamples(space, rows)
+    weighted = labelled.withColumn("weight", weight)
+    with encoded_examples(weighted, space, "label", "weight", "fold") as rows:
+        yield ChurnExamples(weighted, space, rows)
 
 
 def fit_logistic(examples: ChurnExamples, tolerance: float = 1e-6) -> Model:
     """Minimise the weighted sum of log losses plus half the sum of squared coefficients."""
     # Spark averages the losses, and the weights add up to the number of rows.
     penalty = 1 / examples.space.rows
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=1000, tol=tolerance, weightCol="weight")
+    learner = LogisticRegression(
+        regParam=penalty, standardization=False, maxIter=1000, tol=tolerance, weightCol="weight"
+    )
     return learner.fit(examples.training)
 
 
-def _tree_learner(setting: TreeSetting) -> DecisionTreeClassifier:
+def fit_tree(examples: ChurnExamples, setting: TreeSetting = _PLAIN_TREE) -> Model:
+    """One decision tree, by default of depth 8."""
     # Spark limits only the size of leaves. Leaves of half of min_split keep every smaller node from being split.
-    return DecisionTreeClassifier(
+    learner = DecisionTreeClassifier(
         maxDepth=setting.depth,
         minInstancesPerNode=max(setting.min_leaf, math.ceil(setting.min_split / 2)),
         minWeightFractionPerNode=1 / _MOST_LEAVES if 2**setting.depth > _MOST_LEAVES else 0.0,
         weightCol="weight",
         seed=SEED,
     )
-
-
-def fit_tree(examples: ChurnExamples, setting: TreeSetting = _PLAIN_TREE) -> Model:
-    """One decision tree, by default of depth 8."""
-    return _tree_learner(setting).fit(examples.training)
+    return learner.fit(examples.training)
 
 
 def fit_forest(examples: ChurnExamples) -> Model:
     """25 trees of depth 8, each split choosing among the square root of the number of features."""
-    learner = RandomForestClassifier(numTrees=25, maxDepth=8, featureSubsetStrategy="sqrt", weightCol="weight", seed=SEED)
+    learner = RandomForestClassifier(
+        numTrees=25, maxDepth=8, featureSubsetStrategy="sqrt", weightCol="weight", seed=SEED
+    )
     return learner.fit(examples.training)
 
 
@@ -138,21 +141,10 @@ def fit_one(
         return Predictor(type(model).__name__, examples.space, model)
 
 
-def search_folds(users: DataFrame) -> Column:
-    """-1 for the held-out fifth of either class, and a stratified search fold for everyone else."""
-    return sampling.training_fold(users, SEARCH_FOLDS, F.col("churned_binary") == 1)
-
-
 def tune_tree(examples: ChurnExamples) -> tuple[Search, Model]:
     """Cross-validate a few drawn settings on the training users, and refit the best on all of them."""
     settings = drawn_settings(TREE_GRID, _TREE_DRAWS)
-
-    def validate(number: int, fold: int) -> DataFrame:
-        model = _tree_learner(settings[number]).fit(examples.training.where(F.col("fold") != fold))
-        return predicted(model, examples.rows.where(F.col("fold") == fold)).withColumn("setting", F.lit(number))
-
-    trials = [partial(validate, *trial) for trial in product(range(len(settings)), range(SEARCH_FOLDS))]
-    search = Search(settings, mean_f1(union_all(concurrently(examples.rows.sparkSession, trials)), settings))
+    search = Search(settings, cross_validated_f1(examples.users, examples.space, settings))
     return search, fit_tree(examples, search.best)
 
 

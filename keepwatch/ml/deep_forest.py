@@ -1,18 +1,21 @@
-"""Held-out predictions of forests of unlimited depth.
+"""Held-out predictions of trees and forests of unlimited depth.
 
-Such a tree has about as many nodes as there are users. Spark ML would gather them all on the driver, and
+Such a tree has about as many nodes as there are users. Spark ML would gather them all in one process, and
 it has no least size for splitting a node. Here the trees are never gathered anywhere. Following PLANET
 (Panda et al., VLDB 2009), nodes that are too large for a task are split by aggregation, level by level; the
 rows are then grouped by node and each subtree is finished where its rows lie. Test rows travel down
 with the training rows, without weight, and take their votes from the leaves.
 
-A forest with fewer trees, less depth or a larger ``min_split`` is a pruning of a fuller one, so a whole
-grid of settings is evaluated by growing once per leaf size.
+Two kinds of sharing keep this affordable. A forest's trees are dealt into a few *bundles*, whose first tree
+decides the large nodes for all of them, so a row is shuffled once per bundle rather than once per tree. And a
+forest with fewer trees, less depth or a larger ``min_split`` is a pruning of a fuller one, so a whole grid
+of settings is evaluated by growing once per leaf size.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -21,15 +24,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepwatch.ml import subtrees
+from keepwatch.functions.numbers import round_scaled
 from keepwatch.ml.encoding import FeatureSpace
 from keepwatch.ml.points import matrix_of
-from keepwatch.ml.search import DEEPEST, TreeSetting
-from keepwatch.ml.subtrees import BOOTSTRAP_STEPS, KEY_RANGE, Family, draw, turn
-from keepwatch.operators.joins import fits_broadcast, lookup
+from keepwatch.ml.subtrees import BOOTSTRAP_STEPS, KEY_RANGE, Family, Rows, draw, turn, votes
+from keepwatch.ml.tree_settings import DEEPEST, TreeSetting
+from keepwatch.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from keepwatch.operators.sampling import shuffle_key, uniform_draw
 from keepwatch.runtime import concurrently, materialize, max_subtree_rows, union_all
 
+_BUNDLES = 8
 _BINS = 64
 _BIN_SAMPLE_ROWS = 10_000
 _BIN_SEED, _BOOTSTRAP_SEED = 101, 102
@@ -38,175 +42,163 @@ _ROWS_GROWN_TOGETHER = 100_000
 _LEVELS_PER_STORED_TABLE = 6
 # Sums of votes differ in their last bits with the order of adding, which must not decide a tie at one half.
 _PREDICTION_DECIMALS = 10
-_VOTE_SCHEMA = "user_id bigint, label double, votes array<double>"
+_NODE = ["bundle", "node"]
 
 
 def held_out_predictions(
-    users: DataFrame, space: FeatureSpace, label: Column, is_test: Column, settings: Sequence[TreeSetting]
+    users: DataFrame, space: FeatureSpace, is_test: Column, settings: Sequence[TreeSetting]
 ) -> DataFrame:
     """For each test user and ``setting``, counted from 0: the user's ``label`` and the forest's ``prediction``.
 
-    The forests grow on the other users, from whom ``space`` was learnt. For a 0/1 label the prediction is a
-    probability.
+    The forests grow on the other users, each with its ``weight``. For a 0/1 label the prediction is a probability.
     """
-    rows = _coded_rows(users.withColumns({"label": label.cast("double"), "is_test": is_test}), space)
-    families = _families(settings, space)
-    if users.count() <= max_subtree_rows(users.sparkSession):
-        votes = _votes_of_whole_trees(rows, families, len(settings))
-    else:
-        rows = materialize(rows)
-        growths = [lambda family=family: _votes_of_split_trees(rows, family, len(settings)) for family in families]
-        votes = union_all(concurrently(users.sparkSession, growths))
-    means = [F.sum(F.col("votes")[number]) / setting.n_trees for number, setting in enumerate(settings)]
+    spark = users.sparkSession
+    rows, size = concurrently(spark, [partial(_coded_rows, users, space, is_test), users.count])
+    has_large_nodes = size > max_subtree_rows(spark)
+    grow = partial(_family_votes, materialize(rows) if has_large_nodes else rows, has_large_nodes, len(settings))
+    cast = concurrently(spark, [partial(grow, family) for family in _families(settings, space)])
+    means = ", ".join(f"sum(votes[{number}]) / {setting.n_trees}" for number, setting in enumerate(settings))
     return (
-        votes.groupBy("user_id", "label")
-        .agg(F.array(*means).alias("means"))
+        union_all(cast)
+        .groupBy("user_id", "label")
+        .agg(F.expr(f"array({means}) AS means"))
         .selectExpr("user_id", "label", "posexplode(means) AS (setting, prediction)")
-        .withColumn("prediction", F.rint(F.col("prediction") * 10**_PREDICTION_DECIMALS) / 10**_PREDICTION_DECIMALS)
+        .withColumn("prediction", round_scaled(F.col("prediction"), _PREDICTION_DECIMALS))
     )
 
 
-def _coded_rows(users: DataFrame, space: FeatureSpace) -> DataFrame:
+def _coded_rows(users: DataFrame, space: FeatureSpace, is_test: Column) -> DataFrame:
     """Reduce each user to ``codes``. The bin edges are quantiles of a sample of the training users."""
-    numbers = list(space.scales)
-    scaled = users.withColumns(space.scaled())
-    sample = scaled.where(~F.col("is_test") & (uniform_draw(_BIN_SEED) <= _BIN_SAMPLE_ROWS / space.rows))
+    numbers = {f"_number_{index}": F.col("_scaled")[index] for index in range(len(space.scales))}
+    scaled = users.withColumns({"_scaled": space.scaled(), "_levels": space.level_codes()}).withColumns(numbers)
+    sample = scaled.where(~is_test & (uniform_draw(_BIN_SEED) <= _BIN_SAMPLE_ROWS / space.rows))
     inner_edges = [
-        np.unique(np.quantile(values.to_numpy(), np.arange(1, _BINS + 1) / _BINS, method="higher"))
+        np.unique(np.quantile(np.append(values, 0.0), np.arange(_BINS + 1) / _BINS, method="higher"))
         for values in sample.select(*numbers).toArrow().columns
     ]
     bins = Bucketizer(
         splitsArray=[[-math.inf, *edges.tolist(), math.inf] for edges in inner_edges],
-        inputCols=numbers,
-        outputCols=[f"_bin_{name}" for name in numbers],
+        inputCols=list(numbers),
+        outputCols=[f"_bin{name}" for name in numbers],
+    )
+    return bins.transform(scaled).select(
+        "user_id",
+        F.pmod(shuffle_key(_BOOTSTRAP_SEED), F.lit(KEY_RANGE)).alias("key"),
+        F.col("label").cast("double"),
+        F.when(is_test, 0.0).otherwise(F.col("weight")).alias("weight"),
+        F.concat("_levels", F.array(*bins.getOutputCols()).cast("array<int>")).alias("codes"),
     )
-    codes = F.array(*space.level_codes().values(), *bins.getOutputCols()).cast("array<int>")
-    key = F.pmod(shuffle_key(_BOOTSTRAP_SEED), F.lit(KEY_RANGE))
-    return bins.transform(scaled).select("user_id", "label", "is_test", key.alias("key"), codes.alias("codes"))
 
 
 def _families(settings: Sequence[TreeSetting], space: FeatureSpace) -> list[Family]:
     related = defaultdict(dict)
     for number, setting in enumerate(settings):
-        open_share = 1.0 if setting.all_features else 1 / math.sqrt(space.width)
-        related[setting.min_leaf, setting.bagged, open_share][number] = setting
+        is_forest = setting.n_trees > 1
+        open_share = 1 / math.sqrt(space.width) if is_forest and not setting.all_features else 1.0
+        related[setting.min_leaf, is_forest, open_share][number] = setting
     return [Family(members, *traits, len(space.levels)) for traits, members in related.items()]
 
 
-def _grown(group: pa.Table, work: Sequence[tuple[Family, Sequence[int]]], settings: int, **start) -> pa.Table:
-    """The votes that a group's test users get from the given trees of each family."""
-    group = group.sort_by("user_id")
-    columns = [group[name].to_numpy() for name in ("key", "label", "is_test")]
-    rows = subtrees.Rows(*columns, np.ascontiguousarray(matrix_of(group["codes"].combine_chunks()).T))
-    votes = np.zeros((rows.is_test.sum(), settings))
-    for family, trees in work:
-        for some in batched(trees, math.ceil(_ROWS_GROWN_TOGETHER / len(group))):
-            votes[:, list(family.settings)] += subtrees.votes(rows, family, some, **start)
-    listed = pa.FixedSizeListArray.from_arrays(votes.ravel(), settings).cast(pa.list_(pa.float64()))
-    return group.filter(group["is_test"]).select(["user_id", "label"]).append_column("votes", listed)
-
-
-def _votes_of_whole_trees(rows: DataFrame, families: Sequence[Family], settings: int) -> DataFrame:
-    """Where even the roots fit a task, it is the trees that are dealt out among the tasks."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, max(family.n_trees for family in families))
-
-    def grow(group: pa.Table) -> pa.Table:
-        task = group["task"][0].as_py()
-        return _grown(group, [(family, range(task, family.n_trees, tasks)) for family in families], settings)
+def _family_votes(rows: DataFrame, has_large_nodes: bool, settings: int, family: Family) -> DataFrame:
+    """Rows of test users with ``votes`` that add up, per setting, to the sum over that forest's trees."""
+
+    def finish_subtrees(group: pa.Table) -> pa.Table:
+        group = group.sort_by("user_id")
+        bundle, node, parent_rows = (group[name][0].as_py() for name in (*_NODE, "parent_rows"))
+        codes = np.ascontiguousarray(matrix_of(group["codes"].combine_chunks()).T)
+        members = Rows(*[group[name].to_numpy() for name in ("key", "label", "weight")], codes)
+        tested = group.select(["user_id", "label"]).filter(members.weights == 0)
+        summed = np.zeros((len(tested), settings))
+        for trees in batched(range(bundle, family.n_trees, _BUNDLES), math.ceil(_ROWS_GROWN_TOGETHER / len(group))):
+            summed[:, list(family.settings)] += votes(members, family, trees, node, parent_rows)
+        listed = pa.FixedSizeListArray.from_arrays(summed.ravel(), settings)
+        return tested.append_column("votes", listed.cast(pa.list_(pa.float64())))
+
+    def votes_below(placed: DataFrame) -> DataFrame:
+        groups = placed.select(*rows.columns, *_NODE, "parent_rows").groupBy(*_NODE)
+        return groups.applyInArrow(finish_subtrees, "user_id bigint, label double, votes array<double>")
+
+    bundles = min(_BUNDLES, family.n_trees)
+    at_roots = rows.selectExpr(
+        "*", f"explode(sequence(0, {bundles - 1})) AS bundle", "1L AS node", "double('Infinity') AS parent_rows"
+    )
+    if not has_large_nodes:
+        return votes_below(at_roots.repartitionById(bundles, "bundle"))
 
-    dealt = rows.withColumn("task", F.expr(f"explode(sequence(0, {tasks - 1}))")).repartitionById(tasks, "task")
-    return dealt.groupBy("task").applyInArrow(grow, _VOTE_SCHEMA)
+    placed = _split_large_nodes(at_roots, family)
+    early = ["0D"] * settings
+    for number, setting in family.settings.items():
+        early[number] = f"coalesce(vote_{number}, 0) * ceil(({setting.n_trees} - bundle) / {_BUNDLES})"
+    votes_above = placed.where("weight = 0").selectExpr("user_id", "label", f"array({', '.join(early)}) AS votes")
+    return votes_below(placed.where("NOT at_leaf")).unionByName(votes_above)
 
 
-def _votes_of_split_trees(rows: DataFrame, family: Family, settings: int) -> DataFrame:
-    """Split the large nodes, then finish each remaining subtree in a task."""
-    placed = _at_roots(rows, family)
+def _split_large_nodes(at_roots: DataFrame, family: Family) -> DataFrame:
+    """Move each row down until its node fits a task or is a leaf. ``mass`` is its weight in the bundle's first tree."""
+    copies = " + ".join(f"int(drawn >= {step})" for step in BOOTSTRAP_STEPS) if family.bagged else "1"
+    # Exploding a one-element array keeps the optimizer from repeating the draw in later filters.
+    drawn = F.explode(F.array(draw(F.col("key"), F.col("bundle").cast("bigint"))))
+    placed = at_roots.withColumn("drawn", drawn).selectExpr(
+        *at_roots.columns,
+        f"weight * ({copies}) AS mass",
+        "false AS at_leaf",
+        *[f"double(NULL) AS vote_{number}" for number in family.settings],
+    )
     for depth in range(DEEPEST + 1):
         frontier = placed.where(F.col("node") >= 2**depth)
         large = materialize(_large_nodes(frontier, family, depth))
         if large.isEmpty():
             break
-        splits = materialize(large.join(_best_splits(frontier, large, family), ["tree", "node"], "left"))
+        splits = materialize(large.join(_best_splits(frontier, large, family), _NODE, "left"))
         placed = _descended(placed, splits, family)
         if not fits_broadcast(splits) or (depth + 1) % _LEVELS_PER_STORED_TABLE == 0:
             placed = materialize(placed)
-
-    def grow(group: pa.Table) -> pa.Table:
-        tree, node, parent_rows = (group[name][0].as_py() for name in ("tree", "node", "parent_rows"))
-        return _grown(group, [(family, [tree])], settings, root=node, parent_rows=parent_rows)
-
-    unfinished = placed.where("NOT at_leaf").select(*rows.columns, "tree", "node", "parent_rows")
-    so_far = [f"coalesce(vote_{number}, 0D)" if number in family.settings else "0D" for number in range(settings)]
-    early_votes = placed.where("is_test").selectExpr("user_id", "label", f"array({', '.join(so_far)}) AS votes")
-    return unfinished.groupBy("tree", "node").applyInArrow(grow, _VOTE_SCHEMA).unionByName(early_votes)
-
-
-def _at_roots(rows: DataFrame, family: Family) -> DataFrame:
-    """Each row once for every tree that learns from it or is tested on it, with a vote to come per setting."""
-    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    copies = " + ".join(f"int(drawn >= {step})" for step in BOOTSTRAP_STEPS) if family.bagged else "1"
-    undecided = [f"IF(tree < {setting.n_trees}, NULL, 0D) AS vote_{n}" for n, setting in family.settings.items()]
-    return (
-        rows.repartition(tasks, "user_id")
-        .withColumn("tree", F.expr(f"explode(sequence(0L, {family.n_trees - 1}))"))
-        .withColumn("drawn", F.explode(F.array(draw(F.col("key"), F.col("tree")))))
-        .selectExpr(
-            *rows.columns,
-            "tree",
-            f"IF(is_test, 0, {copies}) AS weight",
-            "1L AS node",
-            "double('Infinity') AS parent_rows",
-            "false AS at_leaf",
-            *undecided,
-        )
-        .where("is_test OR weight > 0")
-    )
+    return placed
 
 
 def _large_nodes(frontier: DataFrame, family: Family, depth: int) -> DataFrame:
     """The nodes of one level that do not fit a task, with their totals and the settings that would split them."""
     goes_on = {
-        f"goes_on_{number}": F.expr(f"tree < {s.n_trees} AND {depth} < {s.depth} AND node_rows >= {s.min_split}")
+        f"goes_on_{number}": F.expr(f"bundle < {s.n_trees} AND {depth} < {s.depth} AND node_rows >= {s.min_split}")
         for number, s in family.settings.items()
     }
     return (
-        frontier.groupBy("tree", "node")
+        frontier.groupBy(*_NODE)
         .agg(
             F.expr("count(*) AS size"),
-            F.expr("count_if(weight > 0) AS node_rows"),
-            F.expr("sum(weight) AS node_weight"),
-            F.expr("sum(weight * label) AS node_amount"),
-            F.expr("min(label) FILTER (WHERE weight > 0) < max(label) FILTER (WHERE weight > 0) AS is_mixed"),
+            F.expr("count_if(mass > 0) AS node_rows"),
+            F.expr("sum(mass) AS node_mass"),
+            F.expr("sum(mass * label) AS node_amount"),
+            F.expr("min(label) FILTER (WHERE mass > 0) < max(label) FILTER (WHERE mass > 0) AS is_mixed"),
         )
         .where(F.col("size") > max_subtree_rows(frontier.sparkSession))
-        .withColumns(goes_on | {"node_draw": draw(F.col("tree"), F.col("node"))})
+        .withColumns(goes_on | {"node_draw": draw(F.col("bundle").cast("bigint"), F.col("node"))})
     )
 
 
 def _best_splits(frontier: DataFrame, large: DataFrame, family: Family) -> DataFrame:
     """The ``split`` of each large node, chosen as in a subtree. Windows run over a node's codes, not its rows."""
-    node = ["tree", "node"]
     growing = large.where("is_mixed").where(" OR ".join(f"goes_on_{number}" for number in family.settings))
     cells = (
-        lookup(frontier.where("weight > 0"), growing.select(*node), node, "left_semi")
-        .selectExpr(*node, "weight", "label", "posexplode(codes) AS (column, code)")
-        .groupBy(*node, "column", "code")
-        .agg(F.expr("count(*) AS rows"), F.expr("sum(weight) AS weight"), F.expr("sum(weight * label) AS amount"))
+        lookup(frontier.where("mass > 0"), growing.select(*_NODE), _NODE, "left_semi")
+        .selectExpr(*_NODE, "mass", "label", "posexplode(codes) AS (column, code)")
+        .groupBy(*_NODE, "column", "code")
+        .agg(F.expr("count(*) AS rows"), F.expr("sum(mass) AS mass"), F.expr("sum(mass * label) AS amount"))
     )
     is_text, code = F.col("column") < family.text_columns, F.col("code").cast("bigint")
-    by_code = Window.partitionBy(*node, "column").orderBy("code")
-    left = {
-        name: F.when(is_text, F.col(name)).otherwise(F.sum(name).over(by_code)) for name in ("rows", "weight", "amount")
-    }
+    by_code = Window.partitionBy(*_NODE, "column").orderBy("code")
+    tallies = ("rows", "mass", "amount")
+    left = {name: F.when(is_text, F.col(name)).otherwise(F.sum(name).over(by_code)) for name in tallies}
     cut = F.when(is_text, code).otherwise(F.shiftright(code + F.lead("code").over(by_code), 1))
     feature_draw = draw(F.col("column").cast("bigint"), F.when(is_text, code).otherwise(0))
-    gain = "amount * amount / weight + (node_amount - amount) * (node_amount - amount) / (node_weight - weight)"
+    gain = "amount * amount / mass + (node_amount - amount) * (node_amount - amount) / (node_mass - mass)"
     return (
-        lookup(cells.withColumns(left | {"cut": cut}), growing, node, "inner", skew_from=growing)
+        cells.withColumns(left | {"cut": cut})
+        .join(broadcast_if_small(growing), _NODE)
         .where(f"least(rows, node_rows - rows) >= {family.min_leaf}")
         .withColumns({"gain": F.expr(gain), "place": turn(F.col("node_draw"), feature_draw)})
         .withColumn("merit", F.when(F.col("place") <= family.open_share, F.col("gain")).otherwise(-F.col("place")))
-        .groupBy(*node)
+        .groupBy(*_NODE)
         .agg(F.expr("max(struct(merit, column, gain, cut)) AS split"))
     )
 
@@ -215,15 +207,14 @@ def _descended(placed: DataFrame, splits: DataFrame, family: Family) -> DataFram
     """Move the rows of large nodes to their children. A setting that stops at such a node casts its vote there."""
     goes_right = f"""IF(split.column < {family.text_columns},
                         codes[split.column] != split.cut, codes[split.column] > split.cut)"""
-    votes = {
+    moved = {
         f"vote_{number}": f"""coalesce(vote_{number},
-            IF(split IS NULL OR NOT goes_on_{number}, try_divide(node_amount, node_weight), NULL))"""
+            IF(split IS NULL OR NOT goes_on_{number}, try_divide(node_amount, node_mass), NULL))"""
         for number in family.settings
-    }
-    moved = votes | {
+    } | {
         "node": f"IF(split IS NULL, node, 2 * node + int({goes_right}))",
         "parent_rows": "coalesce(node_rows, parent_rows)",
         "at_leaf": "at_leaf OR (size IS NOT NULL AND split IS NULL)",
     }
     columns = [f"{moved.get(name, name)} AS {name}" for name in placed.columns]
-    return lookup(placed, splits, ["tree", "node"]).selectExpr(*columns)
+    return lookup(placed, splits, _NODE).selectExpr(*columns)

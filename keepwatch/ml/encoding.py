@@ -1,16 +1,18 @@
 """How records become model input: numbers are filled and standardised, and text becomes 0/1 indicators."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from keepwatch.errors import TrainingDataError
-from keepwatch.functions.numbers import double_literal, finite_sql, text_array
+from keepwatch.functions.numbers import constant
 from keepwatch.operators import distributions
 from keepwatch.operators.preparation import Scale, learn_medians, learn_scales
 from keepwatch.operators.screening import require_columns
@@ -73,49 +75,48 @@ class FeatureSpace:
         """The number of features: one per number and one per text value."""
         return len(self.scales) + sum(map(len, self.levels.values()))
 
-    def scaled(self) -> dict[str, Column]:
-        """Each numeric column, filled and standardised."""
-        filled = {name: f"coalesce({finite_sql(name)}, {double_literal(self.medians.get(name))})" for name in self.scales}
-        return {name: F.expr(f"coalesce({scale.sql(filled[name])}, 0D)") for name, scale in self.scales.items()}
+    def scaled(self) -> Column:
+        """An array of the numeric columns, filled and standardised."""
+        learnt = [{"median": self.medians.get(name), **scale._asdict()} for name, scale in self.scales.items()]
 
-    def level_codes(self) -> dict[str, Column]:
-        """Each text value's place among its column's levels, from 0. An unseen value gets the place after the last."""
+        def standardised(value: Column, column: Column) -> Column:
+            filled = F.when(F.abs(value) < math.inf, value).otherwise(column["median"])
+            return F.coalesce((filled - column["mean"]) / column["spread"], F.lit(0.0))
 
-        def code(name: str, levels: list[str]) -> Column:
-            place = F.array_position(text_array(levels), F.col(name).cast("string"))
-            return F.pmod(F.coalesce(place - 1, F.lit(0)), F.lit(len(levels) + 1)).cast("int")
+        statistics = constant(learnt, "array<struct<median: double, mean: double, spread: double>>")
+        return F.zip_with(_array_of(self.scales, "double"), statistics, standardised)
 
-        return {name: code(name, levels) for name, levels in self.levels.items()}
+    def level_codes(self) -> Column:
+        """An array of each text value's place among its column's levels, from 1. An unseen value gets 0."""
+        return F.zip_with(
+            _array_of(self.levels, "string"),
+            constant(list(self.levels.values()), "array<array<string>>"),
+            lambda value, levels: F.coalesce(F.array_position(levels, value), F.sign(F.size(levels))).cast("int"),
+        )
 
-    def slots(self) -> list[Column]:
-        """For each text column, the number of the feature that its value switches on, or -1 for an unseen value."""
-        sizes = [len(levels) for levels in self.levels.values()]
-        firsts = accumulate(sizes, initial=len(self.scales))
-        return [
-            F.when(code < size, code + first).otherwise(-1)
-            for code, size, first in zip(self.level_codes().values(), sizes, firsts, strict=False)
-        ]
+    def slots(self) -> Column:
+        """An array of the number of the feature that each text value switches on. An unseen value gets -1."""
+        before = list(accumulate(map(len, self.levels.values()), initial=len(self.scales) - 1))[:-1]
+        offsets = constant(before, "array<int>")
+        return F.zip_with(self.level_codes(), offsets, lambda code, base: F.when(code > 0, base + code).otherwise(-1))
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Add the ``features`` vector of Spark ML. No row is dropped, whatever it holds."""
         require_columns(df, self.columns, "The model's input")
-        numbers = {f"_scaled_{name}": value for name, value in self.scaled().items()}
-        # With the number of codes declared the encoder needs no pass over the data; it drops the last, unseen one.
-        codes = {
-            f"_code_{name}": code.alias(f"_code_{name}", metadata=_nominal(len(self.levels[name]) + 1))
-            for name, code in self.level_codes().items()
-            if self.levels[name]
-        }
-        indicators = [f"_on{name}" for name in codes]
-        encoded = df.select("*", *[value.alias(name) for name, value in numbers.items()], *codes.values())
-        if codes:
-            encoded = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(encoded).transform(encoded)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=FEATURES)
-        return assembler.transform(encoded).drop(*numbers, *codes, *indicators)
-
-
-def _nominal(values: int) -> dict:
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+        numbers, declared_size = array_to_vector(self.scaled()), {"ml_attr": {"num_attrs": len(self.scales)}}
+        indicator_slots = [str(slot) for slot in range(len(self.scales), self.width)]
+        if not indicator_slots:
+            return df.select("*", numbers.alias(FEATURES, metadata=declared_size))
+        slots = self.slots().cast("array<string>")
+        parts = df.select("*", numbers.alias("_numbers", metadata=declared_size), slots.alias("_slots"))
+        indicators = CountVectorizerModel.from_vocabulary(indicator_slots, "_slots", "_indicators")
+        assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol=FEATURES)
+        return assembler.transform(indicators.transform(parts)).drop("_numbers", "_slots", "_indicators")
+
+
+def _array_of(columns: Iterable[str], kind: str) -> Column:
+    # One function over an array, unlike an expression per column, keeps Spark's generated code small enough to JIT.
+    return F.expr(f"CAST(array({', '.join(f'{kind}(`{name}`)' for name in columns)}) AS ARRAY<{kind}>)")
 
 
 def _learn_levels(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:

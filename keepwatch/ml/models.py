@@ -30,7 +30,7 @@ _MODEL_CLASSES = {
     )
 }
 
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 500_000
 
 

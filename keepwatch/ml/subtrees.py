@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from keepwatch.ml.search import TreeSetting
+from keepwatch.ml.tree_settings import TreeSetting
 
 KEY_RANGE = 2**31 - 1
 # A row enters a tree's bootstrap sample once for each of these that its draw reaches: a Poisson count of mean 1.
@@ -55,11 +55,11 @@ class Family(NamedTuple):
 
 
 class Rows(NamedTuple):
-    """The rows of one task. ``codes`` has a line per column."""
+    """The rows of one task. Test rows have no weight, and ``codes`` has a line per column."""
 
     keys: np.ndarray
     labels: np.ndarray
-    is_test: np.ndarray
+    weights: np.ndarray
     codes: np.ndarray
 
 
@@ -67,12 +67,13 @@ def votes(rows: Rows, family: Family, trees: Sequence[int], root: int = 1, paren
     """Grow the trees below node ``root``, a level at a time, and sum each test row's leaf means per setting."""
     n_trees, depths, min_splits = np.array([(s.n_trees, s.depth, s.min_split) for s in family.settings.values()]).T
     tree, node = np.array(trees), np.full(len(trees), root)
-    in_sample = np.broadcast_to(~rows.is_test, (len(tree), len(rows.keys)))
-    copies = np.searchsorted(BOOTSTRAP_STEPS, draw(rows.keys, tree[:, None]), "right") if family.bagged else 1
-    weights = in_sample * copies
+    copies = np.searchsorted(BOOTSTRAP_STEPS, draw(rows.keys, tree[:, None]), "right")
+    weights = rows.weights * (copies if family.bagged else np.ones_like(copies))
+    # A tree whose sample misses every row of a tiny node learns from them all.
+    weights[~weights.any(axis=1)] = rows.weights
     at, row = np.nonzero(weights)
-    test_at, test_row = np.nonzero(~in_sample)
-    weight = weights[at, row].astype(float)
+    test_at, test_row = np.nonzero(np.broadcast_to(rows.weights == 0, weights.shape))
+    weight = weights[at, row]
 
     summed = np.zeros((len(rows.keys), len(n_trees)))
     reached = (tree[:, None] < n_trees) & (root.bit_length() - 1 <= depths) & (parent_rows >= min_splits)
@@ -93,7 +94,7 @@ def votes(rows: Rows, family: Family, trees: Sequence[int], root: int = 1, paren
         staying, moving = ~is_split[test_at], is_split[at]
         np.add.at(summed, test_row[staying], outcome[test_at[staying]])
         if staying.all():
-            return summed[rows.is_test]
+            return summed[rows.weights == 0]
 
         row, weight, test_row = row[moving], weight[moving], test_row[~staying]
         at = _child(rows, family, at[moving], row, column, cut)
@@ -116,7 +117,13 @@ def _child(rows: Rows, family: Family, at: np.ndarray, row: np.ndarray, column:
 
 
 def _best_splits(
-    rows: Rows, family: Family, at: np.ndarray, row: np.ndarray, weight: np.ndarray, totals: np.ndarray, draws: np.ndarray
+    rows: Rows,
+    family: Family,
+    at: np.ndarray,
+    row: np.ndarray,
+    weight: np.ndarray,
+    totals: np.ndarray,
+    draws: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's column, or -1, and cut. The split leaves the least squared error, which for 0/1 labels is Gini's."""
     best_merit, best_column, best_cut = np.full(len(draws), -1.0), np.full(len(draws), -1), np.zeros(len(draws), int)

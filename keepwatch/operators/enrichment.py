@@ -1,7 +1,7 @@
 """Plans, regions and genre offers, attached to subscriber rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keepwatch.operators.distributions import text_histogram
 from keepwatch.operators.joins import join_null_safe, lookup
+from keepwatch.runtime import union_all
 
 # What a row gets where a lookup has no value for it.
 FALLBACKS = {"plan_level": 0, "region": "Unknown", "market_tier": "Unknown", "campaign": "Campaña general"}
@@ -69,10 +70,10 @@ class Lookups(NamedTuple):
 
     def ambiguous_rows(self) -> DataFrame:
         """The rows of all lookups whose key has differing rows."""
-        return reduce(DataFrame.unionByName, [table.ambiguous_rows() for table in self])
+        return union_all(table.ambiguous_rows() for table in self)
 
 
-def median_genre_score(subscribers: DataFrame, lookups: Lookups) -> float | None:
+def median_genre_score(subscribers: DataFrame, lookups: Sequence[LookupTable]) -> float | None:
     """The exact median of the genre scores that the subscribers find, each weighted by its enriched rows."""
     combinations = subscribers.groupBy(*[table.key for table in lookups]).count()
     scores = _attach(combinations, lookups).where("genre_priority_score IS NOT NULL")
@@ -80,7 +81,7 @@ def median_genre_score(subscribers: DataFrame, lookups: Lookups) -> float | None
     return scores.agg(F.expr("percentile(genre_priority_score, 0.5, count)")).first()[0]
 
 
-def _attach(rows: DataFrame, lookups: Lookups) -> DataFrame:
+def _attach(rows: DataFrame, lookups: Sequence[LookupTable]) -> DataFrame:
     attached = rows
     for table in lookups:
         attached = lookup(attached, table.rows, table.key, null_safe=True, skew_from=rows)
@@ -97,12 +98,9 @@ def enrich(subscribers: DataFrame, lookups: Lookups, default_score: float | None
 def audit_keys(subscribers: DataFrame, lookups: Lookups) -> DataFrame:
     """Every key of either side of each lookup, with its rows on both sides and what enrichment will make of it."""
     used = text_histogram(subscribers, [table.key for table in lookups])
-    listed = reduce(
-        DataFrame.unionByName,
-        [
-            table.by_key().selectExpr(f"'{table.key}' AS column_name", f"{table.key} AS value", "lookup_rows", "ambiguous")
-            for table in lookups
-        ],
+    listed = union_all(
+        table.by_key().selectExpr(f"'{table.key}' AS column_name", f"{table.key} AS value", "lookup_rows", "ambiguous")
+        for table in lookups
     )
     names = " ".join(f"WHEN '{table.key}' THEN '{table.name}'" for table in lookups)
     return used.join(listed.where("value IS NOT NULL"), ["column_name", "value"], "full").selectExpr(

@@ -33,10 +33,10 @@ def _weighted_ranks() -> Column:
     return F.expr(" + ".join(f"{rank} * {double_literal(weight)}" for _, rank, weight in ENGAGEMENT_PARTS))
 
 
-def with_engagement(users: DataFrame, decimals: int | None = 4) -> DataFrame:
-    """Add the four exact percentile ranks and the ``engagement_score`` that they make up."""
+def with_engagement(users: DataFrame, decimals: int | None = 4, among: DataFrame | None = None) -> DataFrame:
+    """Add the four exact percentile ranks, among these users or a wider table, and their ``engagement_score``."""
     score = _weighted_ranks() if decimals is None else round_scaled(_weighted_ranks(), decimals)
-    return with_percentile_ranks(users, ENGAGEMENT_RANKS).withColumn("engagement_score", score)
+    return with_percentile_ranks(users, ENGAGEMENT_RANKS, among).withColumn("engagement_score", score)
 
 
 def with_engagement_estimate(users: DataFrame) -> DataFrame:
@@ -67,13 +67,21 @@ def unranked_users(valid: DataFrame, lookups: Lookups, limits: RiskThresholds) -
     return with_row_features(enrich(valid, lookups.screened(), None), limits).drop("genre_priority_score")
 
 
-def clean_users(valid: DataFrame, lookups: Lookups, limits: RiskThresholds) -> DataFrame:
-    """Valid subscribers with their lookups and all derived columns. ``valid`` is read three times, so store it."""
-    screened = lookups.screened()
+def clean_users(
+    valid: DataFrame, lookups: Lookups, limits: RiskThresholds, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Valid subscribers with their lookups and all derived columns. ``valid`` is read three times, so store it.
+
+    ``chosen`` narrows the result to some rows of ``valid`` and may put columns of its own in front. Ranks and
+    the median stay those of all users.
+    """
+    rows, screened = valid if chosen is None else chosen, lookups.screened()
     scored, default_score = concurrently(
-        valid.sparkSession, [lambda: with_engagement(valid), lambda: median_genre_score(valid, screened)]
+        valid.sparkSession,
+        [lambda: with_engagement(rows, among=valid), lambda: median_genre_score(valid, [screened.genres])],
     )
-    return with_row_features(enrich(scored, screened, default_score), limits).select(*CLEAN_USER_COLUMNS)
+    leading = [name for name in rows.columns if name not in valid.columns]
+    return with_row_features(enrich(scored, screened, default_score), limits).select(*leading, *CLEAN_USER_COLUMNS)
 
 
 def with_churn_label(users: DataFrame) -> DataFrame:

@@ -6,21 +6,41 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from keepwatch.runtime import estimated_bytes, local_frame, materialize, max_broadcast_bytes, max_group_rows
 
 # Only the largest groups are split. Any other holds under 1/10,000 of the rows and takes the plain path.
 _MAX_HOT_GROUPS = 10_000
+# Files this many times smaller than the broadcast limit are taken to fit without measuring their rows.
+_COMPRESSION_ALLOWANCE = 32
+
+
+def _is_tiny(df: DataFrame) -> bool:
+    return estimated_bytes(df) * _COMPRESSION_ALLOWANCE <= max_broadcast_bytes(df.sparkSession)
+
+
+def _row_bytes(df: DataFrame) -> int:
+    """The size of all rows in memory: a word per value, and the length of every value of variable size."""
+    varying = [field.name for field in df.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    sizes = [f"{8 * (len(df.columns) + 1)}L", *[f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]]
+    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is known to be small enough to send to every executor."""
-    return estimated_bytes(df) <= max_broadcast_bytes(df.sparkSession)
+    """Whether ``df`` is small enough to send to every executor. Where its files leave a doubt, it is measured."""
+    limit = max_broadcast_bytes(df.sparkSession)
+    return _is_tiny(df) or (estimated_bytes(df) <= limit and _row_bytes(df) <= limit)
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
-    """Return ``df`` as it is if it is known to be small, else stored, which replaces a guess by its true size."""
-    return df if fits_broadcast(df) else materialize(df)
+    """Return ``df`` as it is if it is known to be tiny, else stored, which replaces a guess by its true size."""
+    return df if _is_tiny(df) else materialize(df)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The smaller side of a join whose other side has no hot keys: broadcast if it fits, else left to a shuffle."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -54,11 +74,11 @@ def lookup(
     the facts' keys and is cheaper to count.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        table = F.broadcast(table)
-    elif (hot := hot_groups(facts if skew_from is None else skew_from, keys)) is not None:
+    is_small = fits_broadcast(table)
+    if not is_small and (hot := hot_groups(facts if skew_from is None else skew_from, keys)) is not None:
         facts, table = _salted(facts, table, keys, hot)
         keys = [*keys, "_salt"]
+    table = F.broadcast(table) if is_small else table.hint("merge")
     joined = join_null_safe(facts, table, keys, how) if null_safe else facts.join(table, keys, how)
     return joined.drop("_salt")
 

@@ -124,7 +124,9 @@ def roc_auc_by_column(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rule_metrics(users: DataFrame, actual: Column, rules: Mapping[str, Column]) -> DataFrame:
     """Measure yes-or-no rules as classifiers and rank them in ``place``."""
-    outcomes = [F.struct(F.lit(name).alias("rule_name"), *confusion_counts(actual, rule)) for name, rule in rules.items()]
+    outcomes = [
+        F.struct(F.lit(name).alias("rule_name"), *confusion_counts(actual, rule)) for name, rule in rules.items()
+    ]
     counts = users.agg(F.array(*outcomes).alias("outcomes")).selectExpr("inline(outcomes)")
     measured = with_count_figures(counts).selectExpr(
         "*", "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2 AS roc_auc"

@@ -25,8 +25,8 @@ class Scale(NamedTuple):
 
 
 def learn_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each column, in one scan."""
-    moments = [f"struct(double(min(`{name}`)), double(max(`{name}`)), avg(`{name}`), stddev_pop(`{name}`))" for name in columns]
+    """The scale of each column's finite values, in one scan."""
+    moments = [f"struct(min({x}), max({x}), avg({x}), stddev_pop({x}))" for x in map(finite_sql, columns)]
     learnt = df.selectExpr(*moments).first() if columns else ()
     return {
         name: Scale(least, 1.0) if least == greatest else Scale(mean, spread)

@@ -54,7 +54,9 @@ def repeated_ids(subscribers: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each column is null or NaN."""
-    entries = [f"'{name}' AS column_name, count(*) - count(`{name}`) AS null_count, count(*) AS rows" for name in columns]
+    entries = [
+        f"'{name}' AS column_name, count(*) - count(`{name}`) AS null_count, count(*) AS rows" for name in columns
+    ]
     return _row_per_entry(nan_to_null(df), entries).selectExpr(
         "column_name", "null_count", "try_divide(null_count, rows) AS null_share", "null_count = 0 AS passes"
     )

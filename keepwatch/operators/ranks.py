@@ -23,14 +23,15 @@ _GRID_STEPS = 500
 _SKETCH_ACCURACY = 2000
 
 
-def with_percentile_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+def with_percentile_ranks(df: DataFrame, ranks: Mapping[str, str], among: DataFrame | None = None) -> DataFrame:
     """Add the exact percentile rank of each column in ``ranks`` under the name that it maps to.
 
-    Null and NaN are not counted and get a null rank. Only distinct values are sorted; the rows take
-    their rank by lookup and move only for a column with too many distinct values to broadcast.
+    Rows rank among themselves, or ``among`` a table of which they are a part. Null and NaN are not counted
+    and get a null rank. Only distinct values are sorted; the rows take their rank by lookup and move only
+    for a column with too many distinct values to broadcast.
     """
     values = {name: f"nanvl(double(`{name}`), NULL)" for name in ranks}
-    ranked = sum_before(histogram(df, values), "row_count", ["column_name"], ["value"])
+    ranked = sum_before(histogram(df if among is None else among, values), "row_count", ["column_name"], ["value"])
 
     def rank_table(name: str) -> DataFrame:
         own_values = ranked.where(f"column_name = '{name}'")

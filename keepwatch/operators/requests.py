@@ -33,10 +33,10 @@ def check_page_size(limit: int) -> None:
 
 
 def first_page(users: DataFrame, churned: str | None = None, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """The clean users with the lowest ids. An empty or absent ``churned`` means no filter."""
+    """The users with the lowest ids. An empty or absent ``churned`` means no filter."""
     check_page_size(limit)
     wanted = users.where(F.col("churned") == churned) if churned else users
-    return wanted.select(*PAGE_COLUMNS).orderBy("user_id").limit(limit)
+    return wanted.orderBy("user_id").limit(limit)
 
 
 def one_user(users: DataFrame, user_id: int) -> DataFrame:

@@ -30,44 +30,46 @@ def uniform_draw(seed: int = SEED) -> Column:
     return (F.shiftright(shuffle_key(seed), 11) + (2**52 + 1)) / float(2**53)
 
 
-def _bucket_positions(users: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the users of each ``_bucket``, of the group's earlier buckets and of its whole group.
+def _with_positions(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Beside the ``_rows`` of each ``_bucket``, put those of the group's earlier buckets and of its whole group.
 
-    The windows run over buckets, whose number per group is fixed, and never over users.
+    The windows run over buckets, whose number does not grow with the users.
     """
     group = Window.partitionBy(*by)
+    earlier = group.orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
     rows = F.sum("_rows")
-    return (
-        users.groupBy(*by, "_bucket")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({"_before": rows.over(group.orderBy("_bucket")) - F.col("_rows"), "_size": rows.over(group)})
-    )
+    return buckets.withColumns({"_before": F.zeroifnull(rows.over(earlier)), "_size": rows.over(group)})
+
+
+def _draw_bucket(seed: int) -> Column:
+    return F.floor(F.log2(uniform_draw(seed))).alias("_bucket")
+
+
+def bucket_counts(users: DataFrame, cell: Sequence[str], seed: int = SEED) -> DataFrame:
+    """For each combination of the ``cell`` columns, its users' draws counted in buckets of doubling width."""
+    return users.groupBy(*cell, _draw_bucket(seed)).agg(F.count("*").alias("_rows"))
 
 
 def sample_per_group(
-    users: DataFrame, by: Sequence[str], quota: Callable[[Column], Column], seed: int = SEED
+    users: DataFrame, buckets: DataFrame, by: Sequence[str], quota: Callable[[Column], Column], seed: int = SEED
 ) -> DataFrame:
     """Draw ``quota(group size)`` users of each group, or all if there are fewer, numbered in ``draw_no``.
 
-    Draws are counted in buckets of doubling width. The first buckets that cover a quota hold about
-    twice that many users, and only those are shuffled and sorted.
+    ``buckets`` holds the users' ``bucket_counts``, once for every group that a cell belongs to. The first
+    buckets that cover a quota hold about twice that many users, and only those are shuffled and sorted.
     """
-    bucketed = users.withColumn("_bucket", F.floor(F.log2(uniform_draw(seed))))
-    needed = (
-        _bucket_positions(bucketed, by)
-        .withColumn("_quota", quota(F.col("_size")))
-        .where("_before < _quota")
-        .select(*by, "_bucket", "_quota")
-    )
-    candidates = lookup(bucketed, with_known_size(needed), [*by, "_bucket"], "inner")
+    place = [*[name for name in buckets.columns if name in users.columns], "_bucket"]
+    needed = _with_positions(buckets, by).withColumn("_quota", quota(F.col("_size"))).where("_before < _quota")
+    candidates = lookup(users.select("*", _draw_bucket(seed)), with_known_size(needed), place, "inner")
     draw_no = F.row_number().over(Window.partitionBy(*by).orderBy(shuffle_key(seed)))
-    return candidates.withColumn("draw_no", draw_no).where("draw_no <= _quota").drop("_bucket", "_quota")
+    drawn = candidates.withColumn("draw_no", draw_no).where("draw_no <= _quota")
+    return drawn.drop("_bucket", "_rows", "_before", "_size", "_quota")
 
 
 def stratified_sample(users: DataFrame, label: str, size: int, seed: int = SEED) -> DataFrame:
     """Draw about ``size`` users, each class in proportion to its share, halves rounded to even."""
-    total = max(users.count(), 1)
-    return sample_per_group(users, [label], lambda members: F.rint(members * size / total), seed)
+    total, buckets = max(users.count(), 1), bucket_counts(users, [label], seed)
+    return sample_per_group(users, buckets, [label], lambda members: F.rint(members * size / total), seed)
 
 
 def deal(users: DataFrame, shares: Sequence[Fraction], positive: Column | None = None, seed: int = SEED) -> Column:
@@ -93,7 +95,7 @@ def _borders(keys: DataFrame, shares: Sequence[Fraction]) -> list:
     bucketed = keys.withColumn("_bucket", F.shiftright("_key", 64 - _BUCKET_BITS))
     # One row per stratum and border.
     wanted = (
-        _bucket_positions(bucketed, ["_stratum"])
+        _with_positions(bucketed.groupBy("_stratum", "_bucket").agg(F.count("*").alias("_rows")), ["_stratum"])
         .selectExpr("*", f"posexplode(array({ends})) AS (_border, _end)")
         .where("_before < _end AND _end <= _before + _rows")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepwatch.errors import MissingColumnsError, ValidationError
 from keepwatch.functions.validity import has_bad_label, is_legal, is_missing, is_out_of_range, record_defect
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import fits_broadcast, lookup, with_known_size
 from keepwatch.runtime import materialize
 from keepwatch.schema import CLEAN_USER_COLUMNS, LEGAL_RANGES, SUBSCRIBER_COLUMNS
 
@@ -45,12 +45,19 @@ def valid_subscribers(subscribers: DataFrame) -> DataFrame:
 
 
 def screen(subscribers: DataFrame) -> DataFrame:
-    """One row per distinct record, with the ``reason`` for rejecting it, which is null for valid subscribers."""
+    """One row per distinct record, with the ``reason`` for rejecting it, which is null for valid subscribers.
+
+    The result rests on stored rows, so it can be read again and again without another shuffle.
+    """
     require_columns(subscribers, SUBSCRIBER_COLUMNS, "subscribers")
-    records = materialize(nan_to_null(subscribers.select(*SUBSCRIBER_COLUMNS)).distinct())
-    contested = records.where("user_id IS NOT NULL").groupBy("user_id").count().where("count > 1")
-    marked = lookup(records, with_known_size(contested.selectExpr("user_id", "'duplicate_id' AS reason")), "user_id")
-    return marked.withColumn("reason", F.coalesce("reason", record_defect()))
+    different = nan_to_null(subscribers.select(*SUBSCRIBER_COLUMNS)).distinct()
+    records = materialize(different.withColumn("reason", record_defect()))
+    versions = records.where("user_id IS NOT NULL").groupBy("user_id").count()
+    contested = with_known_size(versions.where("count > 1"))
+    reason = "IF(count > 1, 'duplicate_id', reason) AS reason"
+    if fits_broadcast(contested):
+        return records.join(F.broadcast(contested), "user_id", "left").selectExpr(*SUBSCRIBER_COLUMNS, reason)
+    return materialize(lookup(records, contested, "user_id").selectExpr(*SUBSCRIBER_COLUMNS, reason))
 
 
 def batch_verdicts(records: DataFrame, batch: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The dashboard's figures, for all saved filters at once.
 
 A filter selects by country, plan and churn label alone. So users are first reduced per *cell*, one
-combination of those three, and it is mostly cells rather than users that are matched to filters.
+combination of those three, and only what is left of the cells is matched to filters.
 """
 
 from collections.abc import Sequence
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.risk import active_fee, has_churned
 from keepwatch.operators import distributions
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import broadcast_if_small, lookup, with_known_size
 from keepwatch.operators.running import number_rows
-from keepwatch.operators.sampling import sample_per_group
+from keepwatch.operators.sampling import bucket_counts, sample_per_group
 from keepwatch.operators.top import top_users
 from keepwatch.runtime import local_frame, materialize
 from keepwatch.schema import INPUT_TYPES, ddl
 
 CELL = ("country", "subscription_type", "churned")
+PREVIEW_ROWS = 100
+SCATTER_POINTS = 5000
 SCATTER_COLUMNS = ("user_id", "country", "churned", "watch_sessions_per_week", "completion_rate")
 
 # Each chart and the SQL for the label under which it counts a user.
@@ -52,7 +54,8 @@ def selected(rows: DataFrame, filters: DataFrame) -> DataFrame:
 def filter_options(users: DataFrame) -> DataFrame:
     """The countries and the plans that occur, each list numbered in code point order."""
     values = distributions.text_histogram(users, ["country", "subscription_type"])
-    return number_rows(values.selectExpr("column_name AS filter_name", "value"), "option_no", ["filter_name"], ["value"])
+    options = values.selectExpr("column_name AS filter_name", "value")
+    return number_rows(options, "option_no", ["filter_name"], ["value"])
 
 
 def kpis(users: DataFrame, filters: DataFrame) -> DataFrame:
@@ -91,8 +94,8 @@ def panels(users: DataFrame, filters: DataFrame) -> DataFrame:
 def watch_time_boxes(users: DataFrame, filters: DataFrame) -> DataFrame:
     """The exact box plot of watch time per filter and churn label."""
     group = ["filter_id", "churned"]
-    minutes = selected(users.selectExpr(*CELL, "avg_watch_time_minutes AS value"), filters)
-    counts = materialize(minutes.groupBy(*group, "value").agg(F.count("*").alias("row_count")))
+    minutes = users.groupBy(*CELL, F.col("avg_watch_time_minutes").alias("value")).count()
+    counts = materialize(selected(minutes, filters).groupBy(*group, "value").agg(F.sum("count").alias("row_count")))
     return distributions.box_plots(counts, group).selectExpr(
         *group,
         "value_count AS usuarios",
@@ -103,13 +106,18 @@ def watch_time_boxes(users: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def scatter_sample(users: DataFrame, filters: DataFrame, size: int) -> DataFrame:
+def scatter_sample(users: DataFrame, filters: DataFrame, size: int = SCATTER_POINTS) -> DataFrame:
     """A uniform, repeatable sample of at most ``size`` selected users per filter. ``users`` is read twice."""
-    drawn = sample_per_group(selected(users, filters), ["filter_id"], lambda _: F.lit(size))
+    buckets = selected(bucket_counts(users, CELL), filters)
+    drawn = sample_per_group(users, buckets, ["filter_id"], lambda _: F.lit(size))
     return drawn.select("filter_id", "draw_no", *SCATTER_COLUMNS)
 
 
-def preview(users: DataFrame, filters: DataFrame, size: int) -> DataFrame:
-    """The ``size`` selected users with the lowest ids per filter. They are among the lowest of their cells."""
-    candidates = top_users(users, CELL, ["user_id"], size).drop("place")
-    return top_users(selected(candidates, filters), ["filter_id"], ["user_id"], size).drop("place")
+def preview(users: DataFrame, filters: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
+    """The ``size`` selected users with the lowest ids per filter.
+
+    They are among the lowest of their cells. Only ids are ranked; ``users`` is read again for the other columns.
+    """
+    candidates = top_users(users.select(*CELL, "user_id"), CELL, ["user_id"], size).drop("place")
+    first = top_users(selected(candidates, filters), ["filter_id"], ["user_id"], size)
+    return users.join(broadcast_if_small(with_known_size(first.select("filter_id", "user_id"))), "user_id")

@@ -29,14 +29,14 @@ def dashboard_watch_time_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.watch_time_boxes(inputs.valid_subscribers(), inputs.table("dashboard_filters"))
 
 
-def dashboard_scatter_sample(spark: SparkSession, data_dir: str, size: int = 5000) -> DataFrame:
+def dashboard_scatter_sample(spark: SparkSession, data_dir: str, size: int = selections.SCATTER_POINTS) -> DataFrame:
     """The points of each filter's chart of sessions against completion: a uniform sample of its users."""
     inputs = Inputs(spark, data_dir)
     users = inputs.stored_subscribers(*selections.SCATTER_COLUMNS, "subscription_type")
     return selections.scatter_sample(users, inputs.table("dashboard_filters"), size)
 
 
-def dashboard_preview(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+def dashboard_preview(spark: SparkSession, data_dir: str, size: int = selections.PREVIEW_ROWS) -> DataFrame:
     """Each filter's first clean users in id order, with all their columns."""
     inputs = Inputs(spark, data_dir)
-    return selections.preview(inputs.clean_users(), inputs.table("dashboard_filters"), size)
+    return inputs.clean_users(lambda valid: selections.preview(valid, inputs.table("dashboard_filters"), size))

@@ -1,6 +1,7 @@
 """What models are trained on: filled, scaled and encoded records, class weights, samples, splits and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keepwatch.functions.risk import has_churned
 from keepwatch.operators import distributions, preparation, sampling
@@ -45,7 +46,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [lambda: _filled_updates(inputs, valid), lambda: preparation.learn_scales(valid, NUMERIC_COLUMNS)]
     )
     encoded = preparation.with_active_slots(preparation.standardized(filled, scales), levels, _TEXT_ATTRIBUTES)
-    return encoded.selectExpr("update_id", f"array({', '.join(NUMERIC_COLUMNS)}) AS scaled", "active_slots", "slot_count")
+    return encoded.select("update_id", F.array(*NUMERIC_COLUMNS).alias("scaled"), "active_slots", "slot_count")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def churn_by_engagement_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_bands(spark: SparkSession, data_dir: str, limits: RiskThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The two bands and the risk segment of every raw row. A null or negative input falls in the band nan."""
-    return features.with_risk_bands(Inputs(spark, data_dir).table("subscribers").select("user_id", *_RISK_INPUTS), limits)
+    rows = Inputs(spark, data_dir).table("subscribers").select("user_id", *_RISK_INPUTS)
+    return features.with_risk_bands(rows, limits)
 
 
 def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

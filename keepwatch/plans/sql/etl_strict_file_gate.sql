@@ -25,7 +25,9 @@ judged AS (
              WHEN has_bad_label THEN 'bad_churned'
              WHEN out_of_range IS NOT NULL THEN 'out_of_range'
              ELSE 'ok' END AS verdict
-    FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN shapes USING (file_id) LEFT JOIN findings USING (file_id))
+    FROM (SELECT DISTINCT file_id FROM export_lines)
+    LEFT JOIN shapes USING (file_id)
+    LEFT JOIN findings USING (file_id))
 SELECT file_id, coalesce(data_lines, 0) AS data_lines, verdict,
     CASE verdict WHEN 'missing_columns' THEN array_to_string(lacking, ',')
                  WHEN 'null_value' THEN with_nulls

@@ -7,7 +7,8 @@ WITH predictions AS (
             avg(actual) OVER (PARTITION BY binge_watch_sessions) AS binge_watch_sessions
         FROM {{valid_subscribers}})
     UNPIVOT (predicted FOR baseline IN (COLUMNS(* EXCLUDE (actual)))))
-SELECT baseline, count(actual) AS users, avg(abs(actual - predicted)) AS mae, sqrt(avg((actual - predicted) ** 2)) AS rmse,
+SELECT baseline, count(actual) AS users, avg(abs(actual - predicted)) AS mae,
+    sqrt(avg((actual - predicted) ** 2)) AS rmse,
     1 - avg((actual - predicted) ** 2) / nullif(var_pop(actual), 0) AS r2
 FROM unnest(['primary_device', 'subscription_type', 'country', 'binge_watch_sessions']) AS baselines (baseline)
 LEFT JOIN predictions USING (baseline)

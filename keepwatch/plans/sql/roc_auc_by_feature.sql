@@ -1,5 +1,7 @@
 -- The Mann-Whitney statistic, from the positives' mean ranks.
-SELECT column_name, count(value) FILTER (churned = 'Yes') AS positives, count(value) FILTER (churned = 'No') AS negatives,
+SELECT column_name,
+    count(value) FILTER (churned = 'Yes') AS positives,
+    count(value) FILTER (churned = 'No') AS negatives,
     (sum(mean_rank) FILTER (churned = 'Yes' AND value IS NOT NULL) - positives * (positives + 1) / 2)
         / nullif(positives * negatives, 0) AS roc_auc
 FROM (

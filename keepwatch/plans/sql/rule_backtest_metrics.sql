@@ -15,4 +15,5 @@ figures AS (
     FROM unnest(['inactive', 'low_activity', 'high_risk', 'any_risk']) AS rules (rule_name)
     LEFT JOIN verdicts USING (rule_name)
     GROUP BY rule_name)
-SELECT *, (row_number() OVER (ORDER BY f1_score DESC, roc_auc DESC NULLS LAST, rule_name))::INTEGER AS place FROM figures
+SELECT *, (row_number() OVER (ORDER BY f1_score DESC, roc_auc DESC NULLS LAST, rule_name))::INTEGER AS place
+FROM figures

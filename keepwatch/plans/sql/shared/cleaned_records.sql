@@ -1,7 +1,8 @@
 -- The clean users that the load makes of "records".
 WITH users AS (SELECT * EXCLUDE (reason) FROM {{screened_records}} WHERE reason IS NULL),
 plans AS (
-    SELECT * FROM (SELECT DISTINCT * FROM subscription_plans) QUALIFY count(*) OVER (PARTITION BY subscription_type) = 1),
+    SELECT * FROM (SELECT DISTINCT * FROM subscription_plans)
+    QUALIFY count(*) OVER (PARTITION BY subscription_type) = 1),
 regions AS (SELECT * FROM (SELECT DISTINCT * FROM country_regions) QUALIFY count(*) OVER (PARTITION BY country) = 1),
 genres AS (
     SELECT * FROM (SELECT DISTINCT favorite_genre, genre_priority_score, campaign FROM {{load_business_rules}})

@@ -4,7 +4,6 @@ To follow a live folder instead, pass ``keepwatch.streaming.job.landing_stream``
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keepwatch.functions.validity import churn_flag
 from keepwatch.ml import classifiers
@@ -31,7 +30,7 @@ def stream_ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest every export file once, and return how many of its lines were stored and how many quarantined."""
-    deliveries = consecutive_slices(Inputs(spark, data_dir).table("export_lines"), F.col("file_id"), batches)
+    deliveries = consecutive_slices(Inputs(spark, data_dir).table("export_lines"), "file_id", batches)
     return ExportIngest(Store(spark, output_dir)).backfill(deliveries)
 
 

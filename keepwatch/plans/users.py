@@ -14,7 +14,8 @@ def list_users(
 ) -> DataFrame:
     """The first page of clean users in id order, optionally of one churn label. A page holds 1 to 500 users."""
     requests.check_page_size(limit)
-    return requests.first_page(Inputs(spark, data_dir).clean_users(), churned, limit)
+    page = Inputs(spark, data_dir).clean_users(lambda valid: requests.first_page(valid, churned, limit))
+    return page.select(*requests.PAGE_COLUMNS).orderBy("user_id")
 
 
 def list_churned_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest stored size at which a table is still sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    """The largest uncompressed size at which a table is still sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def max_group_rows(spark: SparkSession) -> int:

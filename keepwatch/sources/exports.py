@@ -4,12 +4,14 @@
 no step gathers a file in one task.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepwatch import files
 from keepwatch.errors import SourceNotFoundError
-from keepwatch.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_field
+from keepwatch.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_sql
 from keepwatch.operators.joins import lookup, with_known_size
 from keepwatch.operators.screening import batch_verdicts
 from keepwatch.runtime import materialize
@@ -92,14 +94,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     ``defect`` is malformed or missing_columns for a line that gives no record, and otherwise null.
     """
-    texts = _data_lines(lines, headers).selectExpr(
-        "file_id",
-        "line_no",
-        "line",
-        "CASE WHEN malformed THEN 'malformed' WHEN NOT complete THEN 'missing_columns' END AS defect",
-        *[f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(SUBSCRIBER_COLUMNS)],
-    )
-    return texts.withColumns({name: typed_field(name, kind) for name, kind in SUBSCRIBER_TYPES.items()})
+    # Converting an array per type, not each column, keeps Spark's generated code small enough to JIT.
+    by_kind = defaultdict(list)
+    columns = []
+    for index, (name, kind) in enumerate(SUBSCRIBER_TYPES.items()):
+        columns.append(f"as_{kind}[{len(by_kind[kind])}] AS {name}")
+        by_kind[kind].append(f"get(fields, places[{index}] - 1)")
+    arrays = [
+        f"transform(array({', '.join(fields)}), field -> {typed_sql('field', kind)}) AS as_{kind}"
+        for kind, fields in by_kind.items()
+    ]
+    defect = "CASE WHEN malformed THEN 'malformed' WHEN NOT complete THEN 'missing_columns' END AS defect"
+    typed = _data_lines(lines, headers).selectExpr("file_id", "line_no", "line", defect, *arrays)
+    return typed.selectExpr("file_id", "line_no", "line", "defect", *columns)
 
 
 def parse_and_store(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -155,7 +162,7 @@ def schema_profile(lines: DataFrame, headers: DataFrame) -> DataFrame:
         _data_lines(lines, headers)
         .where("NOT malformed")
         .selectExpr("file_id", "posexplode(fields) AS (place, value)")
-        .where(typed_field("value", "string").isNotNull())
+        .where(F.expr(typed_sql("value", "string")).isNotNull())
         .groupBy("file_id", F.expr("place + 1 AS column_no"))
         .agg(F.count("*").alias("filled"), F.max(generality).alias("generality"))
     )

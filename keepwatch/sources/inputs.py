@@ -1,5 +1,6 @@
 """A folder of input tables, and the frames that most jobs start from."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +81,10 @@ class Inputs:
         """The clean users without their engagement and genre scores, in a single pass."""
         return features.unranked_users(self.valid_subscribers(), self.lookups, self.thresholds)
 
-    def clean_users(self) -> DataFrame:
-        """The valid subscribers with their lookups and all derived columns."""
+    def clean_users(self, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The valid subscribers, or those of them that ``choose`` keeps, with their lookups and derived columns."""
         valid, lookups = concurrently(self.spark, [self.stored_subscribers, lambda: self.lookups])
-        return features.clean_users(valid, lookups, self.thresholds)
+        return features.clean_users(valid, lookups, self.thresholds, choose(valid) if choose else None)
 
     def stored_clean_users(self) -> DataFrame:
         """The clean users, derived once for a job that reads them repeatedly."""

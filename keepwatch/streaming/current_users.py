@@ -58,7 +58,8 @@ class RiskAlerts(StreamJob):
         self._alerts = AppendTable(
             store,
             f"{self.name}/alerts",
-            "update_id bigint, user_id bigint, changed_at timestamp, previous_update_id bigint, previous_segment string",
+            """update_id bigint, user_id bigint, changed_at timestamp,
+               previous_update_id bigint, previous_segment string""",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from keepwatch.schema import LEGAL_RANGES, SUBSCRIBER_COLUMNS
 from tests.support import HEADER, csv_line, export_lines, hour, subscriber, update, write_tables
 
 HOT_USER = 7
-ODD_TEXTS = ["", " Arland", "arland", "NA", "null", 'say "hi", \\ bye\\', "two\nlines\r\n", "Amé", "￮", "😀"]
+ODD_TEXTS = ["", " Arland", "arland", "NA", "null", 'say "hi", \\ bye\\', "two\nlines\r\n", "Ame\u0301", "\uffee", "😀"]
 ODD_LABELS = ["yes", " Yes", "SÍ", " no\t", "1", "0", "TRUE", "maybe", ""]
 
 
@@ -84,11 +84,12 @@ def _requests(rng: random.Random) -> list[dict]:
 def _export_files(rng: random.Random) -> dict[int, list[str]]:
     # The damage to these lines is deliberate.
     backwards = SUBSCRIBER_COLUMNS[::-1]
-    numbers = [" +7 ", "007", "7.0", "7e0", "thirty", '"10,49"', "٣", "2147483648", "1d", "0x1F", "Infinity", ".5", "5."]
+    numbers = [" +7 ", "007", "7.0", "7e0", ".5", "5.", "2147483648"]
+    numbers += ["thirty", '"10,49"', "\N{ARABIC-INDIC DIGIT THREE}", "1d", "0x1F", "Infinity"]
     nulls = ["", '""', "NA", '"N/A"', "n/a", "NaN", "nan", "None", "NULL", "null", " NA", "none"]
     return {
         -5: [HEADER, *[csv_line(n, **behaviour(rng) | {"country": "Arland", "gender": "M"}) for n in range(60)]],
-        1: ["", "﻿" + ",".join(backwards), "", csv_line(100, backwards, country='"A, ""B"""'), ""],
+        1: ["", "\N{BYTE ORDER MARK}" + ",".join(backwards), "", csv_line(100, backwards, country='"A, ""B"""'), ""],
         2: [HEADER + ",notes,age", csv_line(101) + ",any text,999", csv_line(102)],
         3: [",".join(f'"{name}"' for name in SUBSCRIBER_COLUMNS), csv_line('"103"', age='" 44 "')],
         4: [HEADER],

@@ -12,7 +12,8 @@ def test_from_a_csv_export_to_a_prediction(spark, tmp_path, capsys):
         return json.loads(capsys.readouterr().out)
 
     rng, export = random.Random(2), tmp_path / "export.csv"
-    export.write_text("\n".join([HEADER, *[csv_line(n, **behaviour(rng) | {"country": "A", "gender": "F"}) for n in range(150)]]))
+    lines = [csv_line(n, **behaviour(rng) | {"country": "A", "gender": "F"}) for n in range(150)]
+    export.write_text("\n".join([HEADER, *lines]))
     assert "clean_users" in run("load", "--data", write_tables(tmp_path / "data"), "--csv", str(export), "--strict")
     assert not run("status")["churn_classifier"]
     assert "churn_classifier" in run("train", "--sample", "100")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keepwatch.ml import subtrees
 from keepwatch.ml.deep_forest import held_out_predictions
 from keepwatch.ml.encoding import FeatureSpace
-from keepwatch.ml.search import TreeSetting
+from keepwatch.ml.tree_settings import TreeSetting
 from tests.awkward import behaviour
 from tests.support import frame, rows_of, subscriber
 
@@ -31,8 +31,9 @@ def textbook_vote(rows, weights, members, codes, setting, open_share, tree, node
                 sides = [members[left], members[~left]]
                 gain = sum((weights[side] @ rows.labels[side]) ** 2 / weights[side].sum() for side in sides)
                 place = subtrees.turn(subtrees.draw(tree, node), subtrees.draw(column, int(cut) if is_text else 0))
-                own_side = sides[int(codes[column] != cut if is_text else codes[column] > cut)]
-                candidates.append((gain if place <= open_share else -place, column, gain, cut, own_side is sides[1], own_side))
+                goes_right = int(codes[column] != cut if is_text else codes[column] > cut)
+                merit = gain if place <= open_share else -place
+                candidates.append((merit, column, gain, cut, goes_right, sides[goes_right]))
     if not candidates:
         return mean
     *_, goes_right, side = max(candidates, key=lambda candidate: candidate[:4])
@@ -44,7 +45,8 @@ def textbook_vote(rows, weights, members, codes, setting, open_share, tree, node
 def test_each_setting_votes_like_a_forest_grown_for_it_alone(seed, size, min_leaf, bagged, open_share):
     rng = np.random.default_rng(seed)
     codes = np.array([rng.integers(width, size=size) for width in (4, 1, 9, 2, 30)])
-    rows = subtrees.Rows(rng.integers(10**9, size=size), rng.integers(3, size=size) * 1.0, rng.random(size) < 0.2, codes)
+    labels, own_weights = rng.integers(3, size=size) * 1.0, rng.choice([0.0, 1.0, 1.0, 4.0], size)
+    rows = subtrees.Rows(rng.integers(10**9, size=size), labels, own_weights, codes)
     grid = [TreeSetting(*shape, min_leaf) for shape in [(3, 0, 2), (2, 2, 2), (3, 0, 7), (1, 4, 5)]]
     family = subtrees.Family(dict(enumerate(grid)), min_leaf, bagged, open_share, TEXT_COLUMNS)
 
@@ -52,11 +54,11 @@ def test_each_setting_votes_like_a_forest_grown_for_it_alone(seed, size, min_lea
         total = 0.0
         for tree in range(setting.n_trees):
             copies = np.searchsorted(subtrees.BOOTSTRAP_STEPS, subtrees.draw(rows.keys, tree), "right") if bagged else 1
-            weights = ~rows.is_test * copies
+            weights = own_weights * copies if (own_weights * copies).any() else own_weights
             total += textbook_vote(rows, weights, np.flatnonzero(weights), codes[:, row], setting, open_share, tree)
         return total
 
-    wanted = [forest_vote(row, setting) for row in np.flatnonzero(rows.is_test) for setting in grid]
+    wanted = [forest_vote(row, setting) for row in np.flatnonzero(own_weights == 0) for setting in grid]
     assert subtrees.votes(rows, family, range(3)).ravel() == pytest.approx(wanted)
 
 
@@ -69,24 +71,32 @@ def test_bootstrap_samples_and_feature_choices_are_independent_and_even():
     np.testing.assert_allclose(np.cov(is_open), 0.09 * np.eye(6), atol=0.005)
 
 
-def test_splitting_large_nodes_by_aggregation_grows_the_same_trees(spark, configure):
+IS_TEST = "user_id % 4 = 0"
+
+
+@pytest.fixture(scope="module")
+def users(spark):
     rng = random.Random(3)
     # A third of the users are alike in every feature, so their node can never be made small.
     varied = [subscriber(n, **behaviour(rng)) for n in range(200)]
     alike = [subscriber(n, age=5, country="Same", churned=rng.choice(["Yes", "No"])) for n in range(200, 300)]
-    users, is_test = frame(spark, "subscribers", varied + alike), F.col("user_id") % 4 == 0
-    space = FeatureSpace.learn(users.where(~is_test), ["country", "age", "days_since_last_login"])
-    grid = [
-        TreeSetting(3),
-        TreeSetting(2, max_depth=1),
-        TreeSetting(3, max_depth=4, min_split=60),
-        TreeSetting(min_leaf=3, bagged=False, all_features=True),
-    ]
-
-    def predictions() -> list[tuple]:
-        return rows_of(held_out_predictions(users, space, F.col("churned") == "Yes", is_test, grid))
-
-    within_tasks = predictions()
+    return frame(spark, "subscribers", varied + alike).selectExpr(
+        "*", "int(churned = 'Yes') AS label", "IF(churned = 'Yes', 2, 1) AS weight"
+    )
+
+
+def test_splitting_large_nodes_by_aggregation_grows_the_same_trees(users, configure):
+    space = FeatureSpace.learn(users.where(f"NOT {IS_TEST}"), ["country", "age", "days_since_last_login"])
+    grid = [TreeSetting(3), TreeSetting(2, 1), TreeSetting(3, 4, min_split=60), TreeSetting(min_leaf=3)]
+    within_tasks = rows_of(held_out_predictions(users, space, F.expr(IS_TEST), grid))
     assert len(within_tasks) == 75 * len(grid)
     configure({"spark.keepwatch.maxSubtreeRows": "60"})
-    assert predictions() == within_tasks
+    assert rows_of(held_out_predictions(users, space, F.expr(IS_TEST), grid)) == within_tasks
+
+
+def test_every_tree_of_a_bundle_votes_exactly_once(users, configure):
+    configure({"spark.keepwatch.maxSubtreeRows": "150"})
+    stepped = users.selectExpr("user_id", "weight", "int(age > 5) AS is_adult", "IF(age > 5, 7, 3) AS label")
+    grid = [TreeSetting(trees, all_features=True) for trees in (3, 8, 21)]
+    scored = held_out_predictions(stepped, FeatureSpace.learn(stepped, ["is_adult"]), F.expr(IS_TEST), grid)
+    assert rows_of(scored.groupBy("label", "prediction").count()) == [(3.0, 3.0, 75), (7.0, 7.0, 150)]

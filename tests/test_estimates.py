@@ -33,7 +33,7 @@ def test_estimated_engagement_is_close_and_monotone(spark, any_tables):
 
 
 def test_estimated_reach_counts_each_user_once_per_group(spark, any_tables):
-    updates = pd.read_parquet(f"{any_tables}/subscriber_updates.parquet").dropna(subset=["user_id", "country", "changed_at"])
+    updates = pd.read_parquet(f"{any_tables}/subscriber_updates.parquet")[["user_id", "country", "changed_at"]].dropna()
     updates["month"] = updates.changed_at.dt.strftime("%Y-%m")
     levels = {"country_month": {}, "country": {"month": "*"}, "month": {"country": "*"}}
     levels["total"] = {"country": "*", "month": "*"}

@@ -65,10 +65,11 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, configure, tmp
 
 
 def test_published_csv_keeps_every_value_and_replaces_the_earlier_export(spark, tmp_path):
-    texts = [*ODD_TEXTS, None, '"', '""', "\\", "#note", "\r", "\n", " ", "\t", "﻿mark", "x" * 50_000]
+    texts = [*ODD_TEXTS, None, '"', '""', "\\", "#note", "\r", "\n", " ", "\t", "\N{BYTE ORDER MARK}mark", "x" * 50_000]
     doubles = [None, 0.1 + 0.2, 1e-320, 1.7976931348623157e308]
     rows = [(text, number, doubles[number % 4], text) for number, text in enumerate(texts)]
-    table, store = local_frame(spark, rows, "first string, id bigint, amount double, last string"), Store(spark, tmp_path)
+    table = local_frame(spark, rows, "first string, id bigint, amount double, last string")
+    store = Store(spark, tmp_path)
     for _ in range(2):
         store.write_csv("export", table)
     assert rows_of(store.read_csv("export", table.schema)) == rows_of(table)

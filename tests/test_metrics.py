@@ -16,7 +16,8 @@ def test_the_figures_of_known_confusion_counts(spark):
 
 def test_roc_auc_counts_ties_as_half_and_needs_both_classes(spark, as_if_large):
     rng = np.random.default_rng(1)
-    scored = pd.DataFrame({"model": "mixed", "label": rng.integers(2, size=600), "prediction": rng.random(600).round(2)})
+    labels, predictions = rng.integers(2, size=600), rng.random(600).round(2)
+    scored = pd.DataFrame({"model": "mixed", "label": labels, "prediction": predictions})
     scored.loc[::3, "prediction"] = 0.5
     one_class = scored[scored.label == 1].assign(model="one class")
     measured = metrics.classification_metrics(spark.createDataFrame(pd.concat([scored, one_class])), ["model"])

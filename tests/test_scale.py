@@ -43,7 +43,7 @@ def test_a_running_sum_spreads_a_hot_group_over_tasks(skewed):
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key_over_tasks(spark, skewed):
     table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
     joined = joins.lookup(skewed, table, "key")
-    assert sorted(joined.select("id", "found").collect()) == sorted(skewed.join(table, "key", "left")["id", "found"].collect())
+    assert sorted(joined.collect()) == sorted(skewed.join(table, "key", "left").collect())
     assert largest_task_share(joined) < 0.25
 
 

@@ -13,6 +13,7 @@ from keepwatch import outputs
 from keepwatch.errors import ModelNotFoundError, StoreNotFoundError, TableNotFoundError, UserNotFoundError
 from keepwatch.ml import classifiers
 from keepwatch.ml.models import Predictor
+from keepwatch.ml.search import search_folds
 from keepwatch.ml.segmenter import SEGMENT_FEATURES, Segmenter
 from keepwatch.plans import predictions, serving, training
 from keepwatch.sources.inputs import Inputs
@@ -85,7 +86,7 @@ def test_the_label_does_not_leak_into_the_features(store):
 
 def test_preprocessing_is_learnt_from_training_users_only(store):
     users = store.read_table(outputs.CLEAN_USERS)
-    ages = users.where(classifiers.search_folds(users) >= 0).select("age").toPandas().age
+    ages = users.where(search_folds(users) >= 0).select("age").toPandas().age
     space = Predictor.load(store, outputs.CHURN_CLASSIFIER).space
     assert (space.rows, space.medians["age"]) == (len(ages), ages.median())
     assert space.scales["age"] == pytest.approx((ages.mean(), ages.std(ddof=0)))
@@ -168,7 +169,8 @@ def test_the_separate_trainings_give_the_numbers_of_the_whole_run(spark, awkward
 
     assert len(whole) == 45
     assert churn.roc_auc.tolist() == [whole[outputs.CLASSIFICATION_METRICS, name, "roc_auc"] for name in churn.modelo]
-    assert minutes.r2.tolist() == pytest.approx([whole[outputs.REGRESSION_METRICS, name, "r2"] for name in minutes.modelo])
+    in_whole_run = [whole[outputs.REGRESSION_METRICS, name, "r2"] for name in minutes.modelo]
+    assert minutes.r2.tolist() == pytest.approx(in_whole_run)
     assert segments.usuarios.tolist() == [whole[outputs.CLUSTER_SUMMARY, number, "usuarios"] for number in "012"]
 
     users = len(valid_users(awkward_tables))
@@ -199,6 +201,8 @@ def test_every_logged_call_gets_its_users_answer_or_a_reason(spark, awkward_tabl
     assert sorted(map(tuple, answers)) == sorted((*call, *answer(*call[1:])) for call in calls)
 
 
-@pytest.mark.parametrize("job", [predictions.score_churn, predictions.score_watch_time, predictions.score_user_segments])
+@pytest.mark.parametrize(
+    "job", [predictions.score_churn, predictions.score_watch_time, predictions.score_user_segments]
+)
 def test_scoring_jobs_answer_for_every_clean_user(spark, small_tables, job):
     assert by_user(job(spark, small_tables)).dropna().user_id.tolist() == valid_users(small_tables).user_id.tolist()
