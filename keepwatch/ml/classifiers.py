@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.errors import TrainingDataError
+from keepwatch.ml.deep_forest import BinnedUsers
 from keepwatch.ml.encoding import FeatureSpace, feature_columns
 from keepwatch.ml.models import Predictor, encoded_examples, predicted
 from keepwatch.ml.search import Search, cross_validated_f1, search_folds
@@ -71,6 +72,11 @@ class ChurnExamples:
         """The users on whom the models are measured."""
         return self.rows.where("fold < 0")
 
+    @cached_property
+    def binned(self) -> BinnedUsers:
+        """The same users in the form on which searches and deep forests work."""
+        return BinnedUsers.of(self.users, self.space)
+
     def measure(self, models: Mapping[str, Model]) -> DataFrame:
         """Each model's confusion counts and figures on the held-out users, by ``modelo``."""
         scored = [predicted(model, self.held_out).withColumn("modelo", F.lit(title)) for title, model in models.items()]
@@ -144,7 +150,7 @@ def fit_one(
 def tune_tree(examples: ChurnExamples) -> tuple[Search, Model]:
     """Cross-validate a few drawn settings on the training users, and refit the best on all of them."""
     settings = drawn_settings(TREE_GRID, _TREE_DRAWS)
-    search = Search(settings, cross_validated_f1(examples.users, examples.space, settings))
+    search = Search(settings, cross_validated_f1(examples.binned, settings))
     return search, fit_tree(examples, search.best)
 
 

@@ -15,13 +15,14 @@ of settings is evaluated by growing once per leaf size.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import round_scaled
@@ -31,7 +32,8 @@ from keepwatch.ml.subtrees import BOOTSTRAP_STEPS, KEY_RANGE, Family, Rows, draw
 from keepwatch.ml.tree_settings import DEEPEST, TreeSetting
 from keepwatch.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from keepwatch.operators.sampling import shuffle_key, uniform_draw
-from keepwatch.runtime import concurrently, materialize, max_subtree_rows, union_all
+from keepwatch.runtime import concurrently, local_frame, materialize, max_subtree_rows, union_all
+from keepwatch.schema import ddl
 
 _BUNDLES = 8
 _BINS = 64
@@ -39,55 +41,63 @@ _BIN_SAMPLE_ROWS = 10_000
 _BIN_SEED, _BOOTSTRAP_SEED = 101, 102
 # Small trees are grown several at a time, up to this many rows in all, to spread the cost of each array operation.
 _ROWS_GROWN_TOGETHER = 100_000
-_LEVELS_PER_STORED_TABLE = 6
+# A longer chain of joins would outgrow the methods that the JVM compiles.
+_LEVELS_PER_STORED_TABLE = 5
 # Sums of votes differ in their last bits with the order of adding, which must not decide a tie at one half.
 _PREDICTION_DECIMALS = 10
 _NODE = ["bundle", "node"]
 
 
-def held_out_predictions(
-    users: DataFrame, space: FeatureSpace, is_test: Column, settings: Sequence[TreeSetting]
-) -> DataFrame:
-    """For each test user and ``setting``, counted from 0: the user's ``label`` and the forest's ``prediction``.
-
-    The forests grow on the other users, each with its ``weight``. For a 0/1 label the prediction is a probability.
-    """
-    spark = users.sparkSession
-    rows, size = concurrently(spark, [partial(_coded_rows, users, space, is_test), users.count])
-    has_large_nodes = size > max_subtree_rows(spark)
-    grow = partial(_family_votes, materialize(rows) if has_large_nodes else rows, has_large_nodes, len(settings))
-    cast = concurrently(spark, [partial(grow, family) for family in _families(settings, space)])
-    means = ", ".join(f"sum(votes[{number}]) / {setting.n_trees}" for number, setting in enumerate(settings))
-    return (
-        union_all(cast)
-        .groupBy("user_id", "label")
-        .agg(F.expr(f"array({means}) AS means"))
-        .selectExpr("user_id", "label", "posexplode(means) AS (setting, prediction)")
-        .withColumn("prediction", round_scaled(F.col("prediction"), _PREDICTION_DECIMALS))
-    )
-
-
-def _coded_rows(users: DataFrame, space: FeatureSpace, is_test: Column) -> DataFrame:
-    """Reduce each user to ``codes``. The bin edges are quantiles of a sample of the training users."""
-    numbers = {f"_number_{index}": F.col("_scaled")[index] for index in range(len(space.scales))}
-    scaled = users.withColumns({"_scaled": space.scaled(), "_levels": space.level_codes()}).withColumns(numbers)
-    sample = scaled.where(~is_test & (uniform_draw(_BIN_SEED) <= _BIN_SAMPLE_ROWS / space.rows))
-    inner_edges = [
-        np.unique(np.quantile(np.append(values, 0.0), np.arange(_BINS + 1) / _BINS, method="higher"))
-        for values in sample.select(*numbers).toArrow().columns
-    ]
-    bins = Bucketizer(
-        splitsArray=[[-math.inf, *edges.tolist(), math.inf] for edges in inner_edges],
-        inputCols=list(numbers),
-        outputCols=[f"_bin{name}" for name in numbers],
-    )
-    return bins.transform(scaled).select(
-        "user_id",
-        F.pmod(shuffle_key(_BOOTSTRAP_SEED), F.lit(KEY_RANGE)).alias("key"),
-        F.col("label").cast("double"),
-        F.when(is_test, 0.0).otherwise(F.col("weight")).alias("weight"),
-        F.concat("_levels", F.array(*bins.getOutputCols()).cast("array<int>")).alias("codes"),
-    )
+@dataclass(frozen=True)
+class BinnedUsers:
+    """Users with a ``label``, a ``weight`` and a ``fold``, reduced once to the codes on which all forests grow."""
+
+    space: FeatureSpace
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, users: DataFrame, space: FeatureSpace) -> "BinnedUsers":
+        """Bin the numbers at the quantiles of a sample. Users of fold -1 are held out and do not shape the bins."""
+        numbers = {f"_number_{index}": F.col("_scaled")[index] for index in range(len(space.scales))}
+        scaled = users.withColumns({"_scaled": space.scaled(), "_levels": space.level_codes()}).withColumns(numbers)
+        sample = scaled.where("fold >= 0").where(uniform_draw(_BIN_SEED) <= _BIN_SAMPLE_ROWS / space.rows)
+        sampled, size = concurrently(users.sparkSession, [sample.select(*numbers).toArrow, users.count])
+        shares = np.linspace(0, 1, _BINS + 1)
+        edges = [np.unique(np.quantile(values, shares, method="higher")).tolist() for values in sampled.columns]
+        bins = Bucketizer(
+            splitsArray=[[-math.inf, *inner, math.inf] for inner in edges],
+            inputCols=list(numbers),
+            outputCols=[f"_bin{name}" for name in numbers],
+        )
+        rows = bins.transform(scaled).select(
+            "user_id",
+            "fold",
+            F.pmod(shuffle_key(_BOOTSTRAP_SEED), F.lit(KEY_RANGE)).alias("key"),
+            F.col("label").cast("double"),
+            F.col("weight").cast("double"),
+            F.concat("_levels", F.array(*bins.getOutputCols()).cast("array<int>")).alias("codes"),
+        )
+        return cls(space, materialize(rows), size)
+
+    def predictions(self, fold: int, settings: Sequence[TreeSetting]) -> DataFrame:
+        """For each user of ``fold`` and each ``setting``, counted from 0: the ``label`` and the ``prediction``.
+
+        The forests grow on the other users who are not held out. For a 0/1 label the prediction is a probability.
+        """
+        spark = self.rows.sparkSession
+        taking_part = self.rows.where(f"fold >= {min(fold, 0)}")
+        rows = taking_part.withColumn("weight", F.expr(f"IF(fold = {fold}, 0, weight)")).drop("fold")
+        grow = partial(_family_votes, rows, self.size > max_subtree_rows(spark), len(settings))
+        cast = concurrently(spark, [partial(grow, family) for family in _families(settings, self.space)])
+        means = ", ".join(f"sum(votes[{number}]) / {setting.n_trees}" for number, setting in enumerate(settings))
+        return (
+            union_all(cast)
+            .groupBy("user_id", "label")
+            .agg(F.expr(f"array({means}) AS means"))
+            .selectExpr("user_id", f"{fold} AS fold", "label", "posexplode(means) AS (setting, prediction)")
+            .withColumn("prediction", round_scaled(F.col("prediction"), _PREDICTION_DECIMALS))
+        )
 
 
 def _families(settings: Sequence[TreeSetting], space: FeatureSpace) -> list[Family]:
@@ -119,45 +129,51 @@ def _family_votes(rows: DataFrame, has_large_nodes: bool, settings: int, family:
         return groups.applyInArrow(finish_subtrees, "user_id bigint, label double, votes array<double>")
 
     bundles = min(_BUNDLES, family.n_trees)
-    at_roots = rows.selectExpr(
-        "*", f"explode(sequence(0, {bundles - 1})) AS bundle", "1L AS node", "double('Infinity') AS parent_rows"
-    )
+    at_roots = rows.selectExpr("*", f"explode(sequence(0, {bundles - 1})) AS bundle", "1L AS node")
     if not has_large_nodes:
-        return votes_below(at_roots.repartitionById(bundles, "bundle"))
+        return votes_below(at_roots.withColumn("parent_rows", F.lit(math.inf)).repartitionById(bundles, "bundle"))
 
     placed = _split_large_nodes(at_roots, family)
     early = ["0D"] * settings
     for number, setting in family.settings.items():
         early[number] = f"coalesce(vote_{number}, 0) * ceil(({setting.n_trees} - bundle) / {_BUNDLES})"
     votes_above = placed.where("weight = 0").selectExpr("user_id", "label", f"array({', '.join(early)}) AS votes")
-    return votes_below(placed.where("NOT at_leaf")).unionByName(votes_above)
+    return votes_below(placed.where("node != last_large")).unionByName(votes_above)
 
 
 def _split_large_nodes(at_roots: DataFrame, family: Family) -> DataFrame:
-    """Move each row down until its node fits a task or is a leaf. ``mass`` is its weight in the bundle's first tree."""
+    """Move each row down until its node fits a task or cannot be split.
+
+    Each row learns the ``last_large`` node on its way, that node's training rows (``parent_rows``), and the
+    vote of every setting that has stopped by then.
+    """
     copies = " + ".join(f"int(drawn >= {step})" for step in BOOTSTRAP_STEPS) if family.bagged else "1"
     # Exploding a one-element array keeps the optimizer from repeating the draw in later filters.
-    drawn = F.explode(F.array(draw(F.col("key"), F.col("bundle").cast("bigint"))))
-    placed = at_roots.withColumn("drawn", drawn).selectExpr(
-        *at_roots.columns,
-        f"weight * ({copies}) AS mass",
-        "false AS at_leaf",
-        *[f"double(NULL) AS vote_{number}" for number in family.settings],
-    )
+    drawn = at_roots.withColumn("drawn", F.explode(F.array(draw(F.col("key"), F.col("bundle").cast("bigint")))))
+    placed = drawn.selectExpr(*at_roots.columns, f"weight * ({copies}) AS mass", "0L AS last_large")
+
+    outcome = {"bundle": "int", "last_large": "bigint", "parent_rows": "double"}
+    outcome |= {f"vote_{number}": "double" for number in family.settings}
+    levels = [local_frame(at_roots.sparkSession, [], ddl(outcome))]
     for depth in range(DEEPEST + 1):
         frontier = placed.where(F.col("node") >= 2**depth)
         large = materialize(_large_nodes(frontier, family, depth))
         if large.isEmpty():
             break
-        splits = materialize(large.join(_best_splits(frontier, large, family), _NODE, "left"))
+        decided = large.join(_best_splits(frontier, large, family), _NODE, "left")
+        splits = materialize(_with_votes(decided, levels[-1], family))
+        levels.append(splits.withColumnsRenamed({"node": "last_large", "node_rows": "parent_rows"}).select(*outcome))
         placed = _descended(placed, splits, family)
         if not fits_broadcast(splits) or (depth + 1) % _LEVELS_PER_STORED_TABLE == 0:
             placed = materialize(placed)
-    return placed
+    return lookup(placed, union_all(levels), ["bundle", "last_large"]).fillna({"parent_rows": math.inf})
 
 
 def _large_nodes(frontier: DataFrame, family: Family, depth: int) -> DataFrame:
-    """The nodes of one level that do not fit a task, with their totals and the settings that would split them."""
+    """The nodes of one level that do not fit a task, with their totals and the settings that would split them.
+
+    A row's ``mass`` is its weight in the bundle's first tree.
+    """
     goes_on = {
         f"goes_on_{number}": F.expr(f"bundle < {s.n_trees} AND {depth} < {s.depth} AND node_rows >= {s.min_split}")
         for number, s in family.settings.items()
@@ -203,18 +219,20 @@ def _best_splits(frontier: DataFrame, large: DataFrame, family: Family) -> DataF
     )
 
 
-def _descended(placed: DataFrame, splits: DataFrame, family: Family) -> DataFrame:
-    """Move the rows of large nodes to their children. A setting that stops at such a node casts its vote there."""
-    goes_right = f"""IF(split.column < {family.text_columns},
-                        codes[split.column] != split.cut, codes[split.column] > split.cut)"""
-    moved = {
-        f"vote_{number}": f"""coalesce(vote_{number},
-            IF(split IS NULL OR NOT goes_on_{number}, try_divide(node_amount, node_mass), NULL))"""
+def _with_votes(nodes: DataFrame, parents: DataFrame, family: Family) -> DataFrame:
+    """A setting keeps the vote that it cast further up, or votes for the node's mean if it stops here."""
+    mean = F.expr("try_divide(node_amount, node_mass)")
+    cast = {
+        f"vote_{number}": F.coalesce(f"vote_{number}", F.when(F.expr(f"split IS NULL OR NOT goes_on_{number}"), mean))
         for number in family.settings
-    } | {
-        "node": f"IF(split IS NULL, node, 2 * node + int({goes_right}))",
-        "parent_rows": "coalesce(node_rows, parent_rows)",
-        "at_leaf": "at_leaf OR (size IS NOT NULL AND split IS NULL)",
     }
-    columns = [f"{moved.get(name, name)} AS {name}" for name in placed.columns]
-    return lookup(placed, splits, _NODE).selectExpr(*columns)
+    inherited = nodes.withColumn("last_large", F.shiftright("node", 1)).join(parents, ["bundle", "last_large"], "left")
+    return inherited.withColumns(cast).drop("last_large", "parent_rows")
+
+
+def _descended(placed: DataFrame, splits: DataFrame, family: Family) -> DataFrame:
+    """Move the rows of large nodes to their children."""
+    goes_right = f"IF(column < {family.text_columns}, codes[column] != cut, codes[column] > cut)"
+    moved = {"node": f"coalesce(2 * node + int({goes_right}), node)", "last_large": "IF(is_large, node, last_large)"}
+    routes = splits.selectExpr(*_NODE, "true AS is_large", "split.column", "split.cut")
+    return lookup(placed, routes, _NODE).selectExpr(*[f"{moved.get(name, name)} AS {name}" for name in placed.columns])

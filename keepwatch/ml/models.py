@@ -34,21 +34,24 @@ _LEAST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
-def spread_users(users: DataFrame, rows: int) -> DataFrame:
-    """Lay out about ``rows`` users for an iterative fit: evenly, and in an order that their ids alone decide.
+def spread_users(users: DataFrame, rows: int, *, fixed_order: bool = False) -> DataFrame:
+    """Lay out about ``rows`` users for repeated passes. A large table is spread well enough as it is stored.
 
-    Spark ML draws its random numbers by partition and position. With this layout a rerun, or a task
-    that is repeated after an executor was lost, gives every user the same draws.
+    Spark ML's trees draw their random numbers by partition and position. With ``fixed_order`` the ids alone
+    decide the layout, so a rerun, or a task that is repeated after an executor was lost, draws the same.
     """
     cores = users.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), min(cores, math.ceil(rows / _LEAST_ROWS_PER_TASK)), 1)
-    return users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), min(cores, math.ceil(rows / _LEAST_ROWS_PER_TASK)))
+    if fixed_order:
+        return users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    return users if tasks > cores else users.repartition(tasks, "user_id")
 
 
 @contextmanager
-def encoded_examples(users: DataFrame, space: FeatureSpace, *keep: str) -> Iterator[DataFrame]:
+def encoded_examples(users: DataFrame, space: FeatureSpace, *keep: str, for_trees: bool = True) -> Iterator[DataFrame]:
     """The users' feature vectors and the columns ``keep``, cached for as long as models are fitted on them."""
-    with cached(space.with_vectors(spread_users(users, space.rows)).select(FEATURES, *keep)) as examples:
+    spread = spread_users(users, space.rows, fixed_order=for_trees)
+    with cached(space.with_vectors(spread).select(FEATURES, *keep)) as examples:
         yield examples
 
 

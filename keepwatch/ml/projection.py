@@ -20,7 +20,7 @@ def with_principal_components(users: DataFrame, space: FeatureSpace, count: int
     """
     if space.rows < 2:
         raise TrainingDataError("Principal components need at least two users.")
-    with encoded_examples(users, space) as examples:
+    with encoded_examples(users, space, for_trees=False) as examples:
         model, mean = concurrently(
             users.sparkSession,
             [

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepwatch.operators.joins import lookup
 from keepwatch.outputs import CLEAN_USERS
 from keepwatch.plans.load import run_load
-from keepwatch.runtime import concurrently
+from keepwatch.runtime import concurrently, scratch_scope
 from keepwatch.sources import exports
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
@@ -30,6 +30,7 @@ def read_subscriber_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_exports(Inputs(spark, data_dir).table("export_lines"), Store(spark, output_dir))
 
 
+@scratch_scope()
 def etl_from_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules_source: str | None = None
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def etl_from_csv_files(
     return store.read_table(CLEAN_USERS)
 
 
+@scratch_scope()
 def etl_strict_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Admit only flawless files: store their records, and return and store every file's verdict."""
     lines, store = Inputs(spark, data_dir).table("export_lines"), Store(spark, output_dir)

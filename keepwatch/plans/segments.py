@@ -12,7 +12,7 @@ from keepwatch.ml import cluster_quality
 from keepwatch.ml.encoding import FeatureSpace
 from keepwatch.ml.points import Points, as_points
 from keepwatch.operators.centres import churn_profile, refine_centres, with_nearest_centre
-from keepwatch.runtime import local_frame
+from keepwatch.runtime import local_frame, scratch_scope
 from keepwatch.sources.inputs import Inputs
 
 # The business's standing segments: dormant, regular and heavy users, in the unscaled columns below.
@@ -40,6 +40,7 @@ def cluster_churn_profile(spark: SparkSession, data_dir: str, centres: Sequence[
     return churn_profile(with_nearest_centre(Inputs(spark, data_dir).valid_subscribers(), CENTRE_COLUMNS, centres))
 
 
+@scratch_scope()
 def kmeans_from_given_centres(
     spark: SparkSession, data_dir: str, centres: Sequence[Centre] = GIVEN_CENTRES, iterations: int = 20
 ) -> DataFrame:
@@ -61,6 +62,7 @@ def _risk_clusters(users: DataFrame) -> Iterator[tuple[Points, cluster_quality.C
         yield points, cluster_quality.describe_clusters(points, cluster_quality.given_cluster, len(RISK_SEGMENTS))
 
 
+@scratch_scope()
 def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how compact and distinct the risk segments are in behaviour, by three classic measures."""
     schema = "users bigint, segments int, inertia double, davies_bouldin double, calinski_harabasz double"
@@ -73,6 +75,7 @@ def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [figures], schema)
 
 
+@scratch_scope()
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean Euclidean silhouette of each risk segment and of all users, to within 0.01."""
     schema = "segment string, users bigint, silhouette double"

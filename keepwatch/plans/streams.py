@@ -1,4 +1,4 @@
-"""Backfills: each streaming job run over the whole stored feed, in a few batches with a restart between them.
+"""Backfills: each streaming job run over the whole stored feed, in a few batches. A stopped one resumes.
 
 To follow a live folder instead, pass ``keepwatch.streaming.job.landing_stream`` to the job's ``start``.
 """
@@ -18,12 +18,21 @@ from keepwatch.streaming.churn_scores import ChurnScores
 from keepwatch.streaming.current_users import LatestRecords, LiveSummary, RiskAlerts
 from keepwatch.streaming.daily_counts import DailyQuality, DailyRisk
 from keepwatch.streaming.export_ingest import ExportIngest
+from keepwatch.streaming.job import StreamJob, landing_stream
 
 BATCHES = 3
 
 
-def _feed(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
-    return arrival_slices(Inputs(spark, data_dir).table("subscriber_updates"), batches)
+def _work_off_updates(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
+    """Stream a feed of many files where it lies. One of few files, or one whose order matters, is cut by arrival."""
+    inputs = Inputs(job.store.spark, data_dir)
+    updates = inputs.table(job.reads)
+    files_per_batch = len(updates.inputFiles()) // batches
+    if job.needs_arrival_order or not files_per_batch or batches == 1:
+        return job.backfill(arrival_slices(updates, batches))
+    stream = landing_stream(inputs.spark, inputs.path(job.reads), job.reads, maxFilesPerTrigger=files_per_batch)
+    job.start(stream).awaitTermination()
+    return job.result()
 
 
 def stream_ingest_csv_files(
@@ -38,14 +47,14 @@ def stream_upsert_subscribers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Each user's latest usable update. Unusable ones are quarantined."""
-    return LatestRecords(Store(spark, output_dir)).backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(LatestRecords(Store(spark, output_dir)), data_dir, batches)
 
 
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Redeliveries, broken rules and late messages per day of arrival."""
-    return DailyQuality(Store(spark, output_dir)).backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(DailyQuality(Store(spark, output_dir)), data_dir, batches)
 
 
 def stream_daily_risk(
@@ -53,14 +62,14 @@ def stream_daily_risk(
 ) -> DataFrame:
     """Updates and churn per day of change, region and risk segment, allowing a week for late messages."""
     job = DailyRisk(Store(spark, output_dir), Inputs(spark, data_dir).table("country_regions"))
-    return job.backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(job, data_dir, batches)
 
 
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Every update with which a user who has not left slipped into the high-risk segment."""
-    return RiskAlerts(Store(spark, output_dir)).backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(RiskAlerts(Store(spark, output_dir)), data_dir, batches)
 
 
 def stream_live_summary(
@@ -68,7 +77,7 @@ def stream_live_summary(
 ) -> DataFrame:
     """The headline figures per country after the updates have been applied to the valid subscribers."""
     job = LiveSummary(Store(spark, output_dir)).seed(Inputs(spark, data_dir).valid_subscribers())
-    return job.backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(job, data_dir, batches)
 
 
 def stream_score_churn(
@@ -80,8 +89,8 @@ def stream_score_churn(
     """
     store = Store(spark, output_dir)
     if not has_model(store, RECORD_CLASSIFIER):
-        with scratch_scope(spark):
+        with scratch_scope():
             users = Inputs(spark, data_dir).stored_subscribers().withColumn("churned_binary", churn_flag())
             classifier = classifiers.fit_one(users, ATTRIBUTE_COLUMNS, classifiers.fit_logistic, with_medians=True)
             classifier.save(store, RECORD_CLASSIFIER)
-    return ChurnScores(store, RECORD_CLASSIFIER).backfill(_feed(spark, data_dir, batches))
+    return _work_off_updates(ChurnScores(store, RECORD_CLASSIFIER), data_dir, batches)

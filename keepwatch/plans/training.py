@@ -74,7 +74,7 @@ def run_training(store: Store, sample_size: int | None = None) -> dict[str, str]
     ``sample_size`` asks for a quick run on a stratified sample.
     """
     users = with_churn_label(store.read_table(outputs.CLEAN_USERS))
-    with scratch_scope(store.spark):
+    with scratch_scope():
         if sample_size is not None:
             sample = sampling.stratified_sample(users, "churned_binary", sample_size)
             users = materialize(sample.select(*users.columns))
@@ -93,16 +93,19 @@ def run_refresh(inputs: Inputs, store: Store, on_loaded: Callable[[], None] | No
     return tables | run_training(store)
 
 
+@scratch_scope()
 def train_churn_classifiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Four churn classifiers, compared on the same held-out users. The best is saved."""
     return publish_classifier(Inputs(spark, data_dir).stored_clean_users(), Store(spark, output_dir))
 
 
+@scratch_scope()
 def train_watch_time_regressors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Two models of watch time, compared on the same held-out users. The better is saved."""
     return publish_regressor(Inputs(spark, data_dir).stored_clean_users(), Store(spark, output_dir))
 
 
+@scratch_scope()
 def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three behaviour segments with their size, churn and engagement. The segmenter is saved."""
     return publish_segmenter(Inputs(spark, data_dir).stored_clean_users(), Store(spark, output_dir))

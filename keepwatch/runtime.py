@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
 
@@ -24,7 +24,7 @@ MAX_SUBTREE_ROWS = "spark.keepwatch.maxSubtreeRows"
 MAX_LEVELS = "spark.keepwatch.maxLevels"
 
 _PARALLEL_ACTIONS = 12
-_scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -39,7 +39,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_subtree_rows(spark: SparkSession) -> int:
     """The number of rows above which a node of a deep tree is split by aggregation rather than within a task."""
-    return int(spark.conf.get(MAX_SUBTREE_ROWS, "1000000"))
+    return int(spark.conf.get(MAX_SUBTREE_ROWS, "100000"))
 
 
 def max_levels(spark: SparkSession) -> int:
@@ -78,27 +78,26 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
     df.write.parquet(path)
-    scope = _scoped_tables.get()
-    if scope is None:
-        file_system, own_table = files.locate(spark, path)
+    file_system, own_table = files.locate(spark, path)
+    if (scope := _scope.get()) is None:
         file_system.deleteOnExit(own_table)
     else:
-        scope.append(path)
+        scope.callback(lambda: file_system.delete(own_table, True))
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it."""
-    made_here: list[str] = []
-    token = _scoped_tables.set(made_here)
-    try:
-        yield
-    finally:
-        _scoped_tables.reset(token)
-        for path in made_here:
-            file_system, own_table = files.locate(spark, path)
-            file_system.delete(own_table, True)
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it.
+
+    It also decorates a job whose result is stored or small, and so no longer rests on those tables.
+    """
+    with ExitStack() as made_here:
+        token = _scope.set(made_here)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @contextmanager

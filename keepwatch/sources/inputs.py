@@ -32,7 +32,8 @@ class Inputs:
         self._rules_source = rules_source
         self._given = tables
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where an input table is stored. Raises ``SourceNotFoundError`` if it is not there."""
         path = files.join(self._data_dir, f"{name}.parquet")
         if not files.exists(self.spark, path):
             raise SourceNotFoundError(f"The input table {name} was not found at {path}")
@@ -40,7 +41,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is, after checking that it exists and has its required columns."""
-        table = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
+        table = self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
         require_columns(table, INPUT_TYPES[name], name)
         return table
 
@@ -50,7 +51,7 @@ class Inputs:
 
     def fingerprint(self, name: str) -> str | None:
         """A text that changes when the table's files do. None for a table given as a frame."""
-        return None if name in self._given else files.fingerprint(self.spark, self._path(name))
+        return None if name in self._given else files.fingerprint(self.spark, self.path(name))
 
     @cached_property
     def rules(self) -> BusinessRules:

@@ -73,7 +73,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def _in_try_order(parsed: DataFrame) -> Iterator[Row]:
     """Fetch the sources a few at a time, since most callers stop at the first good one."""
-    remaining = parsed
+    remaining = parsed = parsed.withColumn("body", F.expr("IF(usable, body, NULL)"))
     while True:
         page = remaining.orderBy("try_order").limit(_SOURCES_PER_FETCH).collect()
         yield from page

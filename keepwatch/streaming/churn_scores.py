@@ -14,6 +14,7 @@ class ChurnScores(StreamJob):
     """One score per update from the saved classifier ``model``. Gaps are filled, so illegal records are scored too."""
 
     name = "churn_scores"
+    caches_batches = True
 
     def __init__(self, store: Store, model: str):
         super().__init__(store)

@@ -50,6 +50,7 @@ class RiskAlerts(StreamJob):
     """
 
     name = "risk_alerts"
+    needs_arrival_order = True
     _STATE = ("user_id", *versions.VERSION)
 
     def __init__(self, store: Store):

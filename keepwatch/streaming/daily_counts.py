@@ -45,6 +45,7 @@ class DailyQuality(StreamJob):
     """Per day of arrival: deliveries, distinct updates, the rules that they break, and how many are undated or late."""
 
     name = "daily_quality"
+    caches_batches = True
 
     def __init__(self, store: Store):
         super().__init__(store)
@@ -78,6 +79,7 @@ class DailyRisk(StreamJob):
     """
 
     name = "daily_risk"
+    caches_batches = True
 
     def __init__(self, store: Store, country_regions: DataFrame):
         super().__init__(store)

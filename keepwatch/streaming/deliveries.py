@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame
 
 from keepwatch import files
+from keepwatch.operators.joins import broadcast_if_small
 from keepwatch.sources.batched import AppendTable
 from keepwatch.sources.store import Store
 
@@ -23,13 +24,14 @@ class FirstDeliveries:
         self._table = AppendTable(store, name, schema)
 
     def append(self, batch_id: int, deliveries: DataFrame) -> DataFrame:
-        """Store and return the distinct updates of a batch that no earlier batch held."""
+        """Store and return the distinct updates of a batch that no earlier batch held. The batch is read twice."""
         days = [day for (day,) in deliveries.select("received_day").distinct().collect()]
         spans = self._batches_by_day(batch_id - 1)
         related = {batch for day in days for batch in range(*spans.get(str(day), (0, 0)))}
         known = self._table.read_batches(sorted(related))
-        known_ids = known.where(known.received_day.isin(days)).select("update_id")
-        stored = self._table.write(batch_id, deliveries.distinct().join(known_ids, "update_id", "left_anti"))
+        known_ids = broadcast_if_small(known.where(known.received_day.isin(days)).select("update_id"))
+        fresh = deliveries.dropDuplicates(["update_id"]).join(known_ids, "update_id", "left_anti")
+        stored = self._table.write(batch_id, fresh)
 
         spans |= {str(day): (spans.get(str(day), (batch_id,))[0], batch_id + 1) for day in days}
         files.write_text(self._spark, self._index_path(batch_id), json.dumps(spans))

@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keepwatch.runtime import scratch_scope
+from keepwatch.runtime import cached, scratch_scope
 from keepwatch.schema import INPUT_TYPES, ddl
 from keepwatch.sources.batched import AppendTable
 from keepwatch.sources.store import Store
@@ -27,6 +28,9 @@ class StreamJob(ABC):
 
     name: str
     reads = "subscriber_updates"
+    needs_arrival_order = False
+    # Worth it where a batch is read more than once and its prepared rows are far narrower than its files.
+    caches_batches = False
 
     def __init__(self, store: Store):
         self.store = store
@@ -47,7 +51,7 @@ class StreamJob(ABC):
         """Start or resume the job. Without a ``trigger`` it stops once it has caught up."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.store.spark):
+            with scratch_scope(), cached(batch) if self.caches_batches else nullcontext():
                 self.process(batch, batch_id)
 
         writer = self.prepare(stream).writeStream.foreachBatch(process_batch)

@@ -6,14 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tests.support import by_sql
-
-# Limits so low that a few hundred rows take the paths meant for tables too large to broadcast or to sort in a task.
-LARGE_DATA_SETTINGS = {
-    "spark.keepwatch.maxBroadcastBytes": "0",
-    "spark.keepwatch.maxGroupRows": "20",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import LARGE_DATA_SETTINGS, by_sql
 
 
 @pytest.fixture(scope="session")

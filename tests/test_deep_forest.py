@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keepwatch.ml import subtrees
-from keepwatch.ml.deep_forest import held_out_predictions
+from keepwatch.ml.deep_forest import BinnedUsers
 from keepwatch.ml.encoding import FeatureSpace
 from keepwatch.ml.tree_settings import TreeSetting
 from tests.awkward import behaviour
@@ -71,9 +70,6 @@ def test_bootstrap_samples_and_feature_choices_are_independent_and_even():
     np.testing.assert_allclose(np.cov(is_open), 0.09 * np.eye(6), atol=0.005)
 
 
-IS_TEST = "user_id % 4 = 0"
-
-
 @pytest.fixture(scope="module")
 def users(spark):
     rng = random.Random(3)
@@ -81,22 +77,29 @@ def users(spark):
     varied = [subscriber(n, **behaviour(rng)) for n in range(200)]
     alike = [subscriber(n, age=5, country="Same", churned=rng.choice(["Yes", "No"])) for n in range(200, 300)]
     return frame(spark, "subscribers", varied + alike).selectExpr(
-        "*", "int(churned = 'Yes') AS label", "IF(churned = 'Yes', 2, 1) AS weight"
+        "*", "int(churned = 'Yes') AS label", "IF(churned = 'Yes', 2, 1) AS weight", "user_id % 4 - 1 AS fold"
     )
 
 
 def test_splitting_large_nodes_by_aggregation_grows_the_same_trees(users, configure):
-    space = FeatureSpace.learn(users.where(f"NOT {IS_TEST}"), ["country", "age", "days_since_last_login"])
+    binned = BinnedUsers.of(users, FeatureSpace.learn(users, ["country", "age", "days_since_last_login"]))
     grid = [TreeSetting(3), TreeSetting(2, 1), TreeSetting(3, 4, min_split=60), TreeSetting(min_leaf=3)]
-    within_tasks = rows_of(held_out_predictions(users, space, F.expr(IS_TEST), grid))
+    within_tasks = rows_of(binned.predictions(-1, grid))
     assert len(within_tasks) == 75 * len(grid)
     configure({"spark.keepwatch.maxSubtreeRows": "60"})
-    assert rows_of(held_out_predictions(users, space, F.expr(IS_TEST), grid)) == within_tasks
+    assert rows_of(binned.predictions(-1, grid)) == within_tasks
 
 
 def test_every_tree_of_a_bundle_votes_exactly_once(users, configure):
     configure({"spark.keepwatch.maxSubtreeRows": "150"})
-    stepped = users.selectExpr("user_id", "weight", "int(age > 5) AS is_adult", "IF(age > 5, 7, 3) AS label")
+    stepped = users.selectExpr("user_id", "weight", "fold", "int(age > 5) AS is_adult", "IF(age > 5, 7, 3) AS label")
     grid = [TreeSetting(trees, all_features=True) for trees in (3, 8, 21)]
-    scored = held_out_predictions(stepped, FeatureSpace.learn(stepped, ["is_adult"]), F.expr(IS_TEST), grid)
+    scored = BinnedUsers.of(stepped, FeatureSpace.learn(stepped, ["is_adult"])).predictions(-1, grid)
     assert rows_of(scored.groupBy("label", "prediction").count()) == [(3.0, 3.0, 75), (7.0, 7.0, 150)]
+
+
+def test_neither_the_tested_nor_the_held_out_labels_shape_a_forest(users):
+    space = FeatureSpace.learn(users, ["country", "days_since_last_login"])
+    flipped = users.selectExpr("* EXCEPT (label)", "IF(fold IN (-1, 1), 1 - label, label) AS label")
+    first, second = (BinnedUsers.of(rows, space).predictions(1, [TreeSetting(5)]) for rows in (users, flipped))
+    assert rows_of(first, "user_id", "prediction") == rows_of(second, "user_id", "prediction")

@@ -69,7 +69,7 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_table
 def test_scratch_tables_live_in_the_shared_folder_and_only_those_of_a_scope_are_removed(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", runtime.CHECKPOINT_DIR: str(tmp_path)})
     kept = runtime.materialize(spark.range(3))
-    with runtime.scratch_scope(spark):
+    with runtime.scratch_scope():
         runtime.concurrently(spark, [lambda: runtime.materialize(spark.range(3))] * 2)
         assert len(list(tmp_path.iterdir())) == 3
     assert list(tmp_path.iterdir()) == [Path(urlparse(kept.inputFiles()[0]).path).parent]

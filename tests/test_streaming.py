@@ -64,6 +64,15 @@ def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(spark,
     assert_same_table(resumed.toArrow(), by_sql(name, awkward_tables))
 
 
+def test_a_feed_of_many_files_is_streamed_without_a_copy(spark, awkward_tables, tmp_path):
+    updates = Inputs(spark, awkward_tables).table("subscriber_updates")
+    updates.repartition(6).write.parquet(f"{tmp_path}/subscriber_updates.parquet")
+    counts = streams.stream_daily_quality(spark, tmp_path, tmp_path / "store")
+    assert_same_table(counts.toArrow(), by_sql("stream_daily_quality", awkward_tables))
+    assert len(list(tmp_path.glob("store/checkpoints/daily_quality/commits/[0-9]"))) == 3
+    assert not list(tmp_path.glob("store/**/landing"))
+
+
 def test_unusable_updates_are_quarantined_and_empty_batches_are_harmless(spark, tmp_path):
     batches = [[update(1, 1, None, 1), update(2, 1, 2, 2, age=5)], [], [update(3, 1, 1, 3)]]
     job = LatestRecords(Store(spark, tmp_path))
