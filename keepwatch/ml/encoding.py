@@ -1,5 +1,6 @@
 """How records become model input: numbers are filled and standardised, and text becomes 0/1 indicators."""
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -18,6 +19,8 @@ from keepwatch.operators.preparation import Scale, learn_medians, learn_scales
 from keepwatch.operators.screening import require_columns
 from keepwatch.runtime import MAX_LEVELS, concurrently, max_levels
 
+logger = logging.getLogger(__name__)
+
 FEATURES = "features"
 
 
@@ -41,14 +44,20 @@ class FeatureSpace:
     medians: dict[str, float | None]
 
     @classmethod
-    def learn(cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False) -> "FeatureSpace":
-        """Learn from training rows. Exact medians cost a shuffle, so ask for them only where gaps can occur."""
+    def learn(
+        cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False, every_level: bool = False
+    ) -> "FeatureSpace":
+        """Learn from training rows. Exact medians cost a shuffle, so ask for them only where gaps can occur.
+
+        A model holds a parameter per level, so beyond a limit the rarest values count as unseen. A fit
+        whose result is defined by ``every_level`` is refused instead.
+        """
         numbers = [name for name in columns if isinstance(training.schema[name].dataType, NumericType)]
         texts = [name for name in columns if name not in numbers]
         learners = [
             training.count,
             lambda: learn_scales(training, numbers),
-            lambda: _learn_levels(training, texts) if texts else {},
+            lambda: _learn_levels(training, texts, every_level) if texts else {},
             lambda: learn_medians(training, numbers) if with_medians and numbers else {},
         ]
         space = cls(*concurrently(training.sparkSession, learners))
@@ -119,13 +128,14 @@ def _array_of(columns: Iterable[str], kind: str) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{kind}(`{name}`)' for name in columns)}) AS ARRAY<{kind}>)")
 
 
-def _learn_levels(training: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Every model holds a parameter per level, so a column that is as good as an id is refused, not truncated."""
+def _learn_levels(training: DataFrame, columns: Sequence[str], every_level: bool) -> dict[str, list[str]]:
     limit = max_levels(training.sparkSession)
     values = distributions.stacked(training, [f"string(`{name}`)" for name in columns])
-    counted = values.groupBy("column_no", "value").count().orderBy(F.desc("count"), "value").limit(limit + 1).collect()
-    levels = {name: [row.value for row in counted if row.column_no == number] for number, name in enumerate(columns)}
-    if len(counted) > limit:
-        widest = max(levels, key=lambda name: len(levels[name]))
-        raise TrainingDataError(f"The text columns have over {limit} values. Clean up {widest} or raise {MAX_LEVELS}.")
-    return levels
+    counts = values.groupBy("column_no", "value").count()
+    frequent = counts.orderBy(F.desc("count"), "value", "column_no").limit(limit + 1).collect()
+    if len(frequent) > limit:
+        if every_level:
+            raise TrainingDataError(f"The text columns have over {limit} values. Clean them or raise {MAX_LEVELS}.")
+        logger.warning("Only the %s most frequent text values get an indicator. See %s.", limit, MAX_LEVELS)
+    kept = frequent[:limit]
+    return {name: [row.value for row in kept if row.column_no == number] for number, name in enumerate(columns)}

@@ -63,106 +63,144 @@ class Rows(NamedTuple):
     codes: np.ndarray
 
 
+class _Travellers(NamedTuple):
+    """Rows on their way down: the place of each one's node among the level's nodes, its row and its weight."""
+
+    at: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+
+    def where(self, is_kept: np.ndarray) -> "_Travellers":
+        kept = np.flatnonzero(is_kept)
+        return _Travellers(*[part.take(kept) for part in self])
+
+
+class _Candidates(NamedTuple):
+    """Possible splits on one column: the node, the cut, the feature's turn and the tally of the left side."""
+
+    at: np.ndarray
+    cut: np.ndarray
+    turn: np.ndarray
+    left: np.ndarray
+
+
 def votes(rows: Rows, family: Family, trees: Sequence[int], root: int = 1, parent_rows: float = math.inf) -> np.ndarray:
     """Grow the trees below node ``root``, a level at a time, and sum each test row's leaf means per setting."""
     n_trees, depths, min_splits = np.array([(s.n_trees, s.depth, s.min_split) for s in family.settings.values()]).T
     tree, node = np.array(trees), np.full(len(trees), root)
-    copies = np.searchsorted(BOOTSTRAP_STEPS, draw(rows.keys, tree[:, None]), "right")
-    weights = rows.weights * (copies if family.bagged else np.ones_like(copies))
-    # A tree whose sample misses every row of a tiny node learns from them all.
-    weights[~weights.any(axis=1)] = rows.weights
-    at, row = np.nonzero(weights)
-    test_at, test_row = np.nonzero(np.broadcast_to(rows.weights == 0, weights.shape))
-    weight = weights[at, row]
+    training, testing = _at_roots(rows, tree, family.bagged)
 
-    summed = np.zeros((len(rows.keys), len(n_trees)))
+    # Per node and setting: whether the setting grows this far, and the mean of the last node that it reached.
     reached = (tree[:, None] < n_trees) & (root.bit_length() - 1 <= depths) & (parent_rows >= min_splits)
     outcome = np.zeros(reached.shape)
+    summed = np.zeros((len(rows.keys), len(n_trees)))
     for depth in count(root.bit_length() - 1):
-        label = rows.labels[row]
-        totals = _tally(at, weight, weight * label, len(node))
-        outcome = np.where(reached, (totals[2] / np.maximum(totals[1], 1))[:, None], outcome)
-        goes_on = reached & (depth < depths) & (totals[0][:, None] >= min_splits)
-        any_label = np.zeros(len(node))
-        any_label[at] = label
-        is_mixed = np.bincount(at, label != any_label[at], len(node)) > 0
-        growing = (is_mixed & goes_on.any(axis=1) & (totals[0] >= 2 * family.min_leaf))[at]
-        at, row, weight = at[growing], row[growing], weight[growing]
-
-        column, cut = _best_splits(rows, family, at, row, weight, totals, draw(tree, node))
-        is_split = column >= 0
-        staying, moving = ~is_split[test_at], is_split[at]
-        np.add.at(summed, test_row[staying], outcome[test_at[staying]])
-        if staying.all():
+        totals = _tally(rows, training, training.at, len(node))
+        outcome = np.where(reached, (totals[2] / np.where(totals[1], totals[1], 1))[:, None], outcome)
+        goes_on = reached & (depth < depths) & (totals[0][:, None] >= np.maximum(min_splits, 2 * family.min_leaf))
+        training = training.where((goes_on.any(axis=1) & _is_mixed(rows, training, len(node)))[training.at])
+
+        column, cut = _best_splits(rows, family, training, totals, draw(tree, node))
+        arrived = testing.where(column[testing.at] < 0)
+        np.add.at(summed, arrived.row, outcome[arrived.at])
+        if len(arrived.row) == len(testing.row):
             return summed[rows.weights == 0]
 
-        row, weight, test_row = row[moving], weight[moving], test_row[~staying]
-        at = _child(rows, family, at[moving], row, column, cut)
-        test_at = _child(rows, family, test_at[~staying], test_row, column, cut)
-        parent = np.repeat(np.flatnonzero(is_split), 2)
+        training, testing = (_descended(rows, family, travellers, column, cut) for travellers in (training, testing))
+        parent = np.repeat(np.flatnonzero(column >= 0), 2)
         tree, reached, outcome = tree[parent], goes_on[parent], outcome[parent]
         node = 2 * node[parent] + np.arange(len(parent)) % 2
 
 
-def _tally(group: np.ndarray, weight: np.ndarray, amount: np.ndarray, groups: int) -> np.ndarray:
+def _at_roots(rows: Rows, trees: np.ndarray, bagged: bool) -> tuple[_Travellers, _Travellers]:
+    """Each tree's training rows and test rows."""
+    copies = np.searchsorted(BOOTSTRAP_STEPS, draw(rows.keys, trees[:, None]), "right")
+    weights = rows.weights * (copies if bagged else np.ones_like(copies))
+    # A tree whose sample misses every row of a tiny node learns from them all.
+    weights[~weights.any(axis=1)] = rows.weights
+    everyone = _Travellers(*np.indices(weights.shape).reshape(2, -1), weights.ravel())
+    return everyone.where(everyone.weight > 0), everyone.where(rows.weights[everyone.row] == 0)
+
+
+def _tally(rows: Rows, travellers: _Travellers, group: np.ndarray, groups: int) -> np.ndarray:
     """Three lines: each group's rows, their weight and their weighted sum of labels."""
-    return np.array([np.bincount(group, part, groups) for part in (None, weight, amount)], dtype=float)
+    parts = (None, travellers.weight, travellers.weight * rows.labels.take(travellers.row))
+    return np.array([np.bincount(group, part, groups) for part in parts], dtype=float)
+
 
+def _is_mixed(rows: Rows, training: _Travellers, nodes: int) -> np.ndarray:
+    """Whether each node holds more than one label."""
+    labels, any_label = rows.labels.take(training.row), np.zeros(nodes)
+    any_label[training.at] = labels
+    return np.bincount(training.at, labels != any_label[training.at], nodes) > 0
 
-def _child(rows: Rows, family: Family, at: np.ndarray, row: np.ndarray, column: np.ndarray, cut: np.ndarray):
-    """The place, among the next level's nodes, of the child to which each row goes."""
-    code = rows.codes[column[at], row]
-    goes_right = np.where(column[at] < family.text_columns, code != cut[at], code > cut[at])
-    return 2 * (np.cumsum(column >= 0) - 1)[at] + goes_right
+
+def _descended(rows: Rows, family: Family, travellers: _Travellers, column: np.ndarray, cut: np.ndarray) -> _Travellers:
+    """The rows of the nodes that were split, each at its child's place among the next level's nodes."""
+    at, row, weight = travellers.where((column >= 0)[travellers.at])
+    code = rows.codes.take((column * len(rows.keys))[at] + row)
+    least_left = np.where(column < family.text_columns, cut, 0)
+    goes_right = (code > cut[at]) | (code < least_left[at])
+    return _Travellers((2 * np.cumsum(column >= 0) - 2)[at] + goes_right, row, weight)
 
 
 def _best_splits(
-    rows: Rows,
-    family: Family,
-    at: np.ndarray,
-    row: np.ndarray,
-    weight: np.ndarray,
-    totals: np.ndarray,
-    draws: np.ndarray,
+    rows: Rows, family: Family, training: _Travellers, totals: np.ndarray, draws: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's column, or -1, and cut. The split leaves the least squared error, which for 0/1 labels is Gini's."""
+    """Each node's column, or -1, and cut. The split leaves the least squared error, which for 0/1 labels is Gini's.
+
+    An open feature's merit is its gain. Any other's is minus its turn, so it wins only where no open one can split.
+    """
     best_merit, best_column, best_cut = np.full(len(draws), -1.0), np.full(len(draws), -1), np.zeros(len(draws), int)
-    amount = weight * rows.labels[row]
-    for column, codes in enumerate(rows.codes):
-        width = int(codes.max()) + 1
-        if column < family.text_columns:
-            owner, cut, left = _cells(at, codes[row], width, weight, amount)
-            place = turn(draws[owner], draw(column, np.arange(width))[cut])
+    for column in range(len(rows.codes)):
+        is_text = column < family.text_columns
+        latest_turn = np.maximum(family.open_share, -best_merit)
+        if is_text:
+            found = _level_splits(rows, column, training, draws)
         else:
-            places = turn(draws, draw(column, 0))
-            asked = np.flatnonzero(((places <= family.open_share) | (-places > best_merit))[at])
-            owner, code, tallies = _cells(at[asked], codes[row[asked]], width, weight[asked], amount[asked])
-            running = np.cumsum(tallies, axis=1)
-            left = running - (running - tallies)[:, np.searchsorted(owner, owner)]
-            cut, place = (code + np.roll(code, -1)) // 2, places[owner]
-
-        fits = (left[0] >= family.min_leaf) & (totals[0][owner] - left[0] >= family.min_leaf)
-        fits = np.flatnonzero(fits & ((place <= family.open_share) | (-place > best_merit[owner])))
-        owner, cut, place, left = owner[fits], cut[fits], place[fits], left[:, fits]
-        right = totals[:, owner] - left
-        gain = left[2] * left[2] / left[1] + right[2] * right[2] / right[1]
-        merit = np.where(place <= family.open_share, gain, -place)
+            found = _threshold_splits(rows, column, training, draws, latest_turn)
+        smaller_side = np.minimum(found.left[0], totals[0][found.at] - found.left[0])
+        allowed = np.flatnonzero((smaller_side >= family.min_leaf) & (found.turn <= latest_turn[found.at]))
+        at, cut, own_turn, left = (part.take(allowed, axis=-1) for part in found)
 
-        within_column = merit if column < family.text_columns else gain
-        top = np.full(len(draws), -1.0)
-        np.maximum.at(top, owner, within_column)
-        wins = (within_column == top[owner]) & (merit >= best_merit[owner])
-        best_merit[owner[wins]], best_column[owner[wins]], best_cut[owner[wins]] = merit[wins], column, cut[wins]
+        right = totals.take(at, axis=1) - left
+        gain = left[2] * left[2] / left[1] + right[2] * right[2] / right[1]
+        merit = np.where(own_turn <= family.open_share, gain, -own_turn)
+        within_column, top = merit if is_text else gain, np.full(len(draws), -1.0)
+        np.maximum.at(top, at, within_column)
+        wins = np.flatnonzero((within_column == top[at]) & (merit >= best_merit[at]))
+        best_merit[at[wins]], best_column[at[wins]], best_cut[at[wins]] = merit[wins], column, cut[wins]
     return best_column, best_cut
 
 
-def _cells(at: np.ndarray, code: np.ndarray, width: int, weight: np.ndarray, amount: np.ndarray) -> tuple:
-    """The pairs of node and code that occur, in ascending order, and the tally of each."""
-    pair = at * width + code
+def _level_splits(rows: Rows, column: int, training: _Travellers, draws: np.ndarray) -> _Candidates:
+    """Each level of a text column against all others."""
+    at, level, tallies = _cells(rows, column, training)
+    feature_draws = draw(column, np.arange(level.max(initial=0) + 1))
+    return _Candidates(at, level, turn(draws[at], feature_draws[level]), tallies)
+
+
+def _threshold_splits(
+    rows: Rows, column: int, training: _Travellers, draws: np.ndarray, latest_turn: np.ndarray
+) -> _Candidates:
+    """A cut midway between neighbouring bins of a numeric column, in the nodes where its turn comes early enough."""
+    turns = turn(draws, draw(column, 0))
+    at, code, tallies = _cells(rows, column, training.where((turns <= latest_turn).take(training.at)))
+    running = np.cumsum(tallies, axis=1)
+    first_of_node = np.maximum.accumulate(np.arange(len(at)) * (np.diff(at, prepend=0) > 0))
+    left = running - (running - tallies).take(first_of_node, axis=1)
+    return _Candidates(at, code + np.diff(code, append=0) // 2, turns[at], left)
+
+
+def _cells(rows: Rows, column: int, training: _Travellers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of node and code that occur, in ascending order, and the tally of each. Nothing is sorted."""
+    code = rows.codes[column].take(training.row)
+    width = int(code.max(initial=0)) + 1
+    pair = training.at * width + code
     occurs = np.zeros(pair.max(initial=0) + 1, bool)
     occurs[pair] = True
     pairs = np.flatnonzero(occurs)
     number = np.empty(len(occurs), np.intp)
     number[pairs] = np.arange(len(pairs))
-    owner = pairs // width
-    return owner, pairs - owner * width, _tally(number[pair], weight, amount, len(pairs))
+    at = pairs // width
+    return at, pairs - at * width, _tally(rows, training, number.take(pair), len(pairs))

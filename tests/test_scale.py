@@ -14,7 +14,9 @@ from keepwatch import runtime
 from keepwatch.errors import ConfigurationError, TrainingDataError
 from keepwatch.ml.encoding import FeatureSpace
 from keepwatch.operators import joins, running
+from keepwatch.operators.slices import arrival_slices
 from keepwatch.plans import dashboard, load, quality, reports, users
+from keepwatch.sources.inputs import Inputs
 
 
 def plan_of(df: DataFrame) -> str:
@@ -47,6 +49,14 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key_over_tasks(spark, ske
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_small_file_that_unpacks_into_a_large_table_is_not_broadcast(spark, configure):
+    configure({runtime.MAX_BROADCAST_BYTES: "100000"})
+    table = runtime.materialize(spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('x', 3000) AS text"))
+    assert runtime.estimated_bytes(table) < 100_000
+    assert not joins.fits_broadcast(table)
+    assert joins.fits_broadcast(table.selectExpr("id", "left(text, 5)"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -64,6 +74,8 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_partition(spark, small_ta
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_tables):
     plan = plan_of(quality.churn_label_audit(spark, small_tables))
     assert "PushedFilters: [IsNotNull(churned)], ReadSchema: struct<churned:string>" in plan
+    first_period, _ = arrival_slices(Inputs(spark, small_tables).table("subscriber_updates"), 2)
+    assert "PushedFilters: [IsNotNull(received_at), GreaterThanOrEqual(received_at," in plan_of(first_period)
 
 
 def test_scratch_tables_live_in_the_shared_folder_and_only_those_of_a_scope_are_removed(spark, configure, tmp_path):
@@ -81,8 +93,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(cluster)
 
 
-def test_a_text_column_that_is_as_good_as_an_id_is_refused(spark, configure):
-    configure({runtime.MAX_LEVELS: "10"})
-    rows = spark.range(50).selectExpr("string(id) AS nickname", "string(id % 2) AS gender")
-    with pytest.raises(TrainingDataError, match="nickname"):
-        FeatureSpace.learn(rows, ["gender", "nickname"])
+def test_rare_text_values_beyond_the_limit_lose_their_indicator_but_not_their_row(spark, configure):
+    configure({runtime.MAX_LEVELS: "3"})
+    rows = spark.range(50).selectExpr("string(id) AS nickname", "id % 2 = 0 AS is_even")
+    space = FeatureSpace.learn(rows, rows.columns)
+    assert space.levels == {"nickname": ["0"], "is_even": ["false", "true"]}
+    assert [row.features.toArray().sum() for row in space.with_vectors(rows).collect()] == [2] + [1] * 49
+    with pytest.raises(TrainingDataError, match="maxLevels"):
+        FeatureSpace.learn(rows, rows.columns, every_level=True)
