@@ -1,6 +1,6 @@
 """Lookup joins that stay balanced whatever the size of the table and the skew of the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,6 +14,10 @@ from keepwatch.runtime import estimated_bytes, local_frame, materialize, max_bro
 _MAX_HOT_GROUPS = 10_000
 # Files this many times smaller than the broadcast limit are taken to fit without measuring their rows.
 _COMPRESSION_ALLOWANCE = 32
+# An input of fewer bytes than this per allowed group row fits one task whole, so its groups are not counted.
+_TINY_BYTES_PER_ROW = 20
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _is_tiny(df: DataFrame) -> bool:
@@ -46,11 +50,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys and ``_rows`` of the groups too large for one task, or None. Always small enough to broadcast."""
     spark = df.sparkSession
+    if estimated_bytes(df) <= _TINY_BYTES_PER_ROW * max_group_rows(spark):
+        return None
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows(spark))
     largest = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_GROUPS).collect()
     return local_frame(spark, largest, sizes.schema) if largest else None
 
 
+def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit a task, and ``hot``, which must not gather a group, to the rest."""
+    groups = hot_groups(df, keys)
+    if groups is None:
+        return ordinary(df)
+    ordinary_rows = join_null_safe(df, F.broadcast(groups), keys, "left_anti")
+    hot_rows = join_null_safe(df, F.broadcast(groups), keys, "left_semi")
+    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which a null key matches a null key. The keys appear once, as in ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}

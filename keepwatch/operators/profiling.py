@@ -24,27 +24,33 @@ def _row_per_entry(df: DataFrame, entries: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"array({structs}) AS entries").selectExpr("inline(entries)")
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``_copies``. NaN counts as null, and nulls are equal."""
-    return nan_to_null(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+def _distinct_rows(df: DataFrame, *keep: str) -> DataFrame:
+    """For each distinct row: the SQL expressions ``keep`` and its ``_copies``. NaN is a null, and nulls are equal.
+
+    Rows are told apart by a 128-bit fingerprint, which is a fraction of their size in the shuffle.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in df.columns)
+    marked = nan_to_null(df).selectExpr(*keep, *[f"xxhash64({half}, {cells}) AS _half_{half}" for half in (1, 2)])
+    return marked.groupBy(*marked.columns).agg(F.count("*").alias("_copies"))
 
 
 def overview(df: DataFrame) -> DataFrame:
     """One row: the table's size, and how many of its rows are repeats or have a gap."""
     has_gap = " OR ".join(f"`{name}` IS NULL" for name in df.columns)
-    return _distinct_rows(df).selectExpr(
+    return _distinct_rows(df, f"{has_gap} AS has_gap").selectExpr(
         "coalesce(sum(_copies), 0) AS row_count",
         f"{len(df.columns)} AS column_count",
         "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
         "count(*) AS distinct_rows",
-        f"coalesce(sum(_copies) FILTER (WHERE {has_gap}), 0) AS incomplete_rows",
+        "coalesce(sum(_copies) FILTER (WHERE has_gap), 0) AS incomplete_rows",
     )
 
 
 def repeated_ids(subscribers: DataFrame) -> DataFrame:
     """The ids that stand in several rows, and whether those rows are copies or conflict."""
     return (
-        _distinct_rows(subscribers.select(*SUBSCRIBER_COLUMNS).where("user_id IS NOT NULL"))
+        _distinct_rows(subscribers.select(*SUBSCRIBER_COLUMNS).where("user_id IS NOT NULL"), "user_id")
         .groupBy("user_id")
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
         .where("row_count > 1")

@@ -7,18 +7,16 @@ Exact ranks, quantiles, ROC-AUC and as-of lookups are all built on this.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keepwatch.operators.joins import hot_groups, join_null_safe
-from keepwatch.runtime import estimated_bytes, materialize, max_group_rows
+from keepwatch.operators.joins import by_group_size, join_null_safe
+from keepwatch.runtime import materialize
 
 Order = Sequence[str | Column]
 
-# An input of fewer bytes than this per allowed group row fits one task whole, so its groups are not counted.
-_TINY_BYTES_PER_ROW = 16
-
 
 @dataclass(frozen=True)
 class _Fold:
@@ -26,10 +24,11 @@ class _Fold:
 
     over: Callable[[str], Column]
     merge: Callable[[Column, Column], Column]
+    ignores_copies: bool = False
 
 
 _SUM = _Fold(F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
-_MAX = _Fold(F.max, F.greatest)
+_MAX = _Fold(F.max, F.greatest, ignores_copies=True)
 
 
 def sum_before(df: DataFrame, value: str, by: Sequence[str], order: Order) -> DataFrame:
@@ -38,7 +37,10 @@ def sum_before(df: DataFrame, value: str, by: Sequence[str], order: Order) -> Da
 
 
 def max_before(df: DataFrame, value: str, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``before``, the greatest ``value`` among the group's earlier rows, or null if there is none."""
+    """Add ``before``, the greatest ``value`` among the group's earlier rows, or null if there is none.
+
+    Identical rows of a hot group are kept once, since no range could separate them.
+    """
     return _running(df, value, _MAX, by, order).drop("total")
 
 
@@ -62,7 +64,8 @@ def _in_one_window(df: DataFrame, value: str, fold: _Fold, by: Sequence[str], or
 def _in_ranges(df: DataFrame, value: str, fold: _Fold, by: Sequence[str], order: Order) -> DataFrame:
     # Range bounds come from a sample. Storing the rows with their range fixes them for both readers below.
     count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id()))
+    rows = df.distinct() if fold.ignores_copies else df
+    ranged = materialize(rows.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
 
     # Ranges are contiguous, so this has at most one row per hot group plus one per range.
@@ -75,12 +78,5 @@ def _in_ranges(df: DataFrame, value: str, fold: _Fold, by: Sequence[str], order:
 
 
 def _running(df: DataFrame, value: str, fold: _Fold, by: Sequence[str], order: Order) -> DataFrame:
-    is_tiny = estimated_bytes(df) <= _TINY_BYTES_PER_ROW * max_group_rows(df.sparkSession)
-    hot = None if is_tiny else hot_groups(df, by)
-    if hot is None:
-        return _in_one_window(df, value, fold, by, order)
-    ordinary_rows = join_null_safe(df, F.broadcast(hot), by, "left_anti")
-    hot_rows = join_null_safe(df, F.broadcast(hot), by, "left_semi")
-    return _in_one_window(ordinary_rows, value, fold, by, order).unionByName(
-        _in_ranges(hot_rows, value, fold, by, order)
-    )
+    ways = [partial(way, value=value, fold=fold, by=by, order=order) for way in (_in_one_window, _in_ranges)]
+    return by_group_size(df, by, *ways)

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwatch.errors import MissingColumnsError, ValidationError
 from keepwatch.functions.validity import has_bad_label, is_legal, is_missing, is_out_of_range, record_defect
-from keepwatch.operators.joins import fits_broadcast, lookup, with_known_size
+from keepwatch.operators.joins import by_group_size
 from keepwatch.runtime import materialize
 from keepwatch.schema import CLEAN_USER_COLUMNS, LEGAL_RANGES, SUBSCRIBER_COLUMNS
 
@@ -47,17 +47,26 @@ def valid_subscribers(subscribers: DataFrame) -> DataFrame:
 def screen(subscribers: DataFrame) -> DataFrame:
     """One row per distinct record, with the ``reason`` for rejecting it, which is null for valid subscribers.
 
-    The result rests on stored rows, so it can be read again and again without another shuffle.
+    The records are shuffled once, and the result is stored for its several readers.
     """
     require_columns(subscribers, SUBSCRIBER_COLUMNS, "subscribers")
-    different = nan_to_null(subscribers.select(*SUBSCRIBER_COLUMNS)).distinct()
-    records = materialize(different.withColumn("reason", record_defect()))
-    versions = records.where("user_id IS NOT NULL").groupBy("user_id").count()
-    contested = with_known_size(versions.where("count > 1"))
-    reason = "IF(count > 1, 'duplicate_id', reason) AS reason"
-    if fits_broadcast(contested):
-        return records.join(F.broadcast(contested), "user_id", "left").selectExpr(*SUBSCRIBER_COLUMNS, reason)
-    return materialize(lookup(records, contested, "user_id").selectExpr(*SUBSCRIBER_COLUMNS, reason))
+    records = nan_to_null(subscribers.select(*SUBSCRIBER_COLUMNS))
+    counted = by_group_size(records, ["user_id"], _versions_of_ordinary_ids, _versions_of_hot_ids)
+    reason = F.when(F.col("versions") > 1, "duplicate_id").otherwise(record_defect())
+    return materialize(counted.select(*SUBSCRIBER_COLUMNS, reason.alias("reason")))
+
+
+def _versions_of_ordinary_ids(records: DataFrame) -> DataFrame:
+    """The distinct records with the number of ``versions`` of their id. One partitioning serves both steps."""
+    versions = F.count("user_id").over(Window.partitionBy("user_id"))
+    return records.repartition("user_id").distinct().withColumn("versions", versions)
+
+
+def _versions_of_hot_ids(records: DataFrame) -> DataFrame:
+    """The same for a bounded number of ids whose records must stay spread over many tasks."""
+    different = materialize(records.distinct())
+    versions = different.groupBy("user_id").agg(F.count("user_id").alias("versions"))
+    return different.join(F.broadcast(versions), "user_id", "left")
 
 
 def batch_verdicts(records: DataFrame, batch: str) -> DataFrame:

@@ -67,7 +67,7 @@ class RiskAlerts(StreamJob):
         return versions.risk_standings(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        standings = materialize(batch.distinct())
+        standings = materialize(batch)
         known = self._last_accepted.read_keys(standings.select("user_id").distinct(), before=batch_id)
         concurrently(
             self.store.spark,
