@@ -1,4 +1,4 @@
-"""The command line: ``python -m keepwatch``, or this file's ``main`` under ``spark-submit``."""
+"""The command line: ``python -m keepwatch``, or the package's ``__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from keepwatch import catalog
 from keepwatch.errors import KeepwatchError
-from keepwatch.plans import serving
+from keepwatch.plans import serving, streams
 from keepwatch.plans.csv_intake import read_exports
 from keepwatch.plans.load import run_load
 from keepwatch.plans.training import run_refresh, run_training
@@ -49,6 +49,12 @@ def _predict(options: argparse.Namespace, store: Store) -> dict:
     return {name: answer.first().asDict() for name, answer in answers.items()}
 
 
+def _follow(options: argparse.Namespace, store: Store) -> dict:
+    inputs = Inputs(store.spark, options.data)
+    streams.follow(options.job, inputs, store, options.landing, options.every).awaitTermination()
+    return {options.job: store.path("batched", options.job)}
+
+
 def _run(options: argparse.Namespace, store: Store) -> dict:
     job = catalog.find_job(options.job)
     publishes = {"output_dir": store.root} if "output_dir" in inspect.signature(job).parameters else {}
@@ -79,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--sample", type=int, help="train on a stratified sample of this many users")
     command("status", _status, "say whether the store and the models are there")
     command("predict", _predict, "predict churn and watch time for one user").add_argument("user", type=int)
+    follow = command("follow", _follow, "run a streaming job on the files that land in a folder", reads_data=True)
+    follow.add_argument("job", choices=list(streams.STREAM_JOBS))
+    follow.add_argument("--landing", required=True, help="the folder of update files, or of CSV exports")
+    follow.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     run = command("run", _run, "run any job and store its result", reads_data=True)
     run.add_argument("job", choices=sorted(catalog.jobs()), metavar="job")
     commands.add_parser("jobs", help="list the jobs")

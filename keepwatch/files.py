@@ -56,7 +56,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(text.encode("utf-8", "backslashreplace"))
     finally:
         stream.close()
 

@@ -1,9 +1,12 @@
-"""Backfills: each streaming job run over the whole stored feed, in a few batches. A stopped one resumes.
+"""Running the streaming jobs: following a live folder, or working off the whole stored feed in a few batches.
 
-To follow a live folder instead, pass ``keepwatch.streaming.job.landing_stream`` to the job's ``start``.
+Either way a job that was stopped resumes from its checkpoint in the store.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from keepwatch.functions.validity import churn_flag
 from keepwatch.ml import classifiers
@@ -17,21 +20,48 @@ from keepwatch.sources.store import Store
 from keepwatch.streaming.churn_scores import ChurnScores
 from keepwatch.streaming.current_users import LatestRecords, LiveSummary, RiskAlerts
 from keepwatch.streaming.daily_counts import DailyQuality, DailyRisk
-from keepwatch.streaming.export_ingest import ExportIngest
-from keepwatch.streaming.job import StreamJob, landing_stream
+from keepwatch.streaming.export_ingest import ExportFolderIngest, ExportIngest
+from keepwatch.streaming.job import StreamJob
 
 BATCHES = 3
 
 
-def _work_off_updates(job: StreamJob, data_dir: str, batches: int) -> DataFrame:
+@scratch_scope()
+def _churn_scores(inputs: Inputs, store: Store) -> ChurnScores:
+    """The model is trained only if the store holds none, so that a resumed stream scores alike."""
+    if not has_model(store, RECORD_CLASSIFIER):
+        users = inputs.stored_subscribers().withColumn("churned_binary", churn_flag())
+        classifier = classifiers.fit_one(users, ATTRIBUTE_COLUMNS, classifiers.fit_logistic, with_medians=True)
+        classifier.save(store, RECORD_CLASSIFIER)
+    return ChurnScores(store, RECORD_CLASSIFIER)
+
+
+# How each job is set up with the tables that it needs beside its stream.
+STREAM_JOBS: dict[str, Callable[[Inputs, Store], StreamJob]] = {
+    ExportFolderIngest.name: lambda _, store: ExportFolderIngest(store),
+    LatestRecords.name: lambda _, store: LatestRecords(store),
+    DailyQuality.name: lambda _, store: DailyQuality(store),
+    DailyRisk.name: lambda inputs, store: DailyRisk(store, inputs.table("country_regions")),
+    RiskAlerts.name: lambda _, store: RiskAlerts(store),
+    LiveSummary.name: lambda inputs, store: LiveSummary(store).seed(inputs.valid_subscribers()),
+    ChurnScores.name: _churn_scores,
+}
+
+
+def follow(name: str, inputs: Inputs, store: Store, landing: str, every: str | None = None) -> StreamingQuery:
+    """Start a job on the files that land in a folder: at an interval such as "5 minutes", or until it has caught up."""
+    job = STREAM_JOBS[name](inputs, store)
+    return job.start(job.source(landing), every)
+
+
+def _work_off_updates(name: str, inputs: Inputs, output_dir: str | None, batches: int) -> DataFrame:
     """Stream a feed of many files where it lies. One of few files, or one whose order matters, is cut by arrival."""
-    inputs = Inputs(job.store.spark, data_dir)
-    updates = inputs.table(job.reads)
-    files_per_batch = len(updates.inputFiles()) // batches
-    if job.needs_arrival_order or not files_per_batch or batches == 1:
+    updates = inputs.table("subscriber_updates")
+    job = STREAM_JOBS[name](inputs, Store(inputs.spark, output_dir))
+    file_count = len(updates.inputFiles())
+    if job.needs_arrival_order or file_count < max(batches, 2):
         return job.backfill(arrival_slices(updates, batches))
-    stream = landing_stream(inputs.spark, inputs.path(job.reads), job.reads, maxFilesPerTrigger=files_per_batch)
-    job.start(stream).awaitTermination()
+    job.start(job.source(inputs.path(job.reads), maxFilesPerTrigger=file_count // batches)).awaitTermination()
     return job.result()
 
 
@@ -47,50 +77,39 @@ def stream_upsert_subscribers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Each user's latest usable update. Unusable ones are quarantined."""
-    return _work_off_updates(LatestRecords(Store(spark, output_dir)), data_dir, batches)
+    return _work_off_updates(LatestRecords.name, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Redeliveries, broken rules and late messages per day of arrival."""
-    return _work_off_updates(DailyQuality(Store(spark, output_dir)), data_dir, batches)
+    return _work_off_updates(DailyQuality.name, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_daily_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Updates and churn per day of change, region and risk segment, allowing a week for late messages."""
-    job = DailyRisk(Store(spark, output_dir), Inputs(spark, data_dir).table("country_regions"))
-    return _work_off_updates(job, data_dir, batches)
+    return _work_off_updates(DailyRisk.name, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Every update with which a user who has not left slipped into the high-risk segment."""
-    return _work_off_updates(RiskAlerts(Store(spark, output_dir)), data_dir, batches)
+    return _work_off_updates(RiskAlerts.name, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_live_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The headline figures per country after the updates have been applied to the valid subscribers."""
-    job = LiveSummary(Store(spark, output_dir)).seed(Inputs(spark, data_dir).valid_subscribers())
-    return _work_off_updates(job, data_dir, batches)
+    return _work_off_updates(LiveSummary.name, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_score_churn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Every update's probability of churn under a logistic model of the raw columns.
-
-    The model is trained on the valid subscribers only if the location holds none, so a resumed run scores alike.
-    """
-    store = Store(spark, output_dir)
-    if not has_model(store, RECORD_CLASSIFIER):
-        with scratch_scope():
-            users = Inputs(spark, data_dir).stored_subscribers().withColumn("churned_binary", churn_flag())
-            classifier = classifiers.fit_one(users, ATTRIBUTE_COLUMNS, classifiers.fit_logistic, with_medians=True)
-            classifier.save(store, RECORD_CLASSIFIER)
-    return _work_off_updates(ChurnScores(store, RECORD_CLASSIFIER), data_dir, batches)
+    """Every update's probability of churn under a saved logistic model of the valid subscribers' raw columns."""
+    return _work_off_updates(ChurnScores.name, Inputs(spark, data_dir), output_dir, batches)

@@ -1,6 +1,6 @@
 """Ingesting CSV export files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.functions.validity import record_defect
@@ -60,12 +60,10 @@ class ExportIngest(StreamJob):
 
 
 class ExportFolderIngest(ExportIngest):
-    """``ExportIngest`` for the stream of CSV text files that ``export_folder_stream`` gives."""
+    """``ExportIngest`` for a folder in which the CSV text files themselves land."""
+
+    def source(self, folder: str, **options: str | int) -> DataFrame:
+        return exports.with_file_positions(self.store.spark.readStream.options(**options).text(str(folder)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(exports.numbered_lines(batch), batch_id)
-
-
-def export_folder_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The lines of the CSV files that land in a folder."""
-    return exports.with_file_positions(spark.readStream.options(**options).text(str(folder)))

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keepwatch.runtime import cached, scratch_scope
@@ -13,12 +13,6 @@ from keepwatch.sources.batched import AppendTable
 from keepwatch.sources.store import Store
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(ddl(INPUT_TYPES[table])).options(recursiveFileLookup=True, **options)
-    return reader.parquet(str(folder))
-
-
 class StreamJob(ABC):
     """A job that folds the batches of the input table ``reads`` into tables under its ``name`` in a store.
 
@@ -35,6 +29,11 @@ class StreamJob(ABC):
     def __init__(self, store: Store):
         self.store = store
 
+    def source(self, folder: str, **options: str | int) -> DataFrame:
+        """The Parquet files that land in a folder, as a stream with the declared schema of the job's input table."""
+        reader = self.store.spark.readStream.schema(ddl(INPUT_TYPES[self.reads]))
+        return reader.options(recursiveFileLookup=True, **options).parquet(str(folder))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Row-wise work on the stream itself, where its filters and choice of columns still reach the scan."""
         return stream
@@ -47,16 +46,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. Without a ``trigger`` it stops once it has caught up."""
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job. Without an interval such as "5 minutes" it stops once it has caught up."""
 
         def process_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(), cached(batch) if self.caches_batches else nullcontext():
                 self.process(batch, batch_id)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(process_batch)
-        checkpoint = self.store.path("checkpoints", self.name)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger or {"availableNow": True}).start()
+        return (
+            self.prepare(stream)
+            .writeStream.foreachBatch(process_batch)
+            .option("checkpointLocation", self.store.path("checkpoints", self.name))
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+            .start()
+        )
 
     def backfill(self, slices: Sequence[DataFrame]) -> DataFrame:
         """Work off a stored backlog, slice by slice and in order, and return the result.
@@ -70,5 +73,5 @@ class StreamJob(ABC):
             if number not in landed:
                 landing.write(number, rows)
             if number not in landed or number == len(slices) - 1:
-                self.start(landing_stream(self.store.spark, landing.path, self.reads)).awaitTermination()
+                self.start(self.source(landing.path)).awaitTermination()
         return self.result()

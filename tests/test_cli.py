@@ -2,8 +2,10 @@ import json
 import random
 
 from keepwatch import catalog, cli
+from keepwatch.sources.store import Store
+from keepwatch.streaming.current_users import RiskAlerts
 from tests.awkward import behaviour
-from tests.support import HEADER, assert_same_table, by_sql, csv_line, write_tables
+from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, rows_of, update, write_tables
 
 
 def test_from_a_csv_export_to_a_prediction(spark, tmp_path, capsys):
@@ -26,6 +28,15 @@ def test_any_job_can_be_run_by_name(spark, small_tables, tmp_path, capsys):
     assert_same_table(spark.read.parquet(location).toArrow(), by_sql("churn_by_plan", small_tables))
 
 
+def test_a_streaming_job_picks_up_where_its_last_run_ended(spark, tmp_path):
+    landing, store = tmp_path / "landing", Store(spark, tmp_path / "store")
+    arguments = ["follow", "risk_alerts", "--data", str(tmp_path), "--landing", str(landing), "--store", store.root]
+    for message in (update(1, 7, 1, 1), update(2, 7, 2, 2, days_since_last_login=22)):
+        frame(spark, "subscriber_updates", [message]).write.mode("append").parquet(str(landing))
+        assert cli.main(arguments) == 0
+    assert rows_of(RiskAlerts(store).result(), "update_id", "previous_update_id") == [(2, 1)]
+
+
 def test_a_foreseen_failure_is_a_message_and_an_exit_status(spark, tmp_path, capsys):
     assert cli.main(["train", "--store", str(tmp_path / "absent")]) == 1
     assert "Run the load first" in capsys.readouterr().err

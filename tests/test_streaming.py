@@ -16,7 +16,7 @@ from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
 from keepwatch.streaming.current_users import LatestRecords, LiveSummary, RiskAlerts
 from keepwatch.streaming.daily_counts import DailyQuality, DailyRisk
-from keepwatch.streaming.export_ingest import ExportFolderIngest, ExportIngest, export_folder_stream
+from keepwatch.streaming.export_ingest import ExportFolderIngest, ExportIngest
 from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, roc_auc, rows_of, update
 
 
@@ -86,7 +86,7 @@ def test_a_folder_of_csv_files_is_ingested_as_they_land(spark, tmp_path):
     job = ExportFolderIngest(Store(spark, tmp_path / "store"))
     for name, lines in {"a.csv": [csv_line(1), csv_line(2, age=5)], "b.csv": [csv_line(3), "", csv_line(3)]}.items():
         (landing / name).write_text("\n".join([HEADER, *lines]))
-        job.start(export_folder_stream(spark, landing)).awaitTermination()
+        job.start(job.source(landing)).awaitTermination()
     assert rows_of(job.result(), "accepted", "rejected") == [(1, 1), (2, 0)]
     assert rows_of(job.records.read(), "user_id", "line_no") == [(1, 2), (3, 2), (3, 4)]
     assert rows_of(job.quarantine.read(), "line_no", "line", "reason") == [(3, csv_line(2, age=5), "range:age")]
