@@ -113,14 +113,18 @@ class FeatureSpace:
         """Add the ``features`` vector of Spark ML. No row is dropped, whatever it holds."""
         require_columns(df, self.columns, "The model's input")
         numbers, declared_size = array_to_vector(self.scaled()), {"ml_attr": {"num_attrs": len(self.scales)}}
-        indicator_slots = [str(slot) for slot in range(len(self.scales), self.width)]
-        if not indicator_slots:
+        vocabulary = [f"{name}={level}" for name, levels in self.levels.items() for level in levels]
+        if not vocabulary:
             return df.select("*", numbers.alias(FEATURES, metadata=declared_size))
-        slots = self.slots().cast("array<string>")
-        parts = df.select("*", numbers.alias("_numbers", metadata=declared_size), slots.alias("_slots"))
-        indicators = CountVectorizerModel.from_vocabulary(indicator_slots, "_slots", "_indicators")
+        terms = [
+            F.coalesce(F.expr(f"concat('{name}=', string(`{name}`))"), F.lit(f"{name}={levels[0]}"))
+            for name, levels in self.levels.items()
+            if levels
+        ]
+        parts = df.select("*", numbers.alias("_numbers", metadata=declared_size), F.array(*terms).alias("_terms"))
+        indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_indicators")
         assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol=FEATURES)
-        return assembler.transform(indicators.transform(parts)).drop("_numbers", "_slots", "_indicators")
+        return assembler.transform(indicators.transform(parts)).drop("_numbers", "_terms", "_indicators")
 
 
 def _array_of(columns: Iterable[str], kind: str) -> Column:

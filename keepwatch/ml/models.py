@@ -30,6 +30,7 @@ _MODEL_CLASSES = {
     )
 }
 
+_TASKS_FOR_SMALL_TABLES = 16
 _LEAST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -40,11 +41,11 @@ def spread_users(users: DataFrame, rows: int, *, fixed_order: bool = False) -> D
     Spark ML's trees draw their random numbers by partition and position. With ``fixed_order`` the ids alone
     decide the layout, so a rerun, or a task that is repeated after an executor was lost, draws the same.
     """
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), min(cores, math.ceil(rows / _LEAST_ROWS_PER_TASK)))
+    few = min(math.ceil(rows / _LEAST_ROWS_PER_TASK), _TASKS_FOR_SMALL_TABLES)
+    tasks = max(math.ceil(rows / _MOST_ROWS_PER_TASK), few)
     if fixed_order:
         return users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
-    return users if tasks > cores else users.repartition(tasks, "user_id")
+    return users if tasks > few else users.repartition(tasks, "user_id")
 
 
 @contextmanager

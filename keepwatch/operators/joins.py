@@ -13,6 +13,7 @@ from keepwatch.runtime import estimated_bytes, local_frame, materialize, max_bro
 # Only the largest groups are split. Any other holds under 1/10,000 of the rows and takes the plain path.
 _MAX_HOT_GROUPS = 10_000
 # Files this many times smaller than the broadcast limit are taken to fit without measuring their rows.
+# By default that is 2 MiB, a fifth of what Spark broadcasts unasked.
 _COMPRESSION_ALLOWANCE = 32
 # An input of fewer bytes than this per allowed group row fits one task whole, so its groups are not counted.
 _TINY_BYTES_PER_ROW = 20

@@ -2,6 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from keepwatch.ml.cluster_quality import describe_clusters, given_cluster, silhouette_sums
+from keepwatch.ml.encoding import FeatureSpace
+from keepwatch.ml.kmeans import best_centres, nearest_centres
+from keepwatch.ml.points import as_points
 from keepwatch.plans import segments
 from tests.support import lloyd, rows_of, silhouettes, standardised, subscriber, valid_users, write_tables
 
@@ -24,6 +28,34 @@ def test_a_tie_goes_to_the_lower_centre_and_a_centre_without_users_stays(spark,
     assert rows_of(found) == [(0, 1, 15.0, 3.0, 20.0, 0.0), (1, 0, 16.0, 3.0, 20.0, 0.0)]
 
 
+@pytest.fixture(scope="module")
+def crowd_and_outlier(spark):
+    """20,000 users in two groups, and one whose interactions make up all the variance of that column."""
+    users = spark.range(20_001).selectExpr(
+        "id AS user_id",
+        "id % 2 * 10 + sin(id) AS sessions",
+        "cos(id * 7) AS days",
+        "IF(id = 0, 2e9, id % 50) AS interactions",
+        "id % 2 AS cluster",
+    )
+    with as_points(users, FeatureSpace.learn(users, ["sessions", "days", "interactions"]), "cluster") as points:
+        yield users.toPandas(), points
+
+
+def test_a_lone_extreme_user_is_not_missed_by_the_seeding_sample(crowd_and_outlier):
+    users, points = crowd_and_outlier
+    labels = nearest_centres(standardised(users, points.space.columns), [best_centres(points, [3])[3]])
+    assert sorted(np.bincount(labels[:, 0])) == [1, 10_000, 10_000]
+
+
+def test_a_lone_extreme_user_is_not_missed_by_the_landmarks(crowd_and_outlier):
+    users, points = crowd_and_outlier
+    clusters = describe_clusters(points, given_cluster, 2)
+    found = silhouette_sums(points, given_cluster, clusters, [range(2)]) / clusters.sizes
+    exact = pd.Series(silhouettes(standardised(users, points.space.columns), users.cluster))
+    np.testing.assert_allclose(found, exact.groupby(users.cluster).mean(), atol=0.003)
+
+
 def test_silhouettes_are_close_to_those_of_all_pairs(spark, any_tables):
     users = valid_users(any_tables)
     days, sessions = users.days_since_last_login, users.watch_sessions_per_week
