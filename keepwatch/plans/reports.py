@@ -75,7 +75,7 @@ def risk_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_engagement_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and revenue per tenth of the engagement score, to judge the score as a way to prioritise users."""
-    users = Inputs(spark, data_dir).stored_subscribers(*features.ENGAGEMENT_RANKS, "churned", "monthly_fee")
+    users = Inputs(spark, data_dir).rankable_subscribers("churned", "monthly_fee")
     return summaries.churn_by_engagement_band(features.with_engagement(users))
 
 
@@ -93,5 +93,5 @@ def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's engagement score to within 0.002, for frequent refreshes that cannot afford exact ranks."""
-    users = Inputs(spark, data_dir).stored_subscribers("user_id", *features.ENGAGEMENT_RANKS)
+    users = Inputs(spark, data_dir).rankable_subscribers("user_id")
     return features.with_engagement_estimate(users).select("user_id", "engagement_estimate")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keepwatch import outputs
+from keepwatch.functions.validity import churn_flag
 from keepwatch.ml import classifiers, regressors
-from keepwatch.ml.segmenter import SEGMENT_MEANS, Segmenter
+from keepwatch.ml.segmenter import SEGMENT_FEATURES, SEGMENT_MEANS, Segmenter
 from keepwatch.operators import metrics, sampling
-from keepwatch.operators.features import with_churn_label
+from keepwatch.operators.features import with_churn_label, with_engagement
 from keepwatch.plans.load import run_load
 from keepwatch.plans.serving import output_status
 from keepwatch.runtime import concurrently, materialize, scratch_scope, small_result, union_all
@@ -67,6 +68,13 @@ def publish_segmenter(users: DataFrame, store: Store) -> DataFrame:
     return summary
 
 
+def users_to_segment(inputs: Inputs) -> DataFrame:
+    """Just those columns of the clean users that the segmenter and its summary read. They need no lookup."""
+    raw = ("user_id", "churned", "monthly_fee", "avg_watch_time_minutes", "days_since_last_login")
+    users = with_engagement(inputs.rankable_subscribers(*raw)).withColumn("churned_binary", churn_flag())
+    return materialize(users.select(*dict.fromkeys(["user_id", *SEGMENT_FEATURES, *SEGMENT_MEANS.values()])))
+
+
 def run_training(store: Store, sample_size: int | None = None) -> dict[str, str]:
     """Train all three models on the store's clean users, replace earlier results and return the models' locations.
 
@@ -108,7 +116,7 @@ def train_watch_time_regressors(spark: SparkSession, data_dir: str, output_dir:
 @scratch_scope()
 def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Three behaviour segments with their size, churn and engagement. The segmenter is saved."""
-    return publish_segmenter(Inputs(spark, data_dir).stored_clean_users(), Store(spark, output_dir))
+    return publish_segmenter(users_to_segment(Inputs(spark, data_dir)), Store(spark, output_dir))
 
 
 def train_all_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepwatch.operators import requests, versions
+from keepwatch.operators import features, requests, versions
+from keepwatch.operators.enrichment import enrich
 from keepwatch.sources.inputs import Inputs
 
+_RAW_COLUMNS = ("user_id", "country", "subscription_type", "favorite_genre", "days_since_last_login", "churned")
 _PROFILE_COLUMNS = ("country", "region", "plan_level", "campaign", "churn_risk_segment", "engagement_score", "churned")
 _AUDITED_COLUMNS = ("subscription_type", "watch_sessions_per_week", "days_since_last_login", "churned")
 
@@ -14,8 +16,10 @@ def list_users(
 ) -> DataFrame:
     """The first page of clean users in id order, optionally of one churn label. A page holds 1 to 500 users."""
     requests.check_page_size(limit)
-    page = Inputs(spark, data_dir).clean_users(lambda valid: requests.first_page(valid, churned, limit))
-    return page.select(*requests.PAGE_COLUMNS).orderBy("user_id")
+    inputs = Inputs(spark, data_dir)
+    valid = inputs.rankable_subscribers(*_RAW_COLUMNS, "age")
+    page = features.with_engagement(requests.first_page(valid, churned, limit), among=valid)
+    return features.with_risk_bands(page, inputs.thresholds).select(*requests.PAGE_COLUMNS).orderBy("user_id")
 
 
 def list_churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,9 @@ def list_churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean record behind every logged call, marking the calls about users who do not exist."""
     inputs = Inputs(spark, data_dir)
-    return requests.requested_users(inputs.table("prediction_requests"), inputs.clean_users(), _PROFILE_COLUMNS)
+    ranked = features.with_engagement(inputs.rankable_subscribers(*_RAW_COLUMNS))
+    profiles = features.with_risk_bands(enrich(ranked, inputs.lookups.screened(), None), inputs.thresholds)
+    return requests.requested_users(inputs.table("prediction_requests"), profiles, _PROFILE_COLUMNS)
 
 
 def lookup_users_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from keepwatch.operators.enrichment import Lookups, genre_lookup, plan_lookup, r
 from keepwatch.operators.screening import require_columns, valid_subscribers
 from keepwatch.runtime import concurrently, materialize
 from keepwatch.schema import INPUT_TYPES
-from keepwatch.sources.rules import BusinessRules, rules_in_force
+from keepwatch.sources.rules import BusinessRules, fetched_rules, usable_rules
 
 
 class Inputs:
@@ -55,8 +55,9 @@ class Inputs:
 
     @cached_property
     def rules(self) -> BusinessRules:
-        """The business rules in force."""
-        return rules_in_force(self.table("rule_documents"), self._rules_source)
+        """The business rules in force: those of the first source that gives a usable document."""
+        fetched = fetched_rules(self.spark, str(self._rules_source)) if self._rules_source else None
+        return fetched or next(usable_rules(self.table("rule_documents")))
 
     @property
     def thresholds(self) -> RiskThresholds:
@@ -78,6 +79,10 @@ class Inputs:
         """The valid subscribers, or some of their columns, screened once for a job that reads them repeatedly."""
         return materialize(self.valid_subscribers().select(*(columns or ["*"])))
 
+    def rankable_subscribers(self, *columns: str) -> DataFrame:
+        """``stored_subscribers`` with the given columns and those that make up the engagement score."""
+        return self.stored_subscribers(*dict.fromkeys([*columns, *features.ENGAGEMENT_RANKS]))
+
     def unranked_users(self) -> DataFrame:
         """The clean users without their engagement and genre scores, in a single pass."""
         return features.unranked_users(self.valid_subscribers(), self.lookups, self.thresholds)

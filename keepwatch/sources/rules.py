@@ -97,16 +97,13 @@ def usable_rules(documents: DataFrame) -> Iterator[BusinessRules]:
         raise NoUsableRulesError("No source of business rules gave a well-formed JSON object.")
 
 
-def rules_in_force(documents: DataFrame, first_source: str | None = None) -> BusinessRules:
-    """The first usable document. ``first_source``, a file path or an HTTP address, is tried before all others."""
-    if first_source:
-        spark = documents.sparkSession
-        reply = (0, first_source, _fetch(spark, first_source))
-        try:
-            return next(usable_rules(local_frame(spark, [reply], ddl(INPUT_TYPES["rule_documents"]))))
-        except NoUsableRulesError:
-            logger.warning("Falling back to the stored rule documents.")
-    return next(usable_rules(documents))
+def fetched_rules(spark: SparkSession, source: str) -> BusinessRules | None:
+    """The document at a file path or an HTTP address. None, with a warning, if it gives no usable one."""
+    reply = local_frame(spark, [(0, source, _fetch(spark, source))], ddl(INPUT_TYPES["rule_documents"]))
+    try:
+        return next(usable_rules(reply))
+    except NoUsableRulesError:
+        return None
 
 
 def _fetch(spark: SparkSession, source: str) -> str | None:

@@ -82,7 +82,7 @@ def _requests(rng: random.Random) -> list[dict]:
 
 
 def _export_files(rng: random.Random) -> dict[int, list[str]]:
-    # The damage to these lines is deliberate.
+    # These files, and the damage in them, are made up for the tests.
     backwards = SUBSCRIBER_COLUMNS[::-1]
     numbers = [" +7 ", "007", "7.0", "7e0", ".5", "5.", "2147483648"]
     numbers += ["thirty", '"10,49"', "\N{ARABIC-INDIC DIGIT THREE}", "1d", "0x1F", "Infinity"]
@@ -121,6 +121,7 @@ def _rule_documents() -> list[dict]:
         {"favorite_genre": "Opera", "unknown": [1]},
     ]
     limits = {"low_sessions_threshold": 5, "high_sessions_threshold": "13", "inactive_days_high": None}
+    # The first five are made-up replies of failing sources.
     bodies = [
         None,
         "<html>down</html>",

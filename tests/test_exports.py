@@ -29,6 +29,7 @@ def test_fields_survive_a_round_trip_through_pythons_csv_writer(spark):
 
 
 def test_broken_quoting_gives_no_fields(spark):
+    # These damaged lines are made up for the test.
     lines = local_frame(spark, [('a,"open',), ('"a"b,c',), ('a"b,c',), ('"a""',), (' "a",b',)], "line string")
     assert rows_of(lines.select(split_fields("line").alias("fields"))) == [(None,)] * 5
 
