@@ -45,19 +45,19 @@ class FeatureSpace:
 
     @classmethod
     def learn(
-        cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False, every_level: bool = False
+        cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False, all_levels_up_to: int = 0
     ) -> "FeatureSpace":
         """Learn from training rows. Exact medians cost a shuffle, so ask for them only where gaps can occur.
 
         A model holds a parameter per level, so beyond a limit the rarest values count as unseen. A fit
-        whose result is defined by ``every_level`` is refused instead.
+        that needs them all says in ``all_levels_up_to`` how many it can hold, and is refused beyond that.
         """
         numbers = [name for name in columns if isinstance(training.schema[name].dataType, NumericType)]
         texts = [name for name in columns if name not in numbers]
         learners = [
             training.count,
             lambda: learn_scales(training, numbers),
-            lambda: _learn_levels(training, texts, every_level) if texts else {},
+            lambda: _learn_levels(training, texts, all_levels_up_to) if texts else {},
             lambda: learn_medians(training, numbers) if with_medians and numbers else {},
         ]
         space = cls(*concurrently(training.sparkSession, learners))
@@ -132,13 +132,13 @@ def _array_of(columns: Iterable[str], kind: str) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{kind}(`{name}`)' for name in columns)}) AS ARRAY<{kind}>)")
 
 
-def _learn_levels(training: DataFrame, columns: Sequence[str], every_level: bool) -> dict[str, list[str]]:
-    limit = max_levels(training.sparkSession)
+def _learn_levels(training: DataFrame, columns: Sequence[str], all_levels_up_to: int) -> dict[str, list[str]]:
+    limit = max(max_levels(training.sparkSession), all_levels_up_to)
     values = distributions.stacked(training, [f"string(`{name}`)" for name in columns])
     counts = values.groupBy("column_no", "value").count()
     frequent = counts.orderBy(F.desc("count"), "value", "column_no").limit(limit + 1).collect()
     if len(frequent) > limit:
-        if every_level:
+        if all_levels_up_to:
             raise TrainingDataError(f"The text columns have over {limit} values. Clean them or raise {MAX_LEVELS}.")
         logger.warning("Only the %s most frequent text values get an indicator. See %s.", limit, MAX_LEVELS)
     kept = frequent[:limit]

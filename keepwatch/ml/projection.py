@@ -1,5 +1,7 @@
 """Users in the plane of their two main directions of variation."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import vector_to_array
@@ -12,12 +14,16 @@ from keepwatch.ml.encoding import FEATURES, FeatureSpace
 from keepwatch.ml.models import encoded_examples
 from keepwatch.runtime import concurrently
 
+# The covariance matrix is dense, with a line and a column per text value.
+_MOST_LEVELS = 4000
+
 
-def with_principal_components(users: DataFrame, space: FeatureSpace, count: int = 2) -> DataFrame:
+def with_principal_components(users: DataFrame, columns: Sequence[str], count: int = 2) -> DataFrame:
     """Add each user's centred scores ``pc1``, ``pc2``, ... and the share of variance that each one explains.
 
     A component is signed so that its loading of largest magnitude is positive.
     """
+    space = FeatureSpace.learn(users, columns, all_levels_up_to=_MOST_LEVELS)
     if space.rows < 2:
         raise TrainingDataError("Principal components need at least two users.")
     with encoded_examples(users, space, for_trees=False) as examples:

@@ -100,4 +100,4 @@ def test_rare_text_values_beyond_the_limit_lose_their_indicator_but_not_their_ro
     assert space.levels == {"nickname": ["0"], "is_even": ["false", "true"]}
     assert [row.features.toArray().sum() for row in space.with_vectors(rows).collect()] == [2] + [1] * 49
     with pytest.raises(TrainingDataError, match="maxLevels"):
-        FeatureSpace.learn(rows, rows.columns, every_level=True)
+        FeatureSpace.learn(rows, rows.columns, all_levels_up_to=10)
