@@ -53,10 +53,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
+    write_bytes(spark, path, text.encode("utf-8", "backslashreplace"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing its earlier content."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(text.encode("utf-8", "backslashreplace"))
+        stream.write(content)
     finally:
         stream.close()
 

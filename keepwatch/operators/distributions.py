@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import double_literal, finite_sql
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.running import sum_before
-from keepwatch.runtime import local_frame, materialize
+from keepwatch.runtime import local_frame, materialize, with_known_size
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -6,41 +6,29 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
 
-from keepwatch.runtime import estimated_bytes, local_frame, materialize, max_broadcast_bytes, max_group_rows
+from keepwatch.runtime import (
+    estimated_bytes,
+    is_measured,
+    max_broadcast_bytes,
+    max_group_rows,
+    size_of,
+    with_known_size,
+)
 
-# Only the largest groups are split. Any other holds under 1/10,000 of the rows and takes the plain path.
-_MAX_HOT_GROUPS = 10_000
-# Files this many times smaller than the broadcast limit are taken to fit without measuring their rows.
-# By default that is 2 MiB, a fifth of what Spark broadcasts unasked.
-_COMPRESSION_ALLOWANCE = 32
 # An input of fewer bytes than this per allowed group row fits one task whole, so its groups are not counted.
 _TINY_BYTES_PER_ROW = 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _is_tiny(df: DataFrame) -> bool:
-    return estimated_bytes(df) * _COMPRESSION_ALLOWANCE <= max_broadcast_bytes(df.sparkSession)
-
-
-def _row_bytes(df: DataFrame) -> int:
-    """The size of all rows in memory: a word per value, and the length of every value of variable size."""
-    varying = [field.name for field in df.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    sizes = [f"{8 * (len(df.columns) + 1)}L", *[f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]]
-    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-
-
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is small enough to send to every executor. Where its files leave a doubt, it is measured."""
-    limit = max_broadcast_bytes(df.sparkSession)
-    return _is_tiny(df) or (estimated_bytes(df) <= limit and _row_bytes(df) <= limit)
+    """Whether the rows of ``df``, as measured, are small enough to send to every executor.
 
-
-def with_known_size(df: DataFrame) -> DataFrame:
-    """Return ``df`` as it is if it is known to be tiny, else stored, which replaces a guess by its true size."""
-    return df if _is_tiny(df) else materialize(df)
+    File sizes can only rule a table out: a small file may hold a great many copies of a long text.
+    """
+    limit = max_broadcast_bytes(df.sparkSession)
+    return (is_measured(df) or estimated_bytes(df) <= limit) and size_of(df).bytes <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -49,13 +37,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys and ``_rows`` of the groups too large for one task, or None. Always small enough to broadcast."""
+    """The keys and ``_rows`` of all groups too large for one task, or None if there is none."""
     spark = df.sparkSession
-    if estimated_bytes(df) <= _TINY_BYTES_PER_ROW * max_group_rows(spark):
+    if is_measured(df) and size_of(df).rows <= max_group_rows(spark):
+        return None
+    if not is_measured(df) and estimated_bytes(df) <= _TINY_BYTES_PER_ROW * max_group_rows(spark):
         return None
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows(spark))
-    largest = sizes.orderBy(F.desc("_rows")).limit(_MAX_HOT_GROUPS).collect()
-    return local_frame(spark, largest, sizes.schema) if largest else None
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = with_known_size(sizes.where(F.col("_rows") > max_group_rows(spark)))
+    return hot if size_of(hot).rows else None
 
 
 def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
@@ -63,8 +53,8 @@ def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot:
     groups = hot_groups(df, keys)
     if groups is None:
         return ordinary(df)
-    ordinary_rows = join_null_safe(df, F.broadcast(groups), keys, "left_anti")
-    hot_rows = join_null_safe(df, F.broadcast(groups), keys, "left_semi")
+    ordinary_rows = join_null_safe(df, broadcast_if_small(groups), keys, "left_anti")
+    hot_rows = join_null_safe(df, broadcast_if_small(groups), keys, "left_semi")
     return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
 
@@ -108,7 +98,7 @@ def _salted(facts: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame)
     """
     ways = F.ceil(F.col("_rows") / max_group_rows(facts.sparkSession)).cast("int")
     reducers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.broadcast(hot.select(*keys, F.least(ways, F.lit(reducers)).alias("_ways")))
+    spread = broadcast_if_small(hot).select(*keys, F.least(ways, F.lit(reducers)).alias("_ways"))
     one_salt = F.expr("pmod(spark_partition_id(), coalesce(_ways, 1))")
     all_salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
     return (

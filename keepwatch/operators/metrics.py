@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import finite_sql
 from keepwatch.operators import distributions
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.running import sum_before
-from keepwatch.runtime import materialize
+from keepwatch.runtime import materialize, with_known_size
 
 CONFUSION_CELLS = ("tn", "fp", "fn", "tp")
 CLASSIFICATION_FIGURES = ("accuracy", "precision", "recall", "f1_score", "roc_auc")

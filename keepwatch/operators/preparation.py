@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from keepwatch.functions.numbers import double_literal, finite_sql
 from keepwatch.functions.validity import churn_flag
 from keepwatch.operators import distributions
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.running import number_rows
+from keepwatch.runtime import with_known_size
 
 
 class Scale(NamedTuple):

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import double_array
 from keepwatch.operators.distributions import histogram
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.running import sum_before
-from keepwatch.runtime import concurrently
+from keepwatch.runtime import concurrently, with_known_size
 
 # Half a grid step plus the sketch's rank error keeps every estimate within 0.002 of the true rank.
 _GRID_STEPS = 500

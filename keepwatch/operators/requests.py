@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.errors import UserNotFoundError
-from keepwatch.operators.joins import lookup, with_known_size
-from keepwatch.runtime import local_frame
+from keepwatch.operators.joins import lookup
+from keepwatch.runtime import local_frame, with_known_size
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 500

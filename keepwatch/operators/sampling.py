@@ -12,7 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
+from keepwatch.runtime import with_known_size
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.risk import active_fee, has_churned
 from keepwatch.operators import distributions
-from keepwatch.operators.joins import broadcast_if_small, lookup, with_known_size
+from keepwatch.operators.joins import broadcast_if_small, lookup
 from keepwatch.operators.running import number_rows
 from keepwatch.operators.sampling import bucket_counts, sample_per_group
-from keepwatch.operators.top import top_users
-from keepwatch.runtime import local_frame, materialize
+from keepwatch.operators.top import top_rows
+from keepwatch.runtime import local_frame, materialize, with_known_size
 from keepwatch.schema import INPUT_TYPES, ddl
 
 CELL = ("country", "subscription_type", "churned")
@@ -119,6 +119,6 @@ def preview(users: DataFrame, filters: DataFrame, size: int = PREVIEW_ROWS) -> D
 
     They are among the lowest of their cells. Only ids are ranked; ``users`` is read again for the other columns.
     """
-    candidates = top_users(users.select(*CELL, "user_id"), CELL, ["user_id"], size).drop("place")
-    first = top_users(selected(candidates, filters), ["filter_id"], ["user_id"], size)
+    candidates = top_rows(users.select(*CELL, "user_id"), CELL, ["user_id"], size).drop("place")
+    first = top_rows(selected(candidates, filters), ["filter_id"], ["user_id"], size)
     return users.join(broadcast_if_small(with_known_size(first.select("filter_id", "user_id"))), "user_id")

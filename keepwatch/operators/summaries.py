@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import exact_amount
 from keepwatch.functions.risk import HIGH_RISK, RiskThresholds, active_fee, has_churned, risk_segment
-from keepwatch.operators.top import top_users
+from keepwatch.operators.top import top_rows
 from keepwatch.outputs import CHURN_TABLES, SUMMARY_METRICS
 
 
@@ -56,7 +56,7 @@ def summary_tables(clean_users: DataFrame) -> dict[str, DataFrame]:
 def retention_targets(users: DataFrame, per_campaign: int) -> DataFrame:
     """Each campaign's most valuable users among those at high risk who have not left yet."""
     candidates = users.where(~has_churned() & (F.col("churn_risk_segment") == HIGH_RISK))
-    best = top_users(candidates, ["campaign"], [F.desc("account_value_score"), "user_id"], per_campaign)
+    best = top_rows(candidates, ["campaign"], [F.desc("account_value_score"), "user_id"], per_campaign)
     details = ("user_id", "country", "account_value_score", "monthly_fee", "days_since_last_login")
     return best.selectExpr("campaign", "place AS priority", *details)
 

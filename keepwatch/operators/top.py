@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _SALTS = 256
 
 
-def top_users(users: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int) -> DataFrame:
-    """Keep the first ``limit`` users of each group, numbered from 1 in ``place``.
+def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], limit: int) -> DataFrame:
+    """Keep the first ``limit`` rows of each group, numbered from 1 in ``place``.
 
     Each group is first cut down within a fixed number of salts, so the task that ranks a whole group
     sees at most ``limit`` rows per salt, however large the group is.
@@ -20,5 +20,5 @@ def top_users(users: DataFrame, by: Sequence[str], order: Sequence[str | Column]
         return rows.withColumn("place", place).where(F.col("place") <= limit)
 
     # One salt per input partition lets Spark drop all but `limit` rows per group before the shuffle.
-    salted = users.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
     return first_of(first_of(salted, *by, "_salt").drop("_salt", "place"), *by)

@@ -1,18 +1,25 @@
 """What every job needs from its session: size limits, shared scratch space and parallel actions."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
+from importlib.resources import files as package_files
+from threading import Lock
+from typing import NamedTuple
+from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType, StructField, StructType
 
 from keepwatch import files
 from keepwatch.errors import ConfigurationError
@@ -27,6 +34,18 @@ _PARALLEL_ACTIONS = 12
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+class Size(NamedTuple):
+    """The rows of a table, and the bytes that they take in memory, uncompressed."""
+
+    rows: int
+    bytes: int
+
+
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest uncompressed size at which a table is still sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
@@ -52,13 +71,40 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _varying_bytes(field: StructField) -> str:
+    name, kind = f"`{field.name.replace('`', '``')}`", field.dataType
+    if isinstance(kind, NumericType | BooleanType):
+        return "0"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"coalesce(8 * array_size({name}), 0)"
+    return f"coalesce(octet_length({name if isinstance(kind, StringType | BinaryType) else f'string({name})'}), 0)"
+
+
+def _size_columns(df: DataFrame) -> list[Column]:
+    """Aggregates that give a ``Size``: a word per value, and the length of every value of variable size."""
+    row_bytes = " + ".join([f"{8 * (len(df.columns) + 1)}L", *map(_varying_bytes, df.schema)])
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")]
+
+
+def size_of(df: DataFrame) -> Size:
+    """The true size of ``df``. It costs one pass, unless this frame has been measured before."""
+    if df not in _sizes:
+        _sizes[df] = Size(*df.select(_size_columns(df)).first())
+    return _sizes[df]
+
+
+def is_measured(df: DataFrame) -> bool:
+    """Whether ``size_of`` knows this frame's size without a pass."""
+    return df in _sizes
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keepwatch-"))
     return context.getCheckpointDir()
@@ -69,11 +115,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"keepwatch-{label}-{uuid.uuid4().hex}")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need not install it."""
+    with _supplying:
+        if spark.sparkContext in _supplied:
+            return
+        packed, unvisited = io.BytesIO(), [(__package__, package_files(__package__))]
+        with zipfile.ZipFile(packed, "w") as archive:
+            while unvisited:
+                name, entry = unvisited.pop()
+                if entry.is_dir():
+                    unvisited += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
+                elif name.endswith(".py"):
+                    archive.writestr(name, entry.read_bytes())
+        path = f"{new_folder(spark, 'code')}.zip"
+        files.write_bytes(spark, path, packed.getvalue())
+        file_system, own_archive = files.locate(spark, path)
+        file_system.deleteOnExit(own_archive)
+        spark.sparkContext.addPyFile(file_system.makeQualified(own_archive).toString())
+        _supplied.add(spark.sparkContext)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a frame that reads it.
 
-    Unlike a cache, the table outlives any executor, is read column by column, and has a true size
-    for the broadcast checks. It is removed when the application or the enclosing ``scratch_scope`` ends.
+    Unlike a cache, the table outlives any executor and is read column by column. It is removed when the
+    application or the enclosing ``scratch_scope`` ends.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
@@ -86,6 +153,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``materialize``, measuring the rows on their way, so that size checks and row counts cost nothing afterwards."""
+    if is_measured(df):
+        return df
+    written = Observation()
+    table = materialize(df.observe(written, *_size_columns(df)))
+    _sizes[table] = Size(**written.get)
+    return table
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch tables that ``materialize`` made inside it.
@@ -121,9 +198,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """Turn a few rows into a frame of known size that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], struct).limit(0)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    frame = spark.createDataFrame(table, struct) if records else spark.createDataFrame([], struct).limit(0)
+    _sizes[frame] = Size(len(records), table.nbytes + 8 * len(records) * (len(struct) + 1))
+    return frame
 
 
 def small_result(df: DataFrame) -> DataFrame:

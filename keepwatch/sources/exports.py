@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from keepwatch import files
 from keepwatch.errors import SourceNotFoundError
 from keepwatch.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_sql
-from keepwatch.operators.joins import lookup, with_known_size
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.screening import batch_verdicts
-from keepwatch.runtime import materialize
+from keepwatch.runtime import materialize, with_known_size
 from keepwatch.schema import SUBSCRIBER_COLUMNS, SUBSCRIBER_TYPES
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"

@@ -49,14 +49,22 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key_over_tasks(spark, ske
     assert largest_task_share(joined) < 0.25
 
 
-def test_a_small_file_that_unpacks_into_a_large_table_is_not_broadcast(spark, configure):
-    configure({runtime.MAX_BROADCAST_BYTES: "100000"})
-    table = runtime.materialize(spark.range(0, 2000, 1, 1).selectExpr("id", "repeat('x', 3000) AS text"))
-    assert runtime.estimated_bytes(table) < 100_000
+def test_a_small_file_that_unpacks_into_a_large_table_is_not_broadcast(spark):
+    rows = spark.range(0, 300_000, 1, 1).selectExpr("id % 7 AS id", "repeat('x', 3000) AS text")
+    table = runtime.materialize(rows)
+    assert runtime.estimated_bytes(table) < 2**20
     assert not joins.fits_broadcast(table)
+    assert "Broadcast" not in plan_of(joins.lookup(spark.range(3), table, "id", "left_semi"))
     assert joins.fits_broadcast(table.selectExpr("id", "left(text, 5)"))
 
 
+def test_a_table_is_measured_while_it_is_stored(spark):
+    table = runtime.with_known_size(spark.range(10).selectExpr("id", "repeat('é', 5) AS text", "array(1, 2) AS pair"))
+    assert runtime.is_measured(table)
+    assert runtime.size_of(table) == (10, 10 * (4 * 8 + 10 + 16)) == runtime.size_of(table.select("*"))
+    assert runtime.size_of(runtime.with_known_size(table.where("false"))) == (0, 0)
+
+
 @pytest.mark.parametrize(
     "job",
     [
