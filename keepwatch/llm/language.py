@@ -144,7 +144,7 @@ def fit_language_identifier(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_language: int = 300,
     hash_bits: int = 17,
-    solver: Solver = Solver(shard_bytes=1 << 18),
+    solver: Solver = Solver(cost=0.1, rounds=3, shard_bytes=1 << 18),
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, on at most ``texts_per_language`` whole, distinct texts of each language.
 

@@ -1,8 +1,8 @@
 """Linear hinge-loss machines on text, fitted by dual coordinate descent in parallel shards.
 
 In each round, every shard of the texts improves its own dual variables by coordinate descent (Hsieh et al., 2008),
-starting from the same weights. An exact line search on the dual objective then combines the shards' proposals
-(Lee and Roth, 2015). Tasks keep no state, so a lost one is simply run again.
+starting from the same weights. A shard assumes that all others move as it does, so their steps can safely be added
+(CoCoA+, Ma et al., 2015). Tasks keep no state, so a lost one is simply run again.
 """
 
 from collections.abc import Callable, Iterator
@@ -41,7 +41,7 @@ class Solver:
     """Settings of the fit. It ends at a relative duality gap of ``tolerance``, or early, after ``rounds``."""
 
     cost: float = 1.0
-    rounds: int = 6
+    rounds: int = 5
     local_epochs: int = 2
     tolerance: float = 0.01
     shard_bytes: int = 1 << 20
@@ -55,31 +55,20 @@ class Solver:
         weights = np.zeros((len(signs), slots + 1), np.float32)
         duals: dict[tuple[int, int], np.ndarray] = {}
         unsettled = list(range(len(signs)))
-        with cached(self._shards(sample)) as shards:
+        count = size_of(sample).bytes // self.shard_bytes + 1
+        with cached(_shards(sample, count)) as shards:
             for _ in range(self.rounds):
                 if not unsettled:
                     break
                 machines = {machine: (signs[machine], weights[machine]) for machine in unsettled}
-                propose = partial(self._propose, featurize=featurize, machines=machines, duals=duals)
+                propose = partial(self._propose, featurize, machines, duals, count)
                 proposals = map_batches(shards, propose, _PROPOSAL).toArrow().sort_by("shard")
                 unsettled = [
                     machine for machine in unsettled if self._advance(machine, proposals, weights[machine], duals)
                 ]
         return weights
 
-    def _shards(self, sample: DataFrame) -> DataFrame:
-        """One row per shard of about ``shard_bytes`` of text, with its examples in a fixed order."""
-        count = size_of(sample).bytes // self.shard_bytes + 1
-        example = F.struct("key", F.col("label").cast("int").alias("label"), text_bytes().alias("text"))
-        return (
-            sample.withColumn("shard", F.pmod("key", F.lit(count)).cast("int"))
-            .repartitionById(min(count, sample.sparkSession.sparkContext.defaultParallelism), "shard")
-            .groupBy("shard")
-            .agg(F.sort_array(F.collect_list(example)).alias("examples"))
-            .selectExpr("shard", "examples.label AS labels", "examples.text AS texts")
-        )
-
-    def _propose(self, batches: Iterator[pa.RecordBatch], featurize, machines: dict, duals: dict) -> Iterator[Columns]:
+    def _propose(self, featurize, machines: dict, duals: dict, shards: int, batches) -> Iterator[Columns]:
         for batch in batches:
             for shard, labels, texts in zip(batch["shard"].to_pylist(), batch["labels"], batch["texts"], strict=True):
                 examples = featurize(decoded(texts.values))
@@ -88,14 +77,15 @@ class Solver:
                     sides = signs[example_labels]
                     before = duals.get((shard, machine), np.zeros(len(sides)))
                     hinge = np.maximum(0, 1 - sides * examples.margins(weights))[sides != 0].sum()
-                    after, moved = self._descend(examples, sides, before.copy(), weights.copy())
+                    after, moved = self._descend(examples, sides, before.copy(), weights.copy(), shards)
                     touched = np.flatnonzero(moved != weights).astype(np.int32)
-                    yield [shard], [machine], [after - before], [touched], [moved[touched] - weights[touched]], [hinge]
+                    step = (moved[touched] - weights[touched]) / shards
+                    yield [shard], [machine], [after - before], [touched], [step], [hinge]
 
-    def _descend(self, examples: Examples, sides: np.ndarray, duals: np.ndarray, weights: np.ndarray):
-        """Set one dual variable at a time to its best value, keeping the weights in step."""
+    def _descend(self, examples: Examples, sides: np.ndarray, duals: np.ndarray, weights: np.ndarray, shards: int):
+        """Set one dual variable at a time to its best value, moving the weights as if all shards did the same."""
         slots, values = examples.slots.rows(), examples.slots.holding(examples.values).rows()
-        curvatures = examples.slots.holding(examples.values**2).sums() + 1
+        curvatures = shards * (examples.slots.holding(examples.values**2).sums() + 1)
         shuffler = np.random.default_rng(np.count_nonzero(duals))
         for _ in range(self.local_epochs):
             for row in shuffler.permutation(np.flatnonzero(sides)).tolist():
@@ -103,26 +93,33 @@ class Solver:
                 margin = float(weights.take(slots[row]) @ values[row] + weights[-1])
                 duals[row] = best = min(max(dual + (1 - side * margin) / float(curvatures[row]), 0.0), self.cost)
                 if best != dual:
-                    weights[slots[row]] += side * (best - dual) * values[row]
-                    weights[-1] += side * (best - dual)
+                    weights[slots[row]] += shards * side * (best - dual) * values[row]
+                    weights[-1] += shards * side * (best - dual)
         return duals, weights
 
     def _advance(self, machine: int, proposals: pa.Table, weights: np.ndarray, duals: dict) -> bool:
-        """Move a machine's weights and duals along its proposals. False, without a move, once it has converged."""
+        """Add the shards' steps to a machine's weights and duals. False, without a step, once it has converged."""
         own = proposals.filter(pc.field("machine") == machine)
         keys = [(shard, machine) for shard in own["shard"].to_pylist()]
-        dual_steps = own["dual_step"].to_numpy()
-        slots, values = (pc.list_flatten(own[name]).to_numpy() for name in ("slots", "weight_step"))
-        direction = np.bincount(slots, values, len(weights))
-
-        penalty = float(weights @ weights) / 2
+        penalty = float(np.square(weights).sum()) / 2
         primal = penalty + self.cost * own["hinge"].to_numpy().sum()
         dual = sum(duals[key].sum() for key in keys if key in duals) - penalty
         if primal - dual <= self.tolerance * primal:
             return False
-        ascent = sum(step.sum() for step in dual_steps) - weights @ direction
-        length = float(np.clip(ascent / max(direction @ direction, 1e-12), 0, 1))
-        weights += length * direction
-        for key, step in zip(keys, dual_steps, strict=True):
-            duals[key] = duals.get(key, 0.0) + length * step
+        slots, values = (pc.list_flatten(own[name]).to_numpy() for name in ("slots", "weight_step"))
+        weights += np.bincount(slots, values, len(weights))
+        for key, step in zip(keys, own["dual_step"].to_numpy(), strict=True):
+            duals[key] = duals.get(key, 0.0) + step
         return True
+
+
+def _shards(sample: DataFrame, count: int) -> DataFrame:
+    """One row per shard, with its labels and texts in a fixed order."""
+    example = F.struct("key", F.col("label").cast("int").alias("label"), text_bytes().alias("text"))
+    return (
+        sample.withColumn("shard", F.pmod("key", F.lit(count)).cast("int"))
+        .repartitionById(min(count, sample.sparkSession.sparkContext.defaultParallelism), "shard")
+        .groupBy("shard")
+        .agg(F.sort_array(F.collect_list(example)).alias("examples"))
+        .selectExpr("shard", "examples.label AS labels", "examples.text AS texts")
+    )

@@ -83,11 +83,13 @@ def _expression_counts(sample: DataFrame, texts: np.ndarray, significance: float
     witnesses = occurrences.repartition("expression").groupBy("expression", "label", "context")
     counts = [F.expr(f"sum(if(label = {label}, times, 0)) AS {name}") for label, name in enumerate(_CLASSES)]
     hits = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    is_word = F.col("expression") <= _WORD_MASK
+    needed = F.when(is_word, significance).otherwise(2 * significance)
     return (
         witnesses.agg(F.sum("times").alias("times"))
         .groupBy("expression")
-        .agg(*counts, (F.round(_g_statistic(hits, texts), 9) >= significance).alias("significant"))
-        .where(f"significant OR expression <= {_WORD_MASK}")
+        .agg(*counts, (F.round(_g_statistic(hits, texts), 9) >= needed).alias("significant"))
+        .where(F.col("significant") | is_word)
     )
 
 
@@ -156,8 +158,7 @@ def _estimate(listed: pd.DataFrame, pooled: np.ndarray, totals: np.ndarray, disc
 
 
 def _fit_models(sample: DataFrame, significance: float, least_share: float, discount: float) -> KneserNeyPair:
-    texts = np.array(sample.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    counts = materialize(_expression_counts(sample, texts, significance))
+    counts = materialize(_expression_counts(sample, class_sizes(sample), significance))
     slot = F.shiftright("expression", _WORD_BITS - _SHARED_BITS).alias("slot")
     by_slot = counts.where(F.col("expression") <= _WORD_MASK).groupBy(slot).sum(*_CLASSES).toArrow()
     slots, *class_counts = (column.to_numpy() for column in by_slot.columns)
@@ -208,13 +209,14 @@ def fit_toxicity_classifier(
     significance: float = 10.83,
     least_share: float = 1e-6,
     discount: float = 0.75,
-    neutral_words: int = 30,
+    neutral_words: int = 50,
 ) -> ToxicityClassifier:
     """Learn from at most ``texts_per_class`` whole, distinct texts with a ``label`` of 1, and as many with 0.
 
-    Other rows teach nothing. An expression is telling if its G statistic reaches ``significance`` (by default one in a
-    thousand by chance) and it makes up ``least_share`` of a class's words, which bounds the model at four expressions
-    per ``least_share``. With fewer than two classes nothing is telling and the two models are the same.
+    Other rows teach nothing. A word is telling if its G statistic reaches ``significance`` (by default one in a
+    thousand by chance), and a bigram at twice that. It must also make up ``least_share`` of a class's words, so there
+    are at most ``4 / least_share`` telling expressions. With fewer than two classes nothing is telling, and the two
+    models are the same.
     """
     labelled = binary_labelled(docs, label)
     sample = sample_texts(labelled, texts_per_class)
