@@ -49,12 +49,15 @@ def _ngram_slots(texts: Texts, bits: int) -> tuple[Ragged, np.ndarray]:
     codes, kinds = characters(texts)
     in_word = kinds >= MARK
     letters = codes.holding(codes.values * in_word).where(in_word | np.roll(in_word, 1))
-    slots = np.empty((len(letters.values), _ORDERS), np.int64)
-    grams = letters.holding(np.zeros_like(letters.values))
+    slots = np.empty((_ORDERS, len(letters.values)), np.int64)
+    grams = np.zeros_like(letters.values)
     for order in range(_ORDERS):
-        grams = letters.holding((grams.shifted(1) + letters.values + np.uint64(order)) * GOLDEN)
-        slots[:, order] = slots_of(grams.values, bits)
-    return letters.holding(slots), np.maximum.reduceat(kinds, codes.offsets[:-1]) >= LOWER
+        grams = letters.holding(grams).shifted(1)
+        grams += letters.values
+        grams += np.uint64(order)
+        grams *= GOLDEN
+        slots[order] = slots_of(grams, bits)
+    return letters.holding(slots.T), np.maximum.reduceat(kinds, codes.offsets[:-1]) >= LOWER
 
 
 def _scales(lengths: np.ndarray) -> np.ndarray:
@@ -92,7 +95,7 @@ class Contest:
 
     def decide(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """For each text the name whose worst margin is best, the first on a tie, and the confidence in it."""
-        sums = np.array([self.weights.take(slots.ravel(), axis=1).sum(axis=1) for slots in grams])
+        sums = np.array([self.weights.take(slots.ravel("K"), axis=1).sum(axis=1) for slots in grams])
         margins = sums * _scales(np.array([len(slots) for slots in grams]))[:, None] + self.weights[:, -1]
         worst = np.array([(margins * sides)[:, sides != 0].min(axis=1, initial=np.inf) for sides in self.signs.T])
         return np.array(self.names, object)[worst.argmax(axis=0)], _CONFIDENCE(worst.max(axis=0))

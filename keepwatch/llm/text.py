@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections.abc import Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,12 @@ class Tokens(NamedTuple):
     last_kinds: np.ndarray
 
 
+@lru_cache(maxsize=4)
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, GOLDEN))
+
+
+@cache
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
     if category == "Lo" and unicodedata.east_asian_width(character) == "W":
@@ -45,7 +52,7 @@ def characters(texts: Texts) -> Characters:
     joined = " ".join([*texts, ""]).encode("utf-32-le")
     codes = np.frombuffer(joined, np.uint32).astype(np.int64)
     counts = np.bincount(codes)
-    present = np.flatnonzero(counts)
+    present = np.flatnonzero(counts).tolist()
     kinds, lowered = np.zeros(len(counts), np.uint8), np.zeros(len(counts), np.uint64)
     kinds[present] = [_kind(chr(code)) for code in present]
     lowered[present] = [ord(chr(code).lower()[0]) for code in present]
@@ -66,7 +73,7 @@ def tokenize(texts: Texts, *, symbols: bool) -> Tokens:
 
     # One running polynomial over all characters gives the hash of every token, up to a power of its base.
     size = len(kinds)
-    powers = np.cumprod(np.full(size, GOLDEN))
+    powers = _powers(1 << size.bit_length())[:size]
     terms = codes.values * powers
     running = np.cumsum(terms)
     undo_place = powers[size - 1 - starts] * np.uint64(pow(int(GOLDEN), -size, 2**64))
