@@ -95,6 +95,13 @@ class Ragged:
             orders.append(hash_pairs(self.holding(orders[-1]).shifted(1), self.values))
         return orders
 
+    def passages(self, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cut each row into the fewest equal parts of at most this length: their offsets, and the row of each."""
+        counts = np.maximum(-(-self.lengths // longest), 1)
+        rows = np.repeat(np.arange(len(self)), counts)
+        starts = self.offsets[rows] + self.lengths[rows] * ranges(np.zeros_like(counts), counts) // counts[rows]
+        return np.append(starts, self.offsets[-1]), rows
+
     def where(self, kept: np.ndarray) -> "Ragged":
         """The same rows with only the values marked in ``kept``."""
         places = np.flatnonzero(kept)

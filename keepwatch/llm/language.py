@@ -68,10 +68,7 @@ def _scales(lengths: np.ndarray) -> np.ndarray:
 def _passages(texts: Texts, bits: int) -> Examples:
     """Whole texts cut into short passages. Long examples are too easy to teach a machine about short texts."""
     grams, _ = _ngram_slots(texts, bits)
-    counts = -(-grams.lengths // _PASSAGE_CHARACTERS)
-    sources = np.repeat(np.arange(len(texts)), counts)
-    starts = grams.offsets[sources] + _PASSAGE_CHARACTERS * ranges(np.zeros_like(counts), counts)
-    offsets = np.append(starts, grams.offsets[-1])
+    offsets, sources = grams.passages(_PASSAGE_CHARACTERS)
     slots, occurrences = Ragged(grams.values.ravel(), offsets * _ORDERS).counted()
     return Examples(slots, (occurrences * _scales(np.diff(offsets))[slots.owners]).astype(np.float32), sources)
 

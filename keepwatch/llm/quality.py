@@ -3,6 +3,9 @@
 Each n-gram's indicator is scaled by the log of how much more often good texts hold it than bad ones, and a linear
 hinge-loss machine is fitted on the scaled indicators. The n-grams run over tokens and over their shapes, so that
 shouting, symbol spam and stuttering show even in words that training never saw.
+
+Indicators saturate: a long enough text has every n-gram somewhere. So a text is cut into passages, which share its
+label in training, and its margin is the mean of theirs.
 """
 
 from collections.abc import Iterator
@@ -33,11 +36,12 @@ from keepwatch.runtime import scratch_scope
 
 _TOKEN_ORDERS = 2
 _SHAPE_ORDERS = 4
+_PASSAGE_TOKENS = 256
 _CALIBRATION_ONE_IN = 5
 
 
-def _indicators(texts: Texts, bits: int) -> Ragged:
-    """The distinct slots of each text's n-grams.
+def _indicators(texts: Texts, bits: int) -> tuple[Ragged, np.ndarray]:
+    """The distinct slots of each passage's n-grams, and the text that each passage is from.
 
     The shape of a word is the kinds of its first and last characters, and whether it repeats one of the two tokens
     before it. A run of symbols is its own shape.
@@ -47,14 +51,15 @@ def _indicators(texts: Texts, bits: int) -> Ragged:
     word_shapes = scramble((16 * first_kinds + 2 * last_kinds + echoes).astype(np.uint64))
     shapes = tokens.holding(np.where(first_kinds == SYMBOL, ~tokens.values, word_shapes))
     grams = np.column_stack(tokens.ngrams(_TOKEN_ORDERS) + shapes.ngrams(_SHAPE_ORDERS))
-    distinct, _ = Ragged(slots_of(grams.ravel(), bits).astype(np.int32), tokens.offsets * grams.shape[1]).counted()
-    return distinct.holding(distinct.values.astype(np.int64))
+    offsets, sources = tokens.passages(_PASSAGE_TOKENS)
+    distinct, _ = Ragged(slots_of(grams.ravel(), bits).astype(np.int32), offsets * grams.shape[1]).counted()
+    return distinct.holding(distinct.values.astype(np.int64)), sources
 
 
 def _scaled_indicators(texts: Texts, ratios: np.ndarray) -> Examples:
-    slots = _indicators(texts, len(ratios).bit_length() - 1)
+    slots, sources = _indicators(texts, len(ratios).bit_length() - 1)
     norms = np.repeat(np.sqrt(slots.lengths, dtype=np.float32), slots.lengths)
-    return Examples(slots, ratios.take(slots.values) / norms, np.arange(len(texts)))
+    return Examples(slots, ratios.take(slots.values) / norms, sources)
 
 
 def log_count_ratios(labelled: DataFrame, hash_bits: int, smoothing: float = 1.0) -> np.ndarray:
@@ -65,8 +70,9 @@ def log_count_ratios(labelled: DataFrame, hash_bits: int, smoothing: float = 1.0
         counts = np.zeros(2 * size, np.int64)
         for batch in batches:
             for part in chunks(batch["text"]):
-                slots = _indicators(decoded(batch["text"][part]), hash_bits)
-                np.add.at(counts, slots.values + size * batch["label"][part].to_numpy()[slots.owners], 1)
+                slots, sources = _indicators(decoded(batch["text"][part]), hash_bits)
+                labels = batch["label"][part].to_numpy()[sources]
+                np.add.at(counts, slots.values + np.repeat(size * labels, slots.lengths), 1)
         return counts
 
     counts = sum_arrays(labelled.select("label", text_bytes().alias("text")), count, 2 * size, np.int64)
@@ -92,7 +98,8 @@ class QualityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def _predict(self, texts: Texts) -> Columns:
-        margins = _scaled_indicators(texts, self.ratios).margins(self.weights)
+        passages = _scaled_indicators(texts, self.ratios)
+        margins = np.bincount(passages.sources, passages.margins(self.weights)) / np.bincount(passages.sources)
         return self.curve(margins), margins
 
 
