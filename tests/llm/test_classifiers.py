@@ -41,6 +41,10 @@ def labelled(spark, rows: list[tuple], column: str):
     return corpus.with_clashing_columns(local_frame(spark, rows, f"text string, {column}")).coalesce(2)
 
 
+def leading_columns(result) -> str:
+    return ",".join(map(":".join, result.dtypes[:4]))
+
+
 def assert_fold(result, folds: int, fold: int) -> None:
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in result.index]
 
@@ -113,7 +117,7 @@ def test_with_one_language_or_none_there_is_nothing_to_decide(spark):
 
 def test_languages_of_held_out_documents(spark, medium_tables):
     result = jobs.document_languages(spark, medium_tables)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert leading_columns(result) == "doc_id:bigint,held_out:boolean,lang_pred:string,score:double"
     assert_fold(by_id(result), 3, 1)
     outcomes = held_out_outcomes(result, medium_tables, "documents")
     assert (outcomes.lang_pred == outcomes.lang).mean() > 0.99
@@ -128,7 +132,8 @@ def junk(seed: int, words=corpus.WORDS) -> str:
 @pytest.fixture(scope="module")
 def quality_classifier(spark):
     rows = [(prose(seed), 1) for seed in range(150)] + [(junk(seed), 0) for seed in range(150, 210)]
-    return fit_quality_classifier(labelled(spark, [*rows, (None, 0), ("x", None), ("y", 7)], "quality int"), hash_bits=16)
+    rows += [(None, 0), ("x", None), ("y", 7)]
+    return fit_quality_classifier(labelled(spark, rows, "quality int"), hash_bits=16)
 
 
 def test_log_count_ratios_count_each_text_once_per_ngram(spark):
@@ -158,7 +163,7 @@ def test_without_labels_every_quality_score_is_one_half(spark):
 
 def test_quality_of_held_out_documents(spark, medium_tables):
     result = jobs.quality_scores(spark, medium_tables)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert leading_columns(result) == "doc_id:bigint,held_out:boolean,score:double,predicted:int"
     assert_fold(by_id(result), 5, 0)
     outcomes = held_out_outcomes(result, medium_tables, "labels")
     assert (outcomes.predicted == (outcomes.score >= 0.3)).all()
@@ -237,7 +242,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows):
 def test_toxicity_of_held_out_documents(spark, medium_tables):
     tables = medium_tables.replace("sf0.01", "sf0.1")
     result = jobs.toxicity_scores(spark, tables)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert leading_columns(result) == "doc_id:bigint,held_out:boolean,score:double,predicted:int"
     assert_fold(by_id(result), 4, 2)
     outcomes = held_out_outcomes(result, tables, "labels")
     assert roc_auc(outcomes.toxic == 1, outcomes.score) > 0.95

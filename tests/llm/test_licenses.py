@@ -39,12 +39,17 @@ def test_wording_differences_are_listed_and_decisive_ones_deny_confirmation(spar
         "Licensed under the Apache License, Version 1.1.",
     ]
     found = [(n.license, n.missing_words, n.added_words, n.confirmed) for [n] in notices_in(spark, texts)]
-    assert found == [("MIT", "the authors", "example corp", True), ("MIT", "", "not", False), ("Apache-2.0", "2.0", "", False)]
+    assert found == [
+        ("MIT", "the authors", "example corp", True),
+        ("MIT", "", "not", False),
+        ("Apache-2.0", "2.0", "", False),
+    ]
 
 
 def test_all_notices_of_a_text_are_found_however_close_or_far_apart(spark):
     adjacent = "All rights reserved. Use the MIT License or the Apache License, Version 2.0. All rights reserved."
-    [notices, repeated] = notices_in(spark, [f"{adjacent} {prose(1, 50_000)} CC BY-SA 4.0", "All rights reserved. " * 500])
+    texts = [f"{adjacent} {prose(1, 50_000)} CC BY-SA 4.0", "All rights reserved. " * 500]
+    [notices, repeated] = notices_in(spark, texts)
     expected = ["All-Rights-Reserved", "MIT", "Apache-2.0", "All-Rights-Reserved", "CC-BY-SA-4.0"]
     assert [notice.license for notice in notices] == expected
     assert len(repeated) == 500

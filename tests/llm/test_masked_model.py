@@ -16,7 +16,7 @@ from tests.llm.corpus import by_id, documents, no_documents, odd_documents, pros
 
 COUNTS = 1000 // np.arange(1, 41)
 NETWORK = WindowNetwork.for_counts(COUNTS, radius=2, embedding_size=3, hidden_size=5)
-TRAINER = MaskedModelTrainer(vocabulary_size=60, mask_rate=1.0, epochs=2, rounds=2, batch_windows=64, shard_bytes=20_000)
+TRAINER = MaskedModelTrainer(vocabulary_size=60, mask_rate=1.0, epochs=2, rounds=2, batch_windows=64, shard_bytes=20000)
 
 
 def random_weights() -> np.ndarray:
@@ -24,7 +24,7 @@ def random_weights() -> np.ndarray:
 
 
 def bracketed(seed: int, brackets: int = 20) -> str:
-    """Made-up text in which each opening word is known from the word after it, and each closing word from the one before."""
+    """Made-up text in which an opening word is known from the word after it, and a closing one from the word before."""
     kinds = random.Random(seed).choices(range(20), k=brackets)
     return " ".join(f"open{kind} close{kind}" for kind in kinds)
 
