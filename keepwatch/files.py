@@ -31,6 +31,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}@{modified}:{content.getFileCount()}:{content.getLength()}"
 
 
+def listing(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and the time of change of every data file at or below a path. No file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return {path: seen for path, *seen in found.selectExpr("path", "length", "unix_micros(modificationTime)").collect()}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file, such as a settings document."""
     file_system, hadoop_path = locate(spark, path)

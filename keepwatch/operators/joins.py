@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.runtime import (
@@ -16,6 +16,9 @@ from keepwatch.runtime import (
     with_known_size,
 )
 
+# Hot keys are listed by hash bucket, so the list takes at most 24 MiB however many or long they are. The other keys of
+# such a bucket are split too, which changes no result.
+_BUCKETS = 2**20
 # An input of fewer bytes than this per allowed group row fits one task whole, so its groups are not counted.
 _TINY_BYTES_PER_ROW = 20
 
@@ -36,26 +39,29 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys and ``_rows`` of all groups too large for one task, or None if there is none."""
+def _bucket(keys: Sequence[str], typed_as: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(key).try_cast(typed_as.schema[key].dataType) for key in keys]), F.lit(_BUCKETS))
+
+
+def hot_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Each ``_hot`` bucket of keys, which has a group too large for one task, with its most ``_rows``; or None."""
     spark = df.sparkSession
     if is_measured(df) and size_of(df).rows <= max_group_rows(spark):
         return None
     if not is_measured(df) and estimated_bytes(df) <= _TINY_BYTES_PER_ROW * max_group_rows(spark):
         return None
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = with_known_size(sizes.where(F.col("_rows") > max_group_rows(spark)))
-    return hot if size_of(hot).rows else None
+    groups = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows(spark))
+    hot = groups.groupBy(_bucket(keys, df).alias("_hot")).agg(F.max("_rows").alias("_rows"))
+    stored = with_known_size(hot)
+    return F.broadcast(stored) if size_of(stored).rows else None
 
 
 def by_group_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:
-    """Apply ``ordinary`` to the groups that fit a task, and ``hot``, which must not gather a group, to the rest."""
-    groups = hot_groups(df, keys)
-    if groups is None:
+    """Apply ``hot``, which must not gather a group, to the buckets of hot groups, and ``ordinary`` to the rest."""
+    if (buckets := hot_buckets(df, keys)) is None:
         return ordinary(df)
-    ordinary_rows = join_null_safe(df, broadcast_if_small(groups), keys, "left_anti")
-    hot_rows = join_null_safe(df, broadcast_if_small(groups), keys, "left_semi")
-    return ordinary(ordinary_rows).unionByName(hot(hot_rows))
+    in_one = _bucket(keys, df) == F.col("_hot")
+    return ordinary(df.join(buckets, in_one, "left_anti")).unionByName(hot(df.join(buckets, in_one, "left_semi")))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -82,7 +88,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     is_small = fits_broadcast(table)
-    if not is_small and (hot := hot_groups(facts if skew_from is None else skew_from, keys)) is not None:
+    if not is_small and (hot := hot_buckets(facts if skew_from is None else skew_from, keys)) is not None:
         facts, table = _salted(facts, table, keys, hot)
         keys = [*keys, "_salt"]
     table = F.broadcast(table) if is_small else table.hint("merge")
@@ -98,10 +104,13 @@ def _salted(facts: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame)
     """
     ways = F.ceil(F.col("_rows") / max_group_rows(facts.sparkSession)).cast("int")
     reducers = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = broadcast_if_small(hot).select(*keys, F.least(ways, F.lit(reducers)).alias("_ways"))
-    one_salt = F.expr("pmod(spark_partition_id(), coalesce(_ways, 1))")
-    all_salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
+    spread = hot.select("_hot", F.least(ways, F.lit(reducers)).alias("_ways"))
+
+    def with_salt(df: DataFrame, salt: str) -> DataFrame:
+        marked = df.join(spread, _bucket(keys, facts) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot", "_ways")
+
     return (
-        join_null_safe(facts, spread, keys).withColumn("_salt", one_salt).drop("_ways"),
-        join_null_safe(table, spread, keys).withColumn("_salt", all_salts).drop("_ways"),
+        with_salt(facts, "pmod(spark_partition_id(), coalesce(_ways, 1))"),
+        with_salt(table, "explode(sequence(0, coalesce(_ways, 1) - 1))"),
     )

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keepwatch.operators.joins import by_group_size, join_null_safe
-from keepwatch.runtime import materialize
+from keepwatch.operators.joins import broadcast_if_small, by_group_size, join_null_safe
+from keepwatch.runtime import materialize, with_known_size
 
 Order = Sequence[str | Column]
 
@@ -68,12 +68,12 @@ def _in_ranges(df: DataFrame, value: str, fold: _Fold, by: Sequence[str], order:
     ranged = materialize(rows.repartitionByRange(count, *by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
 
-    # Ranges are contiguous, so this has at most one row per hot group plus one per range.
+    # Ranges are contiguous, so this has at most one row per group plus one per range.
     subtotals = ranged.groupBy(*keys).agg(fold.over(value).alias("_subtotal"))
     carried = _in_one_window(subtotals, "_subtotal", fold, by, ["_range"]).drop("_subtotal")
 
     within = ranged.withColumn("_within", fold.over(value).over(_earlier_rows(keys, order)))
-    joined = join_null_safe(within, F.broadcast(carried), keys)
+    joined = join_null_safe(within, broadcast_if_small(with_known_size(carried)), keys)
     return joined.withColumn("before", fold.merge(F.col("before"), F.col("_within"))).drop("_range", "_within")
 
 

@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType, StructField, StructType
@@ -27,10 +27,12 @@ from keepwatch.errors import ConfigurationError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.keepwatch.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.keepwatch.maxGroupRows"
-MAX_SUBTREE_ROWS = "spark.keepwatch.maxSubtreeRows"
-MAX_LEVELS = "spark.keepwatch.maxLevels"
+TREE_SAMPLE_ROWS = "spark.keepwatch.treeSampleRows"
+BOOTSTRAP_ROWS = "spark.keepwatch.bootstrapRows"
+MAX_BATCH_BYTES = "spark.keepwatch.maxBatchBytes"
 
 _PARALLEL_ACTIONS = 12
+_TINY_BYTES = 256 * 1024
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -56,14 +58,19 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
-def max_subtree_rows(spark: SparkSession) -> int:
-    """The number of rows above which a node of a deep tree is split by aggregation rather than within a task."""
-    return int(spark.conf.get(MAX_SUBTREE_ROWS, "100000"))
+def tree_sample_rows(spark: SparkSession) -> int:
+    """About how many labelled users, at most, a classification tree deeper than 10 or a tuned forest is fitted on."""
+    return int(spark.conf.get(TREE_SAMPLE_ROWS, "20000"))
 
 
-def max_levels(spark: SparkSession) -> int:
-    """The number of distinct text values, over all feature columns, that a model may hold."""
-    return int(spark.conf.get(MAX_LEVELS, "4000"))
+def bootstrap_rows(spark: SparkSession) -> int:
+    """About how many of those users, at most, each tree of such a forest draws for itself."""
+    return int(spark.conf.get(BOOTSTRAP_ROWS, "1000"))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """About how many bytes of input files one batch of a stream or of a merge takes in."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(16 * 1024**3)))
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -71,6 +78,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def in_one_task_if_tiny(df: DataFrame) -> DataFrame:
+    """A tiny stored table as one partition, so that grouping and sorting it need no shuffle; any other as it is."""
+    return df.coalesce(1) if estimated_bytes(df) <= _TINY_BYTES else df
+
+
 def _varying_bytes(field: StructField) -> str:
     name, kind = f"`{field.name.replace('`', '``')}`", field.dataType
     if isinstance(kind, NumericType | BooleanType):
@@ -89,7 +101,7 @@ def _size_columns(df: DataFrame) -> list[Column]:
 def size_of(df: DataFrame) -> Size:
     """The true size of ``df``. It costs one pass, unless this frame has been measured before."""
     if df not in _sizes:
-        _sizes[df] = Size(*df.select(_size_columns(df)).first())
+        _sizes[df] = Size(*in_one_task_if_tiny(df).select(_size_columns(df)).first())
     return _sizes[df]
 
 
@@ -136,30 +148,33 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return a frame that reads it.
-
-    Unlike a cache, the table outlives any executor and is read column by column. It is removed when the
-    application or the enclosing ``scratch_scope`` ends.
-    """
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new shared folder, which lasts until the application or the ``scratch_scope`` ends."""
     path = new_folder(spark, "scratch")
-    df.write.parquet(path)
-    file_system, own_table = files.locate(spark, path)
+    write(path)
+    file_system, own_folder = files.locate(spark, path)
     if (scope := _scope.get()) is None:
-        file_system.deleteOnExit(own_table)
+        file_system.deleteOnExit(own_folder)
     else:
-        scope.callback(lambda: file_system.delete(own_table, True))
-    return spark.read.schema(df.schema).parquet(path)
+        scope.callback(lambda: file_system.delete(own_folder, True))
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in a ``scratch_folder`` and return a frame that reads it.
+
+    Unlike a cache, the table outlives any executor and is read column by column.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(scratch_folder(df.sparkSession, df.write.parquet))
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
-    """``materialize``, measuring the rows on their way, so that size checks and row counts cost nothing afterwards."""
+    """Store ``df``, which replaces a guess by the size of its files, and measure it if it may be broadcast."""
     if is_measured(df):
         return df
-    written = Observation()
-    table = materialize(df.observe(written, *_size_columns(df)))
-    _sizes[table] = Size(**written.get)
+    table = materialize(df)
+    if estimated_bytes(table) <= max_broadcast_bytes(df.sparkSession):
+        size_of(table)
     return table
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch import runtime
-from keepwatch.errors import ConfigurationError, TrainingDataError
-from keepwatch.ml.encoding import FeatureSpace
+from keepwatch.errors import ConfigurationError
 from keepwatch.operators import joins, running
 from keepwatch.operators.slices import arrival_slices
 from keepwatch.plans import dashboard, load, quality, reports, users
@@ -58,7 +57,7 @@ def test_a_small_file_that_unpacks_into_a_large_table_is_not_broadcast(spark):
     assert joins.fits_broadcast(table.selectExpr("id", "left(text, 5)"))
 
 
-def test_a_table_is_measured_while_it_is_stored(spark):
+def test_a_stored_table_is_measured_once(spark):
     table = runtime.with_known_size(spark.range(10).selectExpr("id", "repeat('é', 5) AS text", "array(1, 2) AS pair"))
     assert runtime.is_measured(table)
     assert runtime.size_of(table) == (10, 10 * (4 * 8 + 10 + 16)) == runtime.size_of(table.select("*"))
@@ -82,8 +81,8 @@ def test_no_plan_pairs_all_rows_or_gathers_them_in_one_partition(spark, small_ta
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, small_tables):
     plan = plan_of(quality.churn_label_audit(spark, small_tables))
     assert "PushedFilters: [IsNotNull(churned)], ReadSchema: struct<churned:string>" in plan
-    first_period, _ = arrival_slices(Inputs(spark, small_tables).table("subscriber_updates"), 2)
-    assert "PushedFilters: [IsNotNull(received_at), GreaterThanOrEqual(received_at," in plan_of(first_period)
+    _, last_period = arrival_slices(Inputs(spark, small_tables).table("subscriber_updates"), 2)
+    assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at," in plan_of(last_period)
 
 
 def test_scratch_tables_live_in_the_shared_folder_and_only_those_of_a_scope_are_removed(spark, configure, tmp_path):
@@ -99,13 +98,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
-
-
-def test_rare_text_values_beyond_the_limit_lose_their_indicator_but_not_their_row(spark, configure):
-    configure({runtime.MAX_LEVELS: "3"})
-    rows = spark.range(50).selectExpr("string(id) AS nickname", "id % 2 = 0 AS is_even")
-    space = FeatureSpace.learn(rows, rows.columns)
-    assert space.levels == {"nickname": ["0"], "is_even": ["false", "true"]}
-    assert [row.features.toArray().sum() for row in space.with_vectors(rows).collect()] == [2] + [1] * 49
-    with pytest.raises(TrainingDataError, match="maxLevels"):
-        FeatureSpace.learn(rows, rows.columns, all_levels_up_to=10)
