@@ -1,8 +1 @@
 """Fitting, measuring, saving and applying the churn, watch-time and segment models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few functions that run inside tasks travel with the job, so executors need not install this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,19 +1,18 @@
 """The churn classifiers of the training run. Both classes weigh equally in every one of them."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.errors import TrainingDataError
-from keepwatch.ml.deep_forest import BinnedUsers
+from keepwatch.ml import trees
 from keepwatch.ml.encoding import FeatureSpace, feature_columns
 from keepwatch.ml.models import Predictor, encoded_examples, predicted
 from keepwatch.ml.search import Search, cross_validated_f1, search_folds
@@ -36,8 +35,6 @@ TREE_GRID = {"max_depth": (4, 6, 8, 10, 0), "min_split": (2, 5, 10), "min_leaf":
 _TREE_DRAWS = 3
 
 _PLAIN_TREE = TreeSetting(max_depth=8)
-# A saved tree is sent to every scoring task, so even one of unlimited depth has at most this many leaves.
-_MOST_LEAVES = 2**17
 
 
 def churn_features(users: DataFrame) -> list[str]:
@@ -56,9 +53,8 @@ def balanced_weight(training: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class ChurnExamples:
-    """``users`` with a ``label``, a ``weight`` and a ``fold`` that is -1 if held out, and their encoded ``rows``."""
+    """Encoded users with a ``label``, a ``weight`` and a ``fold`` that is -1 if held out."""
 
-    users: DataFrame
     space: FeatureSpace
     rows: DataFrame
 
@@ -72,11 +68,6 @@ class ChurnExamples:
         """The users on whom the models are measured."""
         return self.rows.where("fold < 0")
 
-    @cached_property
-    def binned(self) -> BinnedUsers:
-        """The same users in the form on which searches and deep forests work."""
-        return BinnedUsers.of(self.users, self.space)
-
     def measure(self, models: Mapping[str, Model]) -> DataFrame:
         """Each model's confusion counts and figures on the held-out users, by ``modelo``."""
         scored = [predicted(model, self.held_out).withColumn("modelo", F.lit(title)) for title, model in models.items()]
@@ -85,7 +76,13 @@ class ChurnExamples:
 
 @contextmanager
 def churn_examples(
-    users: DataFrame, columns: Sequence[str], fold: Column, *, balanced: bool = True, with_medians: bool = False
+    users: DataFrame,
+    columns: Sequence[str],
+    fold: Column,
+    *,
+    balanced: bool = True,
+    with_medians: bool = False,
+    for_trees: bool = True,
 ) -> Iterator[ChurnExamples]:
     """Encode users who have a ``churned_binary``. Preprocessing and class weights come from the training users."""
     labelled = users.withColumns({"label": F.expr("double(churned_binary)"), "fold": fold})
@@ -98,8 +95,8 @@ def churn_examples(
         ],
     )
     weighted = labelled.withColumn("weight", weight)
-    with encoded_examples(weighted, space, "label", "weight", "fold") as rows:
-        yield ChurnExamples(weighted, space, rows)
+    with encoded_examples(weighted, space, "label", "weight", "fold", for_trees=for_trees) as rows:
+        yield ChurnExamples(space, rows)
 
 
 def fit_logistic(examples: ChurnExamples, tolerance: float = 1e-6) -> Model:
@@ -114,15 +111,7 @@ def fit_logistic(examples: ChurnExamples, tolerance: float = 1e-6) -> Model:
 
 def fit_tree(examples: ChurnExamples, setting: TreeSetting = _PLAIN_TREE) -> Model:
     """One decision tree, by default of depth 8."""
-    # Spark limits only the size of leaves. Leaves of half of min_split keep every smaller node from being split.
-    learner = DecisionTreeClassifier(
-        maxDepth=setting.depth,
-        minInstancesPerNode=max(setting.min_leaf, math.ceil(setting.min_split / 2)),
-        minWeightFractionPerNode=1 / _MOST_LEAVES if 2**setting.depth > _MOST_LEAVES else 0.0,
-        weightCol="weight",
-        seed=SEED,
-    )
-    return learner.fit(examples.training)
+    return trees.fit_tree(examples.training, setting)
 
 
 def fit_forest(examples: ChurnExamples) -> Model:
@@ -139,10 +128,10 @@ def fit_boosted_trees(examples: ChurnExamples) -> Model:
 
 
 def fit_one(
-    users: DataFrame, columns: Sequence[str], fit: Callable[[ChurnExamples], Model], *, with_medians: bool = False
+    users: DataFrame, columns: Sequence[str], fit: Callable[[ChurnExamples], Model], **preparation: bool
 ) -> Predictor:
-    """Fit a single classifier on all the given users."""
-    with churn_examples(users, columns, F.lit(0), with_medians=with_medians) as examples:
+    """Fit a single classifier on all the given users. ``preparation`` takes the options of ``churn_examples``."""
+    with churn_examples(users, columns, F.lit(0), **preparation) as examples:
         model = fit(examples)
         return Predictor(type(model).__name__, examples.space, model)
 
@@ -150,7 +139,7 @@ def fit_one(
 def tune_tree(examples: ChurnExamples) -> tuple[Search, Model]:
     """Cross-validate a few drawn settings on the training users, and refit the best on all of them."""
     settings = drawn_settings(TREE_GRID, _TREE_DRAWS)
-    search = Search(settings, cross_validated_f1(examples.binned, settings))
+    search = Search(settings, cross_validated_f1(examples.rows, settings))
     return search, fit_tree(examples, search.best)
 
 

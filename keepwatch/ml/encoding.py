@@ -1,12 +1,11 @@
 """How records become model input: numbers are filled and standardised, and text becomes 0/1 indicators."""
 
-import logging
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from keepwatch.errors import TrainingDataError
 from keepwatch.functions.numbers import constant
 from keepwatch.operators import distributions
-from keepwatch.operators.preparation import Scale, learn_medians, learn_scales
+from keepwatch.operators.joins import lookup
+from keepwatch.operators.preparation import Scale, count_and_scales, learn_medians
+from keepwatch.operators.running import number_rows
 from keepwatch.operators.screening import require_columns
-from keepwatch.runtime import MAX_LEVELS, concurrently, max_levels
-
-logger = logging.getLogger(__name__)
+from keepwatch.runtime import concurrently, in_one_task_if_tiny, materialize, with_known_size
 
 FEATURES = "features"
 
@@ -34,55 +33,51 @@ def feature_columns(df: DataFrame, without: Sequence[str]) -> list[str]:
 class FeatureSpace:
     """Everything that is learnt from the ``rows`` of a training set before a model is fitted.
 
-    ``levels`` lists each text column's values from the most frequent, which fills its gaps, to the rarest.
-    A number that is missing takes its median, or its mean where no medians were learnt.
+    ``levels`` is a table, so there may be any number of them: each ``_term`` is a text column's number and one of its
+    values, and ``_place`` counts that column's values from the most frequent, 0, which fills its gaps. A number
+    that is missing takes its median, or its mean where no medians were learnt.
     """
 
     rows: int
     scales: dict[str, Scale]
-    levels: dict[str, list[str]]
+    level_counts: dict[str, int]
     medians: dict[str, float | None]
+    levels: DataFrame | None = field(compare=False)
 
     @classmethod
-    def learn(
-        cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False, all_levels_up_to: int = 0
-    ) -> "FeatureSpace":
-        """Learn from training rows. Exact medians cost a shuffle, so ask for them only where gaps can occur.
-
-        A model holds a parameter per level, so beyond a limit the rarest values count as unseen. A fit
-        that needs them all says in ``all_levels_up_to`` how many it can hold, and is refused beyond that.
-        """
+    def learn(cls, training: DataFrame, columns: Sequence[str], *, with_medians: bool = False) -> "FeatureSpace":
+        """Learn from training rows. Exact medians cost a shuffle, so ask for them only where gaps can occur."""
         numbers = [name for name in columns if isinstance(training.schema[name].dataType, NumericType)]
         texts = [name for name in columns if name not in numbers]
         learners = [
-            training.count,
-            lambda: learn_scales(training, numbers),
-            lambda: _learn_levels(training, texts, all_levels_up_to) if texts else {},
+            lambda: count_and_scales(training, numbers),
+            lambda: _learn_levels(training, texts) if texts else ({}, None),
             lambda: learn_medians(training, numbers) if with_medians and numbers else {},
         ]
-        space = cls(*concurrently(training.sparkSession, learners))
-        if space.rows == 0:
+        (rows, scales), (level_counts, levels), medians = concurrently(training.sparkSession, learners)
+        if rows == 0:
             raise TrainingDataError("There are no rows to learn from.")
-        return space
+        return cls(rows, scales, level_counts, medians, levels)
 
     @classmethod
-    def from_document(cls, document: dict) -> "FeatureSpace":
+    def from_document(cls, document: dict, levels: DataFrame | None = None) -> "FeatureSpace":
         """The inverse of ``as_document``."""
-        return cls(**document | {"scales": {name: Scale(*scale) for name, scale in document["scales"].items()}})
+        scales = {name: Scale(*scale) for name, scale in document["scales"].items()}
+        return cls(**document | {"scales": scales, "levels": levels})
 
     def as_document(self) -> dict:
-        """The space as plain values that JSON can hold."""
-        return asdict(self)
+        """All but the table of levels, as plain values that JSON can hold."""
+        return {name: value for name, value in vars(self).items() if name != "levels"}
 
     @property
     def columns(self) -> list[str]:
         """The input columns: the numbers, then the text."""
-        return [*self.scales, *self.levels]
+        return [*self.scales, *self.level_counts]
 
     @property
     def width(self) -> int:
         """The number of features: one per number and one per text value."""
-        return len(self.scales) + sum(map(len, self.levels.values()))
+        return len(self.scales) + sum(self.level_counts.values())
 
     def scaled(self) -> Column:
         """An array of the numeric columns, filled and standardised."""
@@ -95,36 +90,39 @@ class FeatureSpace:
         statistics = constant(learnt, "array<struct<median: double, mean: double, spread: double>>")
         return F.zip_with(_array_of(self.scales, "double"), statistics, standardised)
 
-    def level_codes(self) -> Column:
-        """An array of each text value's place among its column's levels, from 1. An unseen value gets 0."""
-        return F.zip_with(
-            _array_of(self.levels, "string"),
-            constant(list(self.levels.values()), "array<array<string>>"),
-            lambda value, levels: F.coalesce(F.array_position(levels, value), F.sign(F.size(levels))).cast("int"),
-        )
-
-    def slots(self) -> Column:
-        """An array of the number of the feature that each text value switches on. An unseen value gets -1."""
-        before = list(accumulate(map(len, self.levels.values()), initial=len(self.scales) - 1))[:-1]
-        offsets = constant(before, "array<int>")
-        return F.zip_with(self.level_codes(), offsets, lambda code, base: F.when(code > 0, base + code).otherwise(-1))
+    def with_coordinates(self, df: DataFrame) -> DataFrame:
+        """Add the arrays ``scaled`` and ``slots``: the feature that each text value switches on, or -1 if unseen."""
+        firsts = accumulate(self.level_counts.values(), initial=len(self.scales))
+        slots = ", ".join(f"coalesce({next(firsts)} + _place_{number}, -1)" for number in range(len(self.level_counts)))
+        coordinates = self.scaled().alias("scaled"), F.expr(f"CAST(array({slots}) AS ARRAY<INT>) AS slots")
+        return self._with_places(df).select(*df.columns, *coordinates)
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
-        """Add the ``features`` vector of Spark ML. No row is dropped, whatever it holds."""
-        require_columns(df, self.columns, "The model's input")
-        numbers, declared_size = array_to_vector(self.scaled()), {"ml_attr": {"num_attrs": len(self.scales)}}
-        vocabulary = [f"{name}={level}" for name, levels in self.levels.items() for level in levels]
-        if not vocabulary:
-            return df.select("*", numbers.alias(FEATURES, metadata=declared_size))
-        terms = [
-            F.coalesce(F.expr(f"concat('{name}=', string(`{name}`))"), F.lit(f"{name}={levels[0]}"))
-            for name, levels in self.levels.items()
-            if levels
+        """Add the sparse ``features`` vector of Spark ML. No row is dropped, whatever it holds."""
+        numbers = array_to_vector(self.scaled()).alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.scales)}})
+        # An unseen value takes a place after the last, which the encoder turns into all zeros.
+        places = {f"_place_{number}": count for number, count in enumerate(self.level_counts.values()) if count}
+        declared = [
+            F.coalesce(name, F.lit(count)).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+            for name, count in places.items()
         ]
-        parts = df.select("*", numbers.alias("_numbers", metadata=declared_size), F.array(*terms).alias("_terms"))
-        indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "_indicators")
-        assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol=FEATURES)
-        return assembler.transform(indicators.transform(parts)).drop("_numbers", "_terms", "_indicators")
+        parts = self._with_places(df).select(*df.columns, numbers, *declared)
+        if not places:
+            return parts
+        indicators = [f"{name}_indicators" for name in places]
+        encoded = OneHotEncoder(inputCols=list(places), outputCols=indicators).fit(parts).transform(parts)
+        assembled = VectorAssembler(inputCols=[FEATURES, *indicators], outputCol="_all").transform(encoded)
+        return assembled.select(*df.columns, F.col("_all").alias(FEATURES))
+
+    def _with_places(self, df: DataFrame) -> DataFrame:
+        """Add ``_place_<n>`` for the n-th text column, which is null for an unseen value."""
+        require_columns(df, self.columns, "The model's input")
+        placed = df
+        for number, name in enumerate(self.level_counts):
+            term = F.expr(f"concat_ws('=', '{number}', string(`{name}`))")
+            found = lookup(placed.withColumn("_term", term), self.levels, "_term")
+            placed = found.withColumnRenamed("_place", f"_place_{number}")
+        return placed
 
 
 def _array_of(columns: Iterable[str], kind: str) -> Column:
@@ -132,14 +130,13 @@ def _array_of(columns: Iterable[str], kind: str) -> Column:
     return F.expr(f"CAST(array({', '.join(f'{kind}(`{name}`)' for name in columns)}) AS ARRAY<{kind}>)")
 
 
-def _learn_levels(training: DataFrame, columns: Sequence[str], all_levels_up_to: int) -> dict[str, list[str]]:
-    limit = max(max_levels(training.sparkSession), all_levels_up_to)
+def _learn_levels(training: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], DataFrame]:
+    """The number of values of each column, and the table of levels. A term without a value stands for a gap."""
     values = distributions.stacked(training, [f"string(`{name}`)" for name in columns])
-    counts = values.groupBy("column_no", "value").count()
-    frequent = counts.orderBy(F.desc("count"), "value", "column_no").limit(limit + 1).collect()
-    if len(frequent) > limit:
-        if all_levels_up_to:
-            raise TrainingDataError(f"The text columns have over {limit} values. Clean them or raise {MAX_LEVELS}.")
-        logger.warning("Only the %s most frequent text values get an indicator. See %s.", limit, MAX_LEVELS)
-    kept = frequent[:limit]
-    return {name: [row.value for row in kept if row.column_no == number] for number, name in enumerate(columns)}
+    counts = in_one_task_if_tiny(materialize(values.groupBy("column_no", "value").count()))
+    terms = "array_compact(array(concat_ws('=', string(column_no), value), IF(place = 1, string(column_no), NULL)))"
+    ranked = number_rows(counts, "place", ["column_no"], [F.desc("count"), "value"])
+    levels = ranked.selectExpr(f"explode({terms}) AS _term", "place - 1 AS _place")
+    learners = [lambda: dict(counts.groupBy("column_no").count().collect()), lambda: with_known_size(levels)]
+    sizes, table = concurrently(training.sparkSession, learners)
+    return {name: sizes.get(number, 0) for number, name in enumerate(columns)}, table

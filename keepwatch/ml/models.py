@@ -18,6 +18,7 @@ from keepwatch.sources.store import Store
 
 # The manifest is written last, so a model counts as saved only once all of it is there.
 _MANIFEST = "manifest.json"
+_LEVELS = "levels"
 _MODEL_CLASSES = {
     kind.__name__: kind
     for kind in (
@@ -50,9 +51,9 @@ def spread_users(users: DataFrame, rows: int, *, fixed_order: bool = False) -> D
 
 @contextmanager
 def encoded_examples(users: DataFrame, space: FeatureSpace, *keep: str, for_trees: bool = True) -> Iterator[DataFrame]:
-    """The users' feature vectors and the columns ``keep``, cached for as long as models are fitted on them."""
-    spread = spread_users(users, space.rows, fixed_order=for_trees)
-    with cached(space.with_vectors(spread).select(FEATURES, *keep)) as examples:
+    """The users' ids, feature vectors and the columns ``keep``, cached for as long as models are fitted on them."""
+    encoded = space.with_vectors(spread_users(users, space.rows)).select("user_id", FEATURES, *keep)
+    with cached(spread_users(encoded, space.rows, fixed_order=True) if for_trees else encoded) as examples:
         yield examples
 
 
@@ -92,12 +93,14 @@ class Predictor:
     model: Model
 
     def predict(self, records: DataFrame) -> DataFrame:
-        """Add ``prediction`` to records that have the model's feature columns. Nothing is shuffled."""
+        """Add ``prediction`` to records that have the model's feature columns."""
         return predicted(self.model, self.space.with_vectors(records)).drop(FEATURES)
 
     def save(self, store: Store, name: str) -> str:
         """Replace the saved model ``name`` and return its location."""
         self.model.write().overwrite().save(store.path("models", name))
+        if self.space.levels is not None:
+            self.space.levels.write.parquet(store.path("models", name, _LEVELS))
         manifest = {
             "title": self.title,
             "kind": type(self.model).__name__,
@@ -111,4 +114,6 @@ class Predictor:
         """Read a saved model. Raises ``ModelNotFoundError`` if there is none."""
         manifest = read_manifest(store, name)
         model = _MODEL_CLASSES[manifest["kind"]].load(store.path("models", name))
-        return cls(manifest["title"], FeatureSpace.from_document(manifest["space"]), model)
+        has_levels = manifest["space"]["level_counts"]
+        levels = store.spark.read.parquet(store.path("models", name, _LEVELS)) if has_levels else None
+        return cls(manifest["title"], FeatureSpace.from_document(manifest["space"], levels), model)

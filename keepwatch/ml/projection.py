@@ -1,21 +1,27 @@
-"""Users in the plane of their two main directions of variation."""
+"""Users in the plane of their two main directions of variation.
 
-from collections.abc import Sequence
+The covariance matrix is never formed, as it has a line and a column per text value. Each pass over the users multiplies
+a few directions by it, and the components are sought in the space that these directions span (block Davidson).
+"""
+
+import logging
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepwatch.errors import TrainingDataError
-from keepwatch.ml.encoding import FEATURES, FeatureSpace
-from keepwatch.ml.models import encoded_examples
-from keepwatch.runtime import concurrently
+from keepwatch.ml.encoding import FeatureSpace
+from keepwatch.ml.points import as_points, with_block_columns
+from keepwatch.operators.sampling import SEED
+
+logger = logging.getLogger(__name__)
 
-# The covariance matrix is dense, with a line and a column per text value.
-_MOST_LEVELS = 4000
+_DIRECTIONS_PER_PASS = 24
+_KEPT_DIRECTIONS = 96
+_MOST_PASSES = 100
+_TOLERANCE = 1e-11
 
 
 def with_principal_components(users: DataFrame, columns: Sequence[str], count: int = 2) -> DataFrame:
@@ -23,24 +29,40 @@ def with_principal_components(users: DataFrame, columns: Sequence[str], count: i
 
     A component is signed so that its loading of largest magnitude is positive.
     """
-    space = FeatureSpace.learn(users, columns, all_levels_up_to=_MOST_LEVELS)
+    space = FeatureSpace.learn(users, columns)
     if space.rows < 2:
         raise TrainingDataError("Principal components need at least two users.")
-    with encoded_examples(users, space, for_trees=False) as examples:
-        model, mean = concurrently(
-            users.sparkSession,
-            [
-                lambda: PCA(k=count, inputCol=FEATURES, outputCol="_scores").fit(examples),
-                lambda: examples.agg(Summarizer.mean(F.col(FEATURES))).first()[0].toArray(),
-            ],
-        )
-    # Spark centres the features to find the components, but not when it projects them.
-    scores = [
-        (vector_to_array("_scores")[index] - float(mean @ loadings)) * float(np.sign(max(loadings, key=abs)))
-        for index, loadings in enumerate(model.pc.toArray().T)
-    ]
-    return model.transform(space.with_vectors(users)).select(
-        *users.columns,
-        *[score.alias(f"pc{number}") for number, score in enumerate(scores, start=1)],
-        *[F.lit(float(share)).alias(f"explained_{n}") for n, share in enumerate(model.explainedVariance, start=1)],
-    )
+    with as_points(users, space) as points:
+        mean, mean_squares = points.total(lambda block, _: block.moments(), 2) / space.rows
+
+        def times_covariance(directions: np.ndarray) -> np.ndarray:
+            lines = np.ascontiguousarray(directions.T)
+            summed = points.total(lambda block, _: block.weighted_sums(block.times(lines) - lines @ mean), len(lines))
+            return summed.T / space.rows
+
+        variances, components = _leading_eigenvectors(times_covariance, space.width, count)
+
+    loadings = np.array([component * np.sign(max(component, key=abs)) for component in components.T])
+    schema = ", ".join(f"pc{number} double" for number in range(1, len(loadings) + 1))
+    scored = with_block_columns(users, space, lambda block: (block.times(loadings) - loadings @ mean).T, schema)
+    total = F.lit(float((mean_squares - mean**2).sum()))
+    shares = [F.try_divide(F.lit(float(variance)), total) for variance in variances]
+    return scored.withColumns({f"explained_{number}": share for number, share in enumerate(shares, start=1)})
+
+
+def _leading_eigenvectors(multiply: Callable[[np.ndarray], np.ndarray], width: int, count: int):
+    """The greatest eigenvalues of a symmetric matrix that is known only by its products, and their eigenvectors."""
+    basis = images = np.empty((width, 0))
+    fresh = np.linalg.qr(np.random.default_rng(SEED).normal(size=(width, max(_DIRECTIONS_PER_PASS, count)))).Q
+    for _ in range(_MOST_PASSES):
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
+        values, turn = np.linalg.eigh(basis.T @ images)
+        kept = np.argsort(-values)[: _KEPT_DIRECTIONS + count]
+        values, basis, images = values[kept], basis @ turn[:, kept], images @ turn[:, kept]
+        errors = images - basis * values
+        if len(values) == width or np.linalg.norm(errors[:, :count]) <= _TOLERANCE * max(values[0], 1):
+            break
+        fresh = np.linalg.qr(np.hstack([basis, errors[:, :_DIRECTIONS_PER_PASS]])).Q[:, len(values) :]
+    else:
+        logger.warning("The principal components had not settled after %s passes.", _MOST_PASSES)
+    return values[:count], basis[:, :count]

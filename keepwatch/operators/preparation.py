@@ -25,16 +25,21 @@ class Scale(NamedTuple):
         return f"({value} - {double_literal(self.mean)}) / {double_literal(self.spread)}"
 
 
-def learn_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """The scale of each column's finite values, in one scan."""
+def count_and_scales(df: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Scale]]:
+    """The number of rows and the scale of each column's finite values, in one scan."""
     moments = [f"struct(min({x}), max({x}), avg({x}), stddev_pop({x}))" for x in map(finite_sql, columns)]
-    learnt = df.selectExpr(*moments).first() if columns else ()
-    return {
+    rows, *learnt = df.selectExpr("count(*)", *moments).first()
+    return rows, {
         name: Scale(least, 1.0) if least == greatest else Scale(mean, spread)
         for name, (least, greatest, mean, spread) in zip(columns, learnt, strict=True)
     }
 
 
+def learn_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """The scale of each column's finite values."""
+    return count_and_scales(df, columns)[1]
+
+
 def standardized(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace each column by its distance from the mean, in standard deviations."""
     return df.withColumns({name: F.expr(scale.sql(f"`{name}`")) for name, scale in scales.items()})

@@ -1,7 +1,6 @@
 """Segments that no training run chose: those around given centres, and the rule-based risk segments."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,9 @@ from keepwatch.functions.geometry import Centre
 from keepwatch.functions.risk import RISK_SEGMENTS, risk_segment
 from keepwatch.ml import cluster_quality
 from keepwatch.ml.encoding import FeatureSpace
-from keepwatch.ml.points import Points, as_points
+from keepwatch.ml.points import as_points
 from keepwatch.operators.centres import churn_profile, refine_centres, with_nearest_centre
+from keepwatch.operators.preparation import count_and_scales, standardized
 from keepwatch.runtime import local_frame, scratch_scope
 from keepwatch.sources.inputs import Inputs
 
@@ -54,24 +54,21 @@ def kmeans_from_given_centres(
     )
 
 
-@contextmanager
-def _risk_clusters(users: DataFrame) -> Iterator[tuple[Points, cluster_quality.Clusters]]:
-    """The users' standardised behaviour, clustered by risk segment."""
-    numbered = users.withColumn("cluster", F.array_position(F.lit(list(RISK_SEGMENTS)), risk_segment()) - 1)
-    with as_points(numbered, FeatureSpace.learn(users, _BEHAVIOUR_COLUMNS), "cluster") as points:
-        yield points, cluster_quality.describe_clusters(points, cluster_quality.given_cluster, len(RISK_SEGMENTS))
+def _risk_clusters(inputs: Inputs) -> DataFrame:
+    """The behaviour of the valid subscribers, with the number of their risk segment as ``cluster``."""
+    users = inputs.stored_subscribers("user_id", *_BEHAVIOUR_COLUMNS)
+    return users.withColumn("cluster", F.array_position(F.lit(list(RISK_SEGMENTS)), risk_segment()) - 1)
 
 
 @scratch_scope()
 def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how compact and distinct the risk segments are in behaviour, by three classic measures."""
     schema = "users bigint, segments int, inertia double, davies_bouldin double, calinski_harabasz double"
-    users = Inputs(spark, data_dir).stored_subscribers("user_id", *_BEHAVIOUR_COLUMNS)
-    if users.isEmpty():
-        return local_frame(spark, [(0, 0, 0.0, None, None)], schema)
-    with _risk_clusters(users) as (points, clusters):
-        found = clusters.only(_RISK_CLUSTERS)
-    figures = (points.space.rows, len(found.sizes), found.inertia(), found.davies_bouldin(), found.calinski_harabasz())
+    users = _risk_clusters(Inputs(spark, data_dir))
+    rows, scales = count_and_scales(users, _BEHAVIOUR_COLUMNS)
+    clusters = cluster_quality.describe_groups(standardized(users, scales), _BEHAVIOUR_COLUMNS, len(RISK_SEGMENTS))
+    found = clusters.only(_RISK_CLUSTERS)
+    figures = (rows, len(found.sizes), found.inertia(), found.davies_bouldin(), found.calinski_harabasz())
     return local_frame(spark, [figures], schema)
 
 
@@ -79,10 +76,11 @@ def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean Euclidean silhouette of each risk segment and of all users, to within 0.01."""
     schema = "segment string, users bigint, silhouette double"
-    users = Inputs(spark, data_dir).stored_subscribers("user_id", *_BEHAVIOUR_COLUMNS)
+    users = _risk_clusters(Inputs(spark, data_dir))
     if users.isEmpty():
         return local_frame(spark, [("all", 0, None)], schema)
-    with _risk_clusters(users) as (points, clusters):
+    with as_points(users, FeatureSpace.learn(users, _BEHAVIOUR_COLUMNS), "cluster") as points:
+        clusters = cluster_quality.describe_clusters(points, cluster_quality.given_cluster, len(RISK_SEGMENTS))
         sums = cluster_quality.silhouette_sums(points, cluster_quality.given_cluster, clusters, [_RISK_CLUSTERS])
     segments = [segment for segment in zip(RISK_SEGMENTS, clusters.sizes, sums, strict=True) if segment[1]]
     lines = [

@@ -16,6 +16,7 @@ from keepwatch.operators.features import with_churn_label, with_engagement
 from keepwatch.plans.load import run_load
 from keepwatch.plans.serving import output_status
 from keepwatch.runtime import concurrently, materialize, scratch_scope, small_result, union_all
+from keepwatch.schema import ATTRIBUTE_COLUMNS
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
 
@@ -68,6 +69,14 @@ def publish_segmenter(users: DataFrame, store: Store) -> DataFrame:
     return summary
 
 
+@scratch_scope()
+def publish_record_classifier(inputs: Inputs, store: Store) -> None:
+    """Fit and save a logistic churn model on the valid subscribers' raw columns, for scoring incoming records."""
+    users = inputs.stored_subscribers().withColumn("churned_binary", churn_flag())
+    model = classifiers.fit_one(users, ATTRIBUTE_COLUMNS, classifiers.fit_logistic, with_medians=True, for_trees=False)
+    model.save(store, outputs.RECORD_CLASSIFIER)
+
+
 def users_to_segment(inputs: Inputs) -> DataFrame:
     """Just those columns of the clean users that the segmenter and its summary read. They need no lookup."""
     raw = ("user_id", "churned", "monthly_fee", "avg_watch_time_minutes", "days_since_last_login")
@@ -79,15 +88,15 @@ def run_training(store: Store, sample_size: int | None = None) -> dict[str, str]
     """Train all three models on the store's clean users, replace earlier results and return the models' locations.
 
     Raises ``StoreNotFoundError`` or ``TableNotFoundError`` before the first load. All users are used, unless
-    ``sample_size`` asks for a quick run on a stratified sample.
+    ``sample_size`` bounds those of the churn classifiers to a stratified sample.
     """
-    users = with_churn_label(store.read_table(outputs.CLEAN_USERS))
+    users = labelled = with_churn_label(store.read_table(outputs.CLEAN_USERS))
     with scratch_scope():
         if sample_size is not None:
             sample = sampling.stratified_sample(users, "churned_binary", sample_size)
-            users = materialize(sample.select(*users.columns))
-        stages = (publish_classifier, publish_regressor, publish_segmenter)
-        concurrently(store.spark, [partial(publish, users, store) for publish in stages])
+            labelled = materialize(sample.select(*users.columns))
+        stages = {publish_classifier: labelled, publish_regressor: users, publish_segmenter: users}
+        concurrently(store.spark, [partial(publish, rows, store) for publish, rows in stages.items()])
     locations = {name: store.path("models", name) for name in outputs.MODELS}
     logger.info("The training saved %s", locations)
     return locations

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from keepwatch.ml.encoding import FeatureSpace
 from keepwatch.plans import sql
 from keepwatch.schema import INPUT_TYPES, NUMERIC_COLUMNS, SUBSCRIBER_COLUMNS
 
@@ -121,6 +122,15 @@ def by_user(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().sort_by("user_id").to_pandas()
 
 
+def levels_of(space: FeatureSpace) -> dict[str, list[str]]:
+    """The values of each text column of a model, in the order of their indicators."""
+    terms = [term.partition("=") for _, term in rows_of(space.levels, "_place", "_term")]
+    return {
+        name: [value for column, has_value, value in terms if has_value and int(column) == number]
+        for number, name in enumerate(space.level_counts)
+    }
+
+
 def published_csv(root: Path, name: str) -> pd.DataFrame:
     """A CSV output of a store, as another tool would read it."""
     return pd.concat(map(pd.read_csv, sorted((root / "csv" / name).glob("*.csv"))), ignore_index=True)

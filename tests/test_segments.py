@@ -4,7 +4,7 @@ import pytest
 
 from keepwatch.ml.cluster_quality import describe_clusters, given_cluster, silhouette_sums
 from keepwatch.ml.encoding import FeatureSpace
-from keepwatch.ml.kmeans import best_centres, nearest_centres
+from keepwatch.ml.kmeans import best_centres
 from keepwatch.ml.points import as_points
 from keepwatch.plans import segments
 from tests.support import lloyd, rows_of, silhouettes, standardised, subscriber, valid_users, write_tables
@@ -44,8 +44,13 @@ def crowd_and_outlier(spark):
 
 def test_a_lone_extreme_user_is_not_missed_by_the_seeding_sample(crowd_and_outlier):
     users, points = crowd_and_outlier
-    labels = nearest_centres(standardised(users, points.space.columns), [best_centres(points, [3])[3]])
-    assert sorted(np.bincount(labels[:, 0])) == [1, 10_000, 10_000]
+    labels, _ = lloyd(standardised(users, points.space.columns), best_centres(points, [3])[3], 1)
+    assert sorted(np.bincount(labels)) == [1, 10_000, 10_000]
+
+
+def test_kmeans_says_when_it_has_not_converged(crowd_and_outlier, caplog):
+    best_centres(crowd_and_outlier[1], [5], most_passes=1)
+    assert "not converged after 1 passes" in caplog.text
 
 
 def test_a_lone_extreme_user_is_not_missed_by_the_landmarks(crowd_and_outlier):

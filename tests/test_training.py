@@ -142,7 +142,7 @@ def test_a_loaded_model_predicts_like_the_fitted_one(spark, awkward_tables, tmp_
         fitted = classifiers.fit_one(users, classifiers.churn_features(users), fit)
         fitted.save(store, "replaced")
         loaded = Predictor.load(store, "replaced")
-        assert loaded.space == fitted.space
+        assert (loaded.space, levels_of(loaded.space)) == (fitted.space, levels_of(fitted.space))
         assert rows_of(loaded.predict(users), "user_id", "prediction") == rows_of(
             fitted.predict(users), "user_id", "prediction"
         )
