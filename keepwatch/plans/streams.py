@@ -1,22 +1,21 @@
-"""Running the streaming jobs: following a live folder, or working off the whole stored feed in a few batches.
+"""Running the streaming jobs: following a live folder, or working off the whole stored feed in batches.
 
-Either way a job that was stopped resumes from its checkpoint in the store.
+Either way a job that was stopped resumes from its checkpoint in the store. A rerun on a stored feed that has grown or
+changed gives what a fresh run would.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from keepwatch.functions.validity import churn_flag
-from keepwatch.ml import classifiers
 from keepwatch.ml.models import has_model
-from keepwatch.operators.slices import arrival_slices, consecutive_slices
 from keepwatch.outputs import RECORD_CLASSIFIER
-from keepwatch.runtime import scratch_scope
-from keepwatch.schema import ATTRIBUTE_COLUMNS
+from keepwatch.plans.training import publish_record_classifier
+from keepwatch.runtime import max_batch_bytes
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
+from keepwatch.streaming.backlog import Backlog
 from keepwatch.streaming.churn_scores import ChurnScores
 from keepwatch.streaming.current_users import LatestRecords, LiveSummary, RiskAlerts
 from keepwatch.streaming.daily_counts import DailyQuality, DailyRisk
@@ -26,13 +25,10 @@ from keepwatch.streaming.job import StreamJob
 BATCHES = 3
 
 
-@scratch_scope()
 def _churn_scores(inputs: Inputs, store: Store) -> ChurnScores:
     """The model is trained only if the store holds none, so that a resumed stream scores alike."""
     if not has_model(store, RECORD_CLASSIFIER):
-        users = inputs.stored_subscribers().withColumn("churned_binary", churn_flag())
-        classifier = classifiers.fit_one(users, ATTRIBUTE_COLUMNS, classifiers.fit_logistic, with_medians=True)
-        classifier.save(store, RECORD_CLASSIFIER)
+        publish_record_classifier(inputs, store)
     return ChurnScores(store, RECORD_CLASSIFIER)
 
 
@@ -48,68 +44,65 @@ STREAM_JOBS: dict[str, Callable[[Inputs, Store], StreamJob]] = {
 }
 
 
-def follow(name: str, inputs: Inputs, store: Store, landing: str, every: str | None = None) -> StreamingQuery:
-    """Start a job on the files that land in a folder: at an interval such as "5 minutes", or until it has caught up."""
+def follow(name: str, inputs: Inputs, store: Store, landing: str, every: str | None = None) -> None:
+    """Run a job on the files that land in a folder: at an interval such as "5 minutes", or until it has caught up."""
     job = STREAM_JOBS[name](inputs, store)
-    return job.start(job.source(landing), every)
+    stream = job.source(landing, maxBytesPerTrigger=max_batch_bytes(store.spark))
+    if every:
+        job.start(stream, every).awaitTermination()
+    else:
+        job.catch_up(stream)
 
 
-def _work_off_updates(name: str, inputs: Inputs, output_dir: str | None, batches: int) -> DataFrame:
-    """Stream a feed of many files where it lies. One of few files, or one whose order matters, is cut by arrival."""
-    updates = inputs.table("subscriber_updates")
-    job = STREAM_JOBS[name](inputs, Store(inputs.spark, output_dir))
-    file_count = len(updates.inputFiles())
-    if job.needs_arrival_order or file_count < max(batches, 2):
-        return job.backfill(arrival_slices(updates, batches))
-    job.start(job.source(inputs.path(job.reads), maxFilesPerTrigger=file_count // batches)).awaitTermination()
-    return job.result()
+def _work_off_updates(kind: type[StreamJob], inputs: Inputs, output_dir: str | None, batches: int) -> DataFrame:
+    make_job = partial(STREAM_JOBS[kind.name], inputs)
+    return Backlog(kind, inputs).work_off(Store(inputs.spark, output_dir), make_job, batches)
 
 
 def stream_ingest_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Ingest every export file once, and return how many of its lines were stored and how many quarantined."""
-    deliveries = consecutive_slices(Inputs(spark, data_dir).table("export_lines"), "file_id", batches)
-    return ExportIngest(Store(spark, output_dir)).backfill(deliveries)
+    return Backlog(ExportIngest, Inputs(spark, data_dir)).work_off(Store(spark, output_dir), ExportIngest, batches)
 
 
 def stream_upsert_subscribers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Each user's latest usable update. Unusable ones are quarantined."""
-    return _work_off_updates(LatestRecords.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(LatestRecords, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Redeliveries, broken rules and late messages per day of arrival."""
-    return _work_off_updates(DailyQuality.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(DailyQuality, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_daily_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Updates and churn per day of change, region and risk segment, allowing a week for late messages."""
-    return _work_off_updates(DailyRisk.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(DailyRisk, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Every update with which a user who has not left slipped into the high-risk segment."""
-    return _work_off_updates(RiskAlerts.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(RiskAlerts, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_live_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """The headline figures per country after the updates have been applied to the valid subscribers."""
-    return _work_off_updates(LiveSummary.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(LiveSummary, Inputs(spark, data_dir), output_dir, batches)
 
 
 def stream_score_churn(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Every update's probability of churn under a saved logistic model of the valid subscribers' raw columns."""
-    return _work_off_updates(ChurnScores.name, Inputs(spark, data_dir), output_dir, batches)
+    return _work_off_updates(ChurnScores, Inputs(spark, data_dir), output_dir, batches)

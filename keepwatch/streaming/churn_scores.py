@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from keepwatch.functions.times import utc_date
 from keepwatch.ml.models import Predictor
 from keepwatch.ml.scoring import with_churn_answer
+from keepwatch.runtime import materialize
 from keepwatch.sources.store import Store
 from keepwatch.streaming.deliveries import FirstDeliveries
 from keepwatch.streaming.job import StreamJob
@@ -14,7 +15,7 @@ class ChurnScores(StreamJob):
     """One score per update from the saved classifier ``model``. Gaps are filled, so illegal records are scored too."""
 
     name = "churn_scores"
-    caches_batches = True
+    reads_beside = ("subscribers",)
 
     def __init__(self, store: Store, model: str):
         super().__init__(store)
@@ -25,17 +26,15 @@ class ChurnScores(StreamJob):
             "update_id bigint, user_id bigint, probabilidad_churn double, prediccion_churn string, received_day date",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_churn_answer(stream, self._classifier).select(
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        scores = with_churn_answer(batch, self._classifier).select(
             "update_id",
             "user_id",
             "churn.probabilidad_churn",
             "churn.prediccion_churn",
             utc_date("received_at").alias("received_day"),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._scores.append(batch_id, batch)
+        self._scores.append(batch_id, materialize(scores))
 
     def result(self) -> DataFrame:
         return self._scores.read().drop("received_day")

@@ -39,6 +39,9 @@ class LatestRecords(StreamJob):
             ],
         )
 
+    def settle(self) -> None:
+        self._records.compact()
+
     def result(self) -> DataFrame:
         return self._records.read()
 
@@ -50,7 +53,7 @@ class RiskAlerts(StreamJob):
     """
 
     name = "risk_alerts"
-    needs_arrival_order = True
+    needs_order = True
     _STATE = ("user_id", *versions.VERSION)
 
     def __init__(self, store: Store):
@@ -89,6 +92,7 @@ class LiveSummary(StreamJob):
     """
 
     name = "live_summary"
+    reads_beside = ("subscribers",)
     _FIELDS = ("user_id", "country", "churned", "avg_watch_time_minutes", "monthly_fee", *versions.VERSION)
     _TOTALS = {"users": "bigint", "churners": "bigint", "minutes": "decimal(38, 18)", "revenue": "decimal(38, 18)"}
 

@@ -79,6 +79,7 @@ class DailyRisk(StreamJob):
     """
 
     name = "daily_risk"
+    reads_beside = ("country_regions",)
     caches_batches = True
 
     def __init__(self, store: Store, country_regions: DataFrame):

@@ -26,6 +26,7 @@ class ExportIngest(StreamJob):
 
     name = "export_ingest"
     reads = "export_lines"
+    needs_order = True
 
     def __init__(self, store: Store):
         super().__init__(store)

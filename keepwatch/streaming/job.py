@@ -22,7 +22,9 @@ class StreamJob(ABC):
 
     name: str
     reads = "subscriber_updates"
-    needs_arrival_order = False
+    reads_beside: tuple[str, ...] = ()
+    # Whether the result depends on which rows come in earlier batches, or together in one.
+    needs_order = False
     # Worth it where a batch is read more than once and its prepared rows are far narrower than its files.
     caches_batches = False
 
@@ -46,6 +48,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say after the batches so far."""
 
+    def settle(self) -> None:
+        """Tidy the stored tables for their readers. Only called while no batch is under way."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval such as "5 minutes" it stops once it has caught up."""
 
@@ -61,17 +66,24 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Work off what has landed so far, and return the result."""
+        self.start(stream).awaitTermination()
+        self.settle()
+        return self.result()
+
     def backfill(self, slices: Sequence[DataFrame]) -> DataFrame:
         """Work off a stored backlog, slice by slice and in order, and return the result.
 
         Each slice lands whole, and the job is then resumed from its checkpoint as a scheduler would resume
-        it. A backfill that was stopped goes on after the slices that have already landed.
+        it. A later call must begin with the same slices, and goes on after those that have already landed.
         """
         landing = AppendTable(self.store, f"{self.name}/landing", ddl(INPUT_TYPES[self.reads]))
-        landed = set(landing.batch_ids())
-        for number, rows in enumerate(slices):
-            if number not in landed:
-                landing.write(number, rows)
-            if number not in landed or number == len(slices) - 1:
-                self.start(self.source(landing.path)).awaitTermination()
+        last_landed = next(landing.batch_ids(), -1)
+        for number in range(max(last_landed, 0), len(slices)):
+            if number > last_landed:
+                landing.write(number, slices[number])
+            self.start(self.source(landing.path)).awaitTermination()
+            landing.discard_own(before=number)
+        self.settle()
         return self.result()

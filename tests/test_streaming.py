@@ -17,7 +17,7 @@ from keepwatch.sources.store import Store
 from keepwatch.streaming.current_users import LatestRecords, LiveSummary, RiskAlerts
 from keepwatch.streaming.daily_counts import DailyQuality, DailyRisk
 from keepwatch.streaming.export_ingest import ExportFolderIngest, ExportIngest
-from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, roc_auc, rows_of, update
+from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, levels_of, roc_auc, rows_of, update
 
 
 def shuffled_halves(inputs: Inputs) -> list:
@@ -45,21 +45,24 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(spark, awkward_tables, tmp_path, name):
-    make_job, cut = JOBS[name]
-    inputs, store = Inputs(spark, awkward_tables), Store(spark, tmp_path)
-    doomed = make_job(store, inputs)
-    process = doomed.process
+def fail_after_storing_the_second_batch(job, slices) -> None:
+    process = job.process
 
     def process_and_fail(batch, batch_id: int) -> None:
         process(batch, batch_id)
         if batch_id == 1:
             raise RuntimeError("lost the cluster")
 
-    doomed.process = process_and_fail
+    job.process = process_and_fail
     with pytest.raises(StreamingQueryException, match="lost the cluster"):
-        doomed.backfill(cut(inputs))
+        job.backfill(slices)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(spark, awkward_tables, tmp_path, name):
+    make_job, cut = JOBS[name]
+    inputs, store = Inputs(spark, awkward_tables), Store(spark, tmp_path)
+    fail_after_storing_the_second_batch(make_job(store, inputs), cut(inputs))
     resumed = make_job(store, inputs).backfill(cut(inputs))
     assert_same_table(resumed.toArrow(), by_sql(name, awkward_tables))
 
@@ -69,7 +72,7 @@ def test_a_feed_of_many_files_is_streamed_without_a_copy(spark, awkward_tables,
     updates.repartition(6).write.parquet(f"{tmp_path}/subscriber_updates.parquet")
     counts = streams.stream_daily_quality(spark, tmp_path, tmp_path / "store")
     assert_same_table(counts.toArrow(), by_sql("stream_daily_quality", awkward_tables))
-    assert len(list(tmp_path.glob("store/checkpoints/daily_quality/commits/[0-9]"))) == 3
+    assert len(list(tmp_path.glob("store/backlogs/daily_quality/0/checkpoints/*/commits/[0-9]"))) >= 3
     assert not list(tmp_path.glob("store/**/landing"))
 
 
@@ -92,12 +95,14 @@ def test_a_folder_of_csv_files_is_ingested_as_they_land(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "line_no", "line", "reason") == [(3, csv_line(2, age=5), "range:age")]
 
 
-def test_streamed_scores_are_the_saved_model_applied_to_filled_records(spark, awkward_tables, tmp_path):
-    scores = streams.stream_score_churn(spark, awkward_tables, tmp_path).toPandas().set_index("update_id").sort_index()
-    classifier = Predictor.load(Store(spark, tmp_path), RECORD_CLASSIFIER)
+def test_scores_after_a_stop_are_the_saved_model_applied_to_filled_records(spark, awkward_tables, tmp_path):
+    inputs, store, make_job = Inputs(spark, awkward_tables), Store(spark, tmp_path), streams.STREAM_JOBS["churn_scores"]
+    fail_after_storing_the_second_batch(make_job(inputs, store), shuffled_halves(inputs))
+    scores = make_job(inputs, store).backfill(shuffled_halves(inputs)).toPandas().set_index("update_id").sort_index()
+    classifier = Predictor.load(store, RECORD_CLASSIFIER)
     filled = by_sql("impute_missing", awkward_tables).to_pandas().set_index("update_id").sort_index()
     numbers = [(filled[name] - scale.mean) / scale.spread for name, scale in classifier.space.scales.items()]
-    indicators = [filled[name] == level for name, levels in classifier.space.levels.items() for level in levels]
+    indicators = [filled[name] == level for name, levels in levels_of(classifier.space).items() for level in levels]
     margins = classifier.model.coefficients.toArray() @ np.array(numbers + indicators) + classifier.model.intercept
 
     assert scores.index.tolist() == filled.index.tolist()
@@ -127,8 +132,21 @@ def test_a_merge_table_reads_the_same_through_replays_and_compactions(spark, con
     for batch_id, count in [(0, 3000), (1, 2), (1, 2), (2, 3), (2, 3)]:
         table.upsert(batch_id, ones(count))
     assert (tmp_path / "batched/counts/snapshots/batch=1").exists()
-    assert rows_of(table.read()) == [(None, 4), (1, 4), (2, 3), *[(key, 2) for key in range(3, 3000)]]
-    assert rows_of(table.read_keys(local_frame(spark, [(1,)], "id bigint"), before=1)) == [(1, 2)]
+    wanted = [(None, 4), (1, 4), (2, 3), *[(key, 2) for key in range(3, 3000)]]
+    assert rows_of(table.read()) == wanted
+    assert rows_of(table.read_keys(local_frame(spark, [(1,)], "id bigint"), before=2)) == [(1, 3)]
+    table.compact()
+    assert rows_of(table.read()) == wanted
+    assert list(tmp_path.glob("batched/counts/*/*")) == [tmp_path / "batched/counts/snapshots/batch=2"]
+
+
+def test_a_run_never_removes_the_folders_of_another(spark, tmp_path):
+    for batch_id in (0, 1):
+        table = MergeTable(Store(spark, tmp_path), "ids", "id bigint", ["id"], lambda rows: rows.distinct())
+        table.upsert(batch_id, spark.range(batch_id + 1))
+        table.compact()
+    assert sorted(folder.name for folder in tmp_path.glob("batched/ids/*/*")) == ["batch=0", "batch=1"]
+    assert rows_of(table.read()) == [(0,), (1,)]
 
 
 def test_an_unfinished_batch_is_invisible(spark, tmp_path):
