@@ -22,6 +22,11 @@ class RiskThresholds:
     inactive_days_medium: int = 10
     inactive_days_high: int = 21
 
+    def are_in_order(self) -> bool:
+        """Whether neither lower edge lies above its upper one."""
+        sessions_in_order = self.low_sessions_threshold <= self.high_sessions_threshold
+        return sessions_in_order and self.inactive_days_medium <= self.inactive_days_high
+
 
 DEFAULT_THRESHOLDS = RiskThresholds()
 
@@ -64,7 +69,7 @@ def segment_of_bands() -> Column:
     )
 
 
-def _idle_or_rare(days: int, sessions: int) -> str:
+def _idle_or_rare(days: int | str, sessions: int | str) -> str:
     return f"days_since_last_login > {days} OR watch_sessions_per_week <= {sessions}"
 
 
@@ -76,6 +81,14 @@ def risk_segment(limits: RiskThresholds = DEFAULT_THRESHOLDS) -> Column:
     )
 
 
+def risk_segment_under(thresholds: str) -> Column:
+    """``risk_segment`` under the thresholds that each row has in a struct column."""
+    return _segment(
+        high=_idle_or_rare(f"{thresholds}.inactive_days_high", f"{thresholds}.low_sessions_threshold"),
+        medium=_idle_or_rare(f"{thresholds}.inactive_days_medium", f"{thresholds}.high_sessions_threshold"),
+    )
+
+
 def churn_rules(limits: RiskThresholds = DEFAULT_THRESHOLDS) -> dict[str, Column]:
     """The business's rules of thumb, each as a yes-or-no prediction of churn."""
     return {

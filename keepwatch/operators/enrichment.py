@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keepwatch.operators.distributions import text_histogram
 from keepwatch.operators.joins import join_null_safe, lookup
-from keepwatch.runtime import union_all
+from keepwatch.runtime import concurrently, in_one_task_if_tiny, union_all, with_known_size
 
 # What a row gets where a lookup has no value for it.
 FALLBACKS = {"plan_level": 0, "region": "Unknown", "market_tier": "Unknown", "campaign": "Campaña general"}
@@ -26,7 +26,7 @@ class LookupTable:
     def by_key(self) -> DataFrame:
         """One row per key: its ``lookup_rows``, whether they differ (``ambiguous``), and one of them as ``entry``."""
         entry = f"struct({', '.join(f'`{name}`' for name in self.rows.columns if name != self.key)})"
-        return self.rows.groupBy(self.key).agg(
+        return in_one_task_if_tiny(self.rows).groupBy(self.key).agg(
             F.expr("count(*) AS lookup_rows"),
             F.expr(f"min({entry}) != max({entry}) AS ambiguous"),
             F.expr(f"min({entry}) AS entry"),
@@ -34,7 +34,8 @@ class LookupTable:
 
     def screened(self) -> "LookupTable":
         """The table with one row per key: identical rows count once, and a key with differing rows is left out."""
-        return LookupTable(self.name, self.key, self.by_key().where("NOT ambiguous").select(self.key, "entry.*"))
+        unambiguous = self.by_key().where("NOT ambiguous").select(self.key, "entry.*")
+        return LookupTable(self.name, self.key, with_known_size(unambiguous))
 
     def ambiguous_rows(self) -> DataFrame:
         """The rows that ``screened`` leaves out, in a form that all lookups share."""
@@ -44,12 +45,12 @@ class LookupTable:
 
 def plan_lookup(plans: DataFrame) -> LookupTable:
     """The plan levels, by subscription type."""
-    return LookupTable("plans", "subscription_type", plans)
+    return LookupTable("plans", "subscription_type", plans.select("subscription_type", "plan_level"))
 
 
 def region_lookup(regions: DataFrame) -> LookupTable:
     """The sales regions and market tiers, by country."""
-    return LookupTable("regions", "country", regions)
+    return LookupTable("regions", "country", regions.select("country", "region", "market_tier"))
 
 
 def genre_lookup(offers: DataFrame) -> LookupTable:
@@ -66,7 +67,7 @@ class Lookups(NamedTuple):
 
     def screened(self) -> "Lookups":
         """Lookups that can never multiply a subscriber row."""
-        return Lookups(*[table.screened() for table in self])
+        return Lookups(*concurrently(self.plans.rows.sparkSession, [table.screened for table in self]))
 
     def ambiguous_rows(self) -> DataFrame:
         """The rows of all lookups whose key has differing rows."""

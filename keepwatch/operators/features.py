@@ -75,13 +75,15 @@ def clean_users(
     ``chosen`` narrows the result to some rows of ``valid`` and may put columns of its own in front. Ranks and
     the median stay those of all users.
     """
-    rows, screened = valid if chosen is None else chosen, lookups.screened()
-    scored, default_score = concurrently(
-        valid.sparkSession,
-        [lambda: with_engagement(rows, among=valid), lambda: median_genre_score(valid, [screened.genres])],
-    )
+
+    def screened_lookups() -> tuple[Lookups, float | None]:
+        screened = lookups.screened()
+        return screened, median_genre_score(valid, [screened.genres])
+
+    rows = valid if chosen is None else chosen
+    scored, enriching = concurrently(valid.sparkSession, [lambda: with_engagement(rows, among=valid), screened_lookups])
     leading = [name for name in rows.columns if name not in valid.columns]
-    return with_row_features(enrich(scored, screened, default_score), limits).select(*leading, *CLEAN_USER_COLUMNS)
+    return with_row_features(enrich(scored, *enriching), limits).select(*leading, *CLEAN_USER_COLUMNS)
 
 
 def with_churn_label(users: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import double_array
 from keepwatch.operators.distributions import histogram
-from keepwatch.operators.joins import lookup
+from keepwatch.operators.joins import fits_broadcast, lookup
 from keepwatch.operators.running import sum_before
-from keepwatch.runtime import concurrently, with_known_size
+from keepwatch.runtime import concurrently, materialize, with_known_size
 
 # Half a grid step plus the sketch's rank error keeps every estimate within 0.002 of the true rank.
 _GRID_STEPS = 500
@@ -27,8 +27,8 @@ def with_percentile_ranks(df: DataFrame, ranks: Mapping[str, str], among: DataFr
     """Add the exact percentile rank of each column in ``ranks`` under the name that it maps to.
 
     Rows rank among themselves, or ``among`` a table of which they are a part. Null and NaN are not counted
-    and get a null rank. Only distinct values are sorted; the rows take their rank by lookup and move only
-    for a column with too many distinct values to broadcast.
+    and get a null rank. Only distinct values are sorted; the rows take their rank by lookup. Columns with too
+    many distinct values to broadcast are ranked together in a narrow frame, so the rows move at most once.
     """
     values = {name: f"nanvl(double(`{name}`), NULL)" for name in ranks}
     ranked = sum_before(histogram(df if among is None else among, values), "row_count", ["column_name"], ["value"])
@@ -38,11 +38,17 @@ def with_percentile_ranks(df: DataFrame, ranks: Mapping[str, str], among: DataFr
         mean_rank = "before + (row_count + 1) / 2"
         return with_known_size(own_values.selectExpr(f"value AS _{name}", f"({mean_rank}) / total AS {ranks[name]}"))
 
-    tables = concurrently(df.sparkSession, [partial(rank_table, name) for name in ranks])
+    tables = dict(zip(ranks, concurrently(df.sparkSession, [partial(rank_table, name) for name in ranks]), strict=True))
     result = keyed = df.selectExpr("*", *[f"{value} AS _{name}" for name, value in values.items()])
-    for name, table in zip(ranks, tables, strict=True):
+    if len(large := [name for name in ranks if not fits_broadcast(tables[name])]) > 1:
+        keys = [f"_{name}" for name in large]
+        narrow = combinations = materialize(keyed.select(*keys).distinct())
+        for name in large:
+            narrow = lookup(narrow, tables.pop(name), f"_{name}", skew_from=combinations)
+        result = lookup(keyed, with_known_size(narrow), keys, null_safe=True)
+    for name, table in tables.items():
         result = lookup(result, table, f"_{name}", skew_from=keyed)
-    return result.drop(*[f"_{name}" for name in ranks])
+    return result.select(*df.columns, *ranks.values())
 
 
 def with_estimated_ranks(df: DataFrame, ranks: Mapping[str, str]) -> DataFrame:

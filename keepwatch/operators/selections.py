@@ -94,9 +94,8 @@ def panels(users: DataFrame, filters: DataFrame) -> DataFrame:
 def watch_time_boxes(users: DataFrame, filters: DataFrame) -> DataFrame:
     """The exact box plot of watch time per filter and churn label."""
     group = ["filter_id", "churned"]
-    # Hardly two users of a cell share a value, so here the counting comes after the match, within the same task.
-    minutes = selected(users.selectExpr(*CELL, "avg_watch_time_minutes AS value"), filters)
-    counts = materialize(minutes.groupBy(*group, "value").agg(F.count("*").alias("row_count")))
+    by_cell = users.groupBy(*CELL, F.col("avg_watch_time_minutes").alias("value")).count()
+    counts = materialize(selected(by_cell, filters).groupBy(*group, "value").agg(F.sum("count").alias("row_count")))
     return distributions.box_plots(counts, group).selectExpr(
         *group,
         "value_count AS usuarios",

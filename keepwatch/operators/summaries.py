@@ -1,24 +1,43 @@
 """The published summary tables and the business reports."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keepwatch.functions.numbers import exact_amount
-from keepwatch.functions.risk import HIGH_RISK, RiskThresholds, active_fee, has_churned, risk_segment
+from keepwatch.functions.risk import (
+    HIGH_RISK,
+    RiskThresholds,
+    active_fee,
+    has_churned,
+    risk_segment,
+    risk_segment_under,
+)
 from keepwatch.operators.top import top_rows
 from keepwatch.outputs import CHURN_TABLES, SUMMARY_METRICS
+from keepwatch.runtime import in_one_task_if_tiny, materialize
 
 
-def headline_metrics(users: DataFrame) -> DataFrame:
-    """One row: users, churn, mean watch time and active revenue. Halves round to even."""
-    totals = users.agg(
-        F.count("*").alias("total_users"),
-        F.count_if(has_churned()).alias("churn_users"),
+def _cells(users: DataFrame, *columns: str) -> DataFrame:
+    """The users, minutes and active revenue of each combination of these columns and the churn label."""
+    return users.groupBy(*columns, "churned").agg(
+        F.count("*").alias("users"),
         F.sum(exact_amount(F.col("avg_watch_time_minutes"))).alias("minutes"),
         F.sum(exact_amount(active_fee())).alias("revenue"),
     )
+
+
+def headline_metrics(users: DataFrame) -> DataFrame:
+    """One row: users, churn, mean watch time and active revenue. Halves round to even."""
+    return _headline_of_cells(_cells(users))
+
+
+def _headline_of_cells(cells: DataFrame) -> DataFrame:
+    totals = cells.agg(
+        F.zeroifnull(F.sum("users")).alias("total_users"),
+        F.zeroifnull(F.sum(F.when(has_churned(), F.col("users")))).alias("churn_users"),
+        F.sum("minutes").alias("minutes"),
+        F.sum("revenue").alias("revenue"),
+    )
     return totals.selectExpr(
         "total_users",
         "churn_users",
@@ -48,9 +67,13 @@ def churn_shares(users: DataFrame, column: str, *more: Column) -> DataFrame:
 
 
 def summary_tables(clean_users: DataFrame) -> dict[str, DataFrame]:
-    """The five tables that the load publishes beside the clean users."""
-    by_column = {table: churn_counts(clean_users, column) for table, column in CHURN_TABLES.items()}
-    return {SUMMARY_METRICS: headline_metrics(clean_users)} | by_column
+    """The five tables that the load publishes beside the clean users, from a single aggregation of them."""
+    cells = in_one_task_if_tiny(materialize(_cells(clean_users, *CHURN_TABLES.values())))
+    by_column = {
+        table: cells.groupBy(column, "churned").agg(F.sum("users").alias("users")).orderBy(column, "churned")
+        for table, column in CHURN_TABLES.items()
+    }
+    return {SUMMARY_METRICS: _headline_of_cells(cells)} | by_column
 
 
 def retention_targets(users: DataFrame, per_campaign: int) -> DataFrame:
@@ -98,21 +121,19 @@ def churn_by_engagement_band(users: DataFrame) -> DataFrame:
     )
 
 
-def threshold_impact(users: DataFrame, current: RiskThresholds, versions: Mapping[int, RiskThresholds]) -> DataFrame:
-    """Users per risk segment under the current thresholds and under each version, keyed by its try_order.
+def threshold_impact(users: DataFrame, current: RiskThresholds, versions: DataFrame) -> DataFrame:
+    """Users per risk segment under the current thresholds and under the ``thresholds`` of each ``try_order``.
 
-    Users are first counted per pair of sessions and idle days, so the versions cost nothing per user.
+    Valid users have at most 101 by 366 pairs of sessions and idle days. The counts of those pairs travel to the
+    versions as one bounded list, so the versions cost nothing per user and there may be any number of them.
     """
-
-    def outcome(try_order: int, limits: RiskThresholds) -> Column:
-        return F.struct(F.lit(try_order).cast("bigint").alias("try_order"), risk_segment(limits).alias("new_segment"))
-
     cells = users.groupBy("watch_sessions_per_week", "days_since_last_login").agg(
         F.count("*").alias("users"), F.count_if(has_churned()).alias("churn_users")
     )
-    outcomes = F.inline(F.array(*[outcome(try_order, limits) for try_order, limits in versions.items()]))
     return (
-        cells.select("users", "churn_users", risk_segment(current).alias("current_segment"), outcomes)
+        versions.select("try_order", "thresholds", cells.select(F.collect_list(F.struct("*"))).scalar().alias("cells"))
+        .select("try_order", "thresholds", F.inline("cells"))
+        .withColumns({"current_segment": risk_segment(current), "new_segment": risk_segment_under("thresholds")})
         .groupBy("try_order", "current_segment", "new_segment")
         .agg(F.sum("users").alias("users"), F.sum("churn_users").alias("churn_users"))
     )

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepwatch.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds, activity_level, risk_segment
+from keepwatch.functions.risk import DEFAULT_THRESHOLDS, RiskThresholds, activity_level
 from keepwatch.operators import features, summaries, versions
 from keepwatch.outputs import CHURN_TABLES, SUMMARY_METRICS
 from keepwatch.sources.inputs import Inputs
-from keepwatch.sources.rules import usable_rules
+from keepwatch.sources.rules import parse_documents
 from keepwatch.sources.store import Store
 
 _RISK_INPUTS = ("watch_sessions_per_week", "days_since_last_login")
@@ -44,7 +44,7 @@ def churn_by_plan(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def risk_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the churned and staying users per risk segment, under the rules in force."""
     inputs = Inputs(spark, data_dir)
-    users = inputs.valid_subscribers().withColumn("churn_risk_segment", risk_segment(inputs.thresholds))
+    users = features.with_risk_bands(inputs.valid_subscribers(), inputs.thresholds)
     return _publish_counts(users, "risk_segments", output_dir)
 
 
@@ -61,8 +61,8 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users would change risk segment if another usable rules document came into force."""
     inputs = Inputs(spark, data_dir)
-    thresholds = {rules.try_order: rules.thresholds for rules in usable_rules(inputs.table("rule_documents"))}
-    return summaries.threshold_impact(inputs.valid_subscribers(), thresholds[min(thresholds)], thresholds)
+    documents = parse_documents(inputs.table("rule_documents")).where("usable")
+    return summaries.threshold_impact(inputs.valid_subscribers(), inputs.thresholds, documents)
 
 
 def risk_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

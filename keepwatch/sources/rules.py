@@ -3,7 +3,7 @@
 import http.client
 import logging
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -19,8 +19,6 @@ from keepwatch.schema import INPUT_TYPES, ddl
 
 logger = logging.getLogger(__name__)
 
-# The parts are declared as variants, so that one value of the wrong JSON type spoils only itself.
-DOCUMENT_SCHEMA = "struct<version: variant, genre_priority: variant, risk_rules: variant, end_of_text: variant>"
 OFFER_TYPES = {"favorite_genre": "string", "genre_priority_score": "double", "campaign": "string"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -45,29 +43,42 @@ class BusinessRules:
         return local_frame(spark, numbered, ddl({"entry_no": "int"} | OFFER_TYPES))
 
 
-def _typed(variant: str, path: str, kind: str) -> str:
-    """SQL for the value at ``path`` if its JSON type suits ``kind``, else null."""
-    json_type = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    return f"IF({json_type} RLIKE '{_JSON_TYPES[kind]}', try_variant_get({variant}, '{path}', '{kind}'), NULL)"
+def _variants(names: Iterable[str]) -> str:
+    """A struct of these fields. As variants, one of the wrong JSON type spoils only itself; others are never parsed."""
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
+
+
+def _typed(variant: str, kind: str) -> str:
+    """SQL for the value if its JSON type suits ``kind``, else null."""
+    suits = f"schema_of_variant({variant}) RLIKE '{_JSON_TYPES[kind]}'"
+    return f"IF({suits}, try_variant_get({variant}, '$', '{kind}'), NULL)"
+
+
+def _part(name: str, kind: str) -> str:
+    return f"from_json(body, 'struct<{name}: {kind}>').{name}"
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add to each source whether its body is ``usable``, and its ``version``, ``offers`` and ``thresholds``."""
     # The JSON reader stops after the first value. A marker behind the body shows that it was read to its end.
     framed = F.concat(F.lit("["), "body", F.lit(', {"end_of_text": true}]'))
-    parsed = documents.withColumn("parts", F.from_json(framed, f"array<{DOCUMENT_SCHEMA}>", _STRICT_JSON))
-
-    offer = ", ".join(f"{_typed('entry', f'$.{name}', kind)} AS {name}" for name, kind in OFFER_TYPES.items())
-    thresholds = ", ".join(
-        f"coalesce({_typed('get(parts, 0).risk_rules', f'$.{name}', 'int')}, {default}) AS {name}"
-        for name, default in asdict(DEFAULT_THRESHOLDS).items()
-    )
+    parsed = documents.withColumn("parts", F.from_json(framed, f"array<{_variants(['end_of_text'])}>", _STRICT_JSON))
+
+    # An entry is taken apart from its text. Its variant only shows whether that text was a JSON string.
+    entries = f"""zip_with(
+        {_part("genre_priority", "array<string>")},
+        coalesce(try_cast({_part("genre_priority", "variant")} AS ARRAY<VARIANT>), array()),
+        (text, whole) -> IF(schema_of_variant(whole) = 'STRING', NULL, from_json(text, '{_variants(OFFER_TYPES)}')))"""
+    offer = ", ".join(f"{_typed(f'entry.{name}', kind)} AS {name}" for name, kind in OFFER_TYPES.items())
+    defaults = asdict(DEFAULT_THRESHOLDS)
+    limits = _part("risk_rules", _variants(defaults))
+    thresholds = [f"coalesce({_typed(f'{limits}.{name}', 'int')}, {defaults[name]}) AS {name}" for name in defaults]
     return parsed.selectExpr(
         *documents.columns,
         r"(body RLIKE r'\A\s*\{' AND size(parts) = 2 AND get(parts, 1).end_of_text IS NOT NULL) IS TRUE AS usable",
-        f"{_typed('get(parts, 0).version', '$', 'string')} AS version",
-        f"transform(try_cast(get(parts, 0).genre_priority AS ARRAY<VARIANT>), entry -> struct({offer})) AS offers",
-        f"struct({thresholds}) AS thresholds",
+        f"{_typed(_part('version', 'variant'), 'string')} AS version",
+        f"transform({entries}, entry -> struct({offer})) AS offers",
+        f"struct({', '.join(thresholds)}) AS thresholds",
     )
 
 
@@ -90,6 +101,8 @@ def usable_rules(documents: DataFrame) -> Iterator[BusinessRules]:
             found = True
             offers = tuple(tuple(offer) for offer in source.offers or ())
             thresholds = RiskThresholds(**source.thresholds.asDict())
+            if not thresholds.are_in_order():
+                logger.warning("Rules source %s has inverted thresholds, so a band is empty.", source.try_order)
             yield BusinessRules(source.try_order, source.version, offers, thresholds, source.body)
         else:
             logger.warning("Skipped rules source %s (%s): not a JSON object.", source.try_order, source.origin)
