@@ -11,24 +11,24 @@ from pyspark.sql import SparkSession
 
 from keepwatch import catalog
 from keepwatch.errors import KeepwatchError
+from keepwatch.outputs import USER_SCORES
 from keepwatch.plans import serving, streams
-from keepwatch.plans.csv_intake import read_exports
+from keepwatch.plans.csv_intake import load_exports
 from keepwatch.plans.load import run_load
-from keepwatch.plans.training import run_refresh, run_training
+from keepwatch.plans.recurring import run_update
+from keepwatch.plans.training import run_training
 from keepwatch.sources.exports import read_export_files
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
 
 
-def _inputs(options: argparse.Namespace, store: Store) -> Inputs:
-    inputs = Inputs(store.spark, options.data, options.rules)
-    if options.csv:
-        return inputs.replacing(subscribers=read_exports(read_export_files(store.spark, options.csv), store))
-    return inputs
-
-
 def _load(options: argparse.Namespace, store: Store) -> dict:
-    return run_load(_inputs(options, store), store, strict=options.strict)
+    inputs = Inputs(store.spark, options.data, options.rules)
+    choices = {"strict": options.strict, "keep_extras": options.keep_extras}
+    if not options.csv:
+        return run_load(inputs, store, **choices)
+    lines = read_export_files(store.spark, options.csv, multiline=options.multiline)
+    return load_exports(lines, inputs, store, **choices)
 
 
 def _train(options: argparse.Namespace, store: Store) -> dict:
@@ -36,7 +36,20 @@ def _train(options: argparse.Namespace, store: Store) -> dict:
 
 
 def _refresh(options: argparse.Namespace, store: Store) -> dict:
-    return run_refresh(_inputs(options, store), store)
+    return _load(options, store) | run_training(store)
+
+
+def _update(options: argparse.Namespace, store: Store) -> dict:
+    return run_update(Inputs(store.spark, options.data), store)
+
+
+def _score(_: argparse.Namespace, store: Store) -> dict:
+    serving.publish_scores(store)
+    return {USER_SCORES: store.path("tables", USER_SCORES)}
+
+
+def _show(options: argparse.Namespace, store: Store) -> list:
+    return [row.asDict(recursive=True) for row in store.read_table(options.table).take(options.rows)]
 
 
 def _status(_: argparse.Namespace, store: Store) -> dict:
@@ -51,7 +64,7 @@ def _predict(options: argparse.Namespace, store: Store) -> dict:
 
 def _follow(options: argparse.Namespace, store: Store) -> dict:
     inputs = Inputs(store.spark, options.data)
-    streams.follow(options.job, inputs, store, options.landing, options.every).awaitTermination()
+    streams.follow(options.job, inputs, store, options.landing, options.every)
     return {options.job: store.path("batched", options.job)}
 
 
@@ -76,13 +89,20 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load, "publish the clean users and the summary tables", reads_data=True)
-    load.add_argument("--strict", action="store_true", help="refuse the load if any subscriber is invalid")
     refresh = command("refresh", _refresh, "load, then train", reads_data=True)
     for loading in (load, refresh):
         loading.add_argument("--csv", help="a CSV export, or a folder of them, to read instead of the subscribers")
         loading.add_argument("--rules", help="a file or HTTP address to ask for the business rules first")
+        loading.add_argument("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+        loading.add_argument("--keep-extras", action="store_true", help="carry unknown columns through")
+        loading.add_argument("--strict", action="store_true", help="refuse the load if any subscriber is invalid")
+    command("update", _update, "merge the update feed and republish the load's outputs", reads_data=True)
+    command("score", _score, "score all stored users with the saved models, without training")
+    show = command("show", _show, "print the first rows of a stored table")
+    show.add_argument("table")
+    show.add_argument("--rows", type=int, default=100, help="how many rows to print")
     train = command("train", _train, "train the three models on the stored clean users")
-    train.add_argument("--sample", type=int, help="train on a stratified sample of this many users")
+    train.add_argument("--sample", type=int, help="fit the churn classifiers on a sample of this many users")
     command("status", _status, "say whether the store and the models are there")
     command("predict", _predict, "predict churn and watch time for one user").add_argument("user", type=int)
     follow = command("follow", _follow, "run a streaming job on the files that land in a folder", reads_data=True)
@@ -110,5 +130,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except KeepwatchError as failure:
         print(failure, file=sys.stderr)
         return 1
-    print(json.dumps(outcome, indent=2, ensure_ascii=False))
+    print(json.dumps(outcome, indent=2, ensure_ascii=False, default=str))
     return 0

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from keepwatch.errors import MissingColumnsError, ValidationError
 from keepwatch.functions.validity import has_bad_label, is_legal, is_missing, is_out_of_range, record_defect
-from keepwatch.operators.joins import by_group_size
-from keepwatch.runtime import materialize
+from keepwatch.operators.joins import by_group_size, lookup
+from keepwatch.runtime import materialize, with_known_size
 from keepwatch.schema import CLEAN_USER_COLUMNS, LEGAL_RANGES, SUBSCRIBER_COLUMNS
 
 
@@ -44,29 +44,34 @@ def valid_subscribers(subscribers: DataFrame) -> DataFrame:
     )
 
 
-def screen(subscribers: DataFrame) -> DataFrame:
+def screen(subscribers: DataFrame, *, count_copies: bool = False) -> DataFrame:
     """One row per distinct record, with the ``reason`` for rejecting it, which is null for valid subscribers.
 
-    The records are shuffled once, and the result is stored for its several readers.
+    With ``count_copies`` it also says how many ``copies`` there are. The records are shuffled once, and the result is
+    stored for its several readers.
     """
     require_columns(subscribers, SUBSCRIBER_COLUMNS, "subscribers")
     records = nan_to_null(subscribers.select(*SUBSCRIBER_COLUMNS))
     counted = by_group_size(records, ["user_id"], _versions_of_ordinary_ids, _versions_of_hot_ids)
     reason = F.when(F.col("versions") > 1, "duplicate_id").otherwise(record_defect())
-    return materialize(counted.select(*SUBSCRIBER_COLUMNS, reason.alias("reason")))
+    return materialize(counted.select(*SUBSCRIBER_COLUMNS, *["copies"] * count_copies, reason.alias("reason")))
+
+
+def _different(records: DataFrame) -> DataFrame:
+    return records.groupBy(*SUBSCRIBER_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def _versions_of_ordinary_ids(records: DataFrame) -> DataFrame:
     """The distinct records with the number of ``versions`` of their id. One partitioning serves both steps."""
     versions = F.count("user_id").over(Window.partitionBy("user_id"))
-    return records.repartition("user_id").distinct().withColumn("versions", versions)
+    return _different(records.repartition("user_id")).withColumn("versions", versions)
 
 
 def _versions_of_hot_ids(records: DataFrame) -> DataFrame:
-    """The same for a bounded number of ids whose records must stay spread over many tasks."""
-    different = materialize(records.distinct())
+    """The same for the few ids whose records must stay spread over many tasks."""
+    different = materialize(_different(records))
     versions = different.groupBy("user_id").agg(F.count("user_id").alias("versions"))
-    return different.join(F.broadcast(versions), "user_id", "left")
+    return lookup(different, with_known_size(versions), "user_id")
 
 
 def batch_verdicts(records: DataFrame, batch: str) -> DataFrame:

@@ -20,6 +20,7 @@ WATCH_TIME_REGRESSOR = "watch_time_regressor"
 USER_SEGMENTER = "user_segmenter"
 MODELS = (CHURN_CLASSIFIER, WATCH_TIME_REGRESSOR, USER_SEGMENTER)
 CLASSIFIER_CHOICES = "classifier_choices"
+USER_SCORES = "user_scores"
 # The stream's model, which reads raw records rather than clean users.
 RECORD_CLASSIFIER = "record_churn_classifier"
 

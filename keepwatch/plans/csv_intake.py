@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepwatch.operators.extras import EXTRAS
 from keepwatch.operators.joins import lookup
+from keepwatch.operators.screening import screen
 from keepwatch.outputs import CLEAN_USERS
-from keepwatch.plans.load import run_load
+from keepwatch.plans.load import publish_screening, run_load
 from keepwatch.runtime import concurrently, scratch_scope
 from keepwatch.sources import exports
 from keepwatch.sources.inputs import Inputs
 from keepwatch.sources.store import Store
 
 
-def read_exports(lines: DataFrame, store: Store) -> DataFrame:
+def read_exports(lines: DataFrame, store: Store, *, keep_extras: bool = False) -> DataFrame:
     """The typed records of export lines. Malformed lines and files that lack columns go to quarantine."""
     headers = exports.file_headers(lines)
-    parsed = exports.parse_and_store(lines, headers)
+    extras = exports.extra_names(headers) if keep_extras else []
+    parsed = exports.parse_and_store(lines, headers, extras)
     concurrently(
         store.spark,
         [
@@ -22,7 +25,27 @@ def read_exports(lines: DataFrame, store: Store) -> DataFrame:
             lambda: store.write_table("quarantined_files", exports.unreadable_files(headers)),
         ],
     )
-    return exports.records(parsed)
+    return exports.records(parsed, extras)
+
+
+@scratch_scope()
+def load_exports(
+    lines: DataFrame, inputs: Inputs, store: Store, *, strict: bool = False, keep_extras: bool = False
+) -> dict[str, str]:
+    """``run_load`` with the records of these export lines as its subscribers."""
+    records = read_exports(lines, store, keep_extras=keep_extras)
+    subscribers = records if EXTRAS in records.columns else records.drop("file_id", "line_no")
+    return run_load(inputs.replacing(subscribers=subscribers), store, strict=strict, keep_extras=keep_extras)
+
+
+@scratch_scope()
+def screen_csv_files(path: str, store: Store) -> DataFrame:
+    """Screen ordinary CSV files, whose quoted fields may hold line breaks, as one set of records.
+
+    The valid records are stored and the others quarantined. Returns each distinct one with its copies and reason.
+    """
+    records = read_exports(exports.read_export_files(store.spark, path, multiline=True), store)
+    return publish_screening(screen(records, count_copies=True), store)
 
 
 def read_subscriber_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,13 +53,12 @@ def read_subscriber_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_exports(Inputs(spark, data_dir).table("export_lines"), Store(spark, output_dir))
 
 
-@scratch_scope()
 def etl_from_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules_source: str | None = None
 ) -> DataFrame:
     """Run the load on the records of all export files together, and return the clean users that it published."""
     inputs, store = Inputs(spark, data_dir, rules_source), Store(spark, output_dir)
-    run_load(inputs.replacing(subscribers=read_exports(inputs.table("export_lines"), store)), store)
+    load_exports(inputs.table("export_lines"), inputs, store)
     return store.read_table(CLEAN_USERS)
 
 

@@ -5,6 +5,7 @@ no step gathers a file in one task.
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,20 +13,46 @@ from pyspark.sql import functions as F
 from keepwatch import files
 from keepwatch.errors import SourceNotFoundError
 from keepwatch.functions.csv_text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, typed_sql
+from keepwatch.operators.extras import EXTRAS, free_names
 from keepwatch.operators.joins import lookup
+from keepwatch.operators.running import sum_before
 from keepwatch.operators.screening import batch_verdicts
 from keepwatch.runtime import materialize, with_known_size
-from keepwatch.schema import SUBSCRIBER_COLUMNS, SUBSCRIBER_TYPES
+from keepwatch.schema import CLEAN_USER_COLUMNS, SUBSCRIBER_COLUMNS, SUBSCRIBER_TYPES
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _REQUIRED = f"array({', '.join(repr(name) for name in SUBSCRIBER_COLUMNS)})"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, as export lines with a ``file_path``, of which file_id is a hash."""
+def read_export_files(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them, as export lines with a ``file_path``, of which file_id is a hash.
+
+    With ``multiline``, a line break inside quotes belongs to its field and each record is one export line. Leave it off
+    for files with one record per line, where a stray quote then spoils only its own line.
+    """
     if not files.exists(spark, path):
         raise SourceNotFoundError(f"The CSV export was not found at {path}")
-    return numbered_lines(with_file_positions(spark.read.text(str(path))))
+    text = spark.read.text(str(path), lineSep="\n" if multiline else None, recursiveFileLookup=True)
+    lines = numbered_lines(with_file_positions(text))
+    return _whole_records(lines) if multiline else lines
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join each line that leaves a quote open with those up to the one that closes it. Files stay split over tasks.
+
+    Only a line with an odd number of quotes opens or closes. The lines after a quote that never closes stay apart.
+    """
+    marked = lines.withColumn("odd", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
+    counted = materialize(sum_before(marked, "odd", ["file_id"], ["line_no"]))
+    is_part = F.expr("(odd = 1 OR before % 2 = 1) AND before div 2 < total div 2")
+    joined = (
+        counted.where(is_part)
+        .groupBy("file_id", "file_path", F.expr("before div 2"))
+        .agg(F.min("line_no").alias("line_no"), F.expr("sort_array(collect_list(struct(line_no, line))) AS parts"))
+        .withColumn("line", F.array_join("parts.line", "\n"))
+    )
+    records = counted.where(~is_part).select(*lines.columns).unionByName(joined.select(*lines.columns))
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
 
 def with_file_positions(text: DataFrame) -> DataFrame:
@@ -75,11 +102,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def extra_names(headers: DataFrame) -> list[str]:
+    """The columns of the readable files that the clean users do not have, in the order in which they first appear."""
+    named = headers.where("array_size(missing) = 0").selectExpr("file_id", "posexplode(names) AS (place, name)")
+    first_seen = named.groupBy("name").agg(F.min(F.struct("file_id", "place")).alias("first")).orderBy("first")
+    return free_names([row.name for row in first_seen.collect()], CLEAN_USER_COLUMNS)
+
+
+def _data_lines(lines: DataFrame, headers: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The non-empty lines after each header, with their ``fields`` and whether they are ``malformed``."""
-    layouts = headers.selectExpr(
-        "file_id", "header_no", "places", "array_size(names) AS width", "array_size(missing) = 0 AS complete"
-    )
+    extra_places = F.array(*[F.array_position("names", F.lit(name)) for name in extras]).cast("array<int>")
+    shape = F.expr("array_size(names) AS width"), F.expr("array_size(missing) = 0 AS complete")
+    layouts = headers.select("file_id", "header_no", "places", *shape, extra_places.alias("extra_places"))
     return (
         lookup(lines.where("line != ''"), layouts, "file_id", "inner")
         .where("line_no > header_no")
@@ -89,8 +123,8 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every data line with its typed subscriber columns.
+def parse_lines(lines: DataFrame, headers: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """Every data line with its typed subscriber columns, and the list ``extra_fields`` of the columns ``extras``.
 
     ``defect`` is malformed or missing_columns for a line that gives no record, and otherwise null.
     """
@@ -105,18 +139,21 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         for kind, fields in by_kind.items()
     ]
     defect = "CASE WHEN malformed THEN 'malformed' WHEN NOT complete THEN 'missing_columns' END AS defect"
-    typed = _data_lines(lines, headers).selectExpr("file_id", "line_no", "line", defect, *arrays)
-    return typed.selectExpr("file_id", "line_no", "line", "defect", *columns)
+    extra = f"transform(extra_places, place -> {typed_sql('get(fields, place - 1)', 'string')}) AS extra_fields"
+    typed = _data_lines(lines, headers, extras).selectExpr("file_id", "line_no", "line", defect, *arrays, extra)
+    return typed.selectExpr("file_id", "line_no", "line", "defect", *columns, "extra_fields")
 
 
-def parse_and_store(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_and_store(lines: DataFrame, headers: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """``parse_lines``, computed once for a job with several outputs. Only unreadable lines keep their text."""
-    return materialize(parse_lines(lines, headers).withColumn("line", F.expr("IF(defect IS NULL, NULL, line)")))
+    return materialize(parse_lines(lines, headers, extras).withColumn("line", F.expr("IF(defect IS NULL, NULL, line)")))
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """The subscriber records among parsed lines, with the place that each came from."""
-    return parsed.where("defect IS NULL").select("file_id", "line_no", *SUBSCRIBER_COLUMNS)
+def records(parsed: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """The subscriber records among parsed lines, with the place that each came from and a struct of any ``extras``."""
+    named = [F.col("extra_fields")[place].alias(name) for place, name in enumerate(extras)]
+    carried = [F.struct(*named).alias(EXTRAS)] if extras else []
+    return parsed.where("defect IS NULL").select("file_id", "line_no", *SUBSCRIBER_COLUMNS, *carried)
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from keepwatch import catalog, cli
 from keepwatch.sources.store import Store
 from keepwatch.streaming.current_users import RiskAlerts
 from tests.awkward import behaviour
-from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, rows_of, update, write_tables
+from tests.support import HEADER, assert_same_table, by_sql, csv_line, frame, rows_of, subscriber, update, write_tables
 
 
-def test_from_a_csv_export_to_a_prediction(spark, tmp_path, capsys):
+def test_from_a_csv_export_to_scores_that_leave_the_saved_models_untouched(spark, tmp_path, capsys):
     def run(*arguments: str) -> dict:
         assert cli.main([*arguments, "--store", str(tmp_path / "store")]) == 0
         return json.loads(capsys.readouterr().out)
@@ -20,6 +20,20 @@ def test_from_a_csv_export_to_a_prediction(spark, tmp_path, capsys):
     assert not run("status")["churn_classifier"]
     assert "churn_classifier" in run("train", "--sample", "100")
     assert run("predict", "149")["churn"]["prediccion_churn"] in ("Yes", "No")
+    assert sum(row["usuarios"] for row in run("show", "confusion_matrix_best_model")) in (20, 21)
+    assert sum(row["usuarios"] for row in run("show", "cluster_summary")) == 150
+
+    def model_files() -> dict:
+        kept = [*tmp_path.glob("store/models/**/*"), *tmp_path.glob("store/tables/model_metrics_*/*")]
+        return {path: path.stat().st_mtime_ns for path in kept}
+
+    before, changed = model_files(), [update(1, 7, 1, 1, country="Newland"), update(2, 8, None, 2)]
+    run("update", "--data", write_tables(tmp_path / "later", subscribers=[subscriber(1)], subscriber_updates=changed))
+    run("score")
+    scores = run("show", "user_scores")
+    assert sorted(row["user_id"] for row in scores) == [1, 7]
+    assert all(value is not None for row in scores for value in row.values())
+    assert model_files() == before
 
 
 def test_any_job_can_be_run_by_name(spark, small_tables, tmp_path, capsys):
