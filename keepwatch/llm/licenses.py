@@ -1,8 +1,8 @@
 """Finding licence notices by conditional compression.
 
-A candidate block is a stretch of text that is dense in the templates' word pairs. It is compressed with each template
-as a Zstandard raw dictionary, and the templates that save the most bytes are the likely ones. Compression hardly
-notices a changed version number or an added "not", so the winners are then compared with the block word by word.
+A candidate block is a stretch of text that has a cue and is dense in the templates' word pairs. It is compressed with
+each template as a Zstandard raw dictionary, and the templates that save the most bytes are the likely ones. Compression
+hardly notices a changed version number or an added "not", so the winners are then compared with the block word by word.
 """
 
 import re
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cached_property
 from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed"}
 _DECISIVE_WORDS = frozenset(
     "no not never only except without lesser affero nc nd sa noncommercial noderivatives sharealike".split()
 )
+_SPAN = attrgetter("span_start", "span_end")
 _LONGEST_GAP = 12
 _COMPRESSION_LEVEL = 9
 # Zstandard stores a block of a few words as it is, whatever the dictionary. With this filler it always compresses.
@@ -76,7 +78,8 @@ class LicenseScanner:
     confirmed_similarity: float = 0.9
 
     def __post_init__(self):
-        if unseen := [own.license for own in self.templates if not re.search(self.cues, own.text, re.IGNORECASE)]:
+        worded = zip(self.templates, self._wordings, strict=True)
+        if unseen := [template.license for template, words in worded if not self._has_cue(words)]:
             raise ValueError(f"The cues would hide a template of {', '.join(unseen)}.")
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -105,25 +108,39 @@ class LicenseScanner:
 
     def _scan(self, texts: Texts) -> Columns:
         cued = pc.match_substring_regex(pa.array(texts, pa.large_string()), self.cues, ignore_case=True).to_pylist()
-        found = [self._notices(text) if has_cue else [] for text, has_cue in zip(texts, cued, strict=True)]
-        return [[sorted(notices, key=lambda notice: notice.span_start) for notices in found]]
+        return [[list(self._notices(text)) if has_cue else [] for text, has_cue in zip(texts, cued, strict=True)]]
 
     def _notices(self, text: str) -> Iterator[Notice]:
-        """Take the best notice of each block, and go on with what is left on either side of it."""
+        """A text's notices in order. A long block is searched in overlapping windows, so the work stays linear."""
         found = list(_WORD.finditer(text))
-        words = _normalised([word[0] for word in found])
-        blocks = self._blocks(words, 0, len(words))
+        words, reach = _normalised([word[0] for word in found]), 2 * max(map(len, self._wordings))
+        for start, end in self._blocks(words, 0, len(words)):
+            while start < end:
+                notices = sorted(self._notices_among(words, start, min(start + 2 * reach, end)), key=_SPAN)
+                start += reach
+                for notice in [own for own in notices if own.span_start < start]:
+                    first, last = _SPAN(notice)
+                    yield notice._replace(span_start=found[first].start(), span_end=found[last - 1].end())
+                    start = max(start, last)
+
+    def _notices_among(self, words: Words, start: int, end: int) -> Iterator[Notice]:
+        """Take the best notice of each block, and go on with what is left on either side of it."""
+        blocks = self._blocks(words, start, end)
         while blocks:
             start, end = blocks.pop()
             if notice := self._best_notice(words[start:end]):
                 first, last = start + notice.span_start, start + notice.span_end
-                yield notice._replace(span_start=found[first].start(), span_end=found[last - 1].end())
+                yield notice._replace(span_start=first, span_end=last)
                 blocks += self._blocks(words, start, first) + self._blocks(words, last, end)
 
     def _blocks(self, words: Words, start: int, end: int) -> list[tuple[int, int]]:
         known = start + np.flatnonzero([pair in self._known_pairs for pair in pairwise(words[start:end])])
         runs = np.split(known, np.flatnonzero(np.diff(known) > _LONGEST_GAP) + 1)
-        return [(int(run[0]), int(run[-1]) + 2) for run in runs if len(run)]
+        dense = [(int(run[0]), int(run[-1]) + 2) for run in runs if len(run)]
+        return [(first, last) for first, last in dense if self._has_cue(words[first:last])]
+
+    def _has_cue(self, words: Words) -> bool:
+        return re.search(self.cues, " ".join(words), re.IGNORECASE) is not None
 
     def _best_notice(self, block: Words) -> Notice | None:
         spelled = _FILLER + _spelled(block)

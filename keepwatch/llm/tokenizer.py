@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import tiktoken
@@ -14,6 +16,9 @@ _FOLDER_VARIABLE = "TOKENIZER_DIR"
 _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How GPT-2 vocabularies split a text before merging bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs with or without spaces are cut, as they would overflow the splitter's stack or take quadratic time.
+_LONGEST_RUN = 10_000
+_LONG_RUN = re.compile(rf"\s{{{_LONGEST_RUN}}}|\S{{{_LONGEST_RUN}}}")
 
 
 @dataclass(frozen=True)
@@ -37,7 +42,10 @@ class BytePairTokenizer:
 
     def __call__(self, text: str) -> list[int]:
         """The text's ids followed by the end-of-text id, which is the first one free. An empty text has none."""
-        ids = self._encoding.encode_ordinary(text)
+        starts = [start for start in range(0, len(text), _LONGEST_RUN) if not start or _LONG_RUN.match(text, start)]
+        ids = []
+        for start, end in pairwise([*starts, len(text)]):
+            ids += self._encoding.encode_ordinary(text[start:end])
         if ids:
             ids.append(self._encoding.n_vocab)
         return ids

@@ -93,6 +93,12 @@ def test_the_documents_table_is_packed_whole_with_little_padding(spark, medium_t
     assert pieces.n_tokens.sum() / pieces.groupby("sequence_id").sequence_length.first().sum() > 0.98
 
 
+@pytest.mark.parametrize("character", [" ", "a", "é"])
+def test_an_endless_run_of_one_character_is_tokenised_whole(character):
+    tokenizer, text = BytePairTokenizer.from_file(), f"start {character * 1_200_000} end"
+    assert tokenizer._encoding.decode(tokenizer(text)[:-1]) == text
+
+
 def test_a_text_ends_with_the_first_free_id_and_a_missing_vocabulary_is_explained(monkeypatch):
     tokenizer = BytePairTokenizer.from_file()
     assert (tokenizer("Hello world"), tokenizer("")) == ([15496, 995, 50256], [])
