@@ -4,6 +4,7 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 return some of those rows with their columns unchanged, extra ones included. An empty table passes through every stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,12 @@ def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: C
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages in the ``lang`` column."""
-    return _kept(docs, fit_language_identifier(docs).predict, F.col("score") >= LEAST_LANGUAGE_SCORE)
+    """Drop texts that are null, have no letter, or resemble none of the languages in the ``lang`` column.
+
+    If that column is empty there is nothing to judge by, and all rows stay.
+    """
+    model = fit_language_identifier(docs)
+    return _kept(docs, model.predict, F.col("score") >= LEAST_LANGUAGE_SCORE) if model.families else docs
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the documents and labels tables")
+    parser.add_argument("output", help="a new folder for the placements")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data).write.parquet(options.output)
