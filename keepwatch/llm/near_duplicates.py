@@ -1,12 +1,16 @@
 """Classes of near-duplicate documents: BagMinHash signatures, banded, with every link verified on the texts.
 
-The classes are the connected components of all similar pairs that share a band's bucket, yet a bucket's pairs are
-never listed:
+The classes are connected components of similar pairs. No similar pair that shares a band's bucket is missed, yet a
+bucket's pairs are never listed:
 
 1. Documents with the same bag of shingles collapse into one before banding.
-2. Each document is verified against one central neighbour. That settles a group of near copies in linear work.
-3. Buckets that still hold several classes are cut into tiles of bounded size. An exact screen compares the documents
-   of different classes there, and only the pairs that could be similar are verified.
+2. Every bucket is led by its most central member, and the buckets of one leader merge into a *circle*. A group of near
+   copies thus becomes one circle instead of a bucket per band.
+3. Each document is verified against its closest leader. That settles most of such a group in linear work.
+4. A crowded circle sheds the documents that have too much text of their own to be similar to any other, such as pages
+   that only share a template.
+5. Circles that still hold several classes are cut into tiles of bounded size. An exact screen compares the documents of
+   different classes there, and only the pairs that could be similar are verified.
 """
 
 from collections.abc import Iterator
@@ -26,6 +30,7 @@ from keepwatch.llm.bagminhash import shingle_bags, signatures
 from keepwatch.llm.components import merge_classes, no_classes, with_class
 from keepwatch.llm.frames import Columns, map_batches, with_text_columns
 from keepwatch.llm.parity import parity_bitmaps, similarity_bounds
+from keepwatch.llm.private_shingles import with_private_counts
 from keepwatch.llm.text import Texts
 from keepwatch.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from keepwatch.runtime import materialize, size_of, with_known_size
@@ -63,9 +68,10 @@ class NearDuplicates:
         candidates = with_known_size(members.groupBy("id").agg(F.sum("bucket_rows").alias("centrality")))
         candidate_texts = lookup(texts, candidates, "id", "left_semi").distinct()
         profiles = materialize(with_text_columns(candidate_texts, self._profile, "size long, parity binary"))
-        central_links = self._verified(_central_neighbours(members, candidates), profiles)
-        classes = merge_classes(no_classes(docs.sparkSession), copies.unionByName(central_links))
-        classes = self._settled(classes, members.select("bucket", "id"), profiles)
+        circles = with_known_size(_circles(members, candidates))
+        links_to_leaders = self._verified(_closest_leaders(circles), profiles)
+        classes = merge_classes(no_classes(docs.sparkSession), copies.unionByName(links_to_leaders))
+        classes = self._settled(classes, self._without_loners(circles.select("leader", "id"), profiles), profiles)
 
         labelled = with_class(sketches.select("id").distinct(), classes)
         return labelled.selectExpr("id AS doc_id", "class_id", "id != class_id AS is_duplicate")
@@ -111,29 +117,44 @@ class NearDuplicates:
         measured = with_text_columns(compared, self._similarities, "similarity double", ["text", "partner_text"])
         return measured.where(F.col("similarity") >= self.threshold).select("id", "partner")
 
+    def _without_loners(self, members: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The members of all circles, less those of a crowded one that provably have no partner in it."""
+        crowds = with_known_size(members.groupBy("leader").count().where(F.col("count") > 2 * self.block_rows))
+        if not size_of(crowds).rows:
+            return members
+        crowded = with_known_size(lookup(members, crowds, "leader", "left_semi"))
+        counts = with_known_size(with_private_counts(lookup(profiles, crowded, "id", "left_semi"), self.shingle_words))
+        rated = crowded.join(broadcast_if_small(counts), "id")
+        floors = rated.groupBy("leader").agg(F.min("size").alias("least_size"), F.min("private").alias("least_private"))
+        at_best = F.expr("try_divide(size - private, size + greatest(least_private, least_size - (size - private)))")
+        hopeful = lookup(rated, with_known_size(floors), "leader").where(at_best >= self.threshold)
+        return with_known_size(lookup(members, crowds, "leader", "left_anti").union(hopeful.select("leader", "id")))
+
     def _settled(self, classes: DataFrame, members: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The classes once no bucket holds a similar pair from two of them.
+        """The classes once no circle holds a similar pair from two of them.
 
-        A tile offers only each document's most promising partners. A bucket in which some were held back returns with
+        A tile offers only each document's most promising partners. A circle in which some were held back returns with
         a larger allowance for as long as it holds several classes, so in the end none goes unchecked.
         """
         allowance = 2
         while True:
             tiles = _tiles(with_class(members, classes), self.block_rows)
             filled = tiles.join(profiles.where("size > 0").drop("text").hint("merge"), "id")
-            ordered = filled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "id")
+            ordered = filled.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "id")
             screen = partial(self._screen_tiles, allowance=allowance)
-            offers = materialize(map_batches(ordered, screen, "bucket long, id long, partner long, held_back boolean"))
+            offers = materialize(map_batches(ordered, screen, "leader long, id long, partner long, held_back boolean"))
+            if offers.isEmpty():
+                return classes
             classes = merge_classes(classes, self._verified(offers.select("id", "partner").distinct(), profiles))
-            crowded = with_known_size(offers.where("held_back").select("bucket").distinct())
-            if not size_of(crowded).rows:
+            unfinished = with_known_size(offers.where("held_back").select("leader").distinct())
+            if not size_of(unfinished).rows:
                 return classes
-            members, allowance = lookup(members, crowded, "bucket", "left_semi"), 16 * allowance
+            members, allowance = lookup(members, unfinished, "leader", "left_semi"), 16 * allowance
 
     def _screen_tiles(self, batches: Iterator[pa.RecordBatch], allowance: int) -> Iterator[Columns]:
-        names = ["bucket", "tile", "id", "class_id", "size", "parity"]
+        names = ["leader", "tile", "id", "class_id", "size", "parity"]
         rows = (row for batch in batches for row in zip(*batch.select(names).to_pydict().values(), strict=True))
-        for (bucket, _), tile in groupby(rows, itemgetter(0, 1)):
+        for (leader, _), tile in groupby(rows, itemgetter(0, 1)):
             _, _, *numbers, bitmaps = zip(*tile, strict=True)
             ids, class_ids, sizes = np.array(numbers)
             present, counts = np.unique(class_ids, return_counts=True)
@@ -143,7 +164,7 @@ class NearDuplicates:
                 best = np.argsort(-bounds, axis=1, kind="stable")[:, :allowance]
                 probe, choice = np.nonzero(np.take_along_axis(bounds, best, axis=1))
                 low, high = np.sort([ids[probes[probe]], ids[best[probe, choice]]], axis=0)
-                yield np.full(len(low), bucket), high, low, np.full(len(low), most > allowance)
+                yield np.full(len(low), leader), high, low, np.full(len(low), most > allowance)
 
 
 def _for_each(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
@@ -158,27 +179,32 @@ def _shared_buckets(bags: DataFrame) -> DataFrame:
     return with_known_size(lookup(entries, shared, "bucket", "inner"))
 
 
-def _central_neighbours(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each ``id``, the ``partner`` that leads most of its buckets, if it leads more than one.
+def _circles(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``leader`` of one of its buckets, that leader's ``centrality`` and the ``count`` of those.
 
     A bucket is led by the member whose buckets are fullest, which in a group of edited copies is the least edited one.
     """
     ranked = members.join(broadcast_if_small(candidates), "id")
-    leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(centrality, id AS partner)) AS leader"))
-    led = lookup(members, with_known_size(leaders.select("bucket", "leader.*")), "bucket").where("id != partner")
-    votes = led.groupBy("id", "centrality", "partner").count().where("count > 1")
-    return votes.groupBy("id").agg(F.expr("max(struct(count, centrality, partner)).partner AS partner"))
+    leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(centrality, id AS leader)) AS best"))
+    led = lookup(members, with_known_size(leaders.select("bucket", "best.*")), "bucket")
+    return led.groupBy("id", "leader", "centrality").count()
+
+
+def _closest_leaders(circles: DataFrame) -> DataFrame:
+    """For each ``id``, the ``partner`` that leads most of its buckets, if it leads more than one."""
+    closest = F.expr("max(struct(count, centrality, leader)).leader AS partner")
+    return circles.where("id != leader AND count > 1").groupBy("id").agg(closest)
 
 
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """The members of the buckets that hold several classes, once for each of their tiles, or pairs of blocks.
+    """The members of the circles that hold several classes, once for each of their tiles, or pairs of blocks.
 
-    The largest class of a bucket has blocks of its own, which meet the other blocks but not one another.
+    The largest class of a circle has blocks of its own, which meet the other blocks but not one another.
     """
-    shares = members.groupBy("bucket", "class_id").count()
-    totals = shares.groupBy("bucket").agg(F.expr("max(struct(count, class_id)) AS main"), F.sum("count").alias("total"))
+    shares = members.groupBy("leader", "class_id").count()
+    totals = shares.groupBy("leader").agg(F.expr("max(struct(count, class_id)) AS main"), F.sum("count").alias("total"))
     layouts = totals.where("main.count < total").selectExpr(
-        "bucket",
+        "leader",
         "main.class_id AS main_class",
         f"ceil((total - main.count) / {block_rows}) AS other_blocks",
         f"ceil(main.count / {block_rows}) AS main_blocks",
@@ -188,8 +214,8 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(in_main, main_block).otherwise(F.expr("pmod(xxhash64(id), other_blocks)"))
     blocks_met = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
     return (
-        lookup(members, with_known_size(layouts), "bucket", "inner")
-        .select("bucket", "id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+        lookup(members, with_known_size(layouts), "leader", "inner")
+        .select("leader", "id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .where("own != col")
-        .selectExpr("bucket", "shiftleft(least(own, col), 32) + greatest(own, col) AS tile", "id", "class_id")
+        .selectExpr("leader", "shiftleft(least(own, col), 32) + greatest(own, col) AS tile", "id", "class_id")
     )
