@@ -119,8 +119,8 @@ class FeatureSpace:
         require_columns(df, self.columns, "The model's input")
         placed = df
         for number, name in enumerate(self.level_counts):
-            term = F.expr(f"concat_ws('=', '{number}', string(`{name}`))")
-            found = lookup(placed.withColumn("_term", term), self.levels, "_term")
+            term = F.expr(f"concat_ws('=', '{number}', string(`{name}`)) AS _term")
+            found = lookup(placed.select("*", term), self.levels, "_term", skew_from=df.select(term))
             placed = found.withColumnRenamed("_place", f"_place_{number}")
         return placed
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from keepwatch import files
 from keepwatch.errors import ModelNotFoundError
 from keepwatch.ml.encoding import FEATURES, FeatureSpace
-from keepwatch.runtime import cached
+from keepwatch.runtime import cached, materialize
 from keepwatch.sources.store import Store
 
 # The manifest is written last, so a model counts as saved only once all of it is there.
@@ -53,8 +53,8 @@ def spread_users(users: DataFrame, rows: int, *, fixed_order: bool = False) -> D
 def encoded_examples(users: DataFrame, space: FeatureSpace, *keep: str, for_trees: bool = True) -> Iterator[DataFrame]:
     """The users' ids, feature vectors and the columns ``keep``, cached for as long as models are fitted on them."""
     encoded = space.with_vectors(spread_users(users, space.rows)).select("user_id", FEATURES, *keep)
-    with cached(spread_users(encoded, space.rows, fixed_order=True) if for_trees else encoded) as examples:
-        yield examples
+    with cached(spread_users(materialize(encoded), space.rows, fixed_order=True) if for_trees else encoded) as rows:
+        yield rows
 
 
 def predicted(model: Model, examples: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from weakref import WeakKeyDictionary, WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -110,13 +110,17 @@ def is_measured(df: DataFrame) -> bool:
     return df in _sizes
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not _is_one_machine(spark):
         raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="keepwatch-"))
     return context.getCheckpointDir()
@@ -140,7 +144,8 @@ def ship_package(spark: SparkSession) -> None:
                     unvisited += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
                 elif name.endswith(".py"):
                     archive.writestr(name, entry.read_bytes())
-        path = f"{new_folder(spark, 'code')}.zip"
+        folder = f"file:{SparkFiles.getRootDirectory()}/code" if _is_one_machine(spark) else shared_folder(spark)
+        path = files.join(folder, f"keepwatch-code-{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, packed.getvalue())
         file_system, own_archive = files.locate(spark, path)
         file_system.deleteOnExit(own_archive)

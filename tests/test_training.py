@@ -22,6 +22,7 @@ from tests.support import (
     assert_figures_follow_from_counts,
     by_user,
     least_inertia,
+    levels_of,
     published_csv,
     r_squared,
     roc_auc,
