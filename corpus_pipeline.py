@@ -22,16 +22,16 @@ from keepwatch.runtime import materialize
 LEAST_LANGUAGE_SCORE = 0.4
 
 
-def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
-    """The rows that meet a condition on the columns that ``judge`` adds, without touching any column of their own."""
+def _kept(docs: DataFrame, score: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows that meet a condition on the columns that ``score`` adds, without touching any column of their own."""
     wrapped = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
-    return judge(wrapped).where(condition).select("document.*")
+    return score(wrapped).where(condition).select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages in the ``lang`` column.
 
-    If that column is empty there is nothing to judge by, and all rows stay.
+    If that column is empty there is nothing to go by, and all rows stay.
     """
     model = fit_language_identifier(docs)
     return _kept(docs, model.predict, F.col("score") >= LEAST_LANGUAGE_SCORE) if model.families else docs
