@@ -121,7 +121,7 @@ class FeatureSpace:
         for number, name in enumerate(self.level_counts):
             term = F.expr(f"concat_ws('=', '{number}', string(`{name}`)) AS _term")
             found = lookup(placed.select("*", term), self.levels, "_term", skew_from=df.select(term))
-            placed = found.withColumnRenamed("_place", f"_place_{number}")
+            placed = found.drop("_term").withColumnRenamed("_place", f"_place_{number}")
         return placed
 
 
