@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keepwatch.operators.joins import lookup
-from keepwatch.operators.top import top_rows
 from keepwatch.runtime import ship_package, with_known_size
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -84,14 +83,14 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 
 
 def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` distinct texts of each ``label``, stored as ``label``, ``text`` and its hash ``key``.
+    """Up to about ``per_label`` distinct texts of each ``label``, stored as ``label``, ``text`` and its hash ``key``.
 
     The texts with the smallest hashes are taken, so the draw does not depend on ids, copies or partitions.
     """
     keyed = labelled.select("label", "text", F.xxhash64("text").alias("key"))
-    drawn = top_rows(keyed.drop("text").distinct(), ["label"], ["key"], per_label)
-    bounds = with_known_size(drawn.groupBy("label").agg(F.max("key").alias("last_key")))
-    return with_known_size(lookup(keyed, bounds, "label", "inner").where("key <= last_key").drop("last_key").distinct())
+    rates = with_known_size(keyed.groupBy("label").agg((per_label / F.count_distinct("key")).alias("rate")))
+    is_drawn = F.shiftrightunsigned("key", 11) / float(2**53) < F.col("rate")
+    return with_known_size(lookup(keyed, rates, "label", "inner").where(is_drawn).drop("rate").distinct())
 
 
 def binary_labelled(docs: DataFrame, label: str) -> DataFrame:

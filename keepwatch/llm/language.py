@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwatch.llm.arrays import GOLDEN, Ragged, ranges, slots_of
+from keepwatch.llm.arrays import GOLDEN, Ragged, slots_of
 from keepwatch.llm.calibration import Sigmoid
 from keepwatch.llm.frames import Columns, sample_texts, with_text_columns
 from keepwatch.llm.svm import Examples, Solver
@@ -146,7 +146,7 @@ def fit_language_identifier(
     hash_bits: int = 17,
     solver: Solver = Solver(cost=0.1, rounds=3, shard_bytes=1 << 18),
 ) -> LanguageIdentifier:
-    """Learn from ``text`` and ``lang``, on at most ``texts_per_language`` whole, distinct texts of each language.
+    """Learn from ``text`` and ``lang``, on up to about ``texts_per_language`` whole, distinct texts per language.
 
     Rows without a language or without a letter teach nothing. A language that ``families`` does not list forms a
     family with its regional variants, such as ``zh`` with ``zh-TW``.

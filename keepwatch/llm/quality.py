@@ -114,8 +114,8 @@ def fit_quality_classifier(
     """Learn from ``text`` and a ``label`` that is 1 for good texts and 0 for bad ones; other rows teach nothing.
 
     A fifth of the texts is set aside to calibrate the scores. The ratios count all the other rows, and the machine
-    and the calibration use at most ``texts_per_class`` distinct texts of each class. Without any labelled row, every
-    score is one half.
+    and the calibration use up to about ``texts_per_class`` distinct texts of each class. Without any labelled row,
+    every score is one half.
     """
     labelled = binary_labelled(docs, label)
     set_aside = F.pmod(F.hash("text"), F.lit(_CALIBRATION_ONE_IN)) == 0

@@ -211,7 +211,7 @@ def fit_toxicity_classifier(
     discount: float = 0.75,
     neutral_words: int = 50,
 ) -> ToxicityClassifier:
-    """Learn from at most ``texts_per_class`` whole, distinct texts with a ``label`` of 1, and as many with 0.
+    """Learn from up to about ``texts_per_class`` whole, distinct texts with a ``label`` of 1, and as many with 0.
 
     Other rows teach nothing. A word is telling if its G statistic reaches ``significance`` (by default one in a
     thousand by chance), and a bigram at twice that. It must also make up ``least_share`` of a class's words, so there

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,11 +59,12 @@ def test_texts_arrive_whole_and_in_order_even_if_null_or_not_utf8(spark):
     assert [row.n for row in lengths.select("n").collect()] == [0, 3, *range(2000, 200_000, 1000)]
 
 
-def test_a_sample_has_at_most_so_many_distinct_texts_per_label_however_they_are_laid_out(spark):
-    labelled = spark.range(600).selectExpr("int(id < 4) AS label", "string(least(id, 400)) AS text")
-    drawn = sorted(sample_texts(labelled, 10).collect())
-    assert Counter(row.label for row in set(drawn)) == {0: 10, 1: 4}
-    assert drawn == sorted(sample_texts(labelled.unionAll(labelled).repartition(5), 10).collect())
+def test_a_sample_has_about_so_many_distinct_texts_per_label_however_they_are_laid_out(spark):
+    labelled = spark.range(6000).selectExpr("int(id < 4) AS label", "string(least(id, 4000)) AS text")
+    drawn = sorted(sample_texts(labelled, 1000).collect())
+    assert len(set(drawn)) == len(drawn)
+    assert Counter(row.label for row in drawn) == {0: pytest.approx(1000, rel=0.1), 1: 4}
+    assert drawn == sorted(sample_texts(labelled.unionAll(labelled).repartition(5), 1000).collect())
 
 
 def test_arrays_of_all_partitions_add_up(spark):
