@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from keepwatch.operators.joins import lookup
 from keepwatch.runtime import local_frame, size_of, with_known_size
 
+_LEAST_TASK_BYTES = 2 << 20
+
+
+def sized_like(df: DataFrame, source: DataFrame) -> DataFrame:
+    """``df``, which is no larger than the measured table ``source``, in no more partitions than that size needs."""
+    return df.coalesce(size_of(source).bytes // _LEAST_TASK_BYTES + 1)
+
 
 def no_classes(spark: SparkSession) -> DataFrame:
     """A table of classes in which every id stands alone.
@@ -34,14 +41,14 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
         links = with_known_size(ends)
         if not size_of(links).rows:
             return classes
-        hooks = links.groupBy("id").agg(F.min("partner").alias("class_id"))
+        hooks = sized_like(links.groupBy("id").agg(F.min("partner").alias("class_id")), links)
         classes = _flattened(with_known_size(classes.unionByName(hooks)))
 
 
 def _flattened(hooks: DataFrame) -> DataFrame:
     """Point every id at the end of its chain of hooks."""
     while True:
-        followed = with_class(hooks.selectExpr("id AS member", "class_id AS id"), hooks)
+        followed = with_class(sized_like(hooks, hooks).selectExpr("id AS member", "class_id AS id"), hooks)
         if not followed.where("class_id != id").count():
             return hooks
         hooks = with_known_size(followed.selectExpr("member AS id", "class_id"))

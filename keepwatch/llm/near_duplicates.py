@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keepwatch.llm.arrays import hash_pairs
 from keepwatch.llm.bagminhash import shingle_bags, signatures
-from keepwatch.llm.components import merge_classes, no_classes, with_class
+from keepwatch.llm.components import merge_classes, no_classes, sized_like, with_class
 from keepwatch.llm.frames import Columns, map_batches, with_text_columns
 from keepwatch.llm.parity import parity_bitmaps, similarity_bounds
 from keepwatch.llm.private_shingles import with_private_counts
@@ -35,6 +35,8 @@ from keepwatch.llm.text import Texts
 from keepwatch.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from keepwatch.runtime import materialize, size_of, with_known_size
 
+_LEAST_TEXTS_PER_TASK = 500
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -65,13 +67,13 @@ class NearDuplicates:
         copies = lookup(readable.select("id", "bag"), bags.selectExpr("bag", "id AS partner"), "bag").drop("bag")
 
         members = _shared_buckets(bags)
-        candidates = with_known_size(members.groupBy("id").agg(F.sum("bucket_rows").alias("centrality")))
-        candidate_texts = lookup(texts, candidates, "id", "left_semi").distinct()
+        candidates = _stored(members.groupBy("id").agg(F.sum("bucket_rows").alias("centrality")), like=members)
+        candidate_texts = _few_texts_together(lookup(texts, candidates, "id", "left_semi").distinct(), candidates)
         profiles = materialize(with_text_columns(candidate_texts, self._profile, "size long, parity binary"))
-        circles = with_known_size(_circles(members, candidates))
-        links_to_leaders = self._verified(_closest_leaders(circles), profiles)
+        circles = _stored(_circles(members, candidates), like=members)
+        links_to_leaders = self._verified(_stored(_closest_leaders(circles), like=circles), profiles)
         classes = merge_classes(no_classes(docs.sparkSession), copies.unionByName(links_to_leaders))
-        classes = self._settled(classes, self._without_loners(circles.select("leader", "id"), profiles), profiles)
+        classes = self._settled(classes, self._without_loners(circles, profiles), profiles)
 
         labelled = with_class(sketches.select("id").distinct(), classes)
         return labelled.selectExpr("id AS doc_id", "class_id", "id != class_id AS is_duplicate")
@@ -110,25 +112,25 @@ class NearDuplicates:
 
     def _verified(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         """The pairs (``id``, ``partner``) whose texts are similar. The two texts of a pair meet in one shuffle."""
-        wanted = with_known_size(pairs)
-        own = _for_each(wanted, profiles.select("id", "text"), "id")
-        theirs = _for_each(wanted, profiles.selectExpr("id AS partner", "text AS partner_text"), "partner")
-        compared = own.join(theirs.hint("merge"), ["id", "partner"])
+        own = _for_each(pairs, profiles.select("id", "text"), "id")
+        theirs = _for_each(pairs, profiles.selectExpr("id AS partner", "text AS partner_text"), "partner")
+        compared = _few_texts_together(own.join(theirs.hint("merge"), ["id", "partner"]), pairs)
         measured = with_text_columns(compared, self._similarities, "similarity double", ["text", "partner_text"])
         return measured.where(F.col("similarity") >= self.threshold).select("id", "partner")
 
     def _without_loners(self, members: DataFrame, profiles: DataFrame) -> DataFrame:
         """The members of all circles, less those of a crowded one that provably have no partner in it."""
-        crowds = with_known_size(members.groupBy("leader").count().where(F.col("count") > 2 * self.block_rows))
+        crowds = _stored(members.groupBy("leader").count().where(F.col("count") > 2 * self.block_rows), like=members)
         if not size_of(crowds).rows:
             return members
         crowded = with_known_size(lookup(members, crowds, "leader", "left_semi"))
-        counts = with_known_size(with_private_counts(lookup(profiles, crowded, "id", "left_semi"), self.shingle_words))
-        rated = crowded.join(broadcast_if_small(counts), "id")
+        counts = with_private_counts(lookup(profiles, crowded, "id", "left_semi"), self.shingle_words)
+        rated = crowded.join(broadcast_if_small(_stored(counts, like=crowded)), "id")
         floors = rated.groupBy("leader").agg(F.min("size").alias("least_size"), F.min("private").alias("least_private"))
         at_best = F.expr("try_divide(size - private, size + greatest(least_private, least_size - (size - private)))")
-        hopeful = lookup(rated, with_known_size(floors), "leader").where(at_best >= self.threshold)
-        return with_known_size(lookup(members, crowds, "leader", "left_anti").union(hopeful.select("leader", "id")))
+        hopeful = lookup(rated, _stored(floors, like=crowds), "leader").where(at_best >= self.threshold)
+        uncrowded = lookup(members, crowds, "leader", "left_anti")
+        return with_known_size(uncrowded.unionByName(hopeful.select(members.columns)))
 
     def _settled(self, classes: DataFrame, members: DataFrame, profiles: DataFrame) -> DataFrame:
         """The classes once no circle holds a similar pair from two of them.
@@ -138,18 +140,20 @@ class NearDuplicates:
         """
         allowance = 2
         while True:
-            tiles = _tiles(with_class(members, classes), self.block_rows)
+            tiles = _tiles(members, classes, self.block_rows)
             filled = tiles.join(profiles.where("size > 0").drop("text").hint("merge"), "id")
             ordered = filled.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "id")
             screen = partial(self._screen_tiles, allowance=allowance)
-            offers = materialize(map_batches(ordered, screen, "leader long, id long, partner long, held_back boolean"))
-            if offers.isEmpty():
+            schema = "leader long, id long, partner long, held_back boolean"
+            offers = with_known_size(map_batches(ordered, screen, schema))
+            if not size_of(offers).rows:
                 return classes
-            classes = merge_classes(classes, self._verified(offers.select("id", "partner").distinct(), profiles))
-            unfinished = with_known_size(offers.where("held_back").select("leader").distinct())
+            pairs = _stored(offers.select("id", "partner").distinct(), like=offers)
+            classes = merge_classes(classes, self._verified(pairs, profiles))
+            unfinished = _stored(offers.where("held_back").select("leader").distinct(), like=offers)
             if not size_of(unfinished).rows:
                 return classes
-            members, allowance = lookup(members, unfinished, "leader", "left_semi"), 16 * allowance
+            members, allowance = with_known_size(lookup(members, unfinished, "leader", "left_semi")), 16 * allowance
 
     def _screen_tiles(self, batches: Iterator[pa.RecordBatch], allowance: int) -> Iterator[Columns]:
         names = ["leader", "tile", "id", "class_id", "size", "parity"]
@@ -167,6 +171,16 @@ class NearDuplicates:
                 yield np.full(len(low), leader), high, low, np.full(len(low), most > allowance)
 
 
+def _stored(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Store a table that is no larger than a measured one. Most steps here are far smaller than the corpus."""
+    return with_known_size(sized_like(df, like))
+
+
+def _few_texts_together(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of a measured table of ids or pairs, in no more partitions than are worth a task each."""
+    return texts.coalesce(size_of(ids).rows // _LEAST_TEXTS_PER_TASK + 1)
+
+
 def _for_each(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
     """The pairs with the text of one side. Few pairs go to the texts; many are joined with their hot ids salted."""
     return texts.join(F.broadcast(pairs), side) if fits_broadcast(pairs) else lookup(pairs, texts, side, "inner")
@@ -186,7 +200,7 @@ def _circles(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     ranked = members.join(broadcast_if_small(candidates), "id")
     leaders = ranked.groupBy("bucket").agg(F.expr("max(struct(centrality, id AS leader)) AS best"))
-    led = lookup(members, with_known_size(leaders.select("bucket", "best.*")), "bucket")
+    led = lookup(members, _stored(leaders.select("bucket", "best.*"), like=members), "bucket")
     return led.groupBy("id", "leader", "centrality").count()
 
 
@@ -196,12 +210,13 @@ def _closest_leaders(circles: DataFrame) -> DataFrame:
     return circles.where("id != leader AND count > 1").groupBy("id").agg(closest)
 
 
-def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(members: DataFrame, classes: DataFrame, block_rows: int) -> DataFrame:
     """The members of the circles that hold several classes, once for each of their tiles, or pairs of blocks.
 
     The largest class of a circle has blocks of its own, which meet the other blocks but not one another.
     """
-    shares = members.groupBy("leader", "class_id").count()
+    classified = with_class(members, classes)
+    shares = sized_like(classified.groupBy("leader", "class_id").count(), members)
     totals = shares.groupBy("leader").agg(F.expr("max(struct(count, class_id)) AS main"), F.sum("count").alias("total"))
     layouts = totals.where("main.count < total").selectExpr(
         "leader",
@@ -214,7 +229,7 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     block = F.when(in_main, main_block).otherwise(F.expr("pmod(xxhash64(id), other_blocks)"))
     blocks_met = F.col("other_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks"))
     return (
-        lookup(members, with_known_size(layouts), "leader", "inner")
+        lookup(classified, _stored(layouts, like=members), "leader", "inner")
         .select("leader", "id", "class_id", block.alias("own"), F.explode(F.sequence(F.lit(0), blocks_met - 1)))
         .where("own != col")
         .selectExpr("leader", "shiftleft(least(own, col), 32) + greatest(own, col) AS tile", "id", "class_id")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keepwatch.llm import jobs
+from keepwatch.llm import jobs, near_duplicates
 from keepwatch.llm.arrays import Ragged, offsets_of
 from keepwatch.llm.bagminhash import Bags, shingle_bags, signatures
 from keepwatch.llm.components import merge_classes, no_classes
@@ -112,6 +112,13 @@ def test_classes_are_the_same_when_buckets_are_cut_into_tiles_and_nothing_is_bro
     assert found.class_id.tolist() == classes_by_all_pairs(texts)
 
 
+def test_the_tiles_of_crowded_circles_find_every_link_without_help_from_the_leaders(spark, monkeypatch):
+    closest, texts = near_duplicates._closest_leaders, tangled_texts()
+    monkeypatch.setattr(near_duplicates, "_closest_leaders", lambda circles: closest(circles).limit(0))
+    found = by_id(NearDuplicates(block_rows=2).classes(documents(spark, texts)))
+    assert found.class_id.tolist() == classes_by_all_pairs(texts)
+
+
 def test_a_large_group_of_near_copies_needs_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, verified = [], NearDuplicates._verified
 
@@ -129,14 +136,16 @@ def test_pages_that_only_share_a_template_leave_their_crowd_before_it_is_tiled(s
     tiled, settled = [], NearDuplicates._settled
 
     def noting(self, classes, members, profiles):
-        tiled.extend(row.leader for row in members.collect())
+        tiled.extend(members.select("leader", "id").collect())
         return settled(self, classes, members, profiles)
 
     monkeypatch.setattr(NearDuplicates, "_settled", noting)
     pages = [f"{prose(1, 150)} {' '.join(f'own{page}x{n}' for n in range(45))}" for page in range(400)]
     found = by_id(NearDuplicates(block_rows=8).classes(documents(spark, [*pages, edited(pages[7], 2, 0)])))
     assert found.class_id.tolist() == [*range(400), 7]
-    assert max(Counter(tiled).values()) <= 16
+    assert max(Counter(leader for leader, _ in tiled).values()) <= 16
+    others_leading = [{leader for leader, member in tiled if member == own} - {7, 400} for own in (7, 400)]
+    assert others_leading[0] & others_leading[1]
 
 
 def test_odd_rows_keep_one_row_per_class_and_all_their_columns(spark):
