@@ -15,7 +15,7 @@ from keepwatch.errors import TrainingDataError
 from keepwatch.ml import trees
 from keepwatch.ml.encoding import FeatureSpace, feature_columns
 from keepwatch.ml.models import Predictor, encoded_examples, predicted
-from keepwatch.ml.search import Search, cross_validated_f1, search_folds
+from keepwatch.ml.search import Search, search_folds, search_settings
 from keepwatch.ml.tree_settings import TreeSetting, drawn_settings
 from keepwatch.operators import metrics
 from keepwatch.operators.sampling import SEED
@@ -139,7 +139,7 @@ def fit_one(
 def tune_tree(examples: ChurnExamples) -> tuple[Search, Model]:
     """Cross-validate a few drawn settings on the training users, and refit the best on all of them."""
     settings = drawn_settings(TREE_GRID, _TREE_DRAWS)
-    search = Search(settings, cross_validated_f1(examples.rows, settings))
+    search = search_settings(examples.rows, settings)
     return search, fit_tree(examples, search.best)
 
 
