@@ -78,8 +78,15 @@ def with_text_columns(
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str):
     """``mapInArrow`` over small batches, for a function that yields one array or list per column of ``schema``."""
     fields = arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, fields) for columns in function(batches))
+        # Workers outlive their tasks, and would otherwise keep the peak memory of a fit for the rest of the job.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     prepare_tasks(df.sparkSession)
-    return df.mapInArrow(lambda batches: (record_batch(columns, fields) for columns in function(batches)), schema)
+    return df.mapInArrow(apply, schema)
 
 
 def sample_texts(labelled: DataFrame, per_label: int) -> DataFrame:

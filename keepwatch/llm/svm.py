@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwatch.llm.arrays import Ragged
-from keepwatch.llm.frames import Columns, decoded, map_batches, text_bytes
+from keepwatch.llm.arrays import Ragged, offsets_of
+from keepwatch.llm.frames import Columns, chunks, decoded, map_batches, text_bytes
 from keepwatch.llm.text import Texts
 from keepwatch.runtime import cached, size_of
 
@@ -71,7 +71,7 @@ class Solver:
     def _propose(self, featurize, machines: dict, duals: dict, shards: int, batches) -> Iterator[Columns]:
         for batch in batches:
             for shard, labels, texts in zip(batch["shard"].to_pylist(), batch["labels"], batch["texts"], strict=True):
-                examples = featurize(decoded(texts.values))
+                examples = _in_chunks(featurize, texts.values)
                 example_labels = labels.values.to_numpy()[examples.sources]
                 for machine, (signs, weights) in machines.items():
                     sides = signs[example_labels]
@@ -113,6 +113,14 @@ class Solver:
         return True
 
 
+def _in_chunks(featurize: Callable[[Texts], Examples], texts: pa.Array) -> Examples:
+    """A shard's examples, made a few texts at a time, as making them takes far more memory than holding them."""
+    parts = {part.start: featurize(decoded(texts[part])) for part in chunks(texts)}
+    columns = [(own.slots.values, own.slots.lengths, own.values, first + own.sources) for first, own in parts.items()]
+    slots, lengths, values, sources = map(np.concatenate, zip(*columns, strict=True))
+    return Examples(Ragged(slots, offsets_of(lengths)), values, sources)
+
+
 def _shards(sample: DataFrame, count: int) -> DataFrame:
     """One row per shard, with its labels and texts in a fixed order."""
     example = F.struct("key", F.col("label").cast("int").alias("label"), text_bytes().alias("text"))
