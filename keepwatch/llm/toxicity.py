@@ -108,6 +108,12 @@ class KneserNeyPair:
     word_backoff: np.ndarray
     shared: np.ndarray
 
+    @property
+    def neutral_gap(self) -> float:
+        """Toxic less ordinary log-likelihood of a word that tells nothing, and so gets only each class's backoff."""
+        ordinary, toxic = np.log(self.word_backoff)
+        return toxic - ordinary
+
     def log_likelihoods(self, ids: Ragged) -> np.ndarray:
         """The log-likelihood of each text under each class."""
         word = self.words.get_indexer(ids.values)
@@ -184,10 +190,10 @@ class ToxicityClassifier:
     def predict(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add ``score``, the chance that the whole ``text`` is toxic, and ``predicted``: 1 from ``threshold`` on.
 
-        ``toxic_log_likelihood`` and ``ordinary_log_likelihood`` are in nats per word. ``margin`` is their difference,
-        diluted by ``neutral_words`` so that one odd word does not condemn a very short text. A text that is null or has
-        no word scores 0, with these three at 0. Every row is kept, repeated ones too, and columns of these five names
-        are replaced.
+        ``toxic_log_likelihood`` and ``ordinary_log_likelihood`` are in nats per word. ``margin`` is how far their
+        difference exceeds that of neutral wording, diluted by ``neutral_words`` so that one odd word does not condemn a
+        very short text. A text that is null or has no word scores 0, with these three at 0. Every row is kept, repeated
+        ones too, and columns of these five names are replaced.
         """
         schema = "score double, margin double, toxic_log_likelihood double, ordinary_log_likelihood double"
         scored = with_text_columns(docs, self._predict, schema)
@@ -197,7 +203,7 @@ class ToxicityClassifier:
         ids = word_ids(texts)
         lengths = np.maximum(ids.lengths, 1)
         ordinary, toxic = self.models.log_likelihoods(ids).T / lengths
-        margins = (toxic - ordinary) * lengths / (lengths + self.neutral_words)
+        margins = (toxic - ordinary - self.models.neutral_gap) * lengths / (lengths + self.neutral_words)
         return self.curve(margins) * (ids.lengths > 0), margins, toxic, ordinary
 
 

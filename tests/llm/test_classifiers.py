@@ -226,6 +226,13 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark, toxi
     assert by_id(toxicity_classifier.predict(documents(spark, [prose(400, 120)]))).predicted[0] == 0
 
 
+def test_a_text_is_not_suspect_for_being_short(spark, toxicity_classifier):
+    texts = [" ".join(f"unheard{number}" for number in range(length)) for length in (1, 3, 30, 3000)]
+    found = by_id(toxicity_classifier.predict(documents(spark, texts)))
+    np.testing.assert_allclose(found.margin, 0, atol=1e-6)
+    assert found.score.max() < 0.1
+
+
 def test_odd_rows_are_not_toxic(spark, toxicity_classifier):
     found = by_id(toxicity_classifier.predict(odd_documents(spark)))
     assert len(found) == len(corpus.ODD_ROWS) and not found.predicted.any()
