@@ -7,7 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keepwatch.runtime import cached, scratch_scope
+from keepwatch.runtime import cached, local_frame, scratch_scope
 from keepwatch.schema import INPUT_TYPES, ddl
 from keepwatch.sources.batched import AppendTable
 from keepwatch.sources.store import Store
@@ -33,7 +33,10 @@ class StreamJob(ABC):
 
     def source(self, folder: str, **options: str | int) -> DataFrame:
         """The Parquet files that land in a folder, as a stream with the declared schema of the job's input table."""
-        reader = self.store.spark.readStream.schema(ddl(INPUT_TYPES[self.reads]))
+        return self._parquet_stream(folder, ddl(INPUT_TYPES[self.reads]), **options)
+
+    def _parquet_stream(self, folder: str, schema: str, **options: str | int) -> DataFrame:
+        reader = self.store.spark.readStream.schema(schema)
         return reader.options(recursiveFileLookup=True, **options).parquet(str(folder))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,14 +56,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval such as "5 minutes" it stops once it has caught up."""
+        return self._start_prepared(self.prepare(stream), every)
 
+    def _start_prepared(self, prepared: DataFrame, every: str | None = None) -> StreamingQuery:
         def process_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(), cached(batch) if self.caches_batches else nullcontext():
                 self.process(batch, batch_id)
 
         return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(process_batch)
+            prepared.writeStream.foreachBatch(process_batch)
             .option("checkpointLocation", self.store.path("checkpoints", self.name))
             .trigger(**{"processingTime": every} if every else {"availableNow": True})
             .start()
@@ -75,15 +79,16 @@ class StreamJob(ABC):
     def backfill(self, slices: Sequence[DataFrame]) -> DataFrame:
         """Work off a stored backlog, slice by slice and in order, and return the result.
 
-        Each slice lands whole, and the job is then resumed from its checkpoint as a scheduler would resume
-        it. A later call must begin with the same slices, and goes on after those that have already landed.
+        Each slice lands at once, with only the rows and columns that ``prepare`` leaves, and the job is then resumed
+        from its checkpoint. A later call must begin with the same slices, and goes on after those that have landed.
         """
-        landing = AppendTable(self.store, f"{self.name}/landing", ddl(INPUT_TYPES[self.reads]))
+        schema = self.prepare(local_frame(self.store.spark, [], ddl(INPUT_TYPES[self.reads]))).schema.toDDL()
+        landing = AppendTable(self.store, f"{self.name}/landing", schema)
         last_landed = next(landing.batch_ids(), -1)
         for number in range(max(last_landed, 0), len(slices)):
             if number > last_landed:
-                landing.write(number, slices[number])
-            self.start(self.source(landing.path)).awaitTermination()
+                landing.write(number, self.prepare(slices[number]))
+            self._start_prepared(self._parquet_stream(landing.path, schema)).awaitTermination()
             landing.discard_own(before=number)
         self.settle()
         return self.result()

@@ -76,6 +76,14 @@ def test_a_feed_of_many_files_is_streamed_without_a_copy(spark, awkward_tables,
     assert not list(tmp_path.glob("store/**/landing"))
 
 
+def test_an_ordered_backlog_lands_only_the_rows_and_columns_that_its_job_reads(spark, tmp_path):
+    feed = frame(spark, "subscriber_updates", [update(1, 1, 1, 1), update(2, 1, 2, 2, age=5)])
+    RiskAlerts(Store(spark, tmp_path)).backfill([feed])
+    landed = spark.read.parquet(str(tmp_path / "batched/risk_alerts/landing/batch=0"))
+    assert set(landed.columns) == {"update_id", "user_id", "changed_at", "received_at", "churned", "segment"}
+    assert rows_of(landed, "update_id") == [(1,)]
+
+
 def test_unusable_updates_are_quarantined_and_empty_batches_are_harmless(spark, tmp_path):
     batches = [[update(1, 1, None, 1), update(2, 1, 2, 2, age=5)], [], [update(3, 1, 1, 3)]]
     job = LatestRecords(Store(spark, tmp_path))
