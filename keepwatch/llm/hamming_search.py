@@ -1,6 +1,7 @@
 """Exact nearest neighbours of binary codes, by multi-index hashing with a growing search radius."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,16 +10,25 @@ from pyspark.sql import functions as F
 from keepwatch.llm.binary_codes import commonest
 from keepwatch.llm.frames import Columns
 from keepwatch.llm.multi_index import MultiIndex, Sharding, code_matrix, one_row_per_id
-from keepwatch.runtime import with_known_size
+from keepwatch.runtime import size_of, with_known_size
 
+# The first radius is one that answers this share of the pilot queries.
+_FIRST_PASS_SHARE = 0.95
 
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, sharding: Sharding = Sharding()) -> DataFrame:
+
+def nearest_codes(
+    codes: DataFrame, queries: DataFrame, k: int = 10, sharding: Sharding = Sharding(), pilot_queries: int = 100
+) -> DataFrame:
     """Each query's ``k`` nearest codes: ``query_id``, ``rank`` from 1, ``vec_id`` and the Hamming ``distance``.
 
     Both tables have a ``vec_id`` and a binary ``code``. In every shard the segment radii grow until they provably cover
     the k-th verified distance, so the result is that of comparing all pairs. Ties go to the smaller id, a row with the
     query's own id is no candidate, and a query gets fewer than ``k`` rows only if there are no more.
 
+    A shard's own k-th distance is far larger than that of the whole table. So up to ``pilot_queries`` queries first
+    measure the latter, and the shards stop at that radius. A query with fewer than ``k`` codes within it is searched
+    again without a bound, so the pilot changes the work but never the result.
+
     Rows without an id take no part, nor do codes that are null, empty or not of the commonest length. An id with
     several codes keeps the smallest. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -26,9 +36,15 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, sharding: S
     code_bytes = commonest(codes.where(length > 0), length)
     rows, wanted = (with_known_size(one_row_per_id(df.where(length == code_bytes), "code")) for df in (codes, queries))
 
-    def search(shard: pa.Table, block: pa.Table) -> Iterator[Columns]:
+    def search(shard: pa.Table, block: pa.Table, radius: int) -> Iterator[Columns]:
         # One more than k, as the query's own row may be among them.
-        return MultiIndex(code_matrix(shard["code"])).search(code_matrix(block["code"]), 8 * code_bytes, k + 1)
-
-    found = sharding.nearest(rows, wanted, search, k)
+        return MultiIndex(code_matrix(shard["code"])).search(code_matrix(block["code"]), radius, k + 1)
+
+    radii = [8 * code_bytes]
+    if size_of(rows).rows > sharding.shard_rows and size_of(wanted).rows > pilot_queries:
+        pilot = with_known_size(wanted.orderBy(F.xxhash64("vec_id")).limit(pilot_queries))
+        last = sharding.nearest(rows, pilot, partial(search, radius=radii[0]), k).where(F.col("rank") == k)
+        if (typical := last.select(F.percentile_approx("score", _FIRST_PASS_SHARE)).first()[0]) is not None:
+            radii.insert(0, int(typical))
+    found = sharding.widening(rows, wanted, search, k, radii)
     return found.selectExpr("query_id", "rank", "vec_id", "int(score) AS distance")

@@ -6,8 +6,9 @@ segment, and so by more than ``t`` bits in all. After step ``t``, every code wit
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from keepwatch.llm.arrays import offsets_of, ranges
 from keepwatch.llm.frames import Columns, arrow_schema, prepare_tasks, record_batch
+from keepwatch.operators.joins import lookup
 from keepwatch.operators.top import top_rows
-from keepwatch.runtime import size_of
+from keepwatch.runtime import size_of, union_all, with_known_size
 
 _CANDIDATES_AT_ONCE = 1 << 19
 
@@ -141,6 +143,29 @@ class Sharding:
         ranked = top_rows(pairs.applyInArrow(best_of_shard, schema), ["query_id"], ["score", "vec_id"], k)
         return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
+    def widening(
+        self,
+        rows: DataFrame,
+        queries: DataFrame,
+        search: Callable[..., Iterator[Columns]],
+        k: int,
+        radii: Sequence[int],
+    ) -> DataFrame:
+        """``nearest`` for a ``search`` that also takes a ``radius``.
+
+        A query is answered at the first of the ascending ``radii`` at which all shards together give it ``k``
+        candidates, or else at the last. Only the unanswered queries go on to the next radius.
+        """
+        answered = []
+        for radius in radii:
+            found = with_known_size(self.nearest(rows, queries, partial(search, radius=radius), k))
+            if radius == radii[-1] or size_of(found).rows == k * size_of(queries).rows:
+                break
+            served = with_known_size(found.where(F.col("rank") == k).select("query_id"))
+            answered.append(lookup(found, served, "query_id", "left_semi"))
+            queries = with_known_size(lookup(queries, served.toDF("vec_id"), "vec_id", "left_anti"))
+        return union_all([*answered, found])
+
 
 def one_row_per_id(df: DataFrame, column: str) -> DataFrame:
     """``vec_id`` and ``column``, without null ids and with the smallest value where an id has several."""

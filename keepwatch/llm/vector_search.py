@@ -7,7 +7,6 @@ loss is a neighbour whose code lies outside the radius, and the radius is set by
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from keepwatch.llm.binary_codes import BinaryEncoder, commonest, usable_vectors, vector_matrix
 from keepwatch.llm.frames import Columns
 from keepwatch.llm.multi_index import MultiIndex, Sharding, code_matrix, one_row_per_id
-from keepwatch.operators.joins import broadcast_if_small, lookup
-from keepwatch.runtime import size_of, union_all, with_known_size
+from keepwatch.operators.joins import broadcast_if_small
+from keepwatch.runtime import size_of, with_known_size
 
 log = logging.getLogger(__name__)
 
@@ -60,16 +59,10 @@ class VectorIndex:
         ``k`` rows is repeated with a wider radius, so it gets fewer only if the index has no more. Queries are screened
         like the indexed rows, and one that is not usable has no result.
         """
-        pending, radius, results = self._encoded(queries), self.radius, []
-        bits = self.encoder.rotation.shape[1]
-        while True:
-            found = with_known_size(self.sharding.nearest(self.rows, pending, partial(_probe, radius=radius), k))
-            if radius >= bits or size_of(found).rows == k * size_of(pending).rows:
-                return union_all([*results, found])
-            served = with_known_size(found.where(F.col("rank") == k).select("query_id"))
-            results.append(lookup(found, served, "query_id", "left_semi"))
-            pending = with_known_size(lookup(pending, served.toDF("vec_id"), "vec_id", "left_anti"))
-            radius += max(radius - self.radius, bits // 8, 1)
+        bits, radii = self.encoder.rotation.shape[1], [self.radius]
+        while radii[-1] < bits:
+            radii.append(radii[-1] + max(radii[-1] - self.radius, bits // 8, 1))
+        return self.sharding.widening(self.rows, self._encoded(queries), _probe, k, radii)
 
     def search_exactly(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """What ``search`` approximates, by comparing each query with every row."""

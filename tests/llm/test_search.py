@@ -79,6 +79,25 @@ def test_nearest_codes_are_exact_across_shards_with_a_third_of_the_rows_alike(sp
     assert sorted(found.collect()) == nearest_by_all_pairs(codes, range(0, 900, 50), hamming)
 
 
+def test_queries_that_need_more_than_the_pilots_radius_are_still_answered_exactly(spark, monkeypatch):
+    codes = clustered_codes(3, 600, 8)
+    codes[[50, 300]] = np.random.default_rng(4).integers(256, size=(2, 8))
+    table = local_frame(spark, enumerate(map(bytes, codes)), "vec_id long, code binary")
+    asked, nearest = [], Sharding.nearest
+    monkeypatch.setattr(Sharding, "nearest", lambda *given: asked.append(given[2].count()) or nearest(*given))
+    found = nearest_codes(table, table.where("vec_id % 5 = 0"), sharding=Sharding(150, 64), pilot_queries=60)
+    assert sorted(found.collect()) == nearest_by_all_pairs(codes, range(0, 600, 5), hamming)
+    pilot, bounded, unbounded = asked
+    assert (pilot, bounded) == (60, 120) and 2 <= unbounded < 20
+
+
+def test_a_pilot_that_finds_fewer_than_k_codes_sets_no_bound(spark):
+    codes = clustered_codes(5, 6, 2)
+    table = local_frame(spark, enumerate(map(bytes, codes)), "vec_id long, code binary")
+    found = nearest_codes(table, table, sharding=Sharding(2, 4), pilot_queries=2)
+    assert sorted(found.collect()) == nearest_by_all_pairs(codes, range(6), hamming)
+
+
 def test_odd_codes_take_no_part(spark):
     rows = [(1, b"\x00"), (1, b"\x00"), (2, b"\x03"), (2, b"\x07"), (3, None), (4, b""), (5, b"ab"), (None, b"\x00")]
     table = with_clashing_columns(local_frame(spark, rows, "vec_id long, code binary"))
