@@ -6,7 +6,7 @@ and all documents take part in training: shards train side by side from the same
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,10 +20,11 @@ from keepwatch.llm.frames import Columns, chunks, decoded, map_batches, text_byt
 from keepwatch.llm.sums import sum_arrays
 from keepwatch.llm.text import Texts, tokenize
 from keepwatch.llm.window_network import WindowNetwork
+from keepwatch.operators.joins import lookup
 from keepwatch.runtime import materialize, scratch_scope, size_of, with_known_size
 
 RARE = 0
-_RARE_BITS = 19
+_NETWORK_SCORES = "n_tokens long, network_part double, token array<long>, occurrences array<long>"
 
 
 def _tokens(texts: Texts) -> Ragged:
@@ -34,13 +35,11 @@ def _tokens(texts: Texts) -> Ragged:
 class Vocabulary:
     """The most frequent tokens, with ids from 1, and the corpus count of each id.
 
-    All other tokens share the id ``RARE`` and divide its probability by their own counts. These are kept by hash slot:
-    ``rare_shares`` is the log of the mean share of a slot's tokens.
+    All other tokens share the id ``RARE``. Its count is the sum of theirs, plus one for tokens that the corpus lacks.
     """
 
     hashes: pd.Index
     counts: np.ndarray
-    rare_shares: np.ndarray
 
     @property
     def id_type(self) -> np.dtype:
@@ -66,28 +65,34 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _learn_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    counts = materialize(count_tokens(docs))
-    frequent = counts.orderBy(F.desc("count"), "token").limit(size)
-    rare = counts.join(F.broadcast(frequent), "token", "left_anti")
-    by_slot = rare.groupBy(F.shiftrightunsigned("token", 64 - _RARE_BITS)).agg(F.sum("count"), F.count("*"))
+def _learn_vocabulary(token_counts: DataFrame, size: int) -> Vocabulary:
+    frequent = token_counts.orderBy(F.desc("count"), "token").limit(size)
     hashes, frequencies = (column.to_numpy() for column in frequent.toArrow().columns)
-    slots, occurrences, kinds = (column.to_numpy() for column in by_slot.toArrow().columns)
+    total = token_counts.agg(F.sum("count")).first()[0] or 0
+    return Vocabulary(pd.Index(hashes), np.append(total - frequencies.sum() + 1, frequencies))
 
-    # One more occurrence is set aside for the tokens that the corpus does not have.
-    rare_total = occurrences.sum() + 1
-    means = np.ones(2**_RARE_BITS, np.float32)
-    means[slots] = occurrences / kinds
-    return Vocabulary(pd.Index(hashes), np.append(rare_total, frequencies), np.log(means / np.float32(rare_total)))
+
+def _network_scores(vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, texts: Texts) -> Columns:
+    """For each text its length, the network's score, its distinct rare tokens and how often it has each of them."""
+    tokens = _tokens(texts)
+    windows = vocabulary.windows(tokens, network.radius)
+    scores = tokens.holding(network.log_probabilities(weights, windows))
+    rare, occurrences = tokens.holding(tokens.values.view(np.int64)).where(windows[:, 0] == RARE).counted()
+    return tokens.lengths, scores.sums(), rare.rows(), rare.holding(occurrences).rows()
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, and a window network over it with its weights."""
+    """A vocabulary, a window network over it with its weights, and the corpus's table from ``count_tokens``.
+
+    Tokens beyond the vocabulary divide the probability of ``RARE`` by their exact counts; one that the corpus lacks
+    counts once. The table is stored, and lasts until the application or a ``scratch_scope`` around the fit ends.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     weights: np.ndarray
+    token_counts: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``, from each whole ``text``.
@@ -96,16 +101,26 @@ class MaskedModel:
         or has no token has a likelihood of 0 and no perplexity. Every row is kept, repeated ones too, and columns of
         these three names are replaced.
         """
-        scored = with_text_columns(docs, self._score, "n_tokens long, pseudo_log_likelihood double")
+        # Scores find their rows by a digest of the text, since ids may be null, repeated or absent.
+        keyed = docs.drop("n_tokens", "pseudo_log_likelihood").withColumn("_digest", F.unhex(F.sha2(text_bytes(), 256)))
+        scored = lookup(keyed, with_known_size(self._text_scores(keyed)), "_digest").drop("_digest")
         return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
-    def _score(self, texts: Texts) -> Columns:
-        tokens = _tokens(texts)
-        windows = self.vocabulary.windows(tokens, self.network.radius)
-        scores = self.network.log_probabilities(self.weights, windows)
-        rare = np.flatnonzero(windows[:, 0] == RARE)
-        scores[rare] += self.vocabulary.rare_shares.take(slots_of(tokens.values[rare], _RARE_BITS))
-        return tokens.lengths, tokens.holding(scores).sums()
+    def _text_scores(self, keyed: DataFrame) -> DataFrame:
+        """The ``n_tokens`` and ``pseudo_log_likelihood`` of each distinct ``_digest``."""
+        score = partial(_network_scores, self.vocabulary, self.network, self.weights)
+        scored = with_text_columns(keyed.select("_digest", "text"), score, _NETWORK_SCORES)
+        parts = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+        rare = lookup(parts.select("row", F.inline(F.arrays_zip("token", "occurrences"))), self.token_counts, "token")
+        share = F.coalesce("count", F.lit(1)) / int(self.vocabulary.counts[RARE])
+        rare_parts = rare.groupBy("row").agg(F.sum(F.col("occurrences") * F.log(share)).alias("rare_part"))
+        likelihood = F.col("network_part") + F.coalesce("rare_part", F.lit(0.0))
+        return (
+            parts.join(rare_parts.hint("merge"), "row", "left")
+            .groupBy("_digest")
+            .agg(F.min("n_tokens").alias("n_tokens"), F.min(likelihood).alias("pseudo_log_likelihood"))
+        )
 
 
 @dataclass(frozen=True)
@@ -128,16 +143,19 @@ class MaskedModelTrainer:
     batch_windows: int = 2048
     shard_bytes: int = 4 << 20
 
-    @scratch_scope()
     def fit(self, docs: DataFrame) -> MaskedModel:
         """Train on the ``text`` of all documents, which are dealt out by their ``doc_id`` and text.
 
         Null and empty texts teach nothing. Without any token, the model gives every text a likelihood of 0.
         """
-        vocabulary = _learn_vocabulary(docs, self.vocabulary_size)
+        token_counts = with_known_size(count_tokens(docs))
+        vocabulary = _learn_vocabulary(token_counts, self.vocabulary_size)
         network = WindowNetwork.for_counts(vocabulary.counts, self.radius, self.embedding_size, self.hidden_size)
-        model = MaskedModel(vocabulary, network, network.initial_weights(vocabulary.counts))
+        return MaskedModel(vocabulary, network, self._trained_weights(docs, vocabulary, network), token_counts)
 
+    @scratch_scope()
+    def _trained_weights(self, docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> np.ndarray:
+        weights = network.initial_weights(vocabulary.counts)
         keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
         masked = with_text_columns(keyed, partial(self._masked_windows, vocabulary), "windows binary")
         examples = with_known_size(masked.drop("text"))
@@ -149,10 +167,10 @@ class MaskedModelTrainer:
                 .repartitionById(shards, F.pmod(F.hash("key"), F.lit(shards)))
                 .sortWithinPartitions("key")
             )
-            train = partial(self._train_shard, model, self.learning_rate * (1 - step / steps))
-            changes = sum_arrays(part, train, len(model.weights) + 1, np.float32)
-            model = replace(model, weights=model.weights + changes[:-1] / max(changes[-1], 1))
-        return model
+            train = partial(self._train_shard, vocabulary, network, weights, self.learning_rate * (1 - step / steps))
+            changes = sum_arrays(part, train, len(weights) + 1, np.float32)
+            weights = weights + changes[:-1] / max(changes[-1], 1)
+        return weights
 
     def _masked_windows(self, vocabulary: Vocabulary, texts: Texts) -> Columns:
         """The windows around each text's masked places, which are drawn by a hash of the text and the place."""
@@ -162,9 +180,16 @@ class MaskedModelTrainer:
         masked = slots_of(draws, 32) < self.mask_rate * 2**32
         return [[row.tobytes() for row in tokens.holding(vocabulary.windows(tokens, self.radius)).where(masked).rows()]]
 
-    def _train_shard(self, model: MaskedModel, rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def _train_shard(
+        self,
+        vocabulary: Vocabulary,
+        network: WindowNetwork,
+        weights: np.ndarray,
+        rate: float,
+        batches: Iterator[pa.RecordBatch],
+    ) -> np.ndarray:
         """The change of the weights times the number of the shard's windows, followed by that number."""
         packed = b"".join(windows for batch in batches for windows in batch["windows"].to_pylist())
-        windows = np.frombuffer(packed, model.vocabulary.id_type).reshape(-1, 2 * self.radius + 1)
-        change = model.network.trained(model.weights, windows, rate, self.batch_windows) - model.weights
+        windows = np.frombuffer(packed, vocabulary.id_type).reshape(-1, 2 * self.radius + 1)
+        change = network.trained(weights, windows, rate, self.batch_windows) - weights
         return len(windows) * np.append(change, np.float32(1))

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from keepwatch.llm import jobs
-from keepwatch.llm.masked_model import MaskedModelTrainer, count_tokens
+from keepwatch.llm.masked_model import RARE, MaskedModelTrainer, count_tokens
 from keepwatch.llm.window_network import WindowNetwork
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, no_documents, odd_documents, prose
+from tests.support import LARGE_DATA_SETTINGS
 
 COUNTS = 1000 // np.arange(1, 41)
 NETWORK = WindowNetwork.for_counts(COUNTS, radius=2, embedding_size=3, hidden_size=5)
@@ -74,10 +75,29 @@ def test_the_score_is_a_sum_over_the_whole_text(spark, model):
     assert often == pytest.approx(once + 2999 * (twice - once), rel=1e-3)
 
 
-def test_tokens_beyond_the_vocabulary_share_one_probability_by_their_counts(model):
+def test_tokens_beyond_the_vocabulary_share_one_probability_by_their_counts(spark, model):
     assert len(model.vocabulary.hashes) == 60
     assert model.vocabulary.counts[0] == 40 + 1
-    np.testing.assert_allclose(np.exp(model.vocabulary.rare_shares), 1 / 41, rtol=1e-5)
+    alone = model.network.log_probabilities(model.weights, np.array([[RARE, 61, 61, 61, 61]], np.uint8))[0]
+    found = by_id(model.score(documents(spark, [f"once{n}" for n in range(60)]))).pseudo_log_likelihood
+    assert np.isclose(np.exp(found - alone), 1 / 41, rtol=1e-5, atol=0).sum() == 40
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_DATA_SETTINGS], ids=["broadcast", "shuffled"])
+def test_each_of_many_rare_tokens_is_scored_by_its_own_count(spark, configure, settings):
+    configure(settings)
+    counts = {f"rare{n}": 1 + n % 7 for n in range(6000)}
+    texts = ["common " * 50, *[f"{word} " * count for word, count in counts.items()]]
+    # A network that learns nothing gives every id its share of the counts, so each score is known beforehand.
+    unigram = MaskedModelTrainer(vocabulary_size=1, rounds=1, learning_rate=0).fit(documents(spark, texts))
+
+    counts["common"] = 50
+    total = sum(counts.values()) + 1
+    texts += ["unseen", "", *["rare3 common rare5 rare3 unseen"] * 30]
+    expected = [sum(np.log(counts.get(word, 1) / total) for word in text.split()) for text in texts]
+    found = by_id(unigram.score(documents(spark, texts)))
+    assert found.text.tolist() == texts
+    np.testing.assert_allclose(found.pseudo_log_likelihood, expected, rtol=1e-5)
 
 
 def test_training_does_not_depend_on_how_the_documents_are_partitioned(spark):
