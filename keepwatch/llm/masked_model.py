@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepwatch.llm.arrays import Ragged, hash_pairs, ranges, scramble, slots_of
+from keepwatch.llm.arrays import Ragged, offsets_of
 from keepwatch.llm.frames import Columns, chunks, decoded, map_batches, text_bytes, with_text_columns
 from keepwatch.llm.sums import sum_arrays
 from keepwatch.llm.text import Texts, tokenize
 from keepwatch.llm.window_network import WindowNetwork
 from keepwatch.operators.joins import lookup
-from keepwatch.runtime import materialize, scratch_scope, size_of, with_known_size
+from keepwatch.runtime import materialize, scratch_scope, with_known_size
 
 RARE = 0
 _NETWORK_SCORES = "n_tokens long, network_part double, token array<long>, occurrences array<long>"
@@ -46,9 +46,12 @@ class Vocabulary:
         """The smallest type that holds every id and the one for places beyond a text."""
         return np.min_scalar_type(len(self.counts))
 
-    def windows(self, tokens: Ragged, radius: int) -> np.ndarray:
-        """For each token its id, followed by those of its ``radius`` neighbours on either side."""
-        ids = tokens.holding((self.hashes.get_indexer(tokens.values.view(np.int64)) + 1).astype(self.id_type))
+    def ids(self, tokens: Ragged) -> Ragged:
+        """The id of each token."""
+        return tokens.holding((self.hashes.get_indexer(tokens.values.view(np.int64)) + 1).astype(self.id_type))
+
+    def windows(self, ids: Ragged, radius: int) -> np.ndarray:
+        """Each id, followed by those of its ``radius`` neighbours on either side."""
         sides = [ids.shifted(by, fill=len(self.counts)) for by in range(radius, -radius - 1, -1) if by]
         return np.column_stack([ids.values, *sides])
 
@@ -72,10 +75,15 @@ def _learn_vocabulary(token_counts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(pd.Index(hashes), np.append(total - frequencies.sum() + 1, frequencies))
 
 
+def _packed_ids(vocabulary: Vocabulary, texts: Texts) -> Columns:
+    """The ids of each text as bytes, which take a fraction of the room of its windows."""
+    return [[row.tobytes() for row in vocabulary.ids(_tokens(texts)).rows()]]
+
+
 def _network_scores(vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, texts: Texts) -> Columns:
     """For each text its length, the network's score, its distinct rare tokens and how often it has each of them."""
     tokens = _tokens(texts)
-    windows = vocabulary.windows(tokens, network.radius)
+    windows = vocabulary.windows(vocabulary.ids(tokens), network.radius)
     scores = tokens.holding(network.log_probabilities(weights, windows))
     rare, occurrences = tokens.holding(tokens.values.view(np.int64)).where(windows[:, 0] == RARE).counted()
     return tokens.lengths, scores.sums(), rare.rows(), rare.holding(occurrences).rows()
@@ -127,16 +135,17 @@ class MaskedModel:
 class MaskedModelTrainer:
     """Settings of the model and its training.
 
-    In every text a share ``mask_rate`` of the places is masked for training. The documents are dealt into ``rounds``
-    parts. Each part is cut into shards of about ``shard_bytes`` of windows, whose trained weights are averaged before
-    the next part starts. The learning rate falls in a straight line over all rounds of all ``epochs``.
+    Every place of every text is masked once in each epoch; a ``mask_rate`` below 1 draws that share of them anew each
+    time. The documents are dealt into ``rounds`` parts. Each part is cut into shards of about ``shard_bytes`` of
+    windows, whose trained weights are averaged before the next part starts. The learning rate falls in a straight line
+    over all rounds of all ``epochs``.
     """
 
     vocabulary_size: int = 8191
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     epochs: int = 1
     rounds: int = 4
     learning_rate: float = 0.1
@@ -157,9 +166,9 @@ class MaskedModelTrainer:
     def _trained_weights(self, docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> np.ndarray:
         weights = network.initial_weights(vocabulary.counts)
         keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
-        masked = with_text_columns(keyed, partial(self._masked_windows, vocabulary), "windows binary")
-        examples = with_known_size(masked.drop("text"))
-        shards = max(math.ceil(size_of(examples).bytes / (self.rounds * self.shard_bytes)), 1)
+        examples = materialize(with_text_columns(keyed, partial(_packed_ids, vocabulary), "ids binary").drop("text"))
+        window_bytes = self.mask_rate * vocabulary.counts.sum() * (2 * self.radius + 1) * vocabulary.id_type.itemsize
+        shards = max(math.ceil(window_bytes / (self.rounds * self.shard_bytes)), 1)
         steps = self.epochs * self.rounds
         for step in range(steps):
             part = (
@@ -167,29 +176,26 @@ class MaskedModelTrainer:
                 .repartitionById(shards, F.pmod(F.hash("key"), F.lit(shards)))
                 .sortWithinPartitions("key")
             )
-            train = partial(self._train_shard, vocabulary, network, weights, self.learning_rate * (1 - step / steps))
+            rate = self.learning_rate * (1 - step / steps)
+            train = partial(self._train_shard, vocabulary, network, weights, rate, step)
             changes = sum_arrays(part, train, len(weights) + 1, np.float32)
             weights = weights + changes[:-1] / max(changes[-1], 1)
         return weights
 
-    def _masked_windows(self, vocabulary: Vocabulary, texts: Texts) -> Columns:
-        """The windows around each text's masked places, which are drawn by a hash of the text and the place."""
-        tokens = _tokens(texts)
-        seeds = scramble(np.array([row.sum() for row in tokens.rows()], np.uint64))
-        draws = hash_pairs(seeds[tokens.owners], ranges(np.zeros(len(tokens), np.int64), tokens.lengths))
-        masked = slots_of(draws, 32) < self.mask_rate * 2**32
-        return [[row.tobytes() for row in tokens.holding(vocabulary.windows(tokens, self.radius)).where(masked).rows()]]
-
     def _train_shard(
         self,
         vocabulary: Vocabulary,
         network: WindowNetwork,
         weights: np.ndarray,
         rate: float,
+        step: int,
         batches: Iterator[pa.RecordBatch],
     ) -> np.ndarray:
         """The change of the weights times the number of the shard's windows, followed by that number."""
-        packed = b"".join(windows for batch in batches for windows in batch["windows"].to_pylist())
-        windows = np.frombuffer(packed, vocabulary.id_type).reshape(-1, 2 * self.radius + 1)
+        packed = [ids for batch in batches for ids in batch["ids"].to_pylist()]
+        offsets = offsets_of(np.array([len(ids) for ids in packed])) // vocabulary.id_type.itemsize
+        windows = vocabulary.windows(Ragged(np.frombuffer(b"".join(packed), vocabulary.id_type), offsets), self.radius)
+        if self.mask_rate < 1:
+            windows = windows[np.random.default_rng([step, len(windows)]).random(len(windows)) < self.mask_rate]
         change = network.trained(weights, windows, rate, self.batch_windows) - weights
         return len(windows) * np.append(change, np.float32(1))

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from keepwatch.llm.arrays import offsets_of
+
 _SCORING_BATCH = 8192
 
 
@@ -109,15 +111,12 @@ class WindowNetwork:
         errors = _softmax_errors(layers.classes @ hidden.T, classes)
         slopes.classes[:] = errors @ hidden
         back = errors.T @ layers.classes
-        for own, members in self._runs(targets):
-            errors = _softmax_errors(layers.tokens[members] @ hidden[own].T, targets[own] - members.start)
-            slopes.tokens[members] = errors @ hidden[own]
-            back[own] += errors.T @ layers.tokens[members]
+        back += self._back_through_tokens(layers, slopes, targets, classes, hidden)
 
         back *= 1 - hidden * hidden
         slopes.hidden[:] = inputs.T @ back
         slopes.hidden_bias[:] = back.sum(axis=0)
-        cells = windows[:, 1:, None].astype(np.int64) * self.embedding_size + np.arange(self.embedding_size)
+        cells = np.arange(slopes.embeddings.size).reshape(slopes.embeddings.shape).take(windows[:, 1:], axis=0)
         np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (back @ layers.hidden.T).ravel())
         return gradient
 
@@ -139,6 +138,33 @@ class WindowNetwork:
         hidden[:, -1] = 1
         return targets, np.searchsorted(self.class_starts, targets, "right") - 1, inputs, hidden
 
+    def _back_through_tokens(
+        self, layers: Layers, slopes: Layers, targets: np.ndarray, classes: np.ndarray, hidden: np.ndarray
+    ) -> np.ndarray:
+        """Fill ``slopes.tokens``, and return that layer's gradient with respect to the hidden units.
+
+        The logits of all windows lie end to end, since one long softmax is cheaper than a short one per class.
+        """
+        widths = np.diff(self.class_starts)[classes]
+        offsets = offsets_of(widths)
+        starts, logits, back = offsets[:-1], np.empty(offsets[-1], hidden.dtype), np.empty_like(hidden)
+        blocks = [
+            (own, members, logits[offsets[own.start] : offsets[own.stop]].reshape(own.stop - own.start, -1))
+            for own, members in self._runs(targets)
+        ]
+        for own, members, block in blocks:
+            np.dot(hidden[own], layers.tokens[members].T, out=block)
+
+        # In place, so that the blocks come to hold the errors.
+        logits -= np.maximum.reduceat(logits, starts).repeat(widths)
+        errors = np.exp(logits, out=logits)
+        errors /= np.add.reduceat(errors, starts).repeat(widths)
+        errors[starts + targets - self.class_starts[classes]] -= 1
+        for own, members, block in blocks:
+            np.dot(block.T, hidden[own], out=slopes.tokens[members])
+            np.dot(block, layers.tokens[members], out=back[own])
+        return back
+
     def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
         """For each class among the sorted targets, their places and the class's ids."""
         places = np.searchsorted(targets, self.class_starts).tolist()

@@ -105,6 +105,34 @@ def test_training_does_not_depend_on_how_the_documents_are_partitioned(spark):
     np.testing.assert_allclose(trainer.fit(docs).weights, trainer.fit(docs.repartition(2)).weights, atol=1e-6)
 
 
+@pytest.fixture
+def places_trained(spark, monkeypatch):
+    """How many of 400 places a trainer masks. A word's embedding moves only when its one neighbour is masked."""
+    # The output weights start at zero, which would keep the first batch from reaching the embeddings.
+    initial = WindowNetwork.initial_weights
+
+    def noisy(network: WindowNetwork, counts: np.ndarray) -> np.ndarray:
+        weights = initial(network, counts)
+        return weights + np.random.default_rng(0).normal(0, 0.1, len(weights)).astype(np.float32)
+
+    def count(trainer: MaskedModelTrainer) -> int:
+        fitted = trainer.fit(documents(spark, [f"left{n} right{n}" for n in range(200)]))
+        change = fitted.weights - noisy(fitted.network, fitted.vocabulary.counts)
+        return fitted.network.layers(change).embeddings[1:-1].any(axis=1).sum()
+
+    monkeypatch.setattr(WindowNetwork, "initial_weights", noisy)
+    return count
+
+
+def test_every_place_of_every_text_is_trained_on(places_trained):
+    assert places_trained(MaskedModelTrainer()) == 400
+
+
+def test_a_lower_mask_rate_draws_new_places_in_each_epoch(places_trained):
+    # One draw reaches about 200 places, and three independent ones about 350.
+    assert 320 < places_trained(MaskedModelTrainer(mask_rate=0.5, epochs=3, rounds=1)) < 380
+
+
 def test_odd_rows_can_be_learnt_from_and_scored(spark):
     found = by_id(MaskedModelTrainer(rounds=2).fit(odd_documents(spark)).score(odd_documents(spark)))
     tokenless = found.loc[[corpus.NULL, corpus.EMPTY, corpus.BLANK]]
