@@ -1,6 +1,7 @@
 """What fitting keeps in executor memory, and what one task has to hold."""
 
 import random
+from dataclasses import replace
 from functools import partial
 from threading import Barrier, BrokenBarrierError
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepwatch import runtime
-from keepwatch.ml import models, study
+from keepwatch.ml import classifiers, models, study
 from keepwatch.ml.encoding import FeatureSpace
 from tests.awkward import behaviour
 from tests.support import frame, subscriber
@@ -64,3 +65,10 @@ def test_stored_vectors_are_those_that_a_model_is_applied_to(users, columns):
     stored, applied = space.stored_vectors(odd, "user_id"), space.with_vectors(odd).select("user_id", "features")
     assert values(stored) == values(applied)
     assert indicators(stored) == indicators(applied)
+
+
+def test_a_task_of_a_churn_model_gets_at_most_125_000_users(users, monkeypatch):
+    of_millions = replace(FeatureSpace.learn(users, ["age"]), rows=3_000_000)
+    monkeypatch.setattr(FeatureSpace, "learn", lambda *_, **__: of_millions)
+    with classifiers.churn_examples(users, ["age"], F.lit(0)) as examples:
+        assert examples.rows.rdd.getNumPartitions() == 24
