@@ -4,11 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from keepwatch.ml import bins, classifiers, growth, regressors
+from keepwatch.ml import bins, classifiers, growth, regressors, trees
 from keepwatch.ml.models import predicted
+from keepwatch.ml.tree_settings import TreeSetting
 from keepwatch.runtime import MAX_UNTALLIED_ROWS, local_frame
 from tests.support import by_user, r_squared
 
@@ -75,3 +77,28 @@ def test_every_tree_draws_its_own_poisson_bootstrap():
     np.testing.assert_allclose(draws.mean(axis=1), 1, atol=0.02)
     np.testing.assert_allclose((draws == 0).mean(axis=1), 1 / np.e, atol=0.01)
     np.testing.assert_allclose(np.cov(draws), np.eye(80), atol=0.03)
+
+
+@pytest.mark.parametrize("setting", [TreeSetting(1, 4), TreeSetting(1, 5, 300, 40)])
+def test_a_tallied_churn_tree_is_sparks_own_in_the_search_and_the_refit(examples, configure, monkeypatch, setting):
+    wanted = predictions(classifiers.fit_tree(examples, setting), examples.held_out)
+    configure({MAX_UNTALLIED_ROWS: "1000"})
+    sizes = sizes_fitted_by(DecisionTreeClassifier, monkeypatch)
+    searched = by_user(trees.held_out_predictions(examples.rows, -1, [setting]))
+
+    assert predictions(classifiers.fit_tree(examples, setting), examples.held_out) == pytest.approx(wanted)
+    assert searched.prediction.tolist() == pytest.approx(wanted)
+    assert max(sizes) <= 2
+
+
+def test_a_large_churn_forest_is_tallied_and_opens_few_features_to_a_split(examples, configure, monkeypatch):
+    wanted = predictions(classifiers.fit_forest(examples), examples.held_out)
+    configure({MAX_UNTALLIED_ROWS: "1000"})
+    sizes = sizes_fitted_by(RandomForestClassifier, monkeypatch)
+    forest = classifiers.fit_forest(examples)
+    found = predictions(forest, examples.held_out)
+
+    assert max(sizes) <= 2
+    assert len(forest.trees) == 25 and max(tree.depth for tree in forest.trees) == 8
+    assert len({tree.toDebugString.partition("feature ")[2][:2] for tree in forest.trees}) >= 4
+    assert np.corrcoef(found, wanted)[0, 1] > 0.95 and np.mean(found) == pytest.approx(np.mean(wanted), abs=0.02)
