@@ -72,3 +72,16 @@ def test_a_task_of_a_churn_model_gets_at_most_125_000_users(users, monkeypatch):
     monkeypatch.setattr(FeatureSpace, "learn", lambda *_, **__: of_millions)
     with classifiers.churn_examples(users, ["age"], F.lit(0)) as examples:
         assert examples.rows.rdd.getNumPartitions() == 24
+
+
+def test_all_classifiers_are_measured_in_one_scan(users, monkeypatch):
+    monkeypatch.setattr(classifiers.metrics, "classification_metrics", lambda scored, _: scored)
+    fold = F.expr("int(user_id % 3 - 1)")
+    with classifiers.churn_examples(users, ["age", "country"], fold, for_trees=False) as examples:
+        fitted = {classifiers.LOGISTIC: classifiers.fit_logistic(examples), "tree": classifiers.fit_tree(examples)}
+        scored = examples.measure(fitted)
+        assert scored._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+        for title, model in fitted.items():
+            both = scored.where(F.col("modelo") == title), models.predicted(model, examples.held_out)
+            together, alone = (sorted(rows.select("label", "prediction").collect()) for rows in both)
+            assert together == alone
