@@ -5,9 +5,11 @@ and all documents take part in training: shards train side by side from the same
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from keepwatch.operators.joins import lookup
 from keepwatch.runtime import materialize, scratch_scope, with_known_size
 
 RARE = 0
+# A task trains up to this many shards in turn, and sends only the sum of their changes.
+_SHARDS_PER_TASK = 8
 _NETWORK_SCORES = "n_tokens long, network_part double, token array<long>, occurrences array<long>"
 
 
@@ -80,6 +84,12 @@ def _packed_ids(vocabulary: Vocabulary, texts: Texts) -> Columns:
     return [[row.tobytes() for row in vocabulary.ids(_tokens(texts)).rows()]]
 
 
+def _sum_over_shards(train: Callable[[list[bytes]], np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The sum of what ``train`` makes of the ``ids`` of each ``shard``. One shard at a time is held in memory."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["ids"].to_pylist(), strict=True))
+    return sum(train([ids for _, ids in shard]).astype(np.float64) for _, shard in groupby(rows, itemgetter(0)))
+
+
 def _network_scores(vocabulary: Vocabulary, network: WindowNetwork, weights: np.ndarray, texts: Texts) -> Columns:
     """For each text its length, the network's score, its distinct rare tokens and how often it has each of them."""
     tokens = _tokens(texts)
@@ -169,16 +179,19 @@ class MaskedModelTrainer:
         examples = materialize(with_text_columns(keyed, partial(_packed_ids, vocabulary), "ids binary").drop("text"))
         window_bytes = self.mask_rate * vocabulary.counts.sum() * (2 * self.radius + 1) * vocabulary.id_type.itemsize
         shards = max(math.ceil(window_bytes / (self.rounds * self.shard_bytes)), 1)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
         steps = self.epochs * self.rounds
         for step in range(steps):
             part = (
                 examples.where(F.pmod("key", F.lit(self.rounds)) == step % self.rounds)
-                .repartitionById(shards, F.pmod(F.hash("key"), F.lit(shards)))
-                .sortWithinPartitions("key")
+                .withColumn("shard", F.pmod(F.hash("key"), F.lit(shards)))
+                .repartitionById(tasks, F.col("shard") % tasks)
+                .sortWithinPartitions("shard", "key")
             )
             rate = self.learning_rate * (1 - step / steps)
             train = partial(self._train_shard, vocabulary, network, weights, rate, step)
-            changes = sum_arrays(part, train, len(weights) + 1, np.float32)
+            changes = sum_arrays(part, partial(_sum_over_shards, train), len(weights) + 1, np.float32)
             weights = weights + changes[:-1] / max(changes[-1], 1)
         return weights
 
@@ -189,10 +202,9 @@ class MaskedModelTrainer:
         weights: np.ndarray,
         rate: float,
         step: int,
-        batches: Iterator[pa.RecordBatch],
+        packed: list[bytes],
     ) -> np.ndarray:
         """The change of the weights times the number of the shard's windows, followed by that number."""
-        packed = [ids for batch in batches for ids in batch["ids"].to_pylist()]
         offsets = offsets_of(np.array([len(ids) for ids in packed])) // vocabulary.id_type.itemsize
         windows = vocabulary.windows(Ragged(np.frombuffer(b"".join(packed), vocabulary.id_type), offsets), self.radius)
         if self.mask_rate < 1:

@@ -4,8 +4,9 @@ The embeddings of the window pass through one tanh layer. The output is a two-le
 tokens of similar frequency and then within the class, so it is exactly normalised at a fraction of the usual cost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from math import isqrt, prod
 from typing import NamedTuple
@@ -14,35 +15,98 @@ import numpy as np
 
 from keepwatch.llm.arrays import offsets_of
 
-_SCORING_BATCH = 8192
+# The arrays for this many windows, and for a step of this many weights, stay within the processor's cache.
+_SCORING_BATCH = 2048
+_STEP_WEIGHTS = 1 << 15
+# Products of this many rows are small enough to be computed without copying their factors first.
+_TILE_ROWS = 128
+# A softmax whose sum lies outside this range is done again less its greatest logit, against overflow and underflow.
+_LEAST_TOTAL, _GREATEST_TOTAL = 1e-20, 1e20
+
+# Receives a span of the flat weights and their gradient, which it may overwrite.
+_SlopeTaker = Callable[[slice, np.ndarray], None]
 
 
 class Layers(NamedTuple):
-    """Views of one flat array. The last hidden unit is always 1, which gives the output layers their biases."""
+    """Views of one flat array. The last hidden unit is always 1, which gives the output layers their biases.
+
+    ``tokens`` has one output layer per class. Each of these, like ``classes``, has a row per hidden unit.
+    """
 
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     classes: np.ndarray
-    tokens: np.ndarray
+    tokens: Sequence[np.ndarray]
+
+
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    return rows[None] if len(rows) % _TILE_ROWS else rows.reshape(-1, _TILE_ROWS, rows.shape[1])
+
+
+def _times(rows: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """``rows @ layer``, tile by tile."""
+    return (_tiles(rows) @ np.ascontiguousarray(layer)).reshape(len(rows), layer.shape[1])
+
 
+def _summed_products(inputs: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """``inputs.T @ errors``, tile by tile."""
+    return (_tiles(inputs).mT @ _tiles(errors)).sum(axis=0)
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-probability of the chosen row of each column."""
-    logits -= logits.max(axis=0)
-    own = logits[chosen, np.arange(len(chosen))]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
 
+def _are_safe(totals: np.ndarray) -> bool:
+    return _LEAST_TOTAL < totals.min(initial=1) and totals.max(initial=1) < _GREATEST_TOTAL
 
-def _softmax_errors(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+
+def _exponentials(hidden: np.ndarray, layer: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each row, a multiple of its softmax under an output layer, the sum of that, and its chosen logit."""
+    for shifted in (False, True):
+        logits = _times(hidden, layer)
+        if shifted:
+            logits -= logits.max(axis=1, keepdims=True)
+        own = logits.take(np.arange(0, logits.size, layer.shape[1]) + chosen)
+        totals = np.exp(logits, out=logits) @ np.ones(layer.shape[1], logits.dtype)
+        if _are_safe(totals):
+            break
+    return logits, totals, own
+
+
+def _log_softmax(hidden: np.ndarray, layer: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row, the log-probability of the chosen column of an output layer."""
+    _, totals, own = _exponentials(hidden, layer, chosen)
+    return np.minimum(own - np.log(totals), 0)
+
+
+def _softmax_errors(hidden: np.ndarray, layer: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The gradient of ``-_log_softmax`` with respect to the logits."""
-    logits -= logits.max(axis=0)
-    errors = np.exp(logits, out=logits)
-    errors /= errors.sum(axis=0)
-    errors[chosen, np.arange(len(chosen))] -= 1
+    errors, totals, _ = _exponentials(hidden, layer, chosen)
+    errors *= (1 / totals)[:, None]
+    errors[np.arange(len(chosen)), chosen] -= 1
     return errors
 
 
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and the sum of the rows of each."""
+    places = np.bincount(ids)
+    distinct = np.flatnonzero(places > 0)
+    places[distinct] = np.arange(len(distinct))
+    # Two neighbouring numbers are added at once as the parts of a complex one.
+    addends = rows if rows.shape[1] % 2 else rows.view(np.result_type(rows, np.complex64))
+    sums = np.zeros((len(distinct), addends.shape[1]), addends.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places.take(ids), axis=0)
+    np.add.at(sums.reshape(-1), cells.ravel(), addends.ravel())
+    return distinct, sums.view(rows.dtype)
+
+
+def _adagrad_step(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """Update weights and their summed squared gradients in place. The gradient is overwritten."""
+    scale = np.square(gradient)
+    squares += scale
+    gradient /= np.sqrt(squares, out=scale)
+    gradient *= np.float32(rate)
+    weights -= gradient
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The shape of the network. A window is a row of token ids: the masked one, then ``2 * radius`` neighbours.
@@ -69,105 +133,153 @@ class WindowNetwork:
             (tokens + 1, self.embedding_size),
             (2 * self.radius * self.embedding_size, hidden),
             (hidden,),
-            (len(self.class_starts) - 1, hidden),
-            (tokens, hidden),
+            (hidden, len(self.class_starts) - 1),
+            *[(hidden, width) for width in np.diff(self.class_starts).tolist()],
         ]
 
+    @cached_property
+    def _layer_ends(self) -> list[int]:
+        return np.cumsum([prod(shape) for shape in self._shapes]).tolist()
+
+    @cached_property
+    def _class_of_token(self) -> np.ndarray:
+        return np.arange(len(self.class_starts) - 1).repeat(np.diff(self.class_starts))
+
+    @cached_property
+    def _class_groups(self) -> list[slice]:
+        """Runs of classes whose output layers together have about ``_STEP_WEIGHTS`` weights."""
+        _, firsts = np.unique(self.class_starts[:-1] * self.hidden_size // _STEP_WEIGHTS, return_index=True)
+        return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(self.class_starts) - 1])]
+
     def layers(self, weights: np.ndarray) -> Layers:
         """The layers that lie end to end in ``weights``."""
-        parts = np.split(weights, np.cumsum([prod(shape) for shape in self._shapes])[:-1])
-        return Layers(*[part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)])
+        spans = zip(pairwise([0, *self._layer_ends]), self._shapes, strict=True)
+        embeddings, hidden, bias, classes, *tokens = (weights[slice(*ends)].reshape(shape) for ends, shape in spans)
+        return Layers(embeddings, hidden, bias, classes, tokens)
 
     def initial_weights(self, counts: np.ndarray) -> np.ndarray:
         """Weights that give every token its share of the counts, whatever its window."""
-        weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
+        weights = np.zeros(self._layer_ends[-1], np.float32)
         layers, random = self.layers(weights), np.random.default_rng(0)
         layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
-        layers.classes[:, -1] = np.log(np.add.reduceat(counts, self.class_starts[:-1]))
-        layers.tokens[:, -1] = np.log(counts)
+        layers.classes[-1] = np.log(np.add.reduceat(counts, self.class_starts[:-1]))
+        for layer, own_counts in zip(layers.tokens, np.split(counts, self.class_starts[1:-1]), strict=True):
+            layer[-1] = np.log(own_counts)
         return weights
 
+    @np.errstate(over="ignore", invalid="ignore")
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The log-probability of the masked token of each window."""
         layers, result = self.layers(weights), np.empty(len(windows), weights.dtype)
         order = np.argsort(windows[:, 0], kind="stable")
         for start in range(0, len(windows), _SCORING_BATCH):
             rows = order[start : start + _SCORING_BATCH]
-            targets, classes, _, hidden = self._forward(layers, windows.take(rows, axis=0))
-            scores = _log_softmax(layers.classes @ hidden.T, classes)
-            for own, members in self._runs(targets):
-                scores[own] += _log_softmax(layers.tokens[members] @ hidden[own].T, targets[own] - members.start)
+            classes, members, _, hidden = self._forward(layers, windows.take(rows, axis=0))
+            scores, runs = _log_softmax(hidden, layers.classes, classes), self._runs(classes)
+            for number in range(classes[0], classes[-1] + 1):
+                own = slice(runs[number], runs[number + 1])
+                scores[own] += _log_softmax(hidden[own], layers.tokens[number], members[own])
             result[rows] = scores
         return result
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' summed negative log-probabilities."""
         gradient = np.zeros_like(weights)
-        layers, slopes = self.layers(weights), self.layers(gradient)
-        windows = windows[np.argsort(windows[:, 0], kind="stable")]
-        targets, classes, inputs, hidden = self._forward(layers, windows)
-
-        errors = _softmax_errors(layers.classes @ hidden.T, classes)
-        slopes.classes[:] = errors @ hidden
-        back = errors.T @ layers.classes
-        back += self._back_through_tokens(layers, slopes, targets, classes, hidden)
-
-        back *= 1 - hidden * hidden
-        slopes.hidden[:] = inputs.T @ back
-        slopes.hidden_bias[:] = back.sum(axis=0)
-        cells = np.arange(slopes.embeddings.size).reshape(slopes.embeddings.shape).take(windows[:, 1:], axis=0)
-        np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (back @ layers.hidden.T).ravel())
+        neighbours, slopes = self._backward(self.layers(weights), windows, gradient.__setitem__)
+        self.layers(gradient).embeddings[neighbours] = slopes
         return gradient
 
     def trained(self, weights: np.ndarray, windows: np.ndarray, rate: float, batch: int) -> np.ndarray:
-        """The weights after one pass of AdaGrad over the windows, in a shuffled but repeatable order."""
+        """The weights after one pass of AdaGrad over the windows, in a shuffled but repeatable order.
+
+        A step visits only the embeddings that occur in its batch, since the others have no gradient.
+        """
         weights, squares = weights.copy(), np.ones_like(weights)
-        order = np.random.default_rng(len(windows)).permutation(len(windows))
+        layers = self.layers(weights)
+        tables = layers.embeddings, self.layers(squares).embeddings
+        whole_row = np.dtype((np.void, layers.embeddings[0].nbytes))
+
+        def step(span: slice, slopes: np.ndarray) -> None:
+            _adagrad_step(weights[span], squares[span], slopes, rate)
+
+        shuffled = windows.take(np.random.default_rng(len(windows)).permutation(len(windows)), axis=0)
         for start in range(0, len(windows), batch):
-            gradient = self.gradient(weights, windows[order[start : start + batch]])
-            squares += gradient * gradient
-            gradient /= np.sqrt(squares)
-            weights -= np.float32(rate) * gradient
+            neighbours, slopes = self._backward(layers, shuffled[start : start + batch], step)
+            visited = [table.take(neighbours, axis=0) for table in tables]
+            _adagrad_step(*visited, slopes, rate)
+            for table, rows in zip(tables, visited, strict=True):
+                table.view(whole_row).put(neighbours, rows.view(whole_row))
         return weights
 
     def _forward(self, layers: Layers, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        targets = windows[:, 0].astype(np.int64)
+        """For each window, its masked token's class and place in that class, its inputs and its hidden units."""
         inputs = layers.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
+        hidden = _times(inputs, layers.hidden)
+        hidden += layers.hidden_bias
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1
-        return targets, np.searchsorted(self.class_starts, targets, "right") - 1, inputs, hidden
+        classes = self._class_of_token.take(windows[:, 0])
+        return classes, windows[:, 0] - self.class_starts.take(classes), inputs, hidden
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def _backward(self, layers: Layers, windows: np.ndarray, take: _SlopeTaker) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids of the windows' neighbours, and the gradient of their embeddings.
+
+        The gradient of the other layers goes to ``take`` piece by piece, each once its weights are no longer read.
+        """
+        windows = windows.take(np.argsort(windows[:, 0], kind="stable"), axis=0)
+        classes, members, inputs, hidden = self._forward(layers, windows)
+
+        errors = _softmax_errors(hidden, layers.classes, classes)
+        class_slopes = _summed_products(hidden, errors)
+        back = _times(errors, layers.classes.T)
+        back += self._back_through_tokens(layers, classes, members, hidden, take)
+
+        back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        slopes = _summed_products(inputs, back), np.ones(len(back), back.dtype) @ back, class_slopes
+        by_neighbour = _times(back, layers.hidden.T).reshape(-1, self.embedding_size)
+        take(slice(layers.embeddings.size, self._layer_ends[len(slopes)]), np.concatenate(slopes, axis=None))
+        return _sums_by_id(windows[:, 1:].astype(np.intp).ravel(), by_neighbour)
 
     def _back_through_tokens(
-        self, layers: Layers, slopes: Layers, targets: np.ndarray, classes: np.ndarray, hidden: np.ndarray
+        self, layers: Layers, classes: np.ndarray, members: np.ndarray, hidden: np.ndarray, take: _SlopeTaker
     ) -> np.ndarray:
-        """Fill ``slopes.tokens``, and return that layer's gradient with respect to the hidden units.
+        """Give the gradient of ``layers.tokens`` to ``take``, and return that with respect to the hidden units.
 
         The logits of all windows lie end to end, since one long softmax is cheaper than a short one per class.
         """
-        widths = np.diff(self.class_starts)[classes]
-        offsets = offsets_of(widths)
-        starts, logits, back = offsets[:-1], np.empty(offsets[-1], hidden.dtype), np.empty_like(hidden)
+        widths, runs = np.diff(self.class_starts).take(classes), self._runs(classes)
+        offsets, back = offsets_of(widths), np.empty_like(hidden)
+        starts, logits = offsets[:-1], np.empty(offsets[-1], hidden.dtype)
+        spans = zip(layers.tokens, pairwise(runs), pairwise(offsets[runs].tolist()), strict=True)
         blocks = [
-            (own, members, logits[offsets[own.start] : offsets[own.stop]].reshape(own.stop - own.start, -1))
-            for own, members in self._runs(targets)
+            (layer, hidden[first:last], back[first:last], logits[start:end].reshape(-1, layer.shape[1]))
+            for layer, (first, last), (start, end) in spans
         ]
-        for own, members, block in blocks:
-            np.dot(hidden[own], layers.tokens[members].T, out=block)
+        for shifted in (False, True):
+            for layer, own, _, block in blocks:
+                own.dot(layer, block)
+            if shifted:
+                logits -= np.maximum.reduceat(logits, starts).repeat(widths)
+            totals = np.add.reduceat(np.exp(logits, out=logits), starts)
+            if _are_safe(totals):
+                break
 
         # In place, so that the blocks come to hold the errors.
-        logits -= np.maximum.reduceat(logits, starts).repeat(widths)
-        errors = np.exp(logits, out=logits)
-        errors /= np.add.reduceat(errors, starts).repeat(widths)
-        errors[starts + targets - self.class_starts[classes]] -= 1
-        for own, members, block in blocks:
-            np.dot(block.T, hidden[own], out=slopes.tokens[members])
-            np.dot(block, layers.tokens[members], out=back[own])
+        logits *= (1 / totals).repeat(widths)
+        logits[starts + members] -= 1
+        weight_starts = self._layer_ends[-len(runs) :]
+        for group in self._class_groups:
+            span, filled = slice(weight_starts[group.start], weight_starts[group.stop]), 0
+            slopes = np.empty(span.stop - span.start, hidden.dtype)
+            for layer, own, own_back, block in blocks[group]:
+                block.dot(layer.T, own_back)
+                own.T.dot(block, slopes[filled : filled + layer.size].reshape(layer.shape))
+                filled += layer.size
+            take(span, slopes)
         return back
 
-    def _runs(self, targets: np.ndarray) -> Iterator[tuple[slice, slice]]:
-        """For each class among the sorted targets, their places and the class's ids."""
-        places = np.searchsorted(targets, self.class_starts).tolist()
-        for own, members in zip(pairwise(places), pairwise(self.class_starts.tolist()), strict=True):
-            if own[0] < own[1]:
-                yield slice(*own), slice(*members)
+    def _runs(self, classes: np.ndarray) -> list[int]:
+        """Where the windows of each class start among sorted ones, followed by where the last end."""
+        return np.searchsorted(classes, np.arange(len(self.class_starts))).tolist()

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from keepwatch.llm import jobs
+from keepwatch.llm import jobs, masked_model
 from keepwatch.llm.masked_model import RARE, MaskedModelTrainer, count_tokens
 from keepwatch.llm.window_network import WindowNetwork
 from tests.llm import corpus
@@ -47,6 +47,35 @@ def test_the_chances_of_all_tokens_in_a_window_add_up_to_one_and_start_at_their_
     np.testing.assert_allclose(untrained, COUNTS / COUNTS.sum(), rtol=1e-5)
 
 
+@pytest.mark.parametrize(("embedding_size", "batch"), [(3, 7), (4, 256)])
+def test_training_is_plain_adagrad_but_visits_only_the_embeddings_of_a_batch(monkeypatch, embedding_size, batch):
+    counts, rng = 10**5 // np.arange(1, 9001), np.random.default_rng(2)
+    network = WindowNetwork.for_counts(counts, 2, embedding_size, hidden_size=8)
+    weights = rng.normal(0, 0.3, len(network.initial_weights(counts)))
+    windows = rng.integers([9000, 50, 50, 50, 50], size=(600, 5)).astype(np.uint16)
+    batches = np.split(windows[np.random.default_rng(600).permutation(600)], range(batch, 600, batch))
+    expected, squares = weights.copy(), np.ones_like(weights)
+    for own in batches:
+        gradient = network.gradient(expected, own)
+        squares += gradient**2
+        expected -= 0.125 * gradient / np.sqrt(squares)
+
+    visited, sqrt = [], np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda values, **options: visited.append(values.size) or sqrt(values, **options))
+    np.testing.assert_allclose(network.trained(weights, windows, 0.125, batch), expected, atol=1e-9)
+    assert sum(visited) <= len(batches) * (len(weights) - (9001 - 50) * embedding_size)
+
+
+@pytest.mark.parametrize("shift", [-1000, 1000])
+def test_extreme_logits_change_neither_scores_nor_gradient(shift):
+    windows = np.random.default_rng(1).integers(40, size=(256, 5)).astype(np.uint8)
+    shifted = random_weights()
+    for layer in (NETWORK.layers(shifted).classes, *NETWORK.layers(shifted).tokens):
+        layer[-1] += shift
+    for function in (NETWORK.log_probabilities, NETWORK.gradient):
+        np.testing.assert_allclose(function(shifted, windows), function(random_weights(), windows), atol=1e-8)
+
+
 def test_every_token_of_every_text_is_counted(spark):
     texts = [prose(seed, 500) for seed in range(60)]
     expected = Counter(re.findall(r"\w+|\.", " ".join(texts).lower()))
@@ -105,6 +134,23 @@ def test_training_does_not_depend_on_how_the_documents_are_partitioned(spark):
     np.testing.assert_allclose(trainer.fit(docs).weights, trainer.fit(docs.repartition(2)).weights, atol=1e-6)
 
 
+def test_shards_that_share_a_task_train_as_they_do_apart(spark, monkeypatch):
+    cores, tasks, add_up = spark.sparkContext.defaultParallelism, [], masked_model.sum_arrays
+    docs = documents(spark, map(bracketed, range(200)))
+    trainer = replace(TRAINER, epochs=1, rounds=1, shard_bytes=20000 // cores)
+
+    def counting_tasks(part, *others):
+        tasks.append(part.rdd.getNumPartitions())
+        return add_up(part, *others)
+
+    monkeypatch.setattr(masked_model, "sum_arrays", counting_tasks)
+    together = trainer.fit(docs).weights
+    assert tasks == [cores]
+    monkeypatch.setattr(masked_model, "_SHARDS_PER_TASK", 1)
+    np.testing.assert_allclose(together, trainer.fit(docs).weights, atol=1e-6)
+    assert tasks[1] >= 2 * cores
+
+
 @pytest.fixture
 def places_trained(spark, monkeypatch):
     """How many of 400 places a trainer masks. A word's embedding moves only when its one neighbour is masked."""
