@@ -130,7 +130,9 @@ class MaskedModel:
         scored = with_text_columns(keyed.select("_digest", "text"), score, _NETWORK_SCORES)
         parts = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-        rare = lookup(parts.select("row", F.inline(F.arrays_zip("token", "occurrences"))), self.token_counts, "token")
+        # A token that finds no count counts once, so the many that occur only once need not be joined.
+        repeated = with_known_size(self.token_counts.where("count > 1"))
+        rare = lookup(parts.select("row", F.inline(F.arrays_zip("token", "occurrences"))), repeated, "token")
         share = F.coalesce("count", F.lit(1)) / int(self.vocabulary.counts[RARE])
         rare_parts = rare.groupBy("row").agg(F.sum(F.col("occurrences") * F.log(share)).alias("rare_part"))
         likelihood = F.col("network_part") + F.coalesce("rare_part", F.lit(0.0))

@@ -129,6 +129,13 @@ def test_each_of_many_rare_tokens_is_scored_by_its_own_count(spark, configure, s
     np.testing.assert_allclose(found.pseudo_log_likelihood, expected, rtol=1e-5)
 
 
+def test_tokens_that_occur_once_stay_out_of_the_join(spark, model, monkeypatch):
+    tables, join = {}, masked_model.lookup
+    monkeypatch.setattr(masked_model, "lookup", lambda rows, table, key: join(rows, tables.setdefault(key, table), key))
+    model.score(documents(spark, ["once1 open1"]))
+    assert (model.token_counts.count(), tables["token"].count()) == (100, 40)
+
+
 def test_training_does_not_depend_on_how_the_documents_are_partitioned(spark):
     docs, trainer = documents(spark, map(bracketed, range(200))), replace(TRAINER, epochs=1, rounds=1, mask_rate=0.5)
     np.testing.assert_allclose(trainer.fit(docs).weights, trainer.fit(docs.repartition(2)).weights, atol=1e-6)
