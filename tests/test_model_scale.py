@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keepwatch import runtime
-from keepwatch.ml import classifiers, models, study
+from keepwatch.ml import classifiers, encoding, models, study
 from keepwatch.ml.encoding import FeatureSpace
 from tests.awkward import behaviour
 from tests.support import frame, subscriber
@@ -85,3 +85,19 @@ def test_all_classifiers_are_measured_in_one_scan(users, monkeypatch):
             both = scored.where(F.col("modelo") == title), models.predicted(model, examples.held_out)
             together, alone = (sorted(rows.select("label", "prediction").collect()) for rows in both)
             assert together == alone
+
+
+def test_the_scales_of_many_columns_are_learnt_by_compiled_aggregations(spark, monkeypatch):
+    wide = spark.range(0, 50, 1, 1).selectExpr(*[f"sqrt(id % {number + 1}) AS number{number}" for number in range(20)])
+    wanted, plans, first = encoding.count_and_scales(wide, wide.columns), [], type(wide).first
+
+    def noting_plan(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return first(rows)
+
+    monkeypatch.setattr(type(wide), "first", noting_plan)
+    space = FeatureSpace.learn(wide, wide.columns)
+    assert (space.rows, space.scales) == wanted and space.columns == wide.columns
+    before_aggregations = [line.partition("HashAggregate") for plan in plans for line in plan.splitlines()]
+    assert {"*(" in marks for marks, found, _ in before_aggregations if found} == {True}
